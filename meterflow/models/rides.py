@@ -8,7 +8,7 @@ import math
 from collections.abc import Mapping
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,7 +55,7 @@ def fit_duration_model(rides: DataFrame) -> PipelineModel:
     """Regress the logarithm of the duration, whose mean lies near the typical ride's."""
     labelled = rides.withColumn("label", F.log("actual_minutes"))
     regression = LinearRegression(regParam=1e-3, standardization=False, solver="normal")
-    return _fit(labelled, _pickup_features(), regression)
+    return _fit(labelled, _pickup_features(), regression, guess=sum(map(math.log, RIDE_MINUTES)) / 2)
 
 
 def predict_durations(model: PipelineModel, rides: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def fit_tip_model(rides: DataFrame) -> PipelineModel:
     """A logistic regression by reweighted least squares, which needs few passes over the rides."""
     labelled = rides.withColumn("label", F.col("tipped").cast("double"))
     regression = GeneralizedLinearRegression(family="binomial", regParam=1e-2, tol=1e-3, maxIter=10)
-    return _fit(labelled, _tip_features(), regression)
+    return _fit(labelled, _tip_features(), regression, guess=0.5)
 
 
 def predict_tips(model: PipelineModel, rides: DataFrame) -> DataFrame:
@@ -126,7 +126,12 @@ def _with_features(rides: DataFrame, features: Mapping[str, Column]) -> DataFram
     return rides.withColumns({name: value.cast("double") for name, value in features.items()})
 
 
-def _fit(rides: DataFrame, features: Mapping[str, Column], estimator: Estimator) -> PipelineModel:
+def _fit(
+    rides: DataFrame, features: Mapping[str, Column], estimator: Estimator, guess: float
+) -> PipelineModel:
+    """Train on the rides. Without any, the model always predicts ``guess``."""
+    if rides.isEmpty():
+        return PipelineModel([SQLTransformer(statement=f"select *, {guess}D prediction from __THIS__")])
     areas = FeatureHasher(
         inputCols=["pickup_area", "dropoff_area"], outputCol="areas", numFeatures=_AREA_SLOTS
     )

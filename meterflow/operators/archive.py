@@ -1,14 +1,24 @@
-"""Smaller editions of the decoded archive: without resent copies, or for a share of the trips."""
+"""Smaller editions of the archive: a time range, no resent copies, or a share of the trips."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.functions.time import utc_date
+from meterflow.functions.geo import point
+from meterflow.functions.time import in_range, utc_date
 
 _DELIVERY_COLUMNS = ("event_seq", "arrival_ms", "remote_addr")
 _COMPACTION_COLUMNS = ("event_date", "copies", "last_arrival_ms")
 
 
+def archived_events(archive: DataFrame, from_ms: int, to_ms: int) -> DataFrame:
+    """The archive table's rows as the dashboards take them, reading only the days in the range."""
+    return (
+        archive.where(F.col("event_date").between(utc_date(F.lit(from_ms)), utc_date(F.lit(to_ms))))
+        .where(in_range("event_ms", from_ms, to_ms))
+        .withColumns({"event_seq": F.col("log_offset"), "geo": point("lat", "lon")})
+    )
+
+
 def drop_resent_copies(events: DataFrame) -> DataFrame:
     """Keep the first arrival of each event, with ``copies`` and ``last_arrival_ms`` of them all.
 

@@ -21,6 +21,7 @@ def _windows_where(condition: str) -> str:
 
 
 TIP_PERCENT = f"select * from {WINDOWS}"
+TIP_PERCENT_BACKFILL = TIP_PERCENT
 
 TRIP_DELTAS = f"""
 select event_seq, trip_id, event_ms, step_no, tip_delta, total_delta from {increments()}

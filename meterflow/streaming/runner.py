@@ -51,6 +51,11 @@ class StreamOptions:
     print_rows: bool = False
     rebalance: bool = False
 
+    def spread(self, stream: DataFrame) -> DataFrame:
+        if not self.rebalance:
+            return stream
+        return stream.repartition(shuffle_partitions(stream.sparkSession))
+
 
 CONTINUOUS = StreamOptions()
 CATCH_UP = StreamOptions(until_caught_up=True)
@@ -77,11 +82,6 @@ class StreamJob:
     def state_folder(self, name: str) -> Folder:
         return self._progress / "carried" / name
 
-    def spread(self, stream: DataFrame) -> DataFrame:
-        if not self._options.rebalance:
-            return stream
-        return stream.repartition(shuffle_partitions(stream.sparkSession))
-
     def run(
         self,
         stream: DataFrame,
