@@ -12,13 +12,14 @@ from meterflow.operators.archive import archived_events
 from meterflow.operators.decode import events_of_log
 from meterflow.operators.ingest import SENDER_FIELD
 from meterflow.operators.rebase import PERIODS_MS, Timeline
-from meterflow.operators.trips import DROPOFF_CUTOFF
+from meterflow.operators.trips import DROPOFF_CUTOFF, FIXED_ZONE
 from meterflow.plans.catalog import all_queries
 from meterflow.schemas import CAPTURES
 from meterflow.session import build_session
 from meterflow.sources.captures import stream_folder
 from meterflow.sources.keyed_log import SHARDS, KeyedLog
 from meterflow.sources.lines import read_lines
+from meterflow.sources.scratch import scratch_scope
 from meterflow.sources.tables import replace_table, serving_table
 from meterflow.sources.trips_csv import read_trip_lines
 from meterflow.streaming.ingest import ingest
@@ -29,7 +30,9 @@ from meterflow.streaming.runner import CONTINUOUS, StreamOptions
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     args = _parser().parse_args(argv)
-    return args.run(build_session(), args) or 0
+    spark = build_session()
+    with scratch_scope(spark):
+        return args.run(spark, args) or 0
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
@@ -39,9 +42,8 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 
 def _prepare(spark: SparkSession, args: Namespace) -> None:
     """Turn trip CSV files into a time-ordered recording of events."""
-    prepare.prepare_files(
-        spark, args.inputs, args.output, _quarantine(args), cutoff=args.cutoff, seed=args.seed
-    )
+    settings = {"cutoff": args.cutoff, "zone": args.zone, "seed": args.seed}
+    prepare.prepare_files(spark, args.inputs, args.output, _quarantine(args), **settings)
 
 
 def _rebase(spark: SparkSession, args: Namespace) -> int:
@@ -121,6 +123,7 @@ def _parser() -> ArgumentParser:
     command(_load, _file_arguments)
 
     sub = command(_prepare, _file_arguments, _cutoff_argument)
+    sub.add_argument("--zone", default=FIXED_ZONE, help="time zone or offset of the trip times")
     sub.add_argument("--seed", type=int, default=0, help="varies trip ids and report gaps")
 
     sub = command(_rebase, _file_arguments, _now_argument)
@@ -190,4 +193,5 @@ def _stream_arguments(sub: ArgumentParser) -> None:
     sub.add_argument("--no-store", dest="store", action="store_false", help="write no table")
     sub.add_argument("--reset", action="store_true", help="empty the target and start over")
     sub.add_argument("--print-rows", action="store_true", help="print results on the executors")
+    sub.add_argument("--strict", action="store_true", help="fail on input that is refused")
     sub.add_argument("--rebalance", action="store_true", help="spread input evenly over workers")

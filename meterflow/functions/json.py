@@ -1,32 +1,47 @@
-"""Schemaless JSON, held in Spark's variant type."""
+"""Strict parsing of JSON: chosen fields into a struct, or a whole value into Spark's variant type.
+
+Spark's parsers stop after the first value and overlook what follows it. A text is therefore parsed
+as the first element of an array, and is accepted only if the second element turns out to be its
+hash. Of fields with the same name, the last counts.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.columns import ColumnOrName, column, once
+from meterflow.schemas import Schema, ddl
 from meterflow.session import set_defaults
 
 _SPACE = r"[ \t\r\n]*+"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "fault",
+}
 
 
-def with_json(rows: DataFrame, name: str, text: ColumnOrName) -> DataFrame:
-    """Add the parsed text as a variant column: null unless the text is exactly one JSON value.
+def with_json_fields(rows: DataFrame, name: str, text: ColumnOrName, wanted: Schema) -> DataFrame:
+    """Add a struct of an object's ``wanted`` top-level fields, skipping the others unread.
 
-    Spark's parser stops after the first value and overlooks what follows. The text is therefore
-    parsed as the first element of an array whose second element must turn out to be its hash.
-    Of fields with the same name, the last counts.
+    A string field takes any value, as its JSON text unless it is a string. The struct is null if the
+    text is not exactly one JSON object, or if a field of another type holds the wrong kind of value.
     """
-    set_defaults(rows.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"})
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    is_whole = F.try_variant_get(name, "$[1]", "bigint") == seal
-    value = F.when(is_whole, F.try_variant_get(name, "$[0]", "variant"))
-    return rows.withColumn(name, F.try_parse_json(sealed)).withColumn(name, once(value))
+    member = f"struct<{ddl({**wanted, '_seal': 'bigint'})}>"
+    sealed = _sealed('{"pair":[', ',{"_seal":', "}]}")
+    parsed = F.from_json(sealed, f"pair array<{member}>, fault string", _STRICT)
+    pair = F.col(name)["pair"]
+    is_whole = F.col(name)["fault"].isNull() & (F.get(pair, 1)["_seal"] == F.col("_seal"))
+    return _unseal(rows, name, text, parsed, F.when(is_whole, F.get(pair, 0)))
+
+
+def with_json(rows: DataFrame, name: str, text: ColumnOrName) -> DataFrame:
+    """Add the text as a variant: null unless it is exactly one JSON value."""
+    return _with_variant(rows, name, text, F.lit(True))
 
 
 def with_json_object(rows: DataFrame, name: str, text: ColumnOrName) -> DataFrame:
     """Like ``with_json``, but null unless the value is an object."""
-    return with_json(rows, name, F.when(opens_with(text, "{"), column(text)))
+    return _with_variant(rows, name, text, opens_with("_text", "{"))
 
 
 def opens_with(text: ColumnOrName, bracket: str) -> Column:
@@ -85,3 +100,28 @@ def json_integer(value: Column) -> Column:
 def json_number(value: Column) -> Column:
     """The value if it is a JSON number, else null."""
     return F.when(json_type(value) == "number", value.try_cast("double"))
+
+
+def _with_variant(rows: DataFrame, name: str, text: ColumnOrName, is_wanted: Column) -> DataFrame:
+    parsed = F.when(is_wanted, F.try_parse_json(_sealed("[", ",", "]")))
+    is_whole = F.try_variant_get(name, "$[1]", "bigint") == F.col("_seal")
+    value = F.when(is_whole, F.try_variant_get(name, "$[0]", "variant"))
+    return _unseal(rows, name, text, parsed, value)
+
+
+def _sealed(before: str, between: str, after: str) -> Column:
+    seal = F.col("_seal").cast("string")
+    return F.concat(F.lit(before), "_text", F.lit(between), seal, F.lit(after))
+
+
+def _unseal(
+    rows: DataFrame, name: str, text: ColumnOrName, parsed: Column, value: Column
+) -> DataFrame:
+    set_defaults(rows.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"})
+    return (
+        rows.withColumn("_text", column(text))
+        .withColumn("_seal", F.xxhash64("_text"))
+        .withColumn(name, parsed)
+        .withColumn(name, once(value))
+        .drop("_text", "_seal")
+    )

@@ -71,17 +71,13 @@ def hour_start(local_time: ColumnOrName) -> Column:
     return F.timestamp_add("HOUR", F.hour(local_time), midnight)
 
 
-def local_to_epoch_ms(local_time: ColumnOrName, offset_ms: int = UTC_OFFSET_MS) -> Column:
-    """A local time, cut to whole seconds, as epoch milliseconds by a fixed offset."""
-    return floor_div(to_micros(local_time), SECOND_US) * SECOND_MS + offset_ms
-
-
-def zoned_to_epoch_ms(local_time: ColumnOrName, zone: str) -> Column:
-    """A local time, cut to whole seconds, as epoch milliseconds by the rules of a time zone.
+def local_to_epoch_ms(local_time: ColumnOrName, zone: str) -> Column:
+    """A local time, cut to whole seconds, as epoch milliseconds. ``zone`` is a name or an offset.
 
     A time in a skipped hour moves forward, and a time that occurs twice is the earlier instant.
     """
-    return local_to_epoch_ms(F.convert_timezone(F.lit(zone), F.lit("UTC"), local_time), 0)
+    in_utc = F.convert_timezone(F.lit(zone), F.lit("UTC"), local_time)
+    return floor_div(to_micros(in_utc), SECOND_US) * SECOND_MS
 
 
 def utc_text(epoch_ms: ColumnOrName) -> Column:

@@ -7,7 +7,7 @@ They need trips with a pickup time and two usable points; any other feature may
 import math
 from collections.abc import Mapping
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.feature import FeatureHasher, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -24,6 +24,7 @@ from meterflow.operators.trips import (
     pickup_point,
     unique_trips,
 )
+from meterflow.sources.scratch import held
 
 RIDE_MINUTES = (1, 180)
 
@@ -136,4 +137,6 @@ def _fit(
         inputCols=["pickup_area", "dropoff_area"], outputCol="areas", numFeatures=_AREA_SLOTS
     )
     assembler = VectorAssembler(inputCols=[*features, "areas"], outputCol="features")
-    return Pipeline(stages=[areas, assembler, estimator]).fit(_with_features(rides, features))
+    vectors = assembler.transform(areas.transform(_with_features(rides, features)))
+    with held(vectors.select("features", "label")) as examples:
+        return PipelineModel([areas, assembler, estimator.fit(examples)])

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from meterflow.functions.columns import is_true
 from meterflow.functions.geo import cell_id, cell_name, distance_metres
 from meterflow.operators.tracks import driven_legs
-from meterflow.sources.scratch import materialize
+from meterflow.sources.scratch import lookup_side, materialize
 
 _ROUTE = ["origin", "destination"]
 
@@ -57,7 +57,7 @@ def score_routes(
     excess = F.greatest(F.col("stretch") / F.col("usual_stretch") - 1, F.lit(0.0))
     score = F.when(F.col("peers") >= min_peers, F.col("rare_cells") / F.col("cells") * excess)
     return (
-        visits.join(traffic.join(routes, _ROUTE), [*_ROUTE, "cell"])
+        visits.join(lookup_side(traffic.join(routes, _ROUTE), "usual-cells"), [*_ROUTE, "cell"])
         .groupBy("trip_id", *_ROUTE, "peers", "stretch", "usual_stretch")
         .agg(
             F.count("*").alias("cells"),

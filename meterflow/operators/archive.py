@@ -29,7 +29,8 @@ def drop_resent_copies(events: DataFrame) -> DataFrame:
         events = events.withColumns({"copies": F.lit(1), "last_arrival_ms": F.col("arrival_ms")})
     content = [c for c in events.columns if c not in _DELIVERY_COLUMNS + _COMPACTION_COLUMNS]
     return (
-        events.groupBy(*content)
+        # Led by the time, the sort behind this aggregation rarely has to compare whole rows.
+        events.groupBy("event_ms", *(name for name in content if name != "event_ms"))
         .agg(
             F.min(F.struct(*_DELIVERY_COLUMNS)).alias("first"),
             F.sum("copies").alias("copies"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.geo import cell_id, cell_name, enclosing_cell, is_on_globe
 from meterflow.functions.time import HOUR_MS, MINUTE_MS, SECOND_MS, floor_to, in_range
+from meterflow.session import in_few_tasks
 
 HEATMAP_CELL_LENGTH = 7
 LISTED_EVENT_TYPES = 5
@@ -80,7 +81,7 @@ def event_counts(events: DataFrame, listed: int = LISTED_EVENT_TYPES) -> DataFra
 
 def first_rows(rows: DataFrame, order: Sequence[Column], limit: int) -> DataFrame:
     """The first ``limit`` rows in this order, numbered by ``row_no``, without a full sort."""
-    top = rows.orderBy(*order).limit(limit)
+    top = in_few_tasks(rows).orderBy(*order).limit(limit)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("row_no"), "*")
 
 

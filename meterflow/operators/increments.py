@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.operators.ordered import Ordering, last_before, sum_before
+from meterflow.operators.ordered import Ordering, count_before, last_before, look_back
 
 EVENT_TIME_ORDER = ("event_ms", "event_seq")
 
@@ -30,16 +30,28 @@ def trip_increments(
     return with_increments(events, Ordering(events, keys, EVENT_TIME_ORDER))
 
 
+def trip_steps(events: DataFrame) -> DataFrame:
+    """``trip_increments`` together with ``step_no``, each event's place in its trip from 1."""
+    previous = {name: last_before(F.zeroifnull(source)) for name, source in MONEY_INCREMENTS.items()}
+    steps = look_back(
+        timed_trip_events(events), ["trip_id"], EVENT_TIME_ORDER, step_no=count_before(), **previous
+    )
+    return _subtract_previous(steps, MONEY_INCREMENTS).withColumn("step_no", F.col("step_no") + 1)
+
+
 def with_increments(
     events: DataFrame, ordering: Ordering, increments: Mapping[str, str] = MONEY_INCREMENTS
 ) -> DataFrame:
-    """Add ``step_no`` and the increments: each reading minus the one before, starting from 0.
+    """Add the increments: each reading minus the one before, starting from 0.
 
     A null reading counts as 0. Negative increments stay, so a key's increments always add up to its
     last reading.
     """
-    readings = {name: F.zeroifnull(source) for name, source in increments.items()}
-    previous = {name: last_before(reading) for name, reading in readings.items()}
-    events = ordering.look_back(events, {"step_no": sum_before(F.lit(1)), **previous})
-    differences = {name: reading - F.zeroifnull(name) for name, reading in readings.items()}
-    return events.withColumns({"step_no": F.col("step_no") + 1, **differences})
+    return _subtract_previous(ordering.with_previous(events, **increments), increments)
+
+
+def _subtract_previous(events: DataFrame, increments: Mapping[str, str]) -> DataFrame:
+    """Each increment's column comes in holding the previous reading."""
+    return events.withColumns(
+        {name: F.zeroifnull(source) - F.zeroifnull(name) for name, source in increments.items()}
+    )

@@ -8,12 +8,14 @@ a dropoff it has already seen. The result is exact, and no crowd is ever paired
 Boxes are laid out in three dimensions, so the poles and longitude 180 are no special cases.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterflow.functions.columns import once
 from meterflow.functions.geo import EARTH_RADIUS_METRES, distance_metres, is_usable
 from meterflow.functions.time import SECOND_US, floor_div, to_micros
 from meterflow.operators.trips import (
@@ -52,13 +54,14 @@ def nearest_prior_dropoffs(
     )
     ends = materialize(ends, "trip-ends")
     pickups, dropoffs = (ends.select(end).dropna() for end in ("pickup", "dropoff"))
-    rank = _rank(F.col("dropoff"), reach)
-    metres = distance_metres("pickup", "dropoff").alias("metres")
     best = (
         _candidates(pickups, dropoffs, reach, box_rows)
-        .where(rank.isNotNull())
+        .where(_is_within(F.col("dropoff"), F.col("dropoff"), reach))
+        .withColumn("metres", distance_metres("pickup", "dropoff"))
+        .withColumn("rank", once(_rank(reach)))
+        .where(F.col("rank").isNotNull())
         .groupBy(F.col("pickup.key").alias("trip_key"))
-        .agg(F.min(F.struct(rank.alias("rank"), metres)).alias("best"))
+        .agg(F.min(F.struct("rank", "metres")).alias("best"))
     )
     return (
         pickups.select(F.col("pickup.key").alias("trip_key"))
@@ -108,7 +111,8 @@ def _stop(time: str, place: Column) -> Column:
 def _boxes_around(stops: DataFrame, name: str, reach: _Reach, around: _Reach) -> DataFrame:
     """List each stop under the top-level boxes that lie within ``around`` of it, and not later."""
     stop = F.col(name)
-    side, span = max(4 * reach.metres, 1), max(2 * reach.micros, 1)
+    # No box lasts longer than the reach: if any of its dropoffs is recent, its first or last is.
+    side, span = max(4 * reach.metres, 1), max(reach.micros, 1)
     slots = {
         axis: F.sequence(*(F.floor((stop[axis] + way * around.metres) / side) for way in (-1, 1)))
         for axis in _AXES
@@ -122,7 +126,7 @@ def _boxes_around(stops: DataFrame, name: str, reach: _Reach, around: _Reach) ->
 def _describe(members: DataFrame) -> DataFrame:
     """Each box's size and extent, with its earliest and latest dropoff as samples."""
 
-    def corner(extreme) -> Column:
+    def corner(extreme: Callable[[str], Column]) -> Column:
         return F.struct(*(extreme(f"dropoff.{n}").alias(n) for n in (*_AXES, "time", "key")))
 
     return members.groupBy("parent", "box").agg(
@@ -156,32 +160,47 @@ def _split(members: DataFrame) -> DataFrame:
 
 
 def _descend(visits: DataFrame, boxes: DataFrame, reach: _Reach) -> DataFrame:
-    """Move each visit on to those parts of its box that may hold the pickup's best match."""
-    pickup, low, high = F.col("pickup"), F.col("low"), F.col("high")
-    gaps = (F.greatest(low[a] - pickup[a], pickup[a] - high[a], F.lit(0.0)) for a in _AXES)
-    to_box = F.greatest(F.sqrt(sum(F.pow(gap, 2) for gap in gaps)) - _ROUNDING_SLACK_METRES, F.lit(0))
-    closest = F.when(_is_one_spot(), distance_metres("pickup", "latest")).otherwise(to_box)
-    least_idle = F.greatest(pickup["time"] - high["time"], F.lit(0))
-    seen = F.least(_rank(F.col("earliest"), reach), _rank(F.col("latest"), reach))
+    """Move each visit on to those parts of its box that may hold the pickup's best match.
+
+    A part is followed if the best rank it could hold is no worse than that of any part's sample.
+    """
+    low, high = F.col("low"), F.col("high")
+    least_idle = F.col("pickup.time") - high["time"]
+    sample = F.when(least_idle >= 0, F.col("latest")).otherwise(F.col("earliest"))
+    closest = F.when(_is_one_spot(), F.col("metres")).otherwise(_metres_to_box(low, high))
+    hope = _as_rank(closest, F.greatest(least_idle, F.lit(0)), low["key"])
     return (
         visits.withColumnRenamed("box", "parent")
         .join(boxes, "parent")
-        .where((low["time"] <= pickup["time"]) & (least_idle <= reach.micros))
-        .where(closest <= reach.metres)
-        .select("pickup", "box", _as_rank(closest, least_idle, low["key"]).alias("hope"), seen.alias("seen"))
+        .where(_is_within(low, high, reach))
+        .withColumn("dropoff", sample)
+        .withColumn("metres", distance_metres("pickup", "dropoff"))
+        .select("pickup", "box", hope.alias("hope"), _rank(reach).alias("seen"))
         .withColumn("seen", F.min("seen").over(Window.partitionBy("pickup.key")))
         .where(F.col("seen").isNull() | (F.col("hope") <= F.col("seen")))
         .select("pickup", "box")
     )
 
 
-def _rank(dropoff: Column, reach: _Reach) -> Column:
-    """How good a match the dropoff is, smaller being better; null if it is no candidate."""
-    metres = distance_metres("pickup", dropoff)
-    idle = F.col("pickup.time") - dropoff["time"]
-    is_other = dropoff["key"] != F.col("pickup.key")
-    is_candidate = is_other & idle.between(0, reach.micros) & (metres <= reach.metres)
-    return F.when(is_candidate, _as_rank(metres, idle, dropoff["key"]))
+def _is_within(low: Column, high: Column, reach: _Reach) -> Column:
+    """Whether any of the box between these corners lies within the pickup's reach."""
+    is_recent = F.col("pickup.time").between(low["time"], high["time"] + reach.micros)
+    return is_recent & (_metres_to_box(low, high) <= reach.metres)
+
+
+def _metres_to_box(low: Column, high: Column) -> Column:
+    """The straight line from the pickup to a box, which no way along the surface can undercut."""
+    pickup = F.col("pickup")
+    gaps = (F.greatest(low[a] - pickup[a], pickup[a] - high[a], F.lit(0.0)) for a in _AXES)
+    return F.sqrt(sum(F.pow(gap, 2) for gap in gaps)) - _ROUNDING_SLACK_METRES
+
+
+def _rank(reach: _Reach) -> Column:
+    """How good ``dropoff`` at ``metres`` is, smaller being better; null if it is no candidate."""
+    metres, key = F.col("metres"), F.col("dropoff.key")
+    idle = F.col("pickup.time") - F.col("dropoff.time")
+    is_in_reach = idle.between(0, reach.micros) & (metres <= reach.metres)
+    return F.when(is_in_reach & (key != F.col("pickup.key")), _as_rank(metres, idle, key))
 
 
 def _as_rank(metres: Column, idle: Column, key: Column) -> Column:

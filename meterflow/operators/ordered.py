@@ -2,8 +2,9 @@
 
 ``Window.partitionBy(key)`` sends all rows of a key to one task. Here a bounded sample finds the
 keys that are too large for that, and where to cut them into slices of even size. The window then
-runs per slice. What a slice inherits from the slices before it comes from one summary row per
-slice, so the full rows are still shuffled only once. Without large keys, the plan is a plain window.
+runs per slice. A slice learns what came before it from a copy of the row at its cut, or from one
+summary row per earlier slice, so the full rows are still shuffled only once. Without large keys,
+the plan is a plain window.
 
 The cuts only decide where work is done, never the result, and they are constants in the plan, so a
 task that is run again after a failure sees the same rows. The input is read more than once:
@@ -37,7 +38,7 @@ class Before:
 
 
 def last_before(value: ColumnOrName) -> Before:
-    """The nearest earlier value that is not null. Wrap values in a struct to get a plain lag."""
+    """The nearest earlier value that is not null."""
     return Before(
         column(value),
         accumulate=lambda v: F.last(v, ignorenulls=True),
@@ -61,58 +62,111 @@ def sum_before(value: ColumnOrName) -> Before:
     )
 
 
+def count_before() -> Before:
+    """The number of earlier rows."""
+    return sum_before(F.lit(1))
+
+
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **values: ColumnOrName
+) -> DataFrame:
+    """Add values from the row just before each row of the same key."""
+    return Ordering(rows, keys, order).with_previous(rows, **values)
+
+
 def look_back(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Before
 ) -> DataFrame:
-    """Add aggregates of each row's predecessors. ``order`` must be unique within a key."""
+    """Add aggregates of all the rows before each row of the same key."""
     return Ordering(rows, keys, order).look_back(rows, columns)
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Add each row's place within its key, from 1. Without keys, all rows are numbered."""
-    counted = look_back(rows, keys, order, **{name: sum_before(F.lit(1))})
+    counted = look_back(rows, keys, order, **{name: count_before()})
     return counted.withColumn(name, F.col(name) + 1)
 
 
+@dataclass(frozen=True)
+class _Cuts:
+    positions: Column
+    count: int
+    key_hashes: list[int]
+
+
 class Ordering:
-    """An order of the rows within each key, with the cuts that keep every slice small."""
+    """An order of the rows within each key, with the cuts that keep every slice small.
+
+    ``order`` names integer, boolean or text columns that together are unique within a key. The
+    methods take the rows that the ordering was made from, with any further columns.
+    """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
-        self._keys, self._order = list(keys), list(order)
+        self._rows, self._keys, self._order = rows, list(keys), list(order)
         self._key_hash = F.xxhash64(*keys) if keys else F.lit(0)
         self._position = F.struct(self._key_hash.alias("_key_hash"), *order)
         self.size = rows.count()
         self._cuts = self._find_cuts(rows)
 
+    def with_previous(self, rows: DataFrame, **values: ColumnOrName) -> DataFrame:
+        """Add the values of the row just before each row, which are null for a key's first."""
+
+        def lagged(keys: Sequence[str]) -> dict[str, Column]:
+            in_order = Window.partitionBy(*keys).orderBy(*self._order)
+            return {name: F.lag(value).over(in_order) for name, value in values.items()}
+
+        if self._cuts is None:
+            return rows.withColumns(lagged(self._keys))
+        is_at_cut = F.col("_position") == F.get(self._cuts.positions, F.col("_slice"))
+        return (
+            self._sliced(rows)
+            .withColumn("_copy", F.explode(F.when(is_at_cut, F.lit([0, 1])).otherwise(F.lit([0]))))
+            .withColumn("_slice", F.col("_slice") + F.col("_copy"))
+            .withColumns(lagged([*self._keys, "_slice"]))
+            .where("_copy = 0")
+            .drop("_position", "_slice", "_copy")
+        )
+
     def look_back(self, rows: DataFrame, *passes: Mapping[str, Before]) -> DataFrame:
-        """Add the columns of each pass in turn, all on one shuffle.
+        """Add the columns of each pass, all on one shuffle.
 
-        A pass may use the columns of the passes before it. ``rows`` are the rows that the ordering
-        was made from, with any further columns.
+        The first pass uses the ordering's own columns; later ones may use those of earlier passes.
         """
         if self._cuts is None:
             earlier = _earlier_rows(self._keys, self._order)
             for columns in passes:
-                rows = rows.withColumns(
-                    {
-                        name: before.resume(before.accumulate(before.value).over(earlier), F.lit(None))
-                        for name, before in columns.items()
-                    }
-                )
+                own = {name: b.accumulate(b.value).over(earlier) for name, b in columns.items()}
+                rows = rows.withColumns({n: b.resume(own[n], F.lit(None)) for n, b in columns.items()})
             return rows
-        is_cut = self._key_hash.isin(self._cuts.key_hashes)
-        rows = rows.withColumn("_slice", F.when(is_cut, self._cuts.slice_of(self._position)))
+        summarized = self._sliced(self._rows)
+        rows = summarized if rows is self._rows else self._sliced(rows)
         for columns in passes:
-            rows = self._look_back_in_slices(rows, is_cut, columns)
-        return rows.drop("_slice")
+            rows = summarized = self._look_back_in_slices(rows, summarized, columns)
+        return rows.drop("_position", "_slice")
+
+    def _is_cut(self) -> Column:
+        return self._key_hash.isin(self._cuts.key_hashes)
+
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slice`` to the rows of cut keys: the number of cuts before their ``_position``.
+
+        This is a binary search with one projection per step, which keeps it in generated code.
+        """
+        is_cut, passed = self._is_cut(), F.col("_slice")
+        rows = rows.withColumn("_position", F.when(is_cut, self._position))
+        rows = rows.withColumn("_slice", F.when(is_cut, 0))
+        for power in reversed(range(self._cuts.count.bit_length())):
+            is_beyond = F.col("_position") > F.get(self._cuts.positions, passed + (2**power - 1))
+            rows = rows.withColumn("_slice", passed + F.when(is_beyond, 2**power).otherwise(0))
+        return rows
 
     def _look_back_in_slices(
-        self, rows: DataFrame, is_cut: Column, columns: Mapping[str, Before]
+        self, rows: DataFrame, summarized: DataFrame, columns: Mapping[str, Before]
     ) -> DataFrame:
         slice_key = [*self._keys, "_slice"]
         position = F.struct(*self._order)
         summaries = (
-            rows.where(is_cut)
+            summarized.where(self._is_cut())
             .groupBy(*slice_key)
             .agg(*(b.summarize(b.value, position).alias(name) for name, b in columns.items()))
         )
@@ -136,7 +190,7 @@ class Ordering:
             .drop("_heir", "_inherited")
         )
 
-    def _find_cuts(self, rows: DataFrame) -> "_Cuts | None":
+    def _find_cuts(self, rows: DataFrame) -> _Cuts | None:
         """Sort a sample, and cut wherever a whole slice of it belongs to one key."""
         slices = min(
             SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession),
@@ -161,22 +215,5 @@ class Ordering:
         return _Cuts(F.from_json(F.lit(found["text"]), kind), found["n"], found["keys"])
 
 
-@dataclass(frozen=True)
-class _Cuts:
-    positions: Column
-    count: int
-    key_hashes: list[int]
-
-    def slice_of(self, position: Column) -> Column:
-        """The number of cuts at or before the position, by binary search."""
-        strides = [2**power for power in reversed(range(self.count.bit_length()))]
-
-        def advance(passed: Column, stride: Column) -> Column:
-            is_behind = F.get(self.positions, passed + stride - 1) <= position
-            return F.when(is_behind, passed + stride).otherwise(passed)
-
-        return F.aggregate(F.lit(strides), F.lit(0), advance)
-
-
 def _earlier_rows(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

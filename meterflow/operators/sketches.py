@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from meterflow.functions.geo import cell_id, cell_name, is_on_globe
 from meterflow.functions.time import DAY_MS, HOUR_MS, floor_to
 from meterflow.operators.increments import timed_trip_events
+from meterflow.session import in_few_tasks
 
 ALL_CELLS = "all"
 
@@ -49,7 +50,7 @@ def arrival_lag(events: DataFrame, accuracy: int = 5000) -> DataFrame:
     shares = [percent / 100 for percent in LAG_PERCENTILES]
     percentiles = (F.col("lags")[i].alias(f"p{p}_lag_ms") for i, p in enumerate(LAG_PERCENTILES))
     return (
-        events.where(F.col("event_ms").isNotNull())
+        in_few_tasks(events.where(F.col("event_ms").isNotNull()))
         .select("remote_addr", F.try_subtract("arrival_ms", "event_ms").alias("lag"))
         .rollup("remote_addr")
         .agg(

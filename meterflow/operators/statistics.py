@@ -1,6 +1,8 @@
 """Tip statistics: per window, per group, at coarser steps, and against the recent past."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,8 +35,12 @@ def tip_statistics(
 def tip_statistics_by_filter(events: DataFrame, filters: Mapping[str, Column]) -> DataFrame:
     """``tip_statistics`` under several named filters at once, told apart by ``variant``."""
     passed = F.array(*(F.when(keep, name) for name, keep in filters.items()))
-    tagged = events.withColumn("variant", F.explode(passed)).where(F.col("variant").isNotNull())
-    return window_statistics(trip_increments(tagged, keys=["variant", "trip_id"]), by=["variant"])
+    tagged = (
+        events.where(reduce(or_, filters.values()))
+        .withColumn("variant", F.explode(passed))
+        .where(F.col("variant").isNotNull())
+    )
+    return window_statistics(trip_increments(tagged, keys=["trip_id", "variant"]), by=["variant"])
 
 
 def hourly_breakdown(increments: DataFrame) -> DataFrame:

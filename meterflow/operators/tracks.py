@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from meterflow.functions.geo import cell_id, cell_name, distance_metres, is_usable
 from meterflow.functions.time import HOUR_MS, MINUTE_MS, SECOND_MS, UTC_OFFSET_MS, floor_div
 from meterflow.operators.increments import EVENT_TIME_ORDER, timed_trip_events
-from meterflow.operators.ordered import Before, Ordering, last_before, look_back, sum_before
+from meterflow.operators.ordered import (
+    Before,
+    Ordering,
+    count_before,
+    last_before,
+    look_back,
+    with_previous,
+)
 
 EVENT_TYPES = ("pickup", "route", "dropoff")
 
@@ -32,7 +39,7 @@ def summarize_trips(events: DataFrame) -> DataFrame:
     steps = _along_trips(
         timed_trip_events(events).withColumn("fix", _fix()),
         previous_fix=last_before("fix"),
-        place=sum_before(F.lit(1)),
+        place=count_before(),
     )
     last_readings = (
         F.max_by(name, F.when(F.isnotnull(name), F.col("place"))).alias(name)
@@ -60,7 +67,7 @@ def audit_lifecycles(events: DataFrame, max_gap_ms: int = 2 * MINUTE_MS) -> Data
         ["trip_id"],
         ["event_ms", "phase", "event_seq"],
         previous_ms=last_before("event_ms"),
-        place=sum_before(F.lit(1)),
+        place=count_before(),
     )
     size = F.count("*")
     too_early = F.zeroifnull(F.min(F.when(is_type("pickup"), F.col("place"))))
@@ -83,7 +90,7 @@ def driven_legs(events: DataFrame) -> DataFrame:
     located = timed_trip_events(events, is_usable("geo")).withColumnRenamed("geo", "fix")
     metres = distance_metres("last_fix.value", "fix")
     return (
-        _along_trips(located, last_fix=_last_known("fix"))
+        with_previous(located, ["trip_id"], EVENT_TIME_ORDER, last_fix=_reading("fix"))
         .where(metres <= _reach_metres())
         .select(
             "trip_id",
@@ -100,7 +107,7 @@ def find_meter_faults(events: DataFrame) -> DataFrame:
     watched = (*FALLING_READINGS, "fix")
     steps = _along_trips(
         timed_trip_events(events).withColumn("fix", _fix()),
-        **{f"last_{name}": _last_known(name) for name in watched},
+        **{f"last_{name}": last_before(_reading(name)) for name in watched},
     )
 
     def finding(fault: str, name: str, magnitude: Column, limit: Column | int) -> Column:
@@ -136,7 +143,11 @@ def find_standstills(
     halt = F.when(stands_still, None).otherwise(F.col("place"))
     steps = Ordering(events, ["trip_id"], EVENT_TIME_ORDER).look_back(
         events,
-        {**_previous_reading(), "place": sum_before(F.lit(1))},
+        {
+            "previous_ms": last_before("event_ms"),
+            "previous_distance": last_before("trip_distance"),
+            "place": count_before(),
+        },
         {"last_halt": last_before(halt)},
     )
     return (
@@ -157,11 +168,13 @@ def speed_map(
     events: DataFrame, cell_length: int = 6, max_leg_ms: int = 5 * MINUTE_MS, max_mph: float = 100
 ) -> DataFrame:
     """Average speed per cell and local hour of day, from plausible legs between two readings."""
-    steps = _along_trips(
-        timed_trip_events(events, F.isnotnull("trip_distance")).withColumn(
-            "cell", cell_id(_fix(), cell_length)
-        ),
-        **_previous_reading(),
+    metered = timed_trip_events(events, F.isnotnull("trip_distance"))
+    steps = with_previous(
+        metered.withColumn("cell", cell_id(_fix(), cell_length)),
+        ["trip_id"],
+        EVENT_TIME_ORDER,
+        previous_ms="event_ms",
+        previous_distance="trip_distance",
     )
     leg_ms = F.try_subtract("event_ms", "previous_ms")
     leg_miles = F.col("trip_distance") - F.col("previous_distance")
@@ -214,13 +227,6 @@ def _along_trips(events: DataFrame, **columns: Before) -> DataFrame:
     return look_back(events, ["trip_id"], EVENT_TIME_ORDER, **columns)
 
 
-def _previous_reading() -> dict[str, Before]:
-    return {
-        "previous_ms": last_before("event_ms"),
-        "previous_distance": last_before("trip_distance"),
-    }
-
-
-def _last_known(name: str) -> Before:
-    known = F.struct(F.col(name).alias("value"), "event_seq", "event_ms")
-    return last_before(F.when(F.isnotnull(name), known))
+def _reading(name: str) -> Column:
+    """The column's value with the event that gave it; null if the value is."""
+    return F.when(F.isnotnull(name), F.struct(F.col(name).alias("value"), "event_seq", "event_ms"))

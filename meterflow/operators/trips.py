@@ -7,23 +7,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.geo import is_usable, point
-from meterflow.functions.time import (
-    HOUR_US,
-    MINUTE_US,
-    UTC_OFFSET_MS,
-    local_to_epoch_ms,
-    to_micros,
-    wall_clock,
-    zoned_to_epoch_ms,
-)
+from meterflow.functions.time import HOUR_US, MINUTE_US, local_to_epoch_ms, to_micros, wall_clock
 from meterflow.operators.dashboard import first_rows
-from meterflow.operators.ordered import number_rows
+from meterflow.operators.ordered import look_back, sum_before
 from meterflow.schemas import AMOUNTS, TRIP
-from meterflow.sources.scratch import materialize
+from meterflow.sources.scratch import lookup_side, materialize
 
 PICKUP_TIME = "tpep_pickup_datetime"
 DROPOFF_TIME = "tpep_dropoff_datetime"
 DROPOFF_CUTOFF = "2015-03-03 00:00:00"
+
+# Trip times are read at a fixed offset all year round, although the cabs' own zone changes.
+FIXED_ZONE = "-05:00"
 LOCAL_ZONE = "America/New_York"
 
 
@@ -65,12 +60,12 @@ def unique_trips(trips: DataFrame, *columns: Column | str) -> DataFrame:
     return trips.select("trip_key", *columns).distinct()
 
 
-def with_utc_times(trips: DataFrame, offset_ms: int = UTC_OFFSET_MS) -> DataFrame:
-    """Add ``pickup_ms`` and ``dropoff_ms`` by a fixed offset from the wall clock."""
+def with_utc_times(trips: DataFrame, zone: str = FIXED_ZONE) -> DataFrame:
+    """Add ``pickup_ms`` and ``dropoff_ms``, reading the wall-clock times in ``zone``."""
     return trips.withColumns(
         {
-            "pickup_ms": local_to_epoch_ms(PICKUP_TIME, offset_ms),
-            "dropoff_ms": local_to_epoch_ms(DROPOFF_TIME, offset_ms),
+            "pickup_ms": local_to_epoch_ms(PICKUP_TIME, zone),
+            "dropoff_ms": local_to_epoch_ms(DROPOFF_TIME, zone),
         }
     )
 
@@ -104,8 +99,8 @@ def compare_time_conversions(trips: DataFrame, zone: str = LOCAL_ZONE) -> DataFr
     agrees &= F.col("dropoff_ms").eqNullSafe(F.col("zoned_dropoff_ms"))
     return (
         with_utc_times(unique_trips(trips, PICKUP_TIME, DROPOFF_TIME))
-        .withColumn("zoned_pickup_ms", zoned_to_epoch_ms(PICKUP_TIME, zone))
-        .withColumn("zoned_dropoff_ms", zoned_to_epoch_ms(DROPOFF_TIME, zone))
+        .withColumn("zoned_pickup_ms", local_to_epoch_ms(PICKUP_TIME, zone))
+        .withColumn("zoned_dropoff_ms", local_to_epoch_ms(DROPOFF_TIME, zone))
         .withColumn("differs", ~agrees)
         .drop(PICKUP_TIME, DROPOFF_TIME)
     )
@@ -151,25 +146,30 @@ def match_refunds(trips: DataFrame) -> DataFrame:
         dropoff_point().alias("dropoff"),
         F.abs(total).alias("amount"),
     )
-    records = trips.where(total != 0).select("trip_key", ride.alias("ride"), (total < 0).alias("back"))
-    refunded_rides = records.where("back").select("ride").distinct()
-    involved = materialize(records.join(refunded_rides, "ride", "semi").distinct(), "refunded")
-    ranked = number_rows(involved, ["ride", "back"], ["trip_key"], "turn")
-    refunds = ranked.where("back").select("ride", "turn", F.col("trip_key").alias("refund_key"))
-    charges = ranked.where("not back").select("ride", "turn", F.col("trip_key").alias("charge_key"))
-    charged = involved.where("not back").groupBy("ride").agg(F.count("*").alias("charges"))
+    is_refund = F.col("is_refund")
+    records = trips.where(total != 0).select(
+        "trip_key", ride.alias("ride"), (total < 0).alias("is_refund")
+    )
+    refunded_rides = lookup_side(records.where(is_refund).select("ride").distinct(), "refunded")
+    involved = materialize(records.join(refunded_rides, "ride", "semi").distinct(), "involved")
+    # Charges sort first, so a refund has all of its ride's charges before it.
+    counted = look_back(
+        involved,
+        ["ride"],
+        ["is_refund", "trip_key"],
+        charges=sum_before((~is_refund).cast("int")),
+        refunds=sum_before(is_refund.cast("int")),
+    )
+    refunds = counted.where(is_refund).withColumnRenamed("refunds", "turn")
+    charges = counted.where(~is_refund).selectExpr("ride", "charges turn", "trip_key charge_key")
     outcome = (
         F.when(F.col("charge_key").isNotNull(), "matched")
-        .when(F.col("charges").isNotNull(), "excess")
+        .when(F.col("charges") > 0, "excess")
         .otherwise("orphan")
     )
-    return (
-        refunds.join(charges, ["ride", "turn"], "left")
-        .join(charged, "ride", "left")
-        .select(
-            "refund_key",
-            "charge_key",
-            F.col("ride.amount").alias("refunded"),
-            outcome.alias("outcome"),
-        )
+    return refunds.join(charges, ["ride", "turn"], "left").select(
+        F.col("trip_key").alias("refund_key"),
+        "charge_key",
+        F.col("ride.amount").alias("refunded"),
+        outcome.alias("outcome"),
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from meterflow.jobs.serving import backfill_statistics
 from meterflow.operators import lateness, statistics
-from meterflow.operators.increments import trip_increments
+from meterflow.operators.increments import trip_increments, trip_steps
 from meterflow.plans.recordings import TIMELINE
 from meterflow.sources.captures import read_capture
 from meterflow.sources.scratch import materialize, scratch_folder
@@ -21,7 +21,7 @@ def tip_percent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each event added to its trip's tip and total."""
-    return trip_increments(_events(spark, data_dir)).select(
+    return trip_steps(_events(spark, data_dir)).select(
         "event_seq", "trip_id", "event_ms", "step_no", "tip_delta", "total_delta"
     )
 

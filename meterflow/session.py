@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(
@@ -24,3 +24,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle starts with."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Bound the number of tasks that read the rows, where one task then merges all their results."""
+    return rows.coalesce(shuffle_partitions(rows.sparkSession))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -25,10 +25,14 @@ class Folder:
     def create(self) -> None:
         self._file_system().mkdirs(self._location())
 
-    def names(self, pattern: str) -> list[str]:
-        """The sorted names of the children that match a glob pattern."""
-        matches = self._file_system().globStatus((self / pattern)._location()) or []
-        return sorted(match.getPath().getName() for match in matches)
+    def count(self, pattern: str) -> int:
+        """The number of children that match a glob pattern."""
+        return len(self._matches(pattern))
+
+    def last(self, pattern: str) -> str | None:
+        """The name that sorts last among the children that match a glob pattern."""
+        matches = self._matches(pattern)
+        return matches[-1].getPath().getName() if matches else None
 
     def fill(self, write: Callable[[str], None]) -> None:
         """Have ``write`` make this folder, which must not exist yet."""
@@ -37,18 +41,17 @@ class Folder:
         write(self.path)
         self._made_here = True
 
-    def publish(self, write: Callable[[str], None]) -> None:
+    def publish(self, write: Callable[[str], None], replace: bool = False) -> None:
         """Like ``fill``, but readers see the folder whole or not at all.
 
-        The files are written under a name that Spark's readers skip, then renamed in one step.
+        The files are written under a name that Spark's readers skip, then renamed in one step. With
+        ``replace``, an existing folder makes way and is kept beside the new one as ``_replaced-*``.
         """
-        staging = Folder(self.spark, self._location().getParent().toString())
-        staging /= f"_staging-{uuid.uuid4().hex}"
+        staging = self._hidden_sibling("staging")
         staging.fill(write)
-        if self.exists():
-            raise FileExistsError(self.path)
-        if not self._file_system().rename(staging._location(), self._location()):
-            raise OSError(f"could not publish {self.path}")
+        if replace and self.exists():
+            self._move_to(self._hidden_sibling("replaced"))
+        staging._move_to(self)
         self._made_here = True
 
     def discard(self) -> None:
@@ -58,6 +61,19 @@ class Folder:
         self._file_system().delete(self._location(), True)
         self._made_here = False
 
+    def _hidden_sibling(self, kind: str) -> Folder:
+        parent = self._file_system().makeQualified(self._location()).getParent()
+        return Folder(self.spark, f"{parent.toString()}/_{kind}-{uuid.uuid4().hex}")
+
+    def _move_to(self, target: Folder) -> None:
+        if target.exists():
+            raise FileExistsError(target.path)
+        if not self._file_system().rename(self._location(), target._location()):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
+    def _matches(self, pattern: str) -> Sequence:
+        return self._file_system().globStatus((self / pattern)._location()) or []
+
     def _location(self):
         return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
 

@@ -3,6 +3,8 @@
 import tempfile
 import uuid
 from collections import deque
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -12,9 +14,11 @@ from meterflow.sources.folders import Folder
 
 BROADCAST_ROWS = 200_000
 
+_SCOPE_SETTING = "meterflow.scratch.scope"
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Name a new folder under ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """Name a new folder under ``spark.checkpoint.dir``, which only a local session may leave unset."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
@@ -22,7 +26,24 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="meterflow-"))
         root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/meterflow-{context.applicationId}/{label}-{uuid.uuid4().hex}"
+    scope = spark.conf.get(_SCOPE_SETTING, f"{root.rstrip('/')}/meterflow-{context.applicationId}")
+    return f"{scope}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep the intermediate results of a block in a new folder, and remove that folder afterwards.
+
+    DataFrames made in the block may read from it, so store what is needed before the block ends.
+    """
+    scope = Folder(spark, scratch_folder(spark, "scope"))
+    scope.fill(lambda _: scope.create())
+    spark.conf.set(_SCOPE_SETTING, scope.path)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SCOPE_SETTING)
+        scope.discard()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -30,6 +51,15 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return Steps(label).save(rows)[0]
 
 
+@contextmanager
+def held(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows while a block reads them several times. Lost partitions are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def lookup_side(rows: DataFrame, label: str) -> DataFrame:
     """Compute the narrow side of a join once, and broadcast it only if it proves to be small."""
     saved, measured = Steps(label).save(rows, size=F.count("*"))

@@ -64,7 +64,7 @@ class Table:
 
     def holds(self, token: str) -> bool:
         """Whether the delivery with this token has been published."""
-        return bool(self._current().names(f"delivery=??????????-{_checked(token)}"))
+        return self._current().count(f"delivery=??????????-{_checked(token)}") > 0
 
     def deliver(self, rows: DataFrame, token: str | None = None) -> None:
         """Append the rows, or upsert them if the table has a key. A token is accepted only once.
@@ -74,9 +74,9 @@ class Table:
         token = token or uuid.uuid4().hex
         if self.holds(token):
             return
-        if self.key and len(self._deliveries()) >= COMPACT_AFTER_DELIVERIES:
+        if self.key and self._delivery_count() >= COMPACT_AFTER_DELIVERIES:
             self._compact()
-        target = self._current() / _delivery_name(len(self._deliveries()), token)
+        target = self._current() / _delivery_name(self._delivery_count(), token)
         target.publish(lambda path: self._write(rows, path))
 
     def replace(self, rows: DataFrame) -> Table:
@@ -87,16 +87,16 @@ class Table:
     def read(self) -> DataFrame:
         rows = self.spark.read.schema(ddl({**self.schema, "delivery": "string"}))
         rows = rows.parquet(self.location)
-        if self.key and len(self._deliveries()) > 1:
+        if self.key and self._delivery_count() > 1:
             newest_first = Window.partitionBy(*self.key).orderBy(F.desc("delivery"))
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
         return rows.select(*self.schema)
 
     def read_last_delivery(self) -> DataFrame | None:
-        deliveries = self._deliveries()
-        if not deliveries:
+        name = self._current().last("delivery=*")
+        if name is None:
             return None
-        return self.spark.read.schema(ddl(self.schema)).parquet(f"{self.location}/{deliveries[-1]}")
+        return self.spark.read.schema(ddl(self.schema)).parquet(f"{self.location}/{name}")
 
     def _compact(self) -> None:
         """Fold the deliveries into one. The previous fold stays for readers that are under way."""
@@ -115,8 +115,7 @@ class Table:
         typed.write.partitionBy(self._partition_by).parquet(path)
 
     def _version(self) -> tuple[int, int]:
-        names = self._root.names("contents-*")
-        _, resets, rewrites = names[-1].split("-") if names else ("", 0, 0)
+        _, resets, rewrites = (self._root.last("contents-*") or "contents-0-0").split("-")
         return int(resets), int(rewrites)
 
     def _contents(self, resets: int, rewrites: int) -> Folder:
@@ -125,8 +124,8 @@ class Table:
     def _current(self) -> Folder:
         return self._contents(*self._version())
 
-    def _deliveries(self) -> list[str]:
-        return self._current().names("delivery=*")
+    def _delivery_count(self) -> int:
+        return self._current().count("delivery=*")
 
 
 def serving_table(spark: SparkSession, path: str, layout: str) -> Table:

@@ -5,8 +5,7 @@ writes is therefore published under the batch's token or number, and is kept if
 """
 
 import sys
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from meterflow.functions.time import MINUTE_MS
 from meterflow.session import set_defaults, shuffle_partitions
 from meterflow.sources.folders import Folder
-from meterflow.sources.scratch import scratch_folder
+from meterflow.sources.scratch import held, scratch_folder
 from meterflow.sources.tables import Table
 
 MAX_SKEW_MS = 10 * MINUTE_MS
@@ -40,6 +39,7 @@ class StreamOptions:
     reset: empty the target table first, and start over.
     store: write the results to the target table.
     print_rows: print each result as JSON to the standard error of its executor.
+    strict: fail on refused input, once it is in the quarantine, instead of carrying on.
     rebalance: spread the input evenly over the workers before decoding it.
     """
 
@@ -49,6 +49,7 @@ class StreamOptions:
     reset: bool = False
     store: bool = True
     print_rows: bool = False
+    strict: bool = False
     rebalance: bool = False
 
     def spread(self, stream: DataFrame) -> DataFrame:
@@ -118,8 +119,15 @@ class StreamJob:
             lines.foreach(lambda line: sys.stderr.write(f"{line[0]}\n"))
             self._store(rows, token)
 
+    def quarantine(self, refused: DataFrame, token: str | None) -> None:
+        """Append refused input, which has a ``reason``, to the companion table ``quarantine``."""
+        self.set_aside("quarantine", refused, token)
+        example = refused.select("reason").first() if self._options.strict else None
+        if example:
+            raise ValueError(f"input was refused: {example['reason']}")
+
     def set_aside(self, name: str, rows: DataFrame, token: str | None) -> None:
-        """Append rows to the companion table of this name, such as a quarantine."""
+        """Append rows to the companion table of this name."""
         if self._options.store:
             side = Table(self._table.spark, self._table.companion(name), dict(rows.dtypes))
             side.deliver(rows, token)
@@ -132,15 +140,6 @@ class StreamJob:
             rows.write.format("noop").mode("append").save()
 
 
-@contextmanager
-def held(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache the rows of a micro-batch while they are read more than once."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def is_timely(max_skew_ms: int) -> Column:
     """Whether the event's time is known and within ``max_skew_ms`` of its arrival."""
     return F.try_subtract("arrival_ms", "event_ms").between(-max_skew_ms, max_skew_ms)

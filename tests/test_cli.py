@@ -52,7 +52,8 @@ def test_from_the_log_to_the_dashboards(spark, home):
 
 @pytest.mark.parametrize("mode", RUN_MODES)
 def test_every_run_mode_follows_the_log(spark, home, tmp_path, mode):
-    run(f"process --log {home}/log --target {tmp_path} --run-mode {mode} --until-caught-up")
+    options = "--until-caught-up --print-rows --strict"
+    run(f"process --log {home}/log --target {tmp_path} --run-mode {mode} {options}")
     has_rows = not Table(spark, tmp_path, {}).read().isEmpty()
     assert has_rows == (mode not in ("sender-sessions", "silent-trips"))
 

@@ -66,8 +66,8 @@ def test_local_times_ignore_the_session_zone(spark):
     skipped = time.wall_clock("2015-03-08 02:30:00.9")
     assert evaluate(
         spark,
-        time.local_to_epoch_ms(time.wall_clock("2015-03-01 00:00:00")),
-        time.utc_text(time.local_to_epoch_ms(skipped, 0) + 999),
+        time.local_to_epoch_ms(time.wall_clock("2015-03-01 00:00:00"), "-05:00"),
+        time.utc_text(time.local_to_epoch_ms(skipped, "UTC") + 999),
         time.hour_start(skipped).cast("string"),
         time.from_micros(time.to_micros(skipped)).cast("string"),
     ) == [T0, "2015-03-08 02:30:00", "2015-03-08 02:00:00", "2015-03-08 02:30:00.9"]
@@ -75,7 +75,7 @@ def test_local_times_ignore_the_session_zone(spark):
 
 def test_zoned_times_in_skipped_and_repeated_hours(spark):
     converted = (
-        time.utc_text(time.zoned_to_epoch_ms(time.wall_clock(text), "America/New_York"))
+        time.utc_text(time.local_to_epoch_ms(time.wall_clock(text), "America/New_York"))
         for text in ("2015-03-08 02:30:00", "2015-11-01 01:30:00")
     )
     assert evaluate(spark, *converted) == ["2015-03-08 07:30:00", "2015-11-01 05:30:00"]

@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from meterflow.operators.ordered import (
@@ -10,6 +11,7 @@ from meterflow.operators.ordered import (
     max_before,
     number_rows,
     sum_before,
+    with_previous,
 )
 from meterflow.operators.ranges import explode_range, join_ranges
 from tests.support import tuples
@@ -49,6 +51,14 @@ def test_sliced_look_back_equals_one_pass_in_order(spark, small_slices, rows, ke
     assert tuples(found, "seq", "last", "most", "total") == sorted(expected)
 
 
+@pytest.mark.parametrize("keys", [["key"], []])
+def test_sliced_previous_rows_equal_a_plain_window(spark, small_slices, rows, keys):
+    frame = spark.createDataFrame(rows, "key string, name string, seq long, value long")
+    in_order = Window.partitionBy(*keys).orderBy("name", "seq")
+    expected = frame.withColumns({"a": F.lag("seq").over(in_order), "b": F.lag("value").over(in_order)})
+    assert tuples(with_previous(frame, keys, ["name", "seq"], a="seq", b="value")) == tuples(expected)
+
+
 def test_a_later_pass_sees_the_earlier_one(spark, small_slices):
     frame = spark.range(1000)
     found = Ordering(frame, [], ["id"]).look_back(

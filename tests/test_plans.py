@@ -61,7 +61,7 @@ def test_the_cutoff_reaches_the_scan(spark, tiny_dir, plan_of):
 
 def test_a_filter_does_not_parse_the_payload_again(spark, tiny_dir, plan_of):
     accepted = decode_events(read_capture(spark, tiny_dir, "event_log")).where("reason is null")
-    assert len(re.findall("parseJson|from_json", plan_of(accepted))) == 1
+    assert plan_of(accepted).count("from_json(StructField(pair") == 1
 
 
 def test_dashboards_read_only_the_archived_days_in_range(spark, tiny_dir, tmp_path, plan_of):

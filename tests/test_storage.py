@@ -76,6 +76,21 @@ def test_only_folders_made_by_the_same_object_can_be_discarded(spark, tmp_path):
         Folder(spark, tmp_path).discard()
 
 
+def test_a_replaced_folder_is_kept_out_of_sight(spark, tmp_path):
+    (tmp_path / "out").mkdir()
+    (tmp_path / "out/notes.txt").write_text("mine")
+    Folder(spark, tmp_path / "out").publish(pairs(spark, (1, "a")).write.parquet, replace=True)
+    assert tuples(spark.read.parquet(str(tmp_path), recursiveFileLookup=True)) == [(1, "a")]
+    assert [path.read_text() for path in tmp_path.glob("_replaced-*/*")] == ["mine"]
+
+
+def test_a_scope_removes_only_its_own_intermediate_results(spark):
+    before = scratch.materialize(spark.range(3), "before")
+    with scratch.scratch_scope(spark):
+        within = scratch.materialize(spark.range(3), "within").inputFiles()[0]
+    assert before.count() == 3 and not Folder(spark, within).exists()
+
+
 def test_scratch_folders_lie_in_the_shared_checkpoint_folder(spark):
     first, second = (scratch.scratch_folder(spark, "label") for _ in range(2))
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -88,8 +103,9 @@ def test_lines_are_numbered_across_splits_and_files(spark, tmp_path):
     (tmp_path / "packed.txt.gz").write_bytes(gzip.compress(b"one\r\ntwo\r\n"))
     spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
     try:
-        found = tuples(read_lines(spark, f"{tmp_path}/*"), "file_name", "line_no", "line_text")
+        lines = read_lines(spark, f"{tmp_path}/*")
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    found = tuples(lines, "file_name", "line_no", "line_text")
     expected = [("a b+c.txt", number, text) for number, text in enumerate(texts, start=1)]
     assert found == [*expected, ("packed.txt.gz", 1, "one"), ("packed.txt.gz", 2, "two")]

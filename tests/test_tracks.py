@@ -5,7 +5,7 @@ from itertools import groupby
 import pytest
 
 from meterflow.operators import tracks
-from meterflow.operators.increments import trip_increments
+from meterflow.operators.increments import trip_steps
 from meterflow.operators.simplify import simplify_tracks
 from meterflow.plans.shared_sql import GEO, TIMED_EVENTS, usable
 from meterflow.plans.tracks import route_simplification
@@ -69,7 +69,7 @@ def test_long_tracks_are_divided_without_changing_the_result(spark, tmp_path, sm
 def test_increments_follow_event_time_and_add_up_to_the_last_reading(spark):
     readings = [(2, 7.0), (1, 5.0), (2, 7.0), (3, None), (4, 9.0), (None, 99.0)]
     rows = [{"trip_id": "", "event_ms": ms, "total_amount": total} for ms, total in readings]
-    found = tuples(trip_increments(events(spark, rows)), "step_no", "event_seq", "total_delta")
+    found = tuples(trip_steps(events(spark, rows)), "step_no", "event_seq", "total_delta")
     assert found == [(1, 2, 5), (2, 1, 2), (3, 3, 0), (4, 4, -7), (5, 5, 9)]
 
 
