@@ -23,7 +23,7 @@ from meterflow.sources.scratch import scratch_scope
 from meterflow.sources.tables import replace_table, serving_table
 from meterflow.sources.trips_csv import read_trip_lines
 from meterflow.streaming.ingest import ingest
-from meterflow.streaming.log_jobs import RUN_MODES, process_log
+from meterflow.streaming.log_jobs import ANY_ORDER_MODES, RUN_MODES, process_log
 from meterflow.streaming.runner import CONTINUOUS, StreamOptions
 
 
@@ -71,7 +71,8 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 
 def _process(spark: SparkSession, args: Namespace) -> None:
     """Follow the log and keep a serving table up to date."""
-    process_log(KeyedLog(spark, args.log).stream(), args.target, args.run_mode, _options(args))
+    log = KeyedLog(spark, args.log).stream(any_order=args.run_mode in ANY_ORDER_MODES)
+    process_log(log, args.target, args.run_mode, _options(args))
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:

@@ -13,6 +13,10 @@ from meterflow.schemas import Schema, ddl
 from meterflow.session import set_defaults
 
 _SPACE = r"[ \t\r\n]*+"
+
+# An escape for half of a UTF-16 surrogate pair that lacks its other half, and the text before it.
+_HALF_CHARACTER = r"(?is)\G((?:[^\\]++|\\ud[89ab]..\\ud[c-f]..|\\(?!ud[89a-f]).)*+)\\ud[0-9a-f]{3}"
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -103,10 +107,13 @@ def json_number(value: Column) -> Column:
 
 
 def _with_variant(rows: DataFrame, name: str, text: ColumnOrName, is_wanted: Column) -> DataFrame:
+    # Spark reads every such half as "?", and fails on a variant in which two names become equal.
+    text = column(text)
+    mended = F.when(text.contains("\\u"), F.regexp_replace(text, _HALF_CHARACTER, "$1?"))
     parsed = F.when(is_wanted, F.try_parse_json(_sealed("[", ",", "]")))
     is_whole = F.try_variant_get(name, "$[1]", "bigint") == F.col("_seal")
     value = F.when(is_whole, F.try_variant_get(name, "$[0]", "variant"))
-    return _unseal(rows, name, text, parsed, value)
+    return _unseal(rows, name, mended.otherwise(text), parsed, value)
 
 
 def _sealed(before: str, between: str, after: str) -> Column:

@@ -1,17 +1,10 @@
 """Batch upkeep of the serving tables: backfills, compaction and dashboard refreshes."""
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from meterflow.functions.time import in_range
 from meterflow.operators.archive import drop_resent_copies
-from meterflow.operators.dashboard import (
-    event_counts,
-    heatmap,
-    select_events,
-    series_width,
-    tip_series,
-)
+from meterflow.operators.dashboard import event_counts, heatmap, select_events, tip_series_between
 from meterflow.operators.statistics import tip_statistics
 from meterflow.sources.tables import Table, replace_table, serving_table
 
@@ -44,11 +37,10 @@ def refresh_overview(
 ) -> dict[str, DataFrame]:
     """Replace the tables ``heatmap``, ``counts`` and ``tips`` for an inclusive time range."""
     shown = select_events(events, from_ms, to_ms)
-    windows = statistics.where(in_range("window_end_ms", from_ms, to_ms))
     panels = {
         "heatmap": heatmap(shown),
         "counts": event_counts(shown),
-        "tips": tip_series(windows, series_width(F.lit(from_ms), F.lit(to_ms))),
+        "tips": tip_series_between(statistics, from_ms, to_ms),
     }
     return _store_panels(panels, target)
 

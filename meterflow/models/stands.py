@@ -33,7 +33,7 @@ def propose_stands(
     spots = materialize(pickups.groupBy("lat", "lon").agg(F.count("*").alias("weight")), "spots")
     centres = _first_centres(spots, stands, seed)
     while True:
-        clusters = materialize(_assign(spots, sorted(centres)), "stands")
+        clusters = _assign(spots, sorted(centres))
         summary = clusters.orderBy(F.desc("rms_metres"), "stand_no").take(stands)
         # A stand that won no pickups is replaced by the farthest spot of a wide cluster.
         extra = [tuple(c["farthest"]) for c in summary if c["spots"] > 1][: stands - len(summary)]
@@ -46,15 +46,16 @@ def _first_centres(spots: DataFrame, stands: int, seed: int) -> list[Centre]:
     middle = (sum(SERVICE_LATITUDES) / 2, sum(SERVICE_LONGITUDES) / 2)
     north = (F.col("lat") - middle[0]) * METRES_PER_DEGREE_LAT
     east = (F.col("lon") - middle[1]) * METRES_PER_DEGREE_LON
-    square = F.array(*(F.rint(m / _SKETCH_GRID_METRES) * _SKETCH_GRID_METRES for m in (north, east)))
     grid, measured = Steps("grid").save(
-        spots.groupBy(square.alias("square")).agg(F.sum("weight").alias("weight")).orderBy("square"),
+        spots.groupBy(*(F.floor(metres / _SKETCH_GRID_METRES) for metres in (north, east)))
+        .agg(F.array(_mean(north), _mean(east)).alias("place"), F.sum("weight").alias("weight"))
+        .orderBy("place"),
         size=F.count("*"),
     )
     if min(stands, measured["size"]) < 2:
         return [middle]
     k_means = KMeans(k=stands, seed=seed, weightCol="weight", tol=5.0, maxIter=30)
-    model = k_means.fit(grid.withColumn("features", array_to_vector("square")))
+    model = k_means.fit(grid.withColumn("features", array_to_vector("place")))
     return [
         (middle[0] + float(y) / METRES_PER_DEGREE_LAT, middle[1] + float(x) / METRES_PER_DEGREE_LON)
         for y, x in model.clusterCenters()
@@ -69,19 +70,15 @@ def _assign(spots: DataFrame, centres: list[Centre]) -> DataFrame:
         for lat, lon in centres
     )
     lats, lons = (F.element_at(F.lit(list(axis)), F.col("stand_no")) for axis in zip(*centres))
-
-    def mean(name: str) -> Column:
-        return F.sum(F.col(name) * F.col("weight")) / F.sum("weight")
-
     return (
         spots.withColumn("squares", F.expr(f"array({squares})"))
         .withColumn("square", F.array_min("squares"))
         .groupBy(F.array_position("squares", F.col("square")).cast("int").alias("stand_no"))
         .agg(
             F.sum("weight").alias("pickups"),
-            F.sqrt(mean("square")).alias("rms_metres"),
-            mean("lat").alias("mean_lat"),
-            mean("lon").alias("mean_lon"),
+            F.sqrt(_mean(F.col("square"))).alias("rms_metres"),
+            _mean(F.col("lat")).alias("mean_lat"),
+            _mean(F.col("lon")).alias("mean_lon"),
             F.count("*").alias("spots"),
             F.max_by(F.struct("lat", "lon"), "square").alias("farthest"),
         )
@@ -89,6 +86,10 @@ def _assign(spots: DataFrame, centres: list[Centre]) -> DataFrame:
     )
 
 
+def _mean(value: Column) -> Column:
+    return F.sum(value * F.col("weight")) / F.sum("weight")
+
+
 def _drift_metres(cluster: Row) -> float:
     return math.hypot(
         (cluster["mean_lat"] - cluster["lat"]) * METRES_PER_DEGREE_LAT,

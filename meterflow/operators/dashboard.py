@@ -108,3 +108,9 @@ def tip_series(statistics: DataFrame, width_ms: int | Column, by: Sequence[str]
         .groupBy(*by, floor_to("window_end_ms", F.col("width_ms")).alias("bucket_ms"), "width_ms")
         .agg(F.count("*").alias("windows"), F.avg("tip_percent").alias("mean_percent"))
     )
+
+
+def tip_series_between(statistics: DataFrame, from_ms: int, to_ms: int) -> DataFrame:
+    """``tip_series`` of the windows that end in an inclusive range, at the width that suits it."""
+    windows = statistics.where(in_range("window_end_ms", from_ms, to_ms))
+    return tip_series(windows, series_width(F.lit(from_ms), F.lit(to_ms)))

@@ -79,22 +79,22 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
         return nodes.select("node", "weight_out", "weight_in", F.lit(0.0).alias("score"))
     moves = materialize(_walk_moves(links, nodes, damping), "moves")
     steps = Steps("scores", keep=2)
-    scores, jump = nodes.withColumn("score", F.lit(1.0)), 1 - damping
-    score = F.col("score")
+    scores = nodes.withColumn("score", F.lit(1.0))
+    score, jump = F.col("score"), 1 - damping
     while True:
         for _ in range(_WALK_STEPS_PER_SAVE):
             scores = _walk(scores, moves, jump)
         scores, totals = steps.save(
             scores,
             mass=F.sum(score),
-            jumping=F.sum(score * F.when(F.col("is_dead_end"), 1).otherwise(1 - damping)),
+            jumping=F.sum(score * F.when(F.col("is_dead_end"), 1).otherwise(jump)),
             change=F.max(F.abs(1 - F.col("earlier") / score)),
         )
         if totals["change"] <= tolerance:
             shares = scores.select("node", (score / totals["mass"]).alias("score"))
             return nodes.select("node", "weight_out", "weight_in").join(shares, "node")
-        # Any constant gives the same shares in the limit; this one keeps the total mass in balance.
-        jump = totals["jumping"] / measured["size"]
+        # Scaling so that as much jumps off as lands removes the error that would fade slowest.
+        scores = scores.withColumn("score", score * (jump * measured["size"] / totals["jumping"]))
 
 
 def communities(links: DataFrame, start: DataFrame, tolerance: float = 0.002) -> DataFrame:

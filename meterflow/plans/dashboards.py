@@ -58,6 +58,26 @@ def geo_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.heatmap(_events(spark, data_dir))
 
 
+def pickup_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The heatmap of the pickups of all time."""
+    pickups = dashboard.select_events(_events(spark, data_dir), event_type="pickup")
+    return dashboard.heatmap(pickups)
+
+
+def dropoff_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The heatmap of the dropoffs of all time."""
+    dropoffs = dashboard.select_events(_events(spark, data_dir), event_type="dropoff")
+    return dashboard.heatmap(dropoffs)
+
+
+def tip_percent_series(
+    spark: SparkSession, data_dir: str, from_ms: int = FROM_MS, to_ms: int = TO_MS
+) -> DataFrame:
+    """The mean tip percentage over a time range, in buckets that suit the range."""
+    statistics = tip_statistics(dashboard.select_events(_events(spark, data_dir), to_ms=to_ms))
+    return dashboard.tip_series_between(statistics, from_ms, to_ms)
+
+
 def event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts by event type over all time."""
     return dashboard.event_counts(_events(spark, data_dir))

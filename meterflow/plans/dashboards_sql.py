@@ -26,8 +26,16 @@ select event_type, left(finest, 7) as cell, count(*) as events, {_CENTROID}
 from {_LOCATED} where event_ms {_SHOWN} and event_type in ('pickup', 'dropoff') group by 1, 2
 """
 
-GEO_HEATMAP = f"""
-select left(finest, 7) as cell, count(*) as events, {_CENTROID} from {_LOCATED} group by 1
+_HEATMAP = f"select left(finest, 7) as cell, count(*) as events, {_CENTROID} from {_LOCATED}"
+
+GEO_HEATMAP = f"{_HEATMAP} group by 1"
+PICKUP_HEATMAP = f"{_HEATMAP} where event_ms is not null and event_type = 'pickup' group by 1"
+DROPOFF_HEATMAP = f"{_HEATMAP} where event_ms is not null and event_type = 'dropoff' group by 1"
+
+TIP_PERCENT_SERIES = f"""
+select {floor_to("window_end_ms", 900000)} as bucket_ms, 900000::bigint as width_ms,
+    count(*) as windows, avg(tip_percent) as mean_percent
+from {WINDOWS} where window_end_ms {_SHOWN} and tip_percent is not null group by 1
 """
 
 EVENT_COUNTS = """

@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.schemas import CAPTURES, Schema, ddl
+from meterflow.session import shuffle_partitions
+
+_BYTES_PER_TASK = 128 * 2**20
 
 
 def read_capture(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -10,24 +13,30 @@ def read_capture(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(CAPTURES[name])).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_capture(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a captured table as a stream from its start.
-
-    The files of a capture come in no particular order, so a micro-batch takes all that are new,
-    and the jobs order the rows within it.
-    """
+def stream_capture(
+    spark: SparkSession, data_dir: str, name: str, any_order: bool = False
+) -> DataFrame:
+    """Read a captured table as a stream from its start. ``any_order`` is as in ``stream_folder``."""
     # The braces make a glob, and the file source accepts a single file only through one.
-    return stream_folder(spark, f"{data_dir}/{{{name}.parquet}}", CAPTURES[name])
+    return stream_folder(spark, f"{data_dir}/{{{name}.parquet}}", CAPTURES[name], any_order)
 
 
 def stream_folder(
-    spark: SparkSession, path: str, schema: Schema, files_per_batch: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: Schema,
+    any_order: bool = False,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Follow a folder in which Parquet files land.
 
-    Set ``files_per_batch`` only if every file holds later arrivals than the files written before.
+    Files that land together overlap in time, so a micro-batch takes all that are new, and the job
+    orders the rows within it. A backlog is worked off in smaller batches if the job accepts rows in
+    ``any_order``, or ``files_per_batch`` at a time if each file follows on from the one before.
     """
     reader = spark.readStream.schema(ddl(schema)).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    elif any_order:
+        reader = reader.option("maxBytesPerTrigger", _BYTES_PER_TASK * shuffle_partitions(spark))
     return reader.parquet(str(path))

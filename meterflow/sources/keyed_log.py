@@ -45,9 +45,9 @@ class KeyedLog:
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def stream(self) -> DataFrame:
-        """Follow the log from its start. A micro-batch always holds whole appends."""
-        return stream_folder(self.table.spark, self.table.setup().location, LOG_RECORD)
+    def stream(self, any_order: bool = False) -> DataFrame:
+        """Follow the log from its start, in whole appends unless ``any_order`` will do."""
+        return stream_folder(self.table.spark, self.table.setup().location, LOG_RECORD, any_order)
 
     def _last_offset(self) -> int:
         latest = self.table.read_last_delivery()

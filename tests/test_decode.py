@@ -15,12 +15,12 @@ def decoded(spark, payloads, *columns):
 def test_numbers_may_be_quoted_missing_or_fractional(spark):
     payloads = [
         {"VendorID": "2", "timestamp": str(2**60 + 1), "tip_amount": "1.5", "trip_id": 77},
-        {"VendorID": -2.9, "timestamp": "1e3", "tip_amount": None, "trip_id": " {a} "},
+        {"VendorID": -2.9, "timestamp": "1e3", "tip_amount": None, "trip_id": '{"a"} '},
         {"vendorid": 1, "Trip_ID": "x", "other": {"tip_amount": 3}},
     ]
     assert decoded(spark, payloads, "reason", "vendor_id", "event_ms", "tip_amount", "trip_id") == [
         (None, 2, 2**60 + 1, 1.5, "77"),
-        (None, -2, 1000, 0.0, " {a} "),
+        (None, -2, 1000, 0.0, '{"a"} '),
         (None, 0, 0, 0.0, None),
     ]
 
@@ -35,7 +35,8 @@ def test_locations(spark):
 
 
 def test_refusals(spark):
-    no_objects = [b"", b'{"a":', b"{} x", [{}], "text", None]
+    no_objects = [b"", b'{"a":', b"{} x", b"{},{}", b"{'a':1}", [{}], "text", None]
+    no_objects += [b'{"tip_amount":NaN}', b'{"trip_id":"a\tb"}', b'{"other":"\\x"}', b'{"other":[1,]}']
     unconvertible = [
         {"tip_amount": "n/a"},
         {"tip_amount": True},
@@ -43,7 +44,10 @@ def test_refusals(spark):
         {"extra": ""},
         {"passenger_count": 2**31},
         {"trip_id": {}},
+        {"trip_id": ["a"]},
         {"location": "40,-74"},
+        {"location": '{"lat":40}'},
+        {"location": [40, -74]},
         {"location": {"lat": "north"}},
     ]
     assert [reason for (reason,) in decoded(spark, [NOT_UTF8, *no_objects, *unconvertible], "reason")] == [
