@@ -11,12 +11,13 @@ from meterflow.jobs.replay import replay_trips
 from meterflow.operators.archive import archived_events
 from meterflow.operators.decode import events_of_log
 from meterflow.operators.ingest import SENDER_FIELD
-from meterflow.operators.rebase import PERIODS_MS, Timeline
+from meterflow.operators.rebase import LOCAL_SENDER, PERIODS_MS, Timeline, as_requests
 from meterflow.operators.trips import DROPOFF_CUTOFF, FIXED_ZONE
 from meterflow.plans.catalog import all_queries
 from meterflow.schemas import CAPTURES
 from meterflow.session import build_session
 from meterflow.sources.captures import stream_folder
+from meterflow.sources.folders import Folder
 from meterflow.sources.keyed_log import SHARDS, KeyedLog
 from meterflow.sources.lines import read_lines
 from meterflow.sources.scratch import scratch_scope
@@ -63,6 +64,12 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
     playback.merge_into_one(read_lines(spark, args.inputs), args.output, _quarantine(args))
 
 
+def _post(spark: SparkSession, args: Namespace) -> None:
+    """Land wire events as posts, one event each, for ingest to pick up."""
+    posts = as_requests(read_lines(spark, args.inputs), args.sender)
+    Folder(spark, args.output).publish(posts.write.parquet, replace=True)
+
+
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Follow a folder of landed posts and append their events to the log."""
     requests = stream_folder(spark, args.source, CAPTURES["gateway_requests"])
@@ -92,7 +99,8 @@ def _dashboards(spark: SparkSession, args: Namespace) -> None:
 
 def _replay(spark: SparkSession, args: Namespace) -> None:
     """Run every stage, from trip CSV files to a table of hourly figures."""
-    hourly = replay_trips(read_trip_lines(spark, args.inputs), args.output, args.now_ms, args.cutoff)
+    lines = read_trip_lines(spark, args.inputs)
+    hourly = replay_trips(lines, args.output, args.now_ms, args.cutoff)
     replace_table(hourly, f"{args.output}/hourly")
 
 
@@ -115,7 +123,8 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable, *shared: Callable[[ArgumentParser], None]) -> ArgumentParser:
-        sub = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
+        name, purpose = run.__name__.lstrip("_"), run.__doc__
+        sub = commands.add_parser(name, help=purpose, description=purpose)
         sub.set_defaults(run=run)
         for add_arguments in shared:
             add_arguments(sub)
@@ -137,6 +146,9 @@ def _parser() -> ArgumentParser:
 
     command(_merge, _file_arguments)
 
+    sub = command(_post, _file_arguments)
+    sub.add_argument("--sender", default=LOCAL_SENDER, help="address that the posts come from")
+
     sub = command(_ingest, _log_argument, _stream_arguments)
     sub.add_argument("--source", required=True, help="folder in which posts land as Parquet")
     sub.add_argument("--routing-field", default=SENDER_FIELD, help="empty to route at random")
@@ -173,8 +185,12 @@ def _file_arguments(sub: ArgumentParser) -> None:
 
 
 def _cutoff_argument(sub: ArgumentParser) -> None:
-    text = "latest local dropoff time to keep; empty to keep all"
-    sub.add_argument("--cutoff", type=lambda given: given or None, default=DROPOFF_CUTOFF, help=text)
+    sub.add_argument(
+        "--cutoff",
+        type=lambda given: given or None,
+        default=DROPOFF_CUTOFF,
+        help="latest local dropoff time to keep; empty to keep all",
+    )
 
 
 def _now_argument(sub: ArgumentParser) -> None:
@@ -188,9 +204,9 @@ def _log_argument(sub: ArgumentParser) -> None:
 
 def _stream_arguments(sub: ArgumentParser) -> None:
     interval = CONTINUOUS.interval_seconds
-    sub.add_argument("--interval-seconds", type=float, default=interval, help="time between batches")
+    sub.add_argument("--interval-seconds", type=float, default=interval, help="between batches")
     sub.add_argument("--until-caught-up", action="store_true", help="stop at the end of the input")
-    sub.add_argument("--no-resume", dest="resume", action="store_false", help="ignore saved progress")
+    sub.add_argument("--no-resume", dest="resume", action="store_false", help="read from the start")
     sub.add_argument("--no-store", dest="store", action="store_false", help="write no table")
     sub.add_argument("--reset", action="store_true", help="empty the target and start over")
     sub.add_argument("--print-rows", action="store_true", help="print results on the executors")

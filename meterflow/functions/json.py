@@ -27,8 +27,9 @@ _STRICT = {
 def with_json_fields(rows: DataFrame, name: str, text: ColumnOrName, wanted: Schema) -> DataFrame:
     """Add a struct of an object's ``wanted`` top-level fields, skipping the others unread.
 
-    A string field takes any value, as its JSON text unless it is a string. The struct is null if the
-    text is not exactly one JSON object, or if a field of another type holds the wrong kind of value.
+    A string field takes any value, as its JSON text unless it is a string. The struct is null if
+    the text is not exactly one JSON object, or if a field of another type holds the wrong kind of
+    value.
     """
     member = f"struct<{ddl({**wanted, '_seal': 'bigint'})}>"
     sealed = _sealed('{"pair":[', ',{"_seal":', "}]}")

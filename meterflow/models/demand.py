@@ -58,7 +58,7 @@ def forecast_pickups(
 
 
 def _weekly_rates(counts: DataFrame, origin: Column, train_hours: int) -> DataFrame:
-    """Expected pickups for every cell and ``slot``, the hour of the week counted from ``origin``."""
+    """Expected pickups per cell and ``slot``, the hour of the week counted from ``origin``."""
     seen = counts.groupBy("cell", (F.col("hour") % WEEK_HOURS).alias("slot")).agg(
         F.sum("count").alias("pickups")
     )
@@ -84,7 +84,8 @@ def _weekly_rates(counts: DataFrame, origin: Column, train_hours: int) -> DataFr
     profile = daily * _ratio(F.col("pickups"), daily * F.col("flat"), 3 * _TRUST_PICKUPS)
     usual = F.col("level") * F.col("profile")
     own = Window.partitionBy("cell", "day_part")
-    habit = _ratio(F.sum("pickups").over(own), F.sum(usual * F.col("hours")).over(own), _TRUST_PICKUPS)
+    expected = F.sum(usual * F.col("hours")).over(own)
+    habit = _ratio(F.sum("pickups").over(own), expected, _TRUST_PICKUPS)
     # The profile has one row per hour of the week.
     profiles = F.broadcast(slots.select("slot", profile.alias("profile")))
     return grid.join(profiles, "slot").select("cell", "slot", (usual * habit).alias("rate"))

@@ -56,7 +56,8 @@ def fit_duration_model(rides: DataFrame) -> PipelineModel:
     """Regress the logarithm of the duration, whose mean lies near the typical ride's."""
     labelled = rides.withColumn("label", F.log("actual_minutes"))
     regression = LinearRegression(regParam=1e-3, standardization=False, solver="normal")
-    return _fit(labelled, _pickup_features(), regression, guess=sum(map(math.log, RIDE_MINUTES)) / 2)
+    middle = sum(map(math.log, RIDE_MINUTES)) / 2
+    return _fit(labelled, _pickup_features(), regression, guess=middle)
 
 
 def predict_durations(model: PipelineModel, rides: DataFrame) -> DataFrame:
@@ -132,7 +133,8 @@ def _fit(
 ) -> PipelineModel:
     """Train on the rides. Without any, the model always predicts ``guess``."""
     if rides.isEmpty():
-        return PipelineModel([SQLTransformer(statement=f"select *, {guess}D prediction from __THIS__")])
+        constant = SQLTransformer(statement=f"select *, {guess}D as prediction from __THIS__")
+        return PipelineModel([constant])
     areas = FeatureHasher(
         inputCols=["pickup_area", "dropoff_area"], outputCol="areas", numFeatures=_AREA_SLOTS
     )

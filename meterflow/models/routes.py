@@ -26,8 +26,8 @@ def score_routes(
 
     ``rare_cells`` counts the cells on its way that under ``rare_share`` of the peers passed.
     ``stretch`` is its driven over its direct distance, and ``usual_stretch`` the route's median. A
-    detour is both rare and long, so ``score`` is the rare share of the trip's cells times its excess
-    stretch. Trips with too few peers get no score.
+    detour is both rare and long, so ``score`` is the rare share of the trip's cells times its
+    excess stretch. Trips with too few peers get no score.
     """
     legs = materialize(driven_legs(events), "legs")
     order = F.struct("event_ms", "event_seq")

@@ -13,7 +13,7 @@ HEATMAP_CELL_LENGTH = 7
 LISTED_EVENT_TYPES = 5
 RECENT_EVENTS = 500
 
-# A time series takes the first of these widths that shows its range in at most SERIES_BUCKETS steps.
+# A series takes the first of these widths that shows its range in at most SERIES_BUCKETS steps.
 SERIES_WIDTHS_MS = (
     15 * SECOND_MS,
     *(minutes * MINUTE_MS for minutes in (1, 5, 15, 30)),

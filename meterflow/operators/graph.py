@@ -1,7 +1,7 @@
 """Iterative graph algorithms as repeated joins and aggregations.
 
-Links have a ``source`` and a ``target``. Every iteration saves its state to the shared folder, which
-keeps plans short and lets a lost executor's work be redone from the last state.
+Links have a ``source`` and a ``target``. Every iteration saves its state to the shared folder,
+which keeps plans short and lets a lost executor's work be redone from the last state.
 """
 
 import itertools
@@ -33,7 +33,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             .join(_renamed(labels, node="target", component="offered"), "target")
             .withColumn("node", F.explode(F.array("source", "held")))
             .groupBy("node")
-            .agg(F.min("offered").alias("via"), F.bool_or(F.expr("held != offered")).alias("is_split"))
+            .agg(F.expr("min(offered) as via"), F.expr("bool_or(held != offered) as is_split"))
         )
         followed = offers.join(_renamed(labels, node="via", component="component"), "via")
         labels, measured = steps.save(followed, split=F.count_if("is_split"))
@@ -42,7 +42,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def shortest_paths(links: DataFrame, starts: DataFrame) -> DataFrame:
-    """For each ``node`` reachable from ``starts``: the least ``cost``, and the fewest ``hops`` at it.
+    """Each ``node`` reachable from ``starts``, with its least ``cost``, then fewest ``hops``.
 
     The links' ``cost`` must be positive. Only nodes that have just improved are followed again.
     """
@@ -71,8 +71,8 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     """Each ``node`` with its ``weight_out``, ``weight_in`` and stationary probability, ``score``.
 
     The walk follows a link in proportion to its ``weight`` with probability ``damping``. Otherwise,
-    and from a node without links, it jumps to any node. Iteration ends when no score changes by more
-    than the relative ``tolerance``.
+    and from a node without links, it jumps to any node. Iteration ends when no score changes by
+    more than the relative ``tolerance``.
     """
     nodes, measured = Steps("nodes").save(_node_weights(links), size=F.count("*"))
     if not measured["size"]:
@@ -117,7 +117,8 @@ def communities(links: DataFrame, start: DataFrame, tolerance: float = 0.002) ->
         if not has_changed:
             return grouping
         regrouped = grouping.join(_renamed(merged, node="group", group="merged"), "group")
-        grouping, _ = _move_nodes(links, _renamed(regrouped, node="node", merged="group"), tolerance)
+        regrouped = _renamed(regrouped, node="node", merged="group")
+        grouping, _ = _move_nodes(links, regrouped, tolerance)
 
 
 def _renamed(rows: DataFrame, **names: str) -> DataFrame:
@@ -138,7 +139,7 @@ def _node_weights(links: DataFrame) -> DataFrame:
 
 
 def _walk_moves(links: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
-    """Links with their chance, salted where a node has many, and one row to keep each node listed."""
+    """Links with their chance, salted where a node has many, and a row to keep each node listed."""
     followed = links.join(nodes.withColumnRenamed("node", "source"), "source").select(
         "source",
         F.pmod(F.xxhash64("target"), "salts").alias("salt"),

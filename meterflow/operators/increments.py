@@ -32,7 +32,7 @@ def trip_increments(
 
 def trip_steps(events: DataFrame) -> DataFrame:
     """``trip_increments`` together with ``step_no``, each event's place in its trip from 1."""
-    previous = {name: last_before(F.zeroifnull(source)) for name, source in MONEY_INCREMENTS.items()}
+    previous = {name: last_before(F.zeroifnull(of)) for name, of in MONEY_INCREMENTS.items()}
     steps = look_back(
         timed_trip_events(events), ["trip_id"], EVENT_TIME_ORDER, step_no=count_before(), **previous
     )

@@ -87,8 +87,8 @@ def _candidates(pickups: DataFrame, dropoffs: DataFrame, reach: _Reach, box_rows
         if not measured["size"]:
             return reduce(DataFrame.unionByName, pairs, visits.join(members, "box"))
         crowded = broadcast_if_small(crowded, measured["size"])
-        roomy_visits, roomy_members = (side.join(crowded, "box", "anti") for side in (visits, members))
-        pairs.append(roomy_visits.join(roomy_members, "box"))
+        roomy_members = members.join(crowded, "box", "anti")
+        pairs.append(visits.join(crowded, "box", "anti").join(roomy_members, "box"))
         members = materialize(_split(members.join(crowded, "box")), "members")
         boxes = materialize(_describe(members), "boxes")
         members = members.drop("parent")
@@ -156,7 +156,8 @@ def _split(members: DataFrame) -> DataFrame:
         .when(F.col("low.time") < F.col("high.time"), part("time", _PARTS_PER_SPOT))
         .otherwise(part("key", _PARTS_PER_SPOT))
     )
-    return members.select("dropoff", F.col("box").alias("parent"), F.xxhash64("box", slot).alias("box"))
+    part_of_box = F.xxhash64("box", slot)
+    return members.select("dropoff", F.col("box").alias("parent"), part_of_box.alias("box"))
 
 
 def _descend(visits: DataFrame, boxes: DataFrame, reach: _Reach) -> DataFrame:

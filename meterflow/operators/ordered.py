@@ -29,13 +29,22 @@ SAMPLES_PER_SLICE = 32
 
 @dataclass(frozen=True)
 class Before:
-    """An aggregate of the rows before the current one, which can be resumed from a summary."""
+    """An aggregate of ``value`` over the rows before the current one.
+
+    ``accumulate`` is the aggregate in an ordered window, and ``summarize`` the same over a whole
+    slice, given each row's position. ``resume`` joins a row's result within its slice to what the
+    slice inherits.
+    """
 
     value: Column
     accumulate: Callable[[Column], Column]
     summarize: Callable[[Column, Column], Column]
     resume: Callable[[Column, Column], Column]
 
+    def alone(self, earlier: WindowSpec) -> Column:
+        """The aggregate over a window that holds all rows of its key."""
+        return self.resume(self.accumulate(self.value).over(earlier), F.lit(None))
+
 
 def last_before(value: ColumnOrName) -> Before:
     """The nearest earlier value that is not null."""
@@ -135,8 +144,7 @@ class Ordering:
         if self._cuts is None:
             earlier = _earlier_rows(self._keys, self._order)
             for columns in passes:
-                own = {name: b.accumulate(b.value).over(earlier) for name, b in columns.items()}
-                rows = rows.withColumns({n: b.resume(own[n], F.lit(None)) for n, b in columns.items()})
+                rows = rows.withColumns({n: b.alone(earlier) for n, b in columns.items()})
             return rows
         summarized = self._sliced(self._rows)
         rows = summarized if rows is self._rows else self._sliced(rows)

@@ -26,6 +26,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PIECE_POINTS = 200_000
 
+_PIECE = ("trip_id", "piece")
 _POINT = (*EVENT_TIME_ORDER, "lat", "lon")
 
 
@@ -41,8 +42,8 @@ def simplify_tracks(
     points = located.select("trip_id", *EVENT_TIME_ORDER, "geo.lat", "geo.lon")
     pieces = _short_pieces(points, tolerance_mm, piece_points)
     kept = (
-        pieces.repartition("trip_id", "piece")
-        .sortWithinPartitions("trip_id", "piece", *EVENT_TIME_ORDER)
+        pieces.repartition(*_PIECE)
+        .sortWithinPartitions(*_PIECE, *EVENT_TIME_ORDER)
         .mapInArrow(partial(_thin_pieces, tolerance_mm=tolerance_mm), pieces.schema)
     )
     # A piece is named after the point that it shares with the piece before it.
@@ -54,54 +55,58 @@ def simplify_tracks(
 def _short_pieces(points: DataFrame, tolerance_mm: float, piece_points: int) -> DataFrame:
     """Add ``piece``, such that each piece is short and begins and ends with a kept point."""
     points = points.withColumn("piece", F.lit(None).cast("bigint"))
-    point = F.struct(*_POINT)
-    pieces = []
+    short = []
     while True:
-        sizes = points.groupBy("trip_id", "piece").count().where(F.col("count") > piece_points)
-        long, measured = Steps("long-pieces").save(sizes.drop("count"), size=F.count("*"))
+        sizes = points.groupBy(*_PIECE).count().where(F.col("count") > piece_points)
+        long, measured = Steps("long-pieces").save(sizes, size=F.count("*"))
         if not measured["size"]:
-            return reduce(DataFrame.unionByName, pieces, points)
-
-        def attach(rows: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
-            facts = facts.withColumnsRenamed({"trip_id": "_trip", "piece": "_piece"})
-            same_piece = F.expr("trip_id = _trip and piece <=> _piece")
-            joined = rows.join(broadcast_if_small(facts, measured["size"]), same_piece, how)
-            return joined.drop("_trip", "_piece")
-
-        pieces.append(attach(points, long, "anti"))
-        ends = attach(points, long, "semi").groupBy("trip_id", "piece")
-        ends = ends.agg(F.min(point).alias("first"), F.max(point).alias("last"))
-        farthest = F.min(F.struct((-_offset_mm()).alias("minus_mm"), point.alias("point")))
-        splits = attach(points, ends).groupBy(*ends.columns).agg(farthest.alias("farthest"))
-        pivot = F.when(-F.col("farthest.minus_mm") > tolerance_mm, F.col("farthest.point"))
-        is_end = (point == F.col("first")) | (point == F.col("last"))
-        is_far_side = F.col("is_far_side")
-        belongs = F.when(is_far_side, point >= pivot).otherwise(F.coalesce(point <= pivot, is_end))
-        points = materialize(
-            attach(points, splits)
-            .withColumn("is_far_side", F.explode(F.lit([False, True])))
-            .where(belongs)
-            .withColumn("piece", F.when(is_far_side, pivot["event_seq"]).otherwise(F.col("piece")))
-            .select(*points.columns),
-            "pieces",
-        )
+            return reduce(DataFrame.unionByName, short, points)
+        short.append(_join_pieces(points, long, measured["size"], "anti"))
+        points = _join_pieces(points, long, measured["size"], "semi")
+        points = materialize(_divide(points, measured["size"], tolerance_mm), "pieces")
+
+
+def _divide(points: DataFrame, pieces: int, tolerance_mm: float) -> DataFrame:
+    """Cut each piece in two at its farthest point, or keep just its ends if that is near enough."""
+    point = F.struct(*_POINT)
+    ends = points.groupBy(*_PIECE).agg(F.min(point).alias("first"), F.max(point).alias("last"))
+    farthest = F.min(F.struct((-_offset_mm()).alias("minus_mm"), point.alias("point")))
+    cuts = _join_pieces(points, ends, pieces).groupBy(*ends.columns).agg(farthest.alias("farthest"))
+    pivot = F.when(-F.col("farthest.minus_mm") > tolerance_mm, F.col("farthest.point"))
+    is_end = (point == F.col("first")) | (point == F.col("last"))
+    is_second = F.col("is_second")
+    belongs = F.when(is_second, point >= pivot).otherwise(F.coalesce(point <= pivot, is_end))
+    return (
+        _join_pieces(points, cuts, pieces)
+        .withColumn("is_second", F.explode(F.lit([False, True])))
+        .where(belongs)
+        .withColumn("piece", F.when(is_second, pivot["event_seq"]).otherwise(F.col("piece")))
+        .select(*points.columns)
+    )
+
+
+def _join_pieces(points: DataFrame, facts: DataFrame, pieces: int, how: str = "inner") -> DataFrame:
+    facts = facts.withColumnsRenamed({"trip_id": "_trip", "piece": "_piece"})
+    same_piece = F.expr("trip_id = _trip and piece <=> _piece")
+    return points.join(broadcast_if_small(facts, pieces), same_piece, how).drop("_trip", "_piece")
 
 
 def _offset_mm() -> Column:
     """The distance of a point from the segment between ``first`` and ``last``."""
 
-    def from_first(prefix: str) -> tuple[Column, Column]:
-        scales = {"lon": METRES_PER_DEGREE_LON, "lat": METRES_PER_DEGREE_LAT}
-        x, y = (F.col(prefix + a) * scale - F.col(f"first.{a}") * scale for a, scale in scales.items())
-        return x, y
+    def from_first(prefix: str, axis: str, scale: float) -> Column:
+        return F.col(prefix + axis) * scale - F.col(f"first.{axis}") * scale
 
-    (x, y), (end_x, end_y) = from_first(""), from_first("last.")
+    x, end_x = (from_first(prefix, "lon", METRES_PER_DEGREE_LON) for prefix in ("", "last."))
+    y, end_y = (from_first(prefix, "lat", METRES_PER_DEGREE_LAT) for prefix in ("", "last."))
     along = F.try_divide(x * end_x + y * end_y, end_x * end_x + end_y * end_y)
     along = F.least(F.greatest(along, F.lit(0.0)), F.lit(1.0))
     return F.floor(1000 * F.hypot(x - along * end_x, y - along * end_y) + 0.5)
 
 
-def _thin_pieces(batches: Iterator[pa.RecordBatch], tolerance_mm: float) -> Iterator[pa.RecordBatch]:
+def _thin_pieces(
+    batches: Iterator[pa.RecordBatch], tolerance_mm: float
+) -> Iterator[pa.RecordBatch]:
     """Thin sorted points. The last piece of a batch waits, since the next batch may continue it."""
     waiting = None
     for batch in batches:
@@ -116,7 +121,7 @@ def _thin_pieces(batches: Iterator[pa.RecordBatch], tolerance_mm: float) -> Iter
 def _piece_starts(points: pa.RecordBatch) -> np.ndarray:
     codes = [
         points[name].dictionary_encode(null_encoding="encode").indices.to_numpy()
-        for name in ("trip_id", "piece")
+        for name in _PIECE
     ]
     return np.flatnonzero(np.diff(codes, prepend=-1).any(axis=0))
 

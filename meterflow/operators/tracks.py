@@ -150,6 +150,7 @@ def find_standstills(
         },
         {"last_halt": last_before(halt)},
     )
+    charged = F.max_by("total_amount", "place") - F.min_by("total_amount", "place")
     return (
         steps.groupBy("trip_id", F.coalesce(halt, "last_halt").alias("halt"))
         .agg(
@@ -157,7 +158,7 @@ def find_standstills(
             F.max("event_ms").alias("end_ms"),
             F.count("*").alias("events"),
             F.min("trip_distance").alias("trip_distance"),
-            (F.max_by("total_amount", "place") - F.min_by("total_amount", "place")).alias("charged"),
+            charged.alias("charged"),
         )
         .where(F.col("end_ms") - F.col("start_ms") >= min_duration_ms)
         .drop("halt")
@@ -206,7 +207,8 @@ def snapshots(
         .groupBy(F.try_add("event_ms", "age_ms").alias("snapshot_ms"), "trip_id")
         .agg(F.max(F.struct("event_ms", *shown)).alias("latest"))
     )
-    ends = events.where(is_type("dropoff")).groupBy("trip_id").agg(F.min("event_ms").alias("end_ms"))
+    dropoffs = events.where(is_type("dropoff"))
+    ends = dropoffs.groupBy("trip_id").agg(F.min("event_ms").alias("end_ms"))
     return (
         latest.join(ends, "trip_id", "left")
         .where(F.col("end_ms").isNull() | (F.col("end_ms") > F.col("snapshot_ms")))

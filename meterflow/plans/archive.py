@@ -17,7 +17,8 @@ def serving_table_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     """What an archive holds after two loads, with and without a reset between them."""
     events = read_capture(spark, data_dir, "trip_events")
     is_early = F.col("arrival_ms") < TIMELINE.start_ms
-    first_load, second_load = (archive_rows_of_events(events.where(c)) for c in (is_early, ~is_early))
+    first_load = archive_rows_of_events(events.where(is_early))
+    second_load = archive_rows_of_events(events.where(~is_early))
 
     def contents(reset: bool) -> DataFrame:
         table = serving_table(spark, scratch_folder(spark, "archive"), "archive")

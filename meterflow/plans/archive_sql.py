@@ -2,7 +2,8 @@
 
 from meterflow.schemas import CAPTURES
 
-_CONTENT = [n for n in CAPTURES["trip_events"] if n not in ("event_seq", "arrival_ms", "remote_addr")]
+_DELIVERY = ("event_seq", "arrival_ms", "remote_addr")
+_CONTENT = [name for name in CAPTURES["trip_events"] if name not in _DELIVERY]
 
 SERVING_TABLE_RESET = """
 select was_reset, event_type, count(*) as events,

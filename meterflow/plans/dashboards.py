@@ -38,9 +38,10 @@ def overview_dashboard_job(
             *position,
         )
 
-    plain = listed("counts", "event_type", "events").union(listed("tips", "bucket_ms", "mean_percent"))
     mapped = listed("heatmap", "cell", "events", "lat", "lon")
-    return mapped.unionByName(plain, allowMissingColumns=True)
+    counts = listed("counts", "event_type", "events")
+    tips = listed("tips", "bucket_ms", "mean_percent")
+    return mapped.unionByName(counts.union(tips), allowMissingColumns=True)
 
 
 def pickup_dropoff_dashboard_job(
@@ -106,7 +107,8 @@ def view_heatmaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def view_tip_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tip series of every saved view."""
-    return views.tip_series_by_view(tip_statistics(_events(spark, data_dir)), _views(spark, data_dir))
+    statistics = tip_statistics(_events(spark, data_dir))
+    return views.tip_series_by_view(statistics, _views(spark, data_dir))
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:

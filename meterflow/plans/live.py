@@ -66,6 +66,8 @@ def stream_sender_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _streamed(spark, data_dir, sessions.cut_sender_sessions, close_at_end=True)
 
 
-def _streamed(spark: SparkSession, data_dir: str, job: Callable[..., Table], **settings) -> DataFrame:
+def _streamed(
+    spark: SparkSession, data_dir: str, job: Callable[..., Table], **settings
+) -> DataFrame:
     events = stream_capture(spark, data_dir, "trip_events")
     return job(events, scratch_folder(spark, "live"), options=CATCH_UP, **settings).read()

@@ -16,7 +16,8 @@ _OF_TRIPS = "(select * from trip_events where trip_id is not null)"
 _TIMELY = f"(select * from {TIMED_EVENTS} where abs(event_ms - arrival_ms) <= 600000)"
 
 STREAM_TRIP_DELTAS = f"""
-select event_seq, trip_id, event_ms, tip_delta, total_delta from {increments(_OF_TRIPS, "event_seq")}
+select event_seq, trip_id, event_ms, tip_delta, total_delta
+from {increments(_OF_TRIPS, "event_seq")}
 """
 
 STREAM_DELTAS_IDLE_EXPIRY = f"""
@@ -86,7 +87,8 @@ qualify count(*) filter (event_type = 'dropoff') over trip = 0
 
 STREAM_SENDER_SESSIONS = f"""
 with pauses as (
-    select *, arrival_ms - lag(arrival_ms) over (partition by remote_addr order by {_ARRIVAL}) as pause
+    select *,
+        arrival_ms - lag(arrival_ms) over (partition by remote_addr order by {_ARRIVAL}) as pause
     from trip_events where remote_addr is not null),
 numbered as (
     select *, count(*) filter (pause > 300000) over (

@@ -70,7 +70,8 @@ with members as (
         unnest(json_type(record, '$.*')) as kind
     from {_RECORDS})
 select field_name,
-    case when kind = 'VARCHAR' then 'string' when kind in ('BIGINT', 'UBIGINT', 'DOUBLE') then 'number'
+    case when kind = 'VARCHAR' then 'string'
+        when kind in ('BIGINT', 'UBIGINT', 'DOUBLE') then 'number'
         else lower(kind) end as json_type,
     count(*) as payloads, count(*) / (select count(*) from {_RECORDS}) as share,
     min(log_offset) as first_offset, max(log_offset) as last_offset,

@@ -1,4 +1,4 @@
-"""Queries that learn from the trips. Predictions are made for a last week that training never sees."""
+"""Queries that learn from the trips. Predictions are for a last week that training never sees."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -56,7 +56,8 @@ from {_LINES} where event_ms is null
 """
 
 FIRST_N_EVENTS = f"""
-select folder, row_number() over ({_PLAY_ORDER}) as event_no, file_name, line_no, event_ms, line_text
+select folder, row_number() over ({_PLAY_ORDER}) as event_no,
+    file_name, line_no, event_ms, line_text
 from {_EVENTS} qualify event_no <= 1000
 """
 

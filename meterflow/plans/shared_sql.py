@@ -89,7 +89,7 @@ WINDOWS = windows(increments())
 
 
 def tariff(keys: str, min_trips: int) -> str:
-    """Least squares, by regressing what minutes leave of the fare on what they leave of the miles."""
+    """Least squares: what minutes leave of the fare, regressed on what they leave of the miles."""
     return f"""(
         with used as (
             select {keys} as fitted, fare_amount as fare, trip_distance as miles,

@@ -36,8 +36,8 @@ def statistics_rerun_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The repair is delivered twice, as after a failure, and each row tells which run's value stands.
     """
-    events = _events(spark, data_dir)
-    table = Table(spark, scratch_folder(spark, "statistics"), _RUN_RESULTS, ["window_end_ms"]).setup()
+    events, target = _events(spark, data_dir), scratch_folder(spark, "statistics")
+    table = Table(spark, target, _RUN_RESULTS, key=["window_end_ms"]).setup()
 
     def run(run_no: int, seen: DataFrame, percent: Column) -> DataFrame:
         return statistics.tip_statistics(seen).select(

@@ -50,7 +50,8 @@ from {increments()} group by hour_ms, cube (vendor_id, payment_type)
 """
 
 TIP_PERCENT_HEATMAP = f"""
-select {geohash(*GEO, 6)} as cell, count(*) as events, count(distinct trip_id) as trips, {tip_sums()}
+select {geohash(*GEO, 6)} as cell, count(*) as events, count(distinct trip_id) as trips,
+    {tip_sums()}
 from {increments()} where {usable(*GEO)} group by 1
 """
 
@@ -74,7 +75,8 @@ window baseline as (order by window_end_ms range between 3600000 preceding and 1
 """
 
 LATE_EVENTS = f"""
-select event_seq, trip_id, event_ms, {WINDOW_END} as window_end_ms, newest_ms, tip_delta, total_delta
+select event_seq, trip_id, event_ms, {WINDOW_END} as window_end_ms, newest_ms,
+    tip_delta, total_delta
 from {clocked(TIMED_EVENTS, "event_seq")} where newest_ms >= window_end_ms + 1000
 """
 

@@ -32,7 +32,8 @@ def _falls(name: str, fault: str) -> str:
     return f"""
     select event_seq, '{fault}', trip_id, lag(event_seq) over trip,
         lag({name}) over trip - {name} as fall
-    from {TIMED_EVENTS} where {name} is not null window trip as ({BY_EVENT_TIME}) qualify fall > 0"""
+    from {TIMED_EVENTS} where {name} is not null window trip as ({BY_EVENT_TIME})
+    qualify fall > 0"""
 
 
 TRIP_SUMMARIES = f"""
@@ -52,7 +53,8 @@ with bounded as (
     from {TIMED_EVENTS})
 select trip_id, count(*) filter (event_type = 'pickup') as pickups,
     count(*) filter (event_type = 'dropoff') as dropoffs,
-    count(*) filter (coalesce(event_type, '') not in ('pickup', 'route', 'dropoff')) as unknown_types,
+    count(*) filter (coalesce(event_type, '') not in ('pickup', 'route', 'dropoff'))
+        as unknown_types,
     count(*) filter (event_ms < start_ms or event_ms > end_ms) as out_of_bounds,
     count(*) filter (pause_ms > 120000) as long_gaps
 from bounded group by 1
@@ -68,8 +70,8 @@ union all {_falls("trip_distance", "distance_fell")}
 """
 
 TRIP_STANDSTILLS = f"""
-select trip_id, min(event_ms) as start_ms, max(event_ms) as end_ms, count(*) as events, trip_distance,
-    last(total_amount order by event_ms, event_seq)
+select trip_id, min(event_ms) as start_ms, max(event_ms) as end_ms, count(*) as events,
+    trip_distance, last(total_amount order by event_ms, event_seq)
         - first(total_amount order by event_ms, event_seq) as charged
 from (
     select *, count(*) filter (leg_miles != 0 or leg_ms > 300000) over ({BY_EVENT_TIME}) as halt_no

@@ -74,7 +74,8 @@ from flows there left join flows back
 
 ACTIVE_TRIPS_TIMELINE = f"""
 with ends as (
-    select unnest([tpep_pickup_datetime, tpep_dropoff_datetime]) as instant, unnest([1, -1]) as change
+    select unnest([tpep_pickup_datetime, tpep_dropoff_datetime]) as instant,
+        unnest([1, -1]) as change
     from {UNIQUE_TRIPS} where {DURATION_US} > 0),
 levels as (
     select *, (sum(change) over (order by instant))::bigint as active

@@ -27,5 +27,5 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def in_few_tasks(rows: DataFrame) -> DataFrame:
-    """Bound the number of tasks that read the rows, where one task then merges all their results."""
+    """Bound the number of tasks that read the rows, where one task then merges their results."""
     return rows.coalesce(shuffle_partitions(rows.sparkSession))

@@ -16,7 +16,7 @@ def read_capture(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_capture(
     spark: SparkSession, data_dir: str, name: str, any_order: bool = False
 ) -> DataFrame:
-    """Read a captured table as a stream from its start. ``any_order`` is as in ``stream_folder``."""
+    """Read a captured table as a stream from its start, as ``stream_folder`` does."""
     # The braces make a glob, and the file source accepts a single file only through one.
     return stream_folder(spark, f"{data_dir}/{{{name}.parquet}}", CAPTURES[name], any_order)
 

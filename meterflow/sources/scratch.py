@@ -18,7 +18,7 @@ _SCOPE_SETTING = "meterflow.scratch.scope"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Name a new folder under ``spark.checkpoint.dir``, which only a local session may leave unset."""
+    """Name a new folder under ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
@@ -86,7 +86,7 @@ class Steps:
         self._folders: deque[Folder] = deque()
 
     def save(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-        """Write the rows and read them back. The aggregates in ``measures`` are taken on the way."""
+        """Write the rows and read them back, taking the aggregates in ``measures`` on the way."""
         spark = rows.sparkSession
         observation = Observation()
         if measures:

@@ -111,7 +111,7 @@ class Table:
         return contents
 
     def _write(self, rows: DataFrame, path: str) -> None:
-        typed = rows.selectExpr(*(f"cast(`{n}` as {kind}) `{n}`" for n, kind in self.schema.items()))
+        typed = rows.select([F.col(name).cast(kind) for name, kind in self.schema.items()])
         typed.write.partitionBy(self._partition_by).parquet(path)
 
     def _version(self) -> tuple[int, int]:

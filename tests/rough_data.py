@@ -1,4 +1,4 @@
-"""A rougher copy of the captures: nulls everywhere, repeats, ties, and a third of the rows on one key.
+"""A rougher copy of the captures: nulls, repeats, ties, and a third of the rows on one key.
 
 The damage is made up for the tests.
 """
@@ -28,7 +28,7 @@ def write_empty_copy(source_dir, target_dir):
 
 
 def _with_nulls(row, dice, spared):
-    return {name: None if name not in spared and dice.random() < 0.02 else row[name] for name in row}
+    return row | {name: None for name in row if name not in spared and dice.random() < 0.02}
 
 
 def _damage_events(rows, dice):

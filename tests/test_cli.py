@@ -1,4 +1,5 @@
 import json
+import re
 import subprocess
 import sys
 from pathlib import Path
@@ -6,8 +7,6 @@ from pathlib import Path
 import pytest
 
 from meterflow.cli import main
-from meterflow.operators.rebase import as_requests
-from meterflow.sources.lines import read_lines
 from meterflow.sources.tables import Table, serving_table
 from meterflow.streaming.log_jobs import RUN_MODES
 from tests.support import lines_in, tuples
@@ -26,8 +25,9 @@ def home(spark, tmp_path_factory):
     (folder / "trips.csv").write_text(TRIPS)
     run(f"prepare {folder}/trips.csv --output {folder}/recording")
     run(f"rebase {folder}/recording --output {folder}/wire --from-first-event --now-ms {NOW}")
-    as_requests(read_lines(spark, f"{folder}/wire")).write.parquet(f"{folder}/posts")
-    run(f"ingest --source {folder}/posts --log {folder}/log --routing-field trip_id --until-caught-up")
+    run(f"post {folder}/wire --output {folder}/posts")
+    places = f"--source {folder}/posts --log {folder}/log"
+    run(f"ingest {places} --routing-field trip_id --until-caught-up")
     return folder
 
 
@@ -77,11 +77,12 @@ def test_validation_sets_the_exit_status_and_writes_no_events(home, tmp_path):
     (tmp_path / "reversed.json").write_text("\n".join(reversed(lines_in(home / "recording"))))
     run(f"rebase {home}/recording --validate --output {tmp_path}/reports")
     run(f"rebase {tmp_path}/reversed.json --validate --output {tmp_path}/reports", status=1)
-    assert sorted(path.name for path in tmp_path.glob("reports/*")) == ["files", "problems", "recordings"]
+    assert {path.name for path in tmp_path.glob("reports/*")} == {"files", "problems", "recordings"}
 
 
 def test_rows_can_be_printed_without_being_stored(home, tmp_path):
-    command = f"process --log {home}/log --target {tmp_path}/t --until-caught-up --print-rows --no-store"
+    options = "--until-caught-up --print-rows --no-store"
+    command = f"process --log {home}/log --target {tmp_path}/t {options}"
     finished = subprocess.run(
         [sys.executable, "-m", "meterflow", *command.split()],
         cwd=Path(__file__).parent.parent,
@@ -90,7 +91,7 @@ def test_rows_can_be_printed_without_being_stored(home, tmp_path):
         timeout=300,
         check=True,
     )
-    lines = [line[line.index("{") :] for line in finished.stderr.splitlines() if '"log_offset"' in line]
+    lines = re.findall(r'\{"log_offset".*', finished.stderr)
     offsets = sorted(json.loads(line)["log_offset"] for line in lines)
     assert len(set(offsets)) == len(offsets) == len(lines_in(home / "recording"))
     assert not (tmp_path / "t").exists()

@@ -36,7 +36,7 @@ def test_locations(spark):
 
 def test_refusals(spark):
     no_objects = [b"", b'{"a":', b"{} x", b"{},{}", b"{'a':1}", [{}], "text", None]
-    no_objects += [b'{"tip_amount":NaN}', b'{"trip_id":"a\tb"}', b'{"other":"\\x"}', b'{"other":[1,]}']
+    no_objects += [b'{"extra":NaN}', b'{"trip_id":"a\tb"}', b'{"other":"\\x"}', b'{"other":[1,]}']
     unconvertible = [
         {"tip_amount": "n/a"},
         {"tip_amount": True},
@@ -50,7 +50,8 @@ def test_refusals(spark):
         {"location": [40, -74]},
         {"location": {"lat": "north"}},
     ]
-    assert [reason for (reason,) in decoded(spark, [NOT_UTF8, *no_objects, *unconvertible], "reason")] == [
+    found = decoded(spark, [NOT_UTF8, *no_objects, *unconvertible], "reason")
+    assert [reason for (reason,) in found] == [
         "invalid_utf8",
         *["not_object"] * len(no_objects),
         *["unconvertible_field"] * len(unconvertible),
@@ -61,14 +62,17 @@ def test_accepted_records_become_trip_events(spark):
     event = {"trip_id": "a", "location": {"lat": 1, "lon": 2}, "original_timestamp": 5}
     found = events_of_log(log(spark, [NOT_UTF8, event | {"remote_addr": "::1"}]))
     assert found.dtypes == capture(spark, "trip_events", []).dtypes
-    assert tuples(found, "event_seq", "geo.lon", "original_ms", "remote_addr") == [(2, 2.0, 5, "::1")]
+    shown = ("event_seq", "geo.lon", "original_ms", "remote_addr")
+    assert tuples(found, *shown) == [(2, 2.0, 5, "::1")]
 
 
 def test_the_archive_keeps_every_document_and_each_field_that_fits(spark):
-    odd = {"trip_id": 7, "timestamp": T0, "passenger_count": 208, "total_amount": 1e39, "location": 1}
+    unfit = {"passenger_count": 208, "total_amount": 1e39, "location": 1}
+    odd = {"trip_id": 7, "timestamp": T0, **unfit}
     rows = dicts(archive_rows(log(spark, [odd, NOT_UTF8, b"[1]", b""])).orderBy("log_offset"))
     filled = [{name: value for name, value in row.items() if value is not None} for row in rows]
-    assert [row.pop("document") for row in filled][1:] == [NOT_UTF8.decode(errors="replace"), "[1]", ""]
+    documents = [row.pop("document") for row in filled]
+    assert documents[1:] == [NOT_UTF8.decode(errors="replace"), "[1]", ""]
     assert filled == [
         {"log_offset": 1, "trip_id": "7", "event_ms": T0, "event_date": date(2015, 3, 1)},
         {"log_offset": 2, "trip_id": "S�d", "total_amount": 2.0},

@@ -22,7 +22,8 @@ def test_small_counts_of_distinct_trips_are_exact(spark, rough_dir):
                 select *, unnest([{geohash(*GEO, 6)}, 'all']) as cell
                 from {TIMED_EVENTS} where {on_globe(*GEO)}))
         group by 1, 2, 3"""
-    assert_same_rows(dicts(archive.approx_distinct_trips(spark, rough_dir)), sql_rows(exact, rough_dir))
+    found = dicts(archive.approx_distinct_trips(spark, rough_dir))
+    assert_same_rows(found, sql_rows(exact, rough_dir))
 
 
 def test_large_counts_are_close_and_unmoved_by_repeats(spark):
@@ -53,11 +54,13 @@ def test_lag_percentiles_lie_at_the_right_ranks(spark, request, folder):
     assert len(found) == len(lags)
     for row in found:
         known = lags[row["is_total"], row["remote_addr"]]
-        assert (row["events"], row["min_lag_ms"], row["max_lag_ms"]) == (len(known), known[0], known[-1])
+        assert row["events"] == len(known)
+        assert (row["min_lag_ms"], row["max_lag_ms"]) == (known[0], known[-1])
         for percent in sketches.LAG_PERCENTILES:
             lag = row[f"p{percent}_lag_ms"]
             places = range(bisect_left(known, lag) + 1, bisect_right(known, lag) + 1)
-            assert min(abs(p - percent / 100 * len(known)) for p in places) <= 0.002 * len(known) + 1
+            miss = min(abs(place - percent / 100 * len(known)) for place in places)
+            assert miss <= 0.002 * len(known) + 1
 
 
 def test_heavy_keys_of_the_log(spark, data_dir):

@@ -99,16 +99,18 @@ def test_tip_percent_is_null_when_the_sums_cancel_up_to_noise(spark):
         ("double", {"1.5": 1.5, "-.5e1": -5, "NaN": None, "inf": None, "1e999": None, "1d": None}),
         ("float", {"0.5": 0.5, "1e39": None}),
         ("int", {"+7": 7, "7.0": None, "2147483648": None, "seven": None}),
-        ("timestamp_ntz", {"2015-02-30 00:00:00": None, "2015-3-1 0:00:00": None, "2015-03-01": None}),
+        ("timestamp_ntz", dict.fromkeys(["2015-02-30 00:00:00", "2015-3-1 0:00:00", "2015-03-01"])),
     ],
 )
 def test_values_in_text(spark, kind, cases):
-    assert evaluate(spark, *(parse_value(F.lit(text), kind) for text in cases)) == list(cases.values())
+    values = evaluate(spark, *(parse_value(F.lit(text), kind) for text in cases))
+    assert values == list(cases.values())
 
 
 def test_json_must_be_exactly_one_value(spark):
     # The broken texts are made up for the test.
-    broken = ['{"a":1} x', "{}{}", "{}]", "1,2", "1] [2", "", "[1,]", "{'a':1}", "NaN", '"open', None]
+    broken = ['{"a":1} x', "{}{}", "{}]", "1,2", "1] [2"]
+    broken += ["", "[1,]", "{'a':1}", "NaN", '"open', None]
     kinds = {' {"a":1}\n': "object", "[]": "array", '"s"': "string", "1e3": "number"}
     kinds |= {"null": "null", "true": "boolean", **dict.fromkeys(broken)}
     parsed = with_json(spark.createDataFrame([(text,) for text in kinds], "t string"), "v", "t")
@@ -117,6 +119,7 @@ def test_json_must_be_exactly_one_value(spark):
 
 def test_json_integers_are_told_from_other_numbers(spark):
     cases = {"7": 7, "7.0": None, "7e0": None, '"7"': None, "9" * 20: None, '1,"a":2': 2}
-    texts = spark.createDataFrame([(case, f'{{"a":{case}}}') for case in cases], "case string, t string")
+    rows = [(case, f'{{"a":{case}}}') for case in cases]
+    texts = spark.createDataFrame(rows, "case string, t string")
     found = with_json(texts, "v", "t").select("case", json_integer(field("v", "a")))
     assert dict(found.collect()) == cases

@@ -31,7 +31,8 @@ def posted_events(data_dir):
             continue
         for number, element in enumerate(parsed if isinstance(parsed, list) else [parsed]):
             if isinstance(element, dict):
-                yield (request["request_id"], number), element | {"remote_addr": request["remote_addr"]}
+                stamped = element | {"remote_addr": request["remote_addr"]}
+                yield (request["request_id"], number), stamped
 
 
 def test_routing_keys_are_json_text(spark, tmp_path):
@@ -42,7 +43,8 @@ def test_routing_keys_are_json_text(spark, tmp_path):
 
 def test_a_forged_sender_is_replaced_before_the_key_is_read(spark, tmp_path):
     # The forged address is made up for the test.
-    log = ingested(spark, tmp_path, ['{"remote_addr":"203.0.113.1","Remote_Addr":1}'], "remote_addr")
+    body = '{"remote_addr":"203.0.113.1","Remote_Addr":1}'
+    log = ingested(spark, tmp_path, [body], "remote_addr")
     [record] = dicts(log.read())
     assert json.loads(record["payload"]) == {"remote_addr": SENDER, "Remote_Addr": 1}
     assert (record["routing_key"], record["sender_replaced"]) == (f'"{SENDER}"', True)
@@ -62,9 +64,10 @@ def test_refusals_leave_the_rest_alone(spark, tmp_path):
 
 def test_half_characters_do_not_stop_ingest(spark, tmp_path):
     # The broken escapes are made up for the test.
-    body = json.dumps({"\ud83d": 1, "\ude00": 2, "k": "😀 \\ud83d " * 5000})
+    intact = "😀 \\ud83d " * 5000
+    body = json.dumps({"\ud83d": 1, "\ude00": 2, "k": intact})
     [record] = dicts(ingested(spark, tmp_path, [body], "k").read())
-    assert json.loads(record["payload"]) == {"?": 2, "k": "😀 \\ud83d " * 5000, "remote_addr": SENDER}
+    assert json.loads(record["payload"]) == {"?": 2, "k": intact, "remote_addr": SENDER}
 
 
 def test_logged_messages_equal_the_posted_events(spark, data_dir):
@@ -80,7 +83,7 @@ def test_logged_messages_equal_the_posted_events(spark, data_dir):
         assert row["event_ms"] == (time if type(time) is int else None)
 
 
-def test_the_files_keep_each_key_together_and_in_arrival_order(spark, data_dir, small_slices, tmp_path):
+def test_files_keep_each_key_together_and_in_arrival_order(spark, data_dir, small_slices, tmp_path):
     log = ingest(read_capture(spark, data_dir, "gateway_requests"), KeyedLog(spark, tmp_path))
     parts = sorted(Path(log.table.location).rglob("part-*"))
     records = [record for part in parts for record in pq.ParquetFile(part).read().to_pylist()]
@@ -97,7 +100,8 @@ def test_the_files_keep_each_key_together_and_in_arrival_order(spark, data_dir,
 
 def test_random_routing_is_even_overall_and_per_sender(spark, data_dir):
     rows = dicts(queries.route_at_random(spark, data_dir))
-    assert sorted((r["request_id"], r["element_no"]) for r in rows) == sorted(dict(posted_events(data_dir)))
+    posted = dict(posted_events(data_dir))
+    assert sorted((row["request_id"], row["element_no"]) for row in rows) == sorted(posted)
     loads = defaultdict(Counter)
     for row in rows:
         for group in (None, row["remote_addr"]):

@@ -39,14 +39,16 @@ def test_a_tariff_is_recovered_only_where_it_is_determined(spark):
     rows += [metered(4, n, 3 + n * n % 7) for n in range(1, 10)]
     first, *others = tuples(fit_tariff(trips(spark, rows), ["vendor_id"], min_trips=10))
     assert first == pytest.approx((1, 12, 2.5, 2, 0.4, 0), abs=1e-6)
-    assert others == [(vendor, n, None, None, None, None) for vendor, n in ((2, 12), (3, 12), (4, 9))]
+    unknown = (None,) * 4
+    assert others == [(2, 12, *unknown), (3, 12, *unknown), (4, 9, *unknown)]
 
 
 def test_durations_beat_the_median_on_the_held_out_week(spark, data_dir):
     rides = sql_rows(f"{RIDES} and minutes between 1 and 180", data_dir)
     actual = {r["trip_key"]: r["minutes"] for r in rides if r["is_test"]}
     median = np.median([r["minutes"] for r in rides if not r["is_test"]])
-    keys, minutes, predicted = map(np.array, zip(*tuples(models.trip_duration_model(spark, data_dir))))
+    found = tuples(models.trip_duration_model(spark, data_dir))
+    keys, minutes, predicted = map(np.array, zip(*found))
     assert dict(zip(keys, minutes)) == pytest.approx(actual) and len(keys) == len(actual)
     assert np.abs(predicted - minutes).mean() <= 0.55 * np.abs(median - minutes).mean()
 
@@ -63,7 +65,8 @@ def test_tip_chances_rank_and_add_up_on_the_held_out_week(spark, data_dir):
 def test_odd_rides_get_sane_predictions(spark, rough_dir):
     durations = dicts(models.trip_duration_model(spark, rough_dir))
     chances = dicts(models.tip_propensity_model(spark, rough_dir))
-    assert len(durations) == len(sql_rows(f"{RIDES} and is_test and minutes between 1 and 180", rough_dir))
+    timed = sql_rows(f"{RIDES} and is_test and minutes between 1 and 180", rough_dir)
+    assert len(durations) == len(timed)
     assert len(chances) == len(sql_rows(f"{RIDES} and is_test and tip_amount >= 0", rough_dir))
     assert all(0 < row["predicted_minutes"] < 200 for row in durations)
     assert all(0 <= row["tip_probability"] <= 1 for row in chances)
@@ -89,7 +92,8 @@ def test_demand_forecast_on_the_held_out_week(spark, request, folder, error_shar
     trained = Counter(cell for cell, hour in pickups if hour < datetime(2015, 3, 25))
     week = [datetime(2015, 3, 25) + timedelta(hours=n) for n in range(168)]
     counts, found = Counter(pickups), tuples(models.pickup_demand_forecast(spark, folder))
-    assert [row[:3] for row in found] == [(c, h, counts[c, h]) for c in sorted(trained) for h in week]
+    actual = [(cell, hour, counts[cell, hour]) for cell in sorted(trained) for hour in week]
+    assert [row[:3] for row in found] == actual
     assert all(0 <= row[3] < np.inf for row in found)
     error = sum((actual - forecast) ** 2 for *_, actual, forecast in found)
     assert error <= error_share * sum((row[2] - trained[row[0]] / 576) ** 2 for row in found)
@@ -117,7 +121,7 @@ def test_stands_sit_at_the_means_of_tight_clusters(spark, request, folder):
 @pytest.mark.parametrize("spots, stands", [(1, 1), (3, 3), (7, 4)])
 def test_stands_among_few_spots_close_together(spark, spots, stands):
     rows = [ride((40.7 + spot * 1e-6, -74.0), (None, None)) for spot in range(spots)] * 3
-    pickups = [count for (count,) in tuples(propose_stands(trips(spark, rows), stands=4), "pickups")]
+    pickups = [stand["pickups"] for stand in dicts(propose_stands(trips(spark, rows), stands=4))]
     assert len(pickups) == stands and sum(pickups) == 3 * spots
 
 

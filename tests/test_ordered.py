@@ -45,7 +45,8 @@ def test_sliced_look_back_equals_one_pass_in_order(spark, small_slices, rows, ke
     expected, seen = [], {}
     for key, _, seq, value in sorted(rows, key=lambda row: row[1:3]):
         earlier = seen.setdefault(key if keys else None, [])
-        expected.append((seq, earlier[-1] if earlier else None, max(earlier, default=None), sum(earlier)))
+        last = earlier[-1] if earlier else None
+        expected.append((seq, last, max(earlier, default=None), sum(earlier)))
         if value is not None:
             earlier.append(value)
     assert tuples(found, "seq", "last", "most", "total") == sorted(expected)
@@ -55,8 +56,9 @@ def test_sliced_look_back_equals_one_pass_in_order(spark, small_slices, rows, ke
 def test_sliced_previous_rows_equal_a_plain_window(spark, small_slices, rows, keys):
     frame = spark.createDataFrame(rows, "key string, name string, seq long, value long")
     in_order = Window.partitionBy(*keys).orderBy("name", "seq")
-    expected = frame.withColumns({"a": F.lag("seq").over(in_order), "b": F.lag("value").over(in_order)})
-    assert tuples(with_previous(frame, keys, ["name", "seq"], a="seq", b="value")) == tuples(expected)
+    lags = {"a": F.lag("seq").over(in_order), "b": F.lag("value").over(in_order)}
+    found = with_previous(frame, keys, ["name", "seq"], a="seq", b="value")
+    assert tuples(found) == tuples(frame.withColumns(lags))
 
 
 def test_a_later_pass_sees_the_earlier_one(spark, small_slices):
@@ -84,7 +86,8 @@ def test_range_join_equals_testing_every_pair(spark):
     dice = random.Random(5)
     times = [dice.choice([-1, 1]) * dice.getrandbits(dice.randrange(1, 64)) for _ in range(200)]
     bounds = [*times, None, None, -(2**63), 2**63 - 1]
-    ranges = [(no, dice.choice(bounds), dice.choice(bounds)) for no in range(200)] + [(200, None, None)]
+    ranges = [(no, dice.choice(bounds), dice.choice(bounds)) for no in range(200)]
+    ranges.append((200, None, None))
     joined = join_ranges(
         spark.createDataFrame([(time,) for time in [*times, None]], "time long"),
         "time",

@@ -45,18 +45,20 @@ def operators(plan):
 def test_queries_stay_in_the_jvm_with_few_shuffles(spark, tiny_dir, plan_of, query, shuffles):
     used = operators(plan_of(query(spark, tiny_dir)))
     assert used.count("Exchange") == shuffles
-    assert not [name for name in used if re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", name)]
+    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", " ".join(used))
 
 
 def test_the_statistics_read_only_their_five_columns(spark, tiny_dir, plan_of):
     plan = plan_of(statistics.tip_percent(spark, tiny_dir))
     [schema] = re.findall("ReadSchema: (.*)", plan)
-    assert re.findall(r"(\w+):", schema) == ["event_seq", "trip_id", "event_ms", "tip_amount", "total_amount"]
+    columns = re.findall(r"(\w+):", schema)
+    assert columns == ["event_seq", "trip_id", "event_ms", "tip_amount", "total_amount"]
     assert "IsNotNull(trip_id), IsNotNull(event_ms)" in plan
 
 
 def test_the_cutoff_reaches_the_scan(spark, tiny_dir, plan_of):
-    assert "LessThanOrEqual(tpep_dropoff_datetime" in plan_of(preparation.trip_preview(spark, tiny_dir))
+    plan = plan_of(preparation.trip_preview(spark, tiny_dir))
+    assert "LessThanOrEqual(tpep_dropoff_datetime" in plan
 
 
 def test_a_filter_does_not_parse_the_payload_again(spark, tiny_dir, plan_of):

@@ -7,10 +7,12 @@ import pytest
 from meterflow.plans.catalog import all_queries
 from tests.support import assert_same_rows, dicts, sql_rows
 
-QUERIES = [
-    pytest.param(query, getattr(import_module(f"{query.__module__}_sql"), name.upper(), None), id=name)
-    for name, query in all_queries().items()
-]
+
+def statement_of(query):
+    return getattr(import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)
+
+
+QUERIES = [pytest.param(q, statement_of(q), id=name) for name, q in all_queries().items()]
 STATED = [case for case in QUERIES if case.values[1]]
 
 

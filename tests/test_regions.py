@@ -19,7 +19,8 @@ def any_dir(request):
 
 def rides(data_dir, length):
     statement = f"""
-        select {geohash(*PICKUP, length)} a, {geohash(*DROPOFF, length)} b, {DURATION_US} // 1000000 c
+        select {geohash(*PICKUP, length)} as origin, {geohash(*DROPOFF, length)} as destination,
+            {DURATION_US} // 1000000 as duration
         from {UNIQUE_TRIPS} where {usable(*PICKUP)} and {usable(*DROPOFF)}"""
     return [tuple(row.values()) for row in sql_rows(statement, data_dir)]
 
@@ -37,14 +38,16 @@ def exact_ranks(weights):
 
 def test_a_long_shuffled_chain_is_one_component(spark):
     chain = random.Random(4).sample(range(10, 1010), 1000)
-    links = [*pairwise(chain), *pairwise(reversed(chain)), *((node, node) for node in [*chain, 5000])]
+    links = [*pairwise(chain), *pairwise(reversed(chain))]
+    links += [(node, node) for node in [*chain, 5000]]
     found = graph.connected_components(spark.createDataFrame(links, "source long, target long"))
     assert tuples(found) == [*((node, 10) for node in range(10, 1010)), (5000, 5000)]
 
 
 def test_ranks_with_traps_dead_ends_and_a_salted_hub(spark, monkeypatch):
     monkeypatch.setattr(graph, "_LINKS_PER_SALT", 3)
-    weights = {(0, spoke): spoke for spoke in range(1, 12)} | {(1, 1): 2, (2, 3): 1, (3, 2): 1, (4, 0): 1}
+    weights = {(0, spoke): spoke for spoke in range(1, 12)}
+    weights |= {(1, 1): 2, (2, 3): 1, (3, 2): 1, (4, 0): 1}
     rows = [(*link, weight) for link, weight in weights.items()]
     found = graph.page_rank(spark.createDataFrame(rows, "source long, target long, weight long"))
     assert dict(tuples(found, "node", "score")) == pytest.approx(exact_ranks(weights), rel=1e-7)
@@ -60,7 +63,8 @@ def test_flow_rank_equals_the_exact_solution(spark, any_dir):
 
 
 def test_equal_costs_take_the_fewest_hops(spark):
-    links = [("a", "b", 1), ("b", "c", 1), ("c", "d", 1), ("a", "c", 2), ("a", "d", 9), ("e", "a", 1)]
+    links = [("a", "b", 1), ("b", "c", 1), ("c", "d", 1)]
+    links += [("a", "c", 2), ("a", "d", 9), ("e", "a", 1)]
     found = graph.shortest_paths(
         spark.createDataFrame(links, "source string, target string, cost long"),
         spark.createDataFrame([("a",)], "node string"),
@@ -109,4 +113,5 @@ def test_no_move_or_merge_improves_the_districts(spark, any_dir):
         assert modularity(np.where(groups == first, second, groups)) <= achieved + 0.002
     for cell in cells:
         for district in {*districts, "alone"}:
-            assert modularity(np.where(np.array(cells) == cell, district, groups)) <= achieved + 0.002
+            moved = np.where(np.array(cells) == cell, district, groups)
+            assert modularity(moved) <= achieved + 0.002

@@ -32,7 +32,8 @@ def test_upserts_replace_by_key_across_compactions(spark, tmp_path, monkeypatch)
     table = Table(spark, tmp_path, PAIRS, key=["key"]).setup()
     for step in range(6):
         table.deliver(pairs(spark, (step, "first"), (step - 1, None), (None, str(step))))
-    assert tuples(table.read()) == [(None, "5"), *((key, None) for key in range(-1, 5)), (5, "first")]
+    replaced = [(key, None) for key in range(-1, 5)]
+    assert tuples(table.read()) == [(None, "5"), *replaced, (5, "first")]
     assert len(list(tmp_path.glob("contents-*"))) == 3
 
 

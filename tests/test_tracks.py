@@ -38,7 +38,7 @@ def simplified_by_recursion(data_dir):
     for trip, track in groupby(sql_rows(statement, data_dir), key=lambda point: point["trip_id"]):
         track = list(track)
         kept = track if len(track) == 1 else [track[0], *inner_points(track), track[-1]]
-        rows += [(p["event_seq"], trip, no, p["lat"], p["lon"]) for no, p in enumerate(kept, start=1)]
+        rows += [(p["event_seq"], trip, no, p["lat"], p["lon"]) for no, p in enumerate(kept, 1)]
     return sorted(rows)
 
 
@@ -51,16 +51,19 @@ def test_simplified_tracks_equal_the_recursion(spark, request, folder):
 def test_long_tracks_are_divided_without_changing_the_result(spark, tmp_path, small_slices):
     dice = random.Random(8)
     paths = {
-        "wander": [(40.7 + n * 1e-4, -74 + math.sin(n / 9) / 500 + dice.gauss(0, 1e-4)) for n in range(400)],
+        "wander": [
+            (40.7 + n * 1e-4, -74 + math.sin(n / 9) / 500 + dice.gauss(0, 1e-4)) for n in range(400)
+        ],
         "lattice": [(40.7 + dice.randrange(3) / 1000, -74 + n // 30 / 100) for n in range(150)],
         "stuck": [(40.7, -74.0)] * 300,
         "": [(40.7, -74.0)],
     }
-    rows = [{"trip_id": t, "event_ms": T0, "geo": place} for t, path in paths.items() for place in path]
+    rows = [{"trip_id": trip, "event_ms": T0, "geo": at} for trip in paths for at in paths[trip]]
     events(spark, rows).write.parquet(f"{tmp_path}/trip_events.parquet")
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     try:
-        found = tuples(simplify_tracks(read_capture(spark, tmp_path, "trip_events"), piece_points=100))
+        stored = read_capture(spark, tmp_path, "trip_events")
+        found = tuples(simplify_tracks(stored, piece_points=100))
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert found == simplified_by_recursion(tmp_path)
@@ -91,11 +94,11 @@ def test_events_at_the_instant_of_pickup_or_dropoff_are_in_bounds(spark):
 
 
 def test_one_standstill_can_span_every_slice_of_a_stuck_meter(spark, small_slices):
-    rows = [
-        {"trip_id": "stuck", "event_ms": T0 + n * MINUTE, "trip_distance": 0.4, "total_amount": n / 2}
-        for n in [*range(500), 504, 510, 512]
-    ]
-    assert tuples(tracks.find_standstills(events(spark, rows)), "start_ms", "events", "charged") == [
+    stuck = {"trip_id": "stuck", "trip_distance": 0.4}
+    minutes = [*range(500), 504, 510, 512]
+    rows = [stuck | {"event_ms": T0 + n * MINUTE, "total_amount": n / 2} for n in minutes]
+    found = tracks.find_standstills(events(spark, rows))
+    assert tuples(found, "start_ms", "events", "charged") == [
         (T0, 501, 252),
         (T0 + 510 * MINUTE, 2, 1),
     ]
