@@ -54,10 +54,14 @@ def wall_clock(text: str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
+def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Microseconds on the wall clock from one local time to another."""
+    return F.call_function("div", column(end) - column(start), F.expr("interval 1 microsecond"))
+
+
 def to_micros(local_time: ColumnOrName) -> Column:
     """Microseconds on the wall clock since 1970-01-01 00:00."""
-    seconds = (column(local_time) - wall_clock("1970-01-01")).cast("decimal(20, 6)")
-    return (seconds * SECOND_US).cast("long")
+    return micros_between(wall_clock("1970-01-01"), local_time)
 
 
 def from_micros(micros: ColumnOrName) -> Column:
@@ -76,8 +80,8 @@ def local_to_epoch_ms(local_time: ColumnOrName, zone: str) -> Column:
 
     A time in a skipped hour moves forward, and a time that occurs twice is the earlier instant.
     """
-    in_utc = F.convert_timezone(F.lit(zone), F.lit("UTC"), local_time)
-    return floor_div(to_micros(in_utc), SECOND_US) * SECOND_MS
+    as_if_utc = F.timestamp_micros(floor_to(to_micros(local_time), SECOND_US))
+    return F.unix_millis(F.to_utc_timestamp(as_if_utc, zone))
 
 
 def utc_text(epoch_ms: ColumnOrName) -> Column:

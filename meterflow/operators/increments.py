@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.operators.ordered import Ordering, count_before, last_before, look_back
+from meterflow.operators.ordered import Ordering, count_before, just_before, look_back
 
 EVENT_TIME_ORDER = ("event_ms", "event_seq")
 
@@ -32,7 +32,7 @@ def trip_increments(
 
 def trip_steps(events: DataFrame) -> DataFrame:
     """``trip_increments`` together with ``step_no``, each event's place in its trip from 1."""
-    previous = {name: last_before(F.zeroifnull(of)) for name, of in MONEY_INCREMENTS.items()}
+    previous = {name: just_before(F.zeroifnull(of)) for name, of in MONEY_INCREMENTS.items()}
     steps = look_back(
         timed_trip_events(events), ["trip_id"], EVENT_TIME_ORDER, step_no=count_before(), **previous
     )

@@ -12,7 +12,7 @@ materialize it first if it is costly to compute.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -21,24 +21,26 @@ from pyspark.sql.types import ArrayType
 from meterflow.functions.columns import ColumnOrName, column
 from meterflow.session import shuffle_partitions
 
-MIN_SLICE_ROWS = 10_000
+MIN_SLICE_ROWS = 200
 MAX_SLICES = 20_000
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 32
 
+_SLICING_COLUMNS = ("_position", "_slice", "_is_at_cut")
+
 
 @dataclass(frozen=True)
 class Before:
     """An aggregate of ``value`` over the rows before the current one.
 
-    ``accumulate`` is the aggregate in an ordered window, and ``summarize`` the same over a whole
-    slice, given each row's position. ``resume`` joins a row's result within its slice to what the
-    slice inherits.
+    ``accumulate`` is the aggregate in an ordered window, and ``summarize`` the same over the
+    unordered rows of a slice. ``resume`` joins a row's result within its slice to what the slice
+    inherits.
     """
 
     value: Column
     accumulate: Callable[[Column], Column]
-    summarize: Callable[[Column, Column], Column]
+    summarize: Callable[[Column], Column]
     resume: Callable[[Column, Column], Column]
 
     def alone(self, earlier: WindowSpec) -> Column:
@@ -51,24 +53,24 @@ def last_before(value: ColumnOrName) -> Before:
     return Before(
         column(value),
         accumulate=lambda v: F.last(v, ignorenulls=True),
-        summarize=lambda v, position: F.max_by(v, F.when(v.isNotNull(), position)),
+        summarize=lambda v: F.max_by(v, F.when(v.isNotNull(), F.col("_position"))),
         resume=F.coalesce,
     )
 
 
+def just_before(value: ColumnOrName) -> Before:
+    """``last_before`` for a value that is never null, which the row at each cut hands on."""
+    return replace(last_before(value), summarize=lambda v: F.max(F.when(F.col("_is_at_cut"), v)))
+
+
 def max_before(value: ColumnOrName) -> Before:
     """The largest earlier value; null if there is none."""
-    return Before(column(value), F.max, lambda v, _: F.max(v), F.greatest)
+    return Before(column(value), F.max, F.max, F.greatest)
 
 
 def sum_before(value: ColumnOrName) -> Before:
     """The sum of the earlier values; 0 if there are none."""
-    return Before(
-        column(value),
-        accumulate=F.sum,
-        summarize=lambda v, _: F.sum(v),
-        resume=lambda own, inherited: F.zeroifnull(own) + F.zeroifnull(inherited),
-    )
+    return Before(column(value), F.sum, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
 
 
 def count_before() -> Before:
@@ -126,14 +128,14 @@ class Ordering:
 
         if self._cuts is None:
             return rows.withColumns(lagged(self._keys))
-        is_at_cut = F.col("_position") == F.get(self._cuts.positions, F.col("_slice"))
+        copies = F.when(F.col("_is_at_cut"), F.lit([0, 1])).otherwise(F.lit([0]))
         return (
             self._sliced(rows)
-            .withColumn("_copy", F.explode(F.when(is_at_cut, F.lit([0, 1])).otherwise(F.lit([0]))))
+            .withColumn("_copy", F.explode(copies))
             .withColumn("_slice", F.col("_slice") + F.col("_copy"))
             .withColumns(lagged([*self._keys, "_slice"]))
             .where("_copy = 0")
-            .drop("_position", "_slice", "_copy")
+            .drop(*_SLICING_COLUMNS, "_copy")
         )
 
     def look_back(self, rows: DataFrame, *passes: Mapping[str, Before]) -> DataFrame:
@@ -150,7 +152,7 @@ class Ordering:
         rows = summarized if rows is self._rows else self._sliced(rows)
         for columns in passes:
             rows = summarized = self._look_back_in_slices(rows, summarized, columns)
-        return rows.drop("_position", "_slice")
+        return rows.drop(*_SLICING_COLUMNS)
 
     def _is_cut(self) -> Column:
         return self._key_hash.isin(self._cuts.key_hashes)
@@ -166,17 +168,17 @@ class Ordering:
         for power in reversed(range(self._cuts.count.bit_length())):
             is_beyond = F.col("_position") > F.get(self._cuts.positions, passed + (2**power - 1))
             rows = rows.withColumn("_slice", passed + F.when(is_beyond, 2**power).otherwise(0))
-        return rows
+        next_cut = F.get(self._cuts.positions, passed)
+        return rows.withColumn("_is_at_cut", F.col("_position") == next_cut)
 
     def _look_back_in_slices(
         self, rows: DataFrame, summarized: DataFrame, columns: Mapping[str, Before]
     ) -> DataFrame:
         slice_key = [*self._keys, "_slice"]
-        position = F.struct(*self._order)
         summaries = (
             summarized.where(self._is_cut())
             .groupBy(*slice_key)
-            .agg(*(b.summarize(b.value, position).alias(name) for name, b in columns.items()))
+            .agg(*(b.summarize(b.value).alias(name) for name, b in columns.items()))
         )
         earlier_slices = _earlier_rows(self._keys, ["_slice"])
         # At most two rows per cut, so MAX_SLICES bounds both this window and the broadcast.

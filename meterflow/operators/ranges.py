@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.sources.scratch import broadcast_if_small
+from meterflow.functions.time import floor_to
+from meterflow.sources.scratch import broadcast_if_small, lookup_side
 
 # Buckets of 2**bits ms: about 17 minutes, about 12 days, and all time before or after the epoch.
 _BUCKET_BITS = (20, 30, 63)
@@ -22,25 +23,33 @@ def join_ranges(rows: DataFrame, time: str, ranges: DataFrame) -> DataFrame:
     """
     low = F.coalesce("from_ms", F.lit(_EARLIEST))
     high = F.coalesce("to_ms", F.lit(_LATEST))
-
-    def bucket(value: Column) -> Column:
-        return F.call_function("shiftright", value, F.col("_bits"))
-
-    fitting_sizes = [
-        F.when(F.shiftright(high, bits) - F.shiftright(low, bits) < _BUCKETS_PER_RANGE, bits)
-        for bits in _BUCKET_BITS
-    ]
-    listed = (
-        ranges.where(low <= high)
-        .withColumn("_bits", F.coalesce(*fitting_sizes))
-        .withColumn("_bucket", F.explode(F.sequence(bucket(low), bucket(high))))
-    )
+    listings = []
+    for level, bits in enumerate(_BUCKET_BITS):
+        is_short = F.shiftright(high, bits) - F.shiftright(low, bits) < _BUCKETS_PER_RANGE
+        buckets = F.sequence(_bucket(low, level), _bucket(high, level), F.lit(len(_BUCKET_BITS)))
+        listings.append(F.when(is_short, buckets))
+    listed = ranges.where(low <= high).withColumn("_bucket", F.explode(F.coalesce(*listings)))
+    own_buckets = F.array(*(_bucket(F.col(time), level) for level in range(len(_BUCKET_BITS))))
     return (
-        rows.withColumn("_bits", F.explode(F.lit(list(_BUCKET_BITS))))
-        .withColumn("_bucket", bucket(F.col(time)))
-        .join(broadcast_if_small(listed, listed.count()), ["_bits", "_bucket"])
+        rows.withColumn("_bucket", F.explode(own_buckets))
+        .join(broadcast_if_small(listed, listed.count()), "_bucket")
         .where(F.col(time).between(low, high))
-        .drop("_bits", "_bucket")
+        .drop("_bucket")
+    )
+
+
+def coarsen_times(rows: DataFrame, time: str, ranges: DataFrame, step_ms: int) -> DataFrame:
+    """Move times back to the start of their step wherever none of the ranges can tell.
+
+    Rows can then be aggregated before ``join_ranges``, with the same result.
+    """
+    steps = F.explode(F.array(floor_to("from_ms", step_ms), floor_to("to_ms", step_ms)))
+    divided = lookup_side(ranges.select(steps.alias("_divided")).distinct(), "divided-steps")
+    step = floor_to(time, step_ms)
+    return (
+        rows.join(divided, step == F.col("_divided"), "left")
+        .withColumn(time, F.coalesce(F.when(F.col("_divided").isNull(), step), time))
+        .drop("_divided")
     )
 
 
@@ -54,3 +63,8 @@ def explode_range(rows: DataFrame, name: str, first: Column, last: Column) -> Da
         .withColumn(name, F.explode(F.sequence(start, F.least(start + _STEPS_PER_ARRAY - 1, last))))
         .drop("_start")
     )
+
+
+def _bucket(time: Column, level: int) -> Column:
+    """One number for both the bucket and its size."""
+    return F.shiftright(time, _BUCKET_BITS[level]) * len(_BUCKET_BITS) + level

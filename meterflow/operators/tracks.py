@@ -10,6 +10,7 @@ from meterflow.operators.ordered import (
     Before,
     Ordering,
     count_before,
+    just_before,
     last_before,
     look_back,
     with_previous,
@@ -66,7 +67,7 @@ def audit_lifecycles(events: DataFrame, max_gap_ms: int = 2 * MINUTE_MS) -> Data
         timed_trip_events(events).withColumn("phase", phase),
         ["trip_id"],
         ["event_ms", "phase", "event_seq"],
-        previous_ms=last_before("event_ms"),
+        previous_ms=just_before("event_ms"),
         place=count_before(),
     )
     size = F.count("*")
@@ -135,30 +136,29 @@ def find_meter_faults(events: DataFrame) -> DataFrame:
 def find_standstills(
     events: DataFrame, min_duration_ms: int = 2 * MINUTE_MS, max_gap_ms: int = 5 * MINUTE_MS
 ) -> DataFrame:
-    """The stretches in which a trip's distance did not change, and what was charged meanwhile."""
+    """The runs of two or more events at one distance, and what was charged meanwhile."""
     events = timed_trip_events(events, F.isnotnull("trip_distance"))
-    stands_still = (F.col("trip_distance") == F.col("previous_distance")) & (
-        F.try_subtract("event_ms", "previous_ms") <= max_gap_ms
-    )
-    halt = F.when(stands_still, None).otherwise(F.col("place"))
+    is_prompt = F.try_subtract("event_ms", "previous_ms") <= max_gap_ms
+    stands_still = is_prompt & (F.col("trip_distance") == F.col("previous_distance"))
+    halt = F.when(stands_still, None).otherwise(F.struct(*EVENT_TIME_ORDER, "total_amount"))
     steps = Ordering(events, ["trip_id"], EVENT_TIME_ORDER).look_back(
         events,
         {
-            "previous_ms": last_before("event_ms"),
-            "previous_distance": last_before("trip_distance"),
+            "previous_ms": just_before("event_ms"),
+            "previous_distance": just_before("trip_distance"),
             "place": count_before(),
         },
-        {"last_halt": last_before(halt)},
+        {"halt": last_before(halt)},
     )
-    charged = F.max_by("total_amount", "place") - F.min_by("total_amount", "place")
     return (
-        steps.groupBy("trip_id", F.coalesce(halt, "last_halt").alias("halt"))
+        steps.where(stands_still)
+        .groupBy("trip_id", "halt")
         .agg(
-            F.min("event_ms").alias("start_ms"),
+            F.col("halt.event_ms").alias("start_ms"),
             F.max("event_ms").alias("end_ms"),
-            F.count("*").alias("events"),
+            (F.count("*") + 1).alias("events"),
             F.min("trip_distance").alias("trip_distance"),
-            charged.alias("charged"),
+            (F.max_by("total_amount", "place") - F.col("halt.total_amount")).alias("charged"),
         )
         .where(F.col("end_ms") - F.col("start_ms") >= min_duration_ms)
         .drop("halt")

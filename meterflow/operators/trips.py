@@ -7,7 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.geo import is_usable, point
-from meterflow.functions.time import HOUR_US, MINUTE_US, local_to_epoch_ms, to_micros, wall_clock
+from meterflow.functions.time import (
+    HOUR_US,
+    MINUTE_US,
+    local_to_epoch_ms,
+    micros_between,
+    wall_clock,
+)
 from meterflow.operators.dashboard import first_rows
 from meterflow.operators.ordered import look_back, sum_before
 from meterflow.schemas import AMOUNTS, TRIP
@@ -40,7 +46,7 @@ def has_both_times() -> Column:
 
 def duration_micros() -> Column:
     """Dropoff minus pickup on the wall clock."""
-    return to_micros(DROPOFF_TIME) - to_micros(PICKUP_TIME)
+    return micros_between(PICKUP_TIME, DROPOFF_TIME)
 
 
 def duration_seconds() -> Column:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.geo import MAX_CELL_LENGTH, cell_id, cell_name, enclosing_cell, is_on_globe
+from meterflow.functions.time import MINUTE_MS
 from meterflow.operators.dashboard import (
     HEATMAP_CELL_LENGTH,
     LISTED_EVENT_TYPES,
@@ -11,7 +12,7 @@ from meterflow.operators.dashboard import (
     series_width,
     tip_series,
 )
-from meterflow.operators.ranges import join_ranges
+from meterflow.operators.ranges import coarsen_times, join_ranges
 from meterflow.sources.scratch import Steps
 
 
@@ -20,10 +21,12 @@ def event_counts_by_view(
 ) -> DataFrame:
     """For each view, the counts of its first few event types by name."""
     by_name = Window.partitionBy("view_id").orderBy("event_type")
+    typed = events.where(F.col("event_type").isNotNull())
+    counts = coarsen_times(typed, "event_ms", views, MINUTE_MS).groupBy("event_ms", "event_type")
     return (
-        _match(events.where(F.col("event_type").isNotNull()), views)
+        _match(counts.count(), views)
         .groupBy("view_id", "event_type")
-        .agg(F.count("*").alias("events"))
+        .agg(F.sum("count").alias("events"))
         .select("view_id", "event_type", F.row_number().over(by_name).alias("row_no"), "events")
         .where(F.col("row_no") <= listed)
     )
