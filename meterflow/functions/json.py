@@ -31,7 +31,7 @@ def with_json_fields(rows: DataFrame, name: str, text: ColumnOrName, wanted: Sch
     the text is not exactly one JSON object, or if a field of another type holds the wrong kind of
     value.
     """
-    member = f"struct<{ddl({**wanted, '_seal': 'bigint'})}>"
+    member = f"struct<{ddl({**wanted, '_seal': 'string'})}>"
     sealed = _sealed('{"pair":[', ',{"_seal":', "}]}")
     parsed = F.from_json(sealed, f"pair array<{member}>, fault string", _STRICT)
     pair = F.col(name)["pair"]
@@ -112,14 +112,13 @@ def _with_variant(rows: DataFrame, name: str, text: ColumnOrName, is_wanted: Col
     text = column(text)
     mended = F.when(text.contains("\\u"), F.regexp_replace(text, _HALF_CHARACTER, "$1?"))
     parsed = F.when(is_wanted, F.try_parse_json(_sealed("[", ",", "]")))
-    is_whole = F.try_variant_get(name, "$[1]", "bigint") == F.col("_seal")
+    is_whole = F.try_variant_get(name, "$[1]", "string") == F.col("_seal")
     value = F.when(is_whole, F.try_variant_get(name, "$[0]", "variant"))
     return _unseal(rows, name, mended.otherwise(text), parsed, value)
 
 
 def _sealed(before: str, between: str, after: str) -> Column:
-    seal = F.col("_seal").cast("string")
-    return F.concat(F.lit(before), "_text", F.lit(between), seal, F.lit(after))
+    return F.concat(F.lit(before), "_text", F.lit(between), "_seal", F.lit(after))
 
 
 def _unseal(
@@ -128,7 +127,7 @@ def _unseal(
     set_defaults(rows.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"})
     return (
         rows.withColumn("_text", column(text))
-        .withColumn("_seal", F.xxhash64("_text"))
+        .withColumn("_seal", F.xxhash64("_text").cast("string"))
         .withColumn(name, parsed)
         .withColumn(name, once(value))
         .drop("_text", "_seal")

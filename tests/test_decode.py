@@ -16,7 +16,7 @@ def test_numbers_may_be_quoted_missing_or_fractional(spark):
     payloads = [
         {"VendorID": "2", "timestamp": str(2**60 + 1), "tip_amount": "1.5", "trip_id": 77},
         {"VendorID": -2.9, "timestamp": "1e3", "tip_amount": None, "trip_id": '{"a"} '},
-        {"vendorid": 1, "Trip_ID": "x", "other": {"tip_amount": 3}},
+        {"vendorid": 1, "Trip_ID": "x", "other": {"tip_amount": 3}, "_seal": "x"},
     ]
     assert decoded(spark, payloads, "reason", "vendor_id", "event_ms", "tip_amount", "trip_id") == [
         (None, 2, 2**60 + 1, 1.5, "77"),
