@@ -66,12 +66,12 @@ def lookup_side(rows: DataFrame, label: str) -> DataFrame:
     return broadcast_if_small(saved, measured["size"])
 
 
-def broadcast_if_small(rows: DataFrame, size: int) -> DataFrame:
+def broadcast_if_small(rows: DataFrame, size: int, limit: int | None = None) -> DataFrame:
     """Choose a join strategy from a known row count.
 
     Larger sides get a sort-merge join, whose skewed partitions adaptive execution splits.
     """
-    return F.broadcast(rows) if size <= BROADCAST_ROWS else rows.hint("merge")
+    return F.broadcast(rows) if size <= (limit or BROADCAST_ROWS) else rows.hint("merge")
 
 
 class Steps:
