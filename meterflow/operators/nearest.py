@@ -92,7 +92,7 @@ def _candidates(pickups: DataFrame, dropoffs: DataFrame, reach: _Reach, box_rows
         members = materialize(_split(members.join(crowded, "box")), "members")
         boxes = materialize(_describe(members), "boxes")
         members = members.drop("parent")
-        visits = materialize(_descend(visits, boxes, reach), "visits")
+        visits = materialize(_descend(visits.join(crowded, "box", "semi"), boxes, reach), "visits")
 
 
 def _stop(time: str, place: Column) -> Column:

@@ -19,13 +19,16 @@ from pyspark.sql import functions as F
 from meterflow.functions.geo import METRES_PER_DEGREE_LAT, METRES_PER_DEGREE_LON, is_usable
 from meterflow.operators.increments import EVENT_TIME_ORDER, timed_trip_events
 from meterflow.operators.ordered import number_rows
+from meterflow.session import shuffle_partitions
 from meterflow.sources.scratch import Steps, broadcast_if_small, materialize
 
 # Tasks receive this module's functions as code, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-PIECE_POINTS = 200_000
+PIECE_POINTS = 1_000_000
 
+_NEVER_DIVIDED_POINTS = 5000
+_GROWTH_PER_PASS = 1.2
 _PIECE = ("trip_id", "piece")
 _POINT = (*EVENT_TIME_ORDER, "lat", "lon")
 
@@ -53,17 +56,23 @@ def simplify_tracks(
 
 
 def _short_pieces(points: DataFrame, tolerance_mm: float, piece_points: int) -> DataFrame:
-    """Add ``piece``, such that each piece is short and begins and ends with a kept point."""
+    """Add ``piece``, such that each piece is short and begins and ends with a kept point.
+
+    The aim is a task's even share of the points. Cuts can be lopsided, though, so each pass accepts
+    somewhat longer pieces than the one before, up to the ``piece_points`` that a task can hold.
+    """
+    wanted = max(points.count() / shuffle_partitions(points.sparkSession), _NEVER_DIVIDED_POINTS)
     points = points.withColumn("piece", F.lit(None).cast("bigint"))
     short = []
     while True:
-        sizes = points.groupBy(*_PIECE).count().where(F.col("count") > piece_points)
+        sizes = points.groupBy(*_PIECE).count().where(F.col("count") > min(wanted, piece_points))
         long, measured = Steps("long-pieces").save(sizes, size=F.count("*"))
         if not measured["size"]:
             return reduce(DataFrame.unionByName, short, points)
         short.append(_join_pieces(points, long, measured["size"], "anti"))
         points = _join_pieces(points, long, measured["size"], "semi")
         points = materialize(_divide(points, measured["size"], tolerance_mm), "pieces")
+        wanted *= _GROWTH_PER_PASS
 
 
 def _divide(points: DataFrame, pieces: int, tolerance_mm: float) -> DataFrame:
@@ -108,14 +117,15 @@ def _thin_pieces(
     batches: Iterator[pa.RecordBatch], tolerance_mm: float
 ) -> Iterator[pa.RecordBatch]:
     """Thin sorted points. The last piece of a batch waits, since the next batch may continue it."""
-    waiting = None
+    waiting = []
     for batch in batches:
-        points = batch if waiting is None else pa.concat_batches([waiting, batch])
-        starts = _piece_starts(points)
-        waiting = points.slice(starts[-1])
-        yield _thin(points.slice(0, starts[-1]), starts[:-1], tolerance_mm)
-    if waiting is not None:
-        yield _thin(waiting, np.array([0]), tolerance_mm)
+        last_start = _piece_starts(batch)[-1]
+        if last_start:
+            yield _thin(pa.concat_batches([*waiting, batch.slice(0, last_start)]), tolerance_mm)
+            waiting = []
+        waiting.append(batch.slice(last_start))
+    if waiting:
+        yield _thin(pa.concat_batches(waiting), tolerance_mm)
 
 
 def _piece_starts(points: pa.RecordBatch) -> np.ndarray:
@@ -126,11 +136,11 @@ def _piece_starts(points: pa.RecordBatch) -> np.ndarray:
     return np.flatnonzero(np.diff(codes, prepend=-1).any(axis=0))
 
 
-def _thin(points: pa.RecordBatch, starts: np.ndarray, tolerance_mm: float) -> pa.RecordBatch:
+def _thin(points: pa.RecordBatch, tolerance_mm: float) -> pa.RecordBatch:
     """Apply the rule to all pieces together, one level of the recursion at a time."""
     x = points["lon"].to_numpy() * METRES_PER_DEGREE_LON
     y = points["lat"].to_numpy() * METRES_PER_DEGREE_LAT
-    index = np.arange(len(x))
+    index, starts = np.arange(len(x)), _piece_starts(points)
     lengths = np.diff(starts, append=len(x))
     first, last = np.repeat(starts, lengths), np.repeat(starts + lengths - 1, lengths)
     is_kept = (index == first) | (index == last)
