@@ -10,6 +10,7 @@ from meterflow.jobs import playback, prepare, serving
 from meterflow.jobs.replay import replay_trips
 from meterflow.operators.archive import archived_events
 from meterflow.operators.decode import events_of_log
+from meterflow.operators.increments import EVENT_TIME_ORDER, MONEY_INCREMENTS
 from meterflow.operators.ingest import SENDER_FIELD
 from meterflow.operators.rebase import LOCAL_SENDER, PERIODS_MS, Timeline, as_requests
 from meterflow.operators.trips import DROPOFF_CUTOFF, FIXED_ZONE
@@ -20,7 +21,7 @@ from meterflow.sources.captures import stream_folder
 from meterflow.sources.folders import Folder
 from meterflow.sources.keyed_log import SHARDS, KeyedLog
 from meterflow.sources.lines import read_lines
-from meterflow.sources.scratch import scratch_scope
+from meterflow.sources.scratch import materialize, scratch_scope
 from meterflow.sources.tables import replace_table, serving_table
 from meterflow.sources.trips_csv import read_trip_lines
 from meterflow.streaming.ingest import ingest
@@ -85,7 +86,9 @@ def _process(spark: SparkSession, args: Namespace) -> None:
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Recompute statistics from the log in event-time order, late events included."""
     events = events_of_log(KeyedLog(spark, args.log).read())
-    serving.backfill_statistics(events, args.target, args.from_ms, args.to_ms)
+    readings = events.select("trip_id", *EVENT_TIME_ORDER, *MONEY_INCREMENTS.values())
+    readings = materialize(readings, "readings")
+    serving.backfill_statistics(readings, args.target, args.from_ms, args.to_ms)
 
 
 def _dashboards(spark: SparkSession, args: Namespace) -> None:
