@@ -109,7 +109,7 @@ def _replay(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a folder of captured tables."""
-    rows = all_queries()[args.name](spark, args.data_dir)
+    rows = args.query(spark, args.data_dir)
     (replace_table(rows, args.output) if args.output else rows).show()
 
 
@@ -174,14 +174,20 @@ def _parser() -> ArgumentParser:
     sub.add_argument("--to-ms", type=int, required=True, help="end of the range, inclusive")
 
     command(_replay, _file_arguments, _cutoff_argument, _now_argument)
-
-    sub = command(_query)
-    sub.add_argument("name", choices=all_queries(), metavar="name", help="%(choices)s")
-    sub.add_argument("data_dir", help="folder of the captured tables")
-    sub.add_argument("--output", help="folder of a table that takes the whole result")
+    command(_query, _query_arguments)
     return parser
 
 
+def _query_arguments(sub: ArgumentParser) -> None:
+    names = sub.add_subparsers(required=True, metavar="name")
+    for name, query in all_queries().items():
+        summary = query.__doc__.splitlines()[0]
+        named = names.add_parser(name, help=summary, description=query.__doc__)
+        named.set_defaults(query=query)
+        named.add_argument("data_dir", help="folder of the captured tables")
+        named.add_argument("--output", help="folder of a table that takes the whole result")
+
+
 def _file_arguments(sub: ArgumentParser) -> None:
     sub.add_argument("inputs", nargs="+", help="files, folders or glob patterns")
     sub.add_argument("--output", required=True, help="folder to write; a rerun replaces it")

@@ -14,7 +14,11 @@ from meterflow.sources.tables import replace_table, serving_table
 
 
 def serving_table_reset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What an archive holds after two loads, with and without a reset between them."""
+    """What an archive holds after two loads, with and without a reset between them.
+
+    Setting up is safe to repeat on every start, and only a reset loses rows. One row per table and
+    event type.
+    """
     events = read_capture(spark, data_dir, "trip_events")
     is_early = F.col("arrival_ms") < TIMELINE.start_ms
     first_load = archive_rows_of_events(events.where(is_early))
@@ -40,7 +44,10 @@ def serving_table_reset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the archive with only the first arrival of each event."""
+    """Rewrite the archive with only the first arrival of each event.
+
+    Resent events would inflate counts and heatmaps. One row per event, with its number of copies.
+    """
     events = read_capture(spark, data_dir, "trip_events")
     return compact_archive(events, scratch_folder(spark, "compacted")).select(
         "event_seq",
@@ -56,18 +63,28 @@ def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_whole_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable tenth of the trips, each with all of its events."""
+    """A repeatable tenth of the trips, each with all of its events.
+
+    A sample of single events would break the increments; one of whole trips still adds up.
+    """
     return sample_trips(read_capture(spark, data_dir, "trip_events")).select(
         "event_seq", "trip_id", "event_type", "event_ms", "tip_amount", "total_amount"
     )
 
 
 def approx_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct trips per cell, hour and day, estimated from stored hourly sketches."""
+    """Distinct trips per cell, hour and day, estimated from stored hourly sketches.
+
+    Distinct counts cannot be added up, but sketches can, so coarser figures need no further scan.
+    The cell ``all`` stands for the whole map.
+    """
     hourly = sketches.hourly_trip_sketches(read_capture(spark, data_dir, "trip_events"))
     return sketches.distinct_trips(replace_table(hourly, scratch_folder(spark, "sketches")))
 
 
 def approx_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median and tail of the delivery delay, per sender and overall."""
+    """The median and tail of the delivery delay, per sender and overall.
+
+    A long tail means a slow link, and a negative delay a clock that runs fast.
+    """
     return sketches.arrival_lag(read_capture(spark, data_dir, "trip_events"))

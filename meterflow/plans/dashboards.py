@@ -25,7 +25,10 @@ TO_MS = FROM_MS + DAY_MS - 1
 def overview_dashboard_job(
     spark: SparkSession, data_dir: str, from_ms: int = FROM_MS, to_ms: int = TO_MS
 ) -> DataFrame:
-    """Refresh the heatmap, the counts by type and the tip series, and list them as one table."""
+    """Refresh the heatmap, the counts by type and the tip series, and list them as one table.
+
+    Viewers then read three small tables instead of the archive. One row per panel and bucket.
+    """
     events, work = _events(spark, data_dir), scratch_folder(spark, "overview")
     statistics = backfill_statistics(events, f"{work}/statistics", from_ms, to_ms).read()
     panels = refresh_overview(events, statistics, f"{work}/panels", from_ms, to_ms)
@@ -47,7 +50,10 @@ def overview_dashboard_job(
 def pickup_dropoff_dashboard_job(
     spark: SparkSession, data_dir: str, from_ms: int = FROM_MS, to_ms: int = TO_MS
 ) -> DataFrame:
-    """Refresh the pickup and dropoff heatmaps, and list them as one table."""
+    """Refresh the pickup and dropoff heatmaps, and list them as one table.
+
+    Side by side they show where rides begin and end. One row per type and cell.
+    """
     target = scratch_folder(spark, "heatmaps")
     panels = refresh_pickups_and_dropoffs(_events(spark, data_dir), target, from_ms, to_ms)
     tagged = (cells.select(F.lit(end).alias("event_type"), "*") for end, cells in panels.items())
@@ -55,18 +61,27 @@ def pickup_dropoff_dashboard_job(
 
 
 def geo_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The heatmap of all events of all time."""
+    """The heatmap of all events of all time.
+
+    Shows where hired cabs drive. One row per cell, with the mean of its points.
+    """
     return dashboard.heatmap(_events(spark, data_dir))
 
 
 def pickup_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The heatmap of the pickups of all time."""
+    """The heatmap of the pickups of all time.
+
+    Shows where rides begin. One row per cell, with the mean of its points.
+    """
     pickups = dashboard.select_events(_events(spark, data_dir), event_type="pickup")
     return dashboard.heatmap(pickups)
 
 
 def dropoff_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The heatmap of the dropoffs of all time."""
+    """The heatmap of the dropoffs of all time.
+
+    Shows where rides end. One row per cell, with the mean of its points.
+    """
     dropoffs = dashboard.select_events(_events(spark, data_dir), event_type="dropoff")
     return dashboard.heatmap(dropoffs)
 
@@ -74,39 +89,61 @@ def dropoff_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
 def tip_percent_series(
     spark: SparkSession, data_dir: str, from_ms: int = FROM_MS, to_ms: int = TO_MS
 ) -> DataFrame:
-    """The mean tip percentage over a time range, in buckets that suit the range."""
+    """The mean tip percentage over a time range, in buckets that suit the range.
+
+    Keeps a chart to about a hundred points, however long the range. One row per bucket.
+    """
     statistics = tip_statistics(dashboard.select_events(_events(spark, data_dir), to_ms=to_ms))
     return dashboard.tip_series_between(statistics, from_ms, to_ms)
 
 
 def event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counts by event type over all time."""
+    """The counts by event type over all time.
+
+    A check that all kinds of event come through. Lists the first five types by name.
+    """
     return dashboard.event_counts(_events(spark, data_dir))
 
 
 def heatmap_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the heatmap at every zoom level."""
+    """Store the heatmap at every zoom level.
+
+    A map can then zoom without touching the events. One row per cell of each geohash length from 1
+    to 7.
+    """
     levels = dashboard.heatmap_pyramid(_events(spark, data_dir))
     return replace_table(levels, scratch_folder(spark, "pyramid"), partition_by=["cell_length"])
 
 
 def recent_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 500 newest events."""
+    """The 500 newest events.
+
+    Shows that data is coming in, and what it looks like.
+    """
     return dashboard.recent_events(_events(spark, data_dir))
 
 
 def view_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counts by event type of every saved view."""
+    """The counts by event type of every saved view.
+
+    One pass serves all views, each with its own time range and type filter.
+    """
     return views.event_counts_by_view(_events(spark, data_dir), _views(spark, data_dir))
 
 
 def view_heatmaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The heatmap of every saved view."""
+    """The heatmap of every saved view.
+
+    One pass serves all views, each with its own time range, type filter, map bounds and cell size.
+    """
     return views.heatmaps_by_view(_events(spark, data_dir), _views(spark, data_dir))
 
 
 def view_tip_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tip series of every saved view."""
+    """The tip series of every saved view.
+
+    The windows are computed once, and each view buckets them at a width that suits its range.
+    """
     statistics = tip_statistics(_events(spark, data_dir))
     return views.tip_series_by_view(statistics, _views(spark, data_dir))
 

@@ -18,7 +18,11 @@ _ELEMENT = ("request_id", "element_no")
 
 
 def ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the posts into a log keyed by trip, and show what was logged."""
+    """Stream the posts into a log keyed by trip, and show what was logged.
+
+    Keying by trip keeps each meter's readings in order, which increments depend on. One row per
+    event, stamped with its sender.
+    """
     return with_record(_logged(spark, data_dir, "trip_id")).select(
         *_ELEMENT,
         "routing_key",
@@ -30,7 +34,11 @@ def ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_by_sender(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest keyed by sender, and show each event's place among its sender's."""
+    """Ingest keyed by sender, and show each event's place among its sender's.
+
+    This is the default for senders whose events carry no id. One row per event, telling whether it
+    claimed a sender of its own.
+    """
     log = _logged(spark, data_dir, SENDER_FIELD)
     return number_rows(log, ["routing_key"], ["log_offset"], "key_seq").select(
         *_ELEMENT, "routing_key", "key_seq", F.col("sender_replaced").alias("replaced")
@@ -38,19 +46,29 @@ def route_by_sender(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_at_random(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest without a routing field, and show the shard that each event went to."""
+    """Ingest without a routing field, and show the shard that each event went to.
+
+    Gives up per-key order for an even load, however uneven the senders are.
+    """
     return _logged(spark, data_dir, None).select(*_ELEMENT, "remote_addr", "shard")
 
 
 def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bodies and array elements that ingest refuses, and why."""
+    """The bodies and array elements that ingest refuses, and why.
+
+    Points at senders that need fixing. A body refused as a whole has the element number -1.
+    """
     refused = rejected(split_requests(read_capture(spark, data_dir, "gateway_requests")))
     stored = replace_table(refused.select(*REJECTS), scratch_folder(spark, "rejects"))
     return stored.drop("refused_text")
 
 
 def request_retries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The posts that a sender repeated within five minutes."""
+    """The posts that a sender repeated within five minutes.
+
+    Each of them puts the same events into the log again. One row per repeat, with the post that
+    began the chain.
+    """
     return find_retries(read_capture(spark, data_dir, "gateway_requests"))
 
 

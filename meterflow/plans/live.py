@@ -15,54 +15,87 @@ from meterflow.streaming.statistics import slide_statistics
 
 
 def stream_trip_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each event's increments over the previous arrival of its trip."""
+    """Each event's increments over the previous arrival of its trip.
+
+    Lets other consumers sum money live without keeping trip state themselves. One row per event
+    with a trip.
+    """
     return _streamed(spark, data_dir, publish_increments, order=["event_seq"]).drop("from_zero")
 
 
 def stream_deltas_idle_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Increments with bounded memory: a trip is forgotten after half an hour of silence."""
+    """Increments with bounded memory: a trip is forgotten after half an hour of silence.
+
+    The price is that a straggler counts from zero again, which ``from_zero`` shows.
+    """
     return _streamed(spark, data_dir, publish_increments, idle_ms=IDLE_MS).drop("event_ms")
 
 
 def stream_sliding_tip_percent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vendor's tip percentage over five minutes, advancing every minute."""
+    """Each vendor's tip percentage over five minutes, advancing every minute.
+
+    Smoother than the 15-second figure. One row per window and vendor.
+    """
     return _streamed(spark, data_dir, slide_statistics)
 
 
 def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first arrival of every event."""
+    """The first arrival of every event.
+
+    Removes resent events before they inflate live counts and heatmaps.
+    """
     return _streamed(spark, data_dir, fleet.deduplicate_events)
 
 
 def stream_completed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each finished trip, from its pickup and its dropoff."""
+    """Each finished trip, from its pickup and its dropoff.
+
+    Gives billing a record as soon as both have arrived, in either order, and only once.
+    """
     return _streamed(spark, data_dir, fleet.complete_trips)
 
 
 def stream_trip_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current position and meter reading of every trip."""
+    """The current position and meter reading of every trip.
+
+    Backs a live map. An event that arrives late never overwrites a newer one.
+    """
     return _streamed(spark, data_dir, fleet.track_trips)
 
 
 def stream_live_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Heatmap tiles per quarter hour."""
+    """Heatmap tiles per quarter hour.
+
+    Kept up to date as events arrive, so that dashboards need not scan the archive. One row per
+    window and cell.
+    """
     return _streamed(spark, data_dir, fleet.update_heatmap)
 
 
 def stream_fare_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live dropoffs against the tariff learned from past trips."""
+    """Live dropoffs against the tariff learned from past trips.
+
+    Flags overcharging as it happens. One row per metered dropoff.
+    """
     tariff = scratch_folder(spark, "tariff")
     save_tariff(read_capture(spark, data_dir, "trips"), tariff)
     return _streamed(spark, data_dir, fleet.score_fares, tariff=tariff)
 
 
 def stream_silent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts for unfinished trips that stopped reporting for over five minutes."""
+    """Alerts for unfinished trips that stopped reporting for over five minutes.
+
+    Catches failed meters and links while the trip is still on. One row per silence, with the last
+    known position.
+    """
     return _streamed(spark, data_dir, sessions.alert_on_silence)
 
 
 def stream_sender_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sender's sessions of activity."""
+    """Each sender's sessions of activity.
+
+    Outages show as the gaps between them. One row per session, with its worst delay.
+    """
     return _streamed(spark, data_dir, sessions.cut_sender_sessions, close_at_end=True)
 
 

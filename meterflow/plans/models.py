@@ -15,12 +15,18 @@ TEST_FROM = "2015-03-25 00:00:00"
 
 
 def fare_tariff_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vendor's effective base fare, price per mile and price per minute."""
+    """Each vendor's effective base fare, price per mile and price per minute.
+
+    Shows whether the vendors' meters charge alike. One row per vendor, with the error of the fit.
+    """
     return fit_tariff(_trips(spark, data_dir), by=["vendor_id"], min_trips=10)
 
 
 def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted and actual durations of the last week's rides."""
+    """Predicted and actual durations of the last week's rides.
+
+    Uses only what is known at pickup, so that it can give passengers an arrival time.
+    """
     usable = materialize(rides.timed_rides(_trips(spark, data_dir)), "rides")
     train, test = rides.split_at(usable, TEST_FROM)
     scored = rides.predict_durations(rides.fit_duration_model(train), test)
@@ -28,7 +34,10 @@ def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tip_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance of a recorded tip for each of the last week's rides."""
+    """The chance of a recorded tip for each of the last week's rides.
+
+    Uses no amount and no payment type, since those would give the answer away.
+    """
     usable = materialize(rides.paid_rides(_trips(spark, data_dir)), "rides")
     train, test = rides.split_at(usable, TEST_FROM)
     scored = rides.predict_tips(rides.fit_tip_model(train), test)
@@ -36,17 +45,27 @@ def tip_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pickup_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast and actual pickups per cell and hour of the last week."""
+    """Forecast and actual pickups per cell and hour of the last week.
+
+    For planning shifts a week ahead. One row per cell and hour, quiet hours included.
+    """
     return forecast_pickups(_trips(spark, data_dir), TRAIN_FROM, TEST_FROM)
 
 
 def pickup_stand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Twenty places for cab stands."""
+    """Twenty places for cab stands.
+
+    Chosen so that pickups lie close to one. One row per stand, with the pickups nearest to it.
+    """
     return propose_stands(_trips(spark, data_dir))
 
 
 def unusual_route_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each trip's score for detours from the usual way between its areas."""
+    """Each trip's score for detours from the usual way between its areas.
+
+    Picks out trips on which a passenger may have been driven the long way. One row per trip with a
+    track.
+    """
     return score_routes(read_capture(spark, data_dir, "trip_events"))
 
 

@@ -15,19 +15,30 @@ _RUN_RESULTS = {"window_end_ms": "bigint", "tip_percent": "double", "run_no": "i
 
 
 def tip_percent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of the bill before tips that was tipped, per 15-second window."""
+    """The share of the bill before tips that was tipped, per 15-second window.
+
+    Summing running totals would count early money many times, so increments are summed instead. One
+    row per window with events, labelled with its end.
+    """
     return statistics.tip_statistics(_events(spark, data_dir))
 
 
 def trip_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each event added to its trip's tip and total."""
+    """What each event added to its trip's tip and total.
+
+    Increments can be summed over any time or place, unlike the running totals they come from. One
+    row per event that has a trip and a time.
+    """
     return trip_steps(_events(spark, data_dir)).select(
         "event_seq", "trip_id", "event_ms", "step_no", "tip_delta", "total_delta"
     )
 
 
 def tip_percent_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recompute every window into a statistics table."""
+    """Recompute every window into a statistics table.
+
+    Unlike the live job, this sees all events in event-time order and drops none as late.
+    """
     return backfill_statistics(_events(spark, data_dir), scratch_folder(spark, "statistics")).read()
 
 
@@ -54,7 +65,11 @@ def statistics_rerun_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tip_percent_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The statistics of trips past their tenth minute, and of tipped dropoffs alone."""
+    """The statistics of trips past their tenth minute, and of tipped dropoffs alone.
+
+    Filters apply before differencing, so a trip's first kept event brings all it has accrued. One
+    row per variant and window.
+    """
     filters = {
         "over_ten_minutes": F.col("trip_duration_minutes") > 10,
         "tipped_dropoffs": (F.col("event_type") == "dropoff") & (F.col("tip_amount") > 0),
@@ -63,37 +78,64 @@ def tip_percent_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tip_percent_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly tips by vendor and payment type, with subtotals."""
+    """Hourly tips by vendor and payment type, with subtotals.
+
+    Only card trips show tips, so the mix of payments moves the overall figure. ``breakdown`` tells
+    a subtotal from a group whose code is null.
+    """
     return statistics.hourly_breakdown(trip_increments(_events(spark, data_dir)))
 
 
 def tip_percent_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where money accrues, and how well it is tipped there."""
+    """Where money accrues, and how well it is tipped there.
+
+    Each increment is placed where its event was reported. One row per map cell.
+    """
     return statistics.tips_by_cell(trip_increments(_events(spark, data_dir)))
 
 
 def tip_percent_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The statistics per minute, hour and day."""
+    """The statistics per minute, hour and day.
+
+    Dashboards show the plain mean of the windows, which overrates quiet ones; the percentage
+    weighted by money stands beside it.
+    """
     return statistics.downsample(tip_percent(spark, data_dir))
 
 
 def tip_percent_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each window against the hour before it."""
+    """Each window against the hour before it.
+
+    A sharp departure usually means a huge tip or a faulty meter. One row per window with a positive
+    bill.
+    """
     return statistics.flag_anomalies(tip_percent(spark, data_dir))
 
 
 def late_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events that the live statistics drop as late."""
+    """The events that the live statistics drop as late.
+
+    Explains gaps between live and backfilled figures. One row per such event, with the increments
+    that were lost.
+    """
     return lateness.late_events(_events(spark, data_dir))
 
 
 def lateness_tolerance_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each choice of tolerated disorder would cost the live statistics."""
+    """What each choice of tolerated disorder would cost the live statistics.
+
+    Waiting longer loses fewer events but delays every result; this shows the trade. One row per
+    tolerance.
+    """
     return lateness.tolerance_curve(_events(spark, data_dir))
 
 
 def live_backfill_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The windows in which the live statistics need correcting."""
+    """The windows in which the live statistics need correcting.
+
+    Tells whether a backfill is worth running. One row per window that is missing live or whose sums
+    differ.
+    """
     return lateness.windows_to_correct(_events(spark, data_dir))
 
 

@@ -8,37 +8,61 @@ from meterflow.sources.captures import read_capture
 
 
 def trip_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One record per trip, rebuilt from its events."""
+    """One record per trip, rebuilt from its events.
+
+    Recovers the trip table from telemetry alone, and marks trips that lack an end.
+    """
     return tracks.summarize_trips(_events(spark, data_dir))
 
 
 def trip_lifecycle_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trips whose events break the expected sequence."""
+    """The trips whose events break the expected sequence.
+
+    A sound trip has one pickup, reports at least every two minutes, and one dropoff. One row per
+    other trip, with its faults counted.
+    """
     return tracks.audit_lifecycles(_events(spark, data_dir))
 
 
 def meter_faults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings that fall and the positions that jump."""
+    """The readings that fall and the positions that jump.
+
+    The former give negative increments, and the latter misplace them on the map. One row per event
+    and fault.
+    """
     return tracks.find_meter_faults(_events(spark, data_dir))
 
 
 def trip_standstills(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of two minutes or more in which a hired cab did not move."""
+    """The stretches of two minutes or more in which a hired cab did not move.
+
+    Shows congestion, stuck meters, and what passengers paid for waiting.
+    """
     return tracks.find_standstills(_events(spark, data_dir))
 
 
 def average_speed_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Driving speed by cell and hour of day."""
+    """Driving speed by cell and hour of day.
+
+    Speed is metered miles over minutes, both summed first, so short legs do not dominate.
+    """
     return tracks.speed_map(_events(spark, data_dir))
 
 
 def fleet_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where every running trip was at each five-minute mark."""
+    """Where every running trip was at each five-minute mark.
+
+    Replays the fleet's state at any past moment. One row per mark and trip with a fresh report and
+    no dropoff yet.
+    """
     return tracks.snapshots(_events(spark, data_dir))
 
 
 def route_simplification(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The points needed to draw each track within 25 metres."""
+    """The points needed to draw each track within 25 metres.
+
+    Maps load faster with fewer points and look the same. One row per kept event.
+    """
     return simplify_tracks(_events(spark, data_dir))
 
 

@@ -8,52 +8,87 @@ from meterflow.sources.captures import read_capture
 
 
 def hourly_accrued_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue and tips per hour, with each trip's money spread over its duration."""
+    """Revenue and tips per hour, with each trip's money spread over its duration.
+
+    Gives the hourly figures that a replay would, without making any events.
+    """
     return traffic.accrued_revenue(_trips(spark, data_dir))
 
 
 def hourly_top_pickup_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten busiest pickup spots of each hour of the week."""
+    """The ten busiest pickup spots of each hour of the week.
+
+    Tells free cabs where to wait. One row per weekday, hour and rank.
+    """
     return traffic.top_pickup_cells(_trips(spark, data_dir))
 
 
 def cell_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where cabs pile up or drain away."""
+    """Where cabs pile up or drain away.
+
+    Dropoffs minus pickups show where to send cabs from. One row per cell and hour, with the day's
+    balance so far.
+    """
     return traffic.net_flow(_trips(spark, data_dir))
 
 
 def origin_destination_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trips, travel times and money between map cells."""
+    """Trips, travel times and money between map cells.
+
+    One row per direction, with the typical and the slow duration and the trips that go back.
+    """
     return traffic.route_flows(_trips(spark, data_dir))
 
 
 def active_trips_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of trips under way, minute by minute."""
+    """The number of trips under way, minute by minute.
+
+    This drives the event rate and the size of the live state. One row per minute in which a trip
+    starts or ends.
+    """
     return traffic.trips_under_way(_trips(spark, data_dir))
 
 
 def nearest_prior_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each pickup, the nearest dropoff within 250 metres and the five minutes before."""
+    """For each pickup, the nearest dropoff within 250 metres and the five minutes before.
+
+    Measures how often a cab had just come free where one was wanted. Pickups without one get nulls.
+    """
     return nearest_prior_dropoffs(_trips(spark, data_dir))
 
 
 def pickup_hotspot_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Connected regions of dense pickup cells."""
+    """Connected regions of dense pickup cells.
+
+    A station or a district spans many cells but should count as one place. One row per dense cell,
+    with its region's totals.
+    """
     return regions.hotspot_regions(_trips(spark, data_dir))
 
 
 def cell_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where cabs end up in the long run."""
+    """Where cabs end up in the long run.
+
+    A cell scores high if trips lead there from other high-scoring cells. One row per cell; the
+    scores add up to 1.
+    """
     return regions.flow_rank(_trips(spark, data_dir))
 
 
 def hub_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shortest travel times from the busiest pickup cell."""
+    """The shortest travel times from the busiest pickup cell.
+
+    Chaining observed rides also reaches cells that no ride goes to directly. One row per reachable
+    cell.
+    """
     return regions.times_from_hub(_trips(spark, data_dir))
 
 
 def flow_districts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dispatch districts that keep many trips inside."""
+    """Dispatch districts that keep many trips inside.
+
+    A cab assigned to such a district is seldom taken out of it. One row per cell.
+    """
     return regions.dispatch_districts(_trips(spark, data_dir))
 
 
