@@ -43,8 +43,10 @@ def fit_tariff(trips: DataFrame, by: Sequence[str] = (), min_trips: int = 3) ->
     shared = F.covar_pop(miles, minutes)
     with_miles, with_minutes = F.covar_pop(fare, miles), F.covar_pop(fare, minutes)
     determinant = var_miles * var_minutes - shared * shared
-    is_solvable = (F.count("*") >= min_trips) & (determinant > _COLLINEAR * var_miles * var_minutes)
-    determinant = F.when(is_solvable, determinant)
+    # The variance of a constant need not come out as exactly zero, so its extremes are compared.
+    both_vary = (F.min(miles) < F.max(miles)) & (F.min(minutes) < F.max(minutes))
+    is_unique = both_vary & (determinant > _COLLINEAR * var_miles * var_minutes)
+    determinant = F.when(is_unique & (F.count("*") >= min_trips), determinant)
     per_mile = (with_miles * var_minutes - with_minutes * shared) / determinant
     per_minute = (with_minutes * var_miles - with_miles * shared) / determinant
     unexplained = F.var_pop(fare) - per_mile * with_miles - per_minute * with_minutes

@@ -37,7 +37,8 @@ def propose_stands(
         summary = clusters.orderBy(F.desc("rms_metres"), "stand_no").take(stands)
         # A stand that won no pickups is replaced by the farthest spot of a wide cluster.
         extra = [tuple(c["farthest"]) for c in summary if c["spots"] > 1][: stands - len(summary)]
-        if not extra and all(_drift_metres(c) <= settled_metres for c in summary):
+        is_complete = not extra and len(summary) in (0, len(centres))
+        if is_complete and all(_drift_metres(c) <= settled_metres for c in summary):
             return clusters.select("stand_no", "lat", "lon", "pickups", "rms_metres")
         centres = [(c["mean_lat"], c["mean_lon"]) for c in summary] + extra
 

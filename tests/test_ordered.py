@@ -15,7 +15,7 @@ from meterflow.operators.ordered import (
     with_previous,
 )
 from meterflow.operators.ranges import explode_range, join_ranges
-from tests.support import tuples
+from tests.support import setting, tuples
 
 
 @pytest.fixture(scope="module")
@@ -74,13 +74,10 @@ def test_a_later_pass_sees_the_earlier_one(spark, small_slices):
 
 def test_a_key_with_tied_times_is_spread_over_the_tasks(spark):
     frame = spark.range(40_000).selectExpr("'stuck' as key", "0L as time", "id")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         numbered = number_rows(frame, ["key"], ["time", "id"], "place")
         tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count_if(F.expr("place = id + 1")))
         loads = [load for _, load in tasks.collect()]
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert sum(loads) == 40_000
     assert max(loads) < 40_000 / 4
 

@@ -10,7 +10,7 @@ from meterflow.operators.simplify import simplify_tracks
 from meterflow.plans.shared_sql import GEO, TIMED_EVENTS, usable
 from meterflow.plans.tracks import route_simplification
 from meterflow.sources.captures import read_capture
-from tests.support import T0, events, sql_rows, tuples
+from tests.support import T0, events, setting, sql_rows, tuples
 
 MINUTE = 60_000
 
@@ -60,12 +60,9 @@ def test_long_tracks_are_divided_without_changing_the_result(spark, tmp_path, sm
     }
     rows = [{"trip_id": trip, "event_ms": T0, "geo": at} for trip in paths for at in paths[trip]]
     events(spark, rows).write.parquet(f"{tmp_path}/trip_events.parquet")
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
-    try:
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"):
         stored = read_capture(spark, tmp_path, "trip_events")
         found = tuples(simplify_tracks(stored, piece_points=100))
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert found == simplified_by_recursion(tmp_path)
 
 
