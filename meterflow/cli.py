@@ -22,7 +22,7 @@ from meterflow.sources.folders import Folder
 from meterflow.sources.keyed_log import SHARDS, KeyedLog
 from meterflow.sources.lines import read_lines
 from meterflow.sources.scratch import materialize, scratch_scope
-from meterflow.sources.tables import replace_table, serving_table
+from meterflow.sources.tables import SERVING_LAYOUTS, replace_table, serving_table
 from meterflow.sources.trips_csv import read_trip_lines
 from meterflow.streaming.ingest import ingest
 from meterflow.streaming.log_jobs import ANY_ORDER_MODES, RUN_MODES, process_log
@@ -91,6 +91,11 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     serving.backfill_statistics(readings, args.target, args.from_ms, args.to_ms)
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Fold the many small files of a serving table together, while its stream is stopped."""
+    serving_table(spark, args.target, args.schema).compact()
+
+
 def _dashboards(spark: SparkSession, args: Namespace) -> None:
     """Refresh the panel tables of both dashboards for a time range."""
     shown = (args.from_ms, args.to_ms)
@@ -166,6 +171,10 @@ def _parser() -> ArgumentParser:
     sub.add_argument("--from-ms", type=int, help="earliest window end")
     sub.add_argument("--to-ms", type=int, help="latest window end")
 
+    sub = command(_compact)
+    sub.add_argument("--target", required=True, help="folder of the serving table")
+    sub.add_argument("--schema", choices=SERVING_LAYOUTS, required=True, help="kind of table")
+
     sub = command(_dashboards)
     sub.add_argument("--archive", required=True, help="folder of the archive table")
     sub.add_argument("--statistics", required=True, help="folder of the statistics table")

@@ -149,7 +149,8 @@ class Ordering:
                 rows = rows.withColumns({n: b.alone(earlier) for n, b in columns.items()})
             return rows
         summarized = self._sliced(self._rows)
-        rows = summarized if rows is self._rows else self._sliced(rows)
+        # Shuffling first keeps the values that are derived from a row out of the shuffle.
+        rows = self._sliced(rows).repartition(*self._keys, "_slice")
         for columns in passes:
             rows = summarized = self._look_back_in_slices(rows, summarized, columns)
         return rows.drop(*_SLICING_COLUMNS)

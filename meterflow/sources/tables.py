@@ -75,13 +75,13 @@ class Table:
         if self.holds(token):
             return
         if self.key and self._delivery_count() >= COMPACT_AFTER_DELIVERIES:
-            self._compact()
+            self.compact()
         target = self._current() / _delivery_name(self._delivery_count(), token)
         target.publish(lambda path: self._write(rows, path))
 
     def replace(self, rows: DataFrame) -> Table:
         """Swap all of the table's rows for these, which may be computed from the table itself."""
-        self._rewrite(rows)
+        self._rewrite(rows, token="all")
         return self
 
     def read(self) -> DataFrame:
@@ -98,16 +98,26 @@ class Table:
             return None
         return self.spark.read.schema(ddl(self.schema)).parquet(f"{self.location}/{name}")
 
-    def _compact(self) -> None:
-        """Fold the deliveries into one. The previous fold stays for readers that are under way."""
-        self._compactions.append(self._rewrite(self.read()))
+    def compact(self) -> None:
+        """Fold the deliveries into one of evenly sized files.
+
+        The last token is kept, since a restarted stream may deliver that batch again. Of the folds
+        made in this run, the one before stays for readers that are under way.
+        """
+        last = self._current().last("delivery=*")
+        if last is None or self.read().isEmpty():
+            return
+        if set(self.spark.read.parquet(self.location).columns) != {*self.schema, "delivery"}:
+            raise ValueError(f"{self.location} holds other columns than {list(self.schema)}")
+        rows = self.read().hint("rebalance", *self._partition_by)
+        self._compactions.append(self._rewrite(rows, token=last.partition("-")[2]))
         if len(self._compactions) > 2:
             self._compactions.pop(0).discard()
 
-    def _rewrite(self, rows: DataFrame) -> Folder:
+    def _rewrite(self, rows: DataFrame, token: str) -> Folder:
         resets, rewrites = self._version()
         contents = self._contents(resets, rewrites + 1)
-        contents.publish(lambda path: self._write(rows, f"{path}/{_delivery_name(0, 'all')}"))
+        contents.publish(lambda path: self._write(rows, f"{path}/{_delivery_name(0, token)}"))
         return contents
 
     def _write(self, rows: DataFrame, path: str) -> None:

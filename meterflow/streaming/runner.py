@@ -124,9 +124,11 @@ class StreamJob:
             raise ValueError(f"input was refused: {example['reason']}")
 
     def set_aside(self, name: str, rows: DataFrame, token: str | None) -> None:
-        """Append rows to the companion table of this name."""
-        if self._options.store:
-            side = Table(self._table.spark, self._table.companion(name), dict(rows.dtypes))
+        """Append cached rows, if there are any, to the companion table of this name."""
+        if not self._options.store:
+            return
+        side = Table(self._table.spark, self._table.companion(name), dict(rows.dtypes)).setup()
+        if rows.count():
             side.deliver(rows, token)
 
     def _store(self, rows: DataFrame, token: str | None) -> None:

@@ -40,6 +40,8 @@ def test_from_the_log_to_the_dashboards(spark, home):
     run(f"{follow} --target {home}/archive")
     run(f"{follow} --target {home}/statistics --run-mode statistics")
     run(f"backfill --log {home}/log --target {home}/statistics")
+    for table in ("archive", "statistics"):
+        run(f"compact --target {home}/{table} --schema {table}")
     tables = f"--archive {home}/archive --statistics {home}/statistics --output {home}/panels"
     run(f"dashboards {tables} --from-ms {NOW} --to-ms {NOW + 7_200_000}")
     counts = Table(spark, home / "panels/counts", {"event_type": "string", "events": "bigint"})

@@ -37,6 +37,22 @@ def test_upserts_replace_by_key_across_compactions(spark, tmp_path, monkeypatch)
     assert len(list(tmp_path.glob("contents-*"))) == 3
 
 
+def test_compaction_keeps_the_rows_and_remembers_the_last_batch(spark, tmp_path):
+    table = Table(spark, tmp_path, PAIRS).setup()
+    for batch in range(3):
+        table.deliver(pairs(spark, (batch, "a")), f"query-{batch}")
+    table.compact()
+    table.deliver(pairs(spark, (2, "a")), "query-2")
+    assert tuples(table.read()) == [(0, "a"), (1, "a"), (2, "a")]
+    assert len(table.read().inputFiles()) == 1
+
+
+def test_a_table_is_not_compacted_under_another_schema(spark, tmp_path):
+    Table(spark, tmp_path, PAIRS).deliver(pairs(spark, (1, "a")))
+    with pytest.raises(ValueError, match="other columns"):
+        serving_table(spark, tmp_path, "statistics").compact()
+
+
 def test_setup_keeps_rows_unless_it_resets(spark, tmp_path):
     table = Table(spark, tmp_path / "absent", PAIRS).setup(reset=True)
     table.deliver(pairs(spark, (1, "a")))
