@@ -5,7 +5,9 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from meterflow.functions.time import MINUTE_MS
 from meterflow.jobs import playback, prepare, serving
 from meterflow.jobs.replay import replay_trips
 from meterflow.operators.archive import archived_events
@@ -80,7 +82,12 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 def _process(spark: SparkSession, args: Namespace) -> None:
     """Follow the log and keep a serving table up to date."""
     log = KeyedLog(spark, args.log).stream(any_order=args.run_mode in ANY_ORDER_MODES)
-    process_log(log, args.target, args.run_mode, _options(args))
+    settings = {}
+    if args.where:
+        settings["keep"] = F.expr(args.where)
+    if args.idle_minutes is not None:
+        settings["idle_ms"] = round(args.idle_minutes * MINUTE_MS)
+    process_log(log, args.target, args.run_mode, _options(args), **settings)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
@@ -165,6 +172,8 @@ def _parser() -> ArgumentParser:
     sub = command(_process, _log_argument, _stream_arguments)
     sub.add_argument("--target", required=True, help="folder of the serving table")
     sub.add_argument("--run-mode", choices=RUN_MODES, default=RUN_MODES[0], help="the job to run")
+    sub.add_argument("--where", help="SQL condition on the events that the statistics take")
+    sub.add_argument("--idle-minutes", type=float, help="forget meters that are silent this long")
 
     sub = command(_backfill, _log_argument)
     sub.add_argument("--target", required=True, help="folder of the statistics table")

@@ -1,6 +1,6 @@
-"""Small helpers shared by the column expressions."""
+"""Small helpers for working with columns."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -21,3 +21,8 @@ def once(value: Column) -> Column:
 def is_true(condition: Column) -> Column:
     """The condition, with null read as false."""
     return condition.eqNullSafe(True)
+
+
+def renamed(rows: DataFrame, **names: str) -> DataFrame:
+    """Only the given columns, each under its new name."""
+    return rows.select(*(F.col(old).alias(new) for old, new in names.items()))

@@ -1,20 +1,14 @@
-"""Iterative graph algorithms as repeated joins and aggregations.
+"""Components and shortest paths of a graph, as repeated joins and aggregations.
 
 Links have a ``source`` and a ``target``. Every iteration saves its state to the shared folder,
 which keeps plans short and lets a lost executor's work be redone from the last state.
 """
 
-import itertools
-from dataclasses import dataclass
-from typing import Any
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.sources.scratch import Steps, materialize
-
-_WALK_STEPS_PER_SAVE = 8
-_LINKS_PER_SALT = 100_000
+from meterflow.functions.columns import renamed
+from meterflow.sources.scratch import Steps
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -29,13 +23,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     )
     while True:
         offers = (
-            links.join(_renamed(labels, node="source", component="held"), "source")
-            .join(_renamed(labels, node="target", component="offered"), "target")
+            links.join(renamed(labels, node="source", component="held"), "source")
+            .join(renamed(labels, node="target", component="offered"), "target")
             .withColumn("node", F.explode(F.array("source", "held")))
             .groupBy("node")
             .agg(F.expr("min(offered) as via"), F.expr("bool_or(held != offered) as is_split"))
         )
-        followed = offers.join(_renamed(labels, node="via", component="component"), "via")
+        followed = offers.join(renamed(labels, node="via", component="component"), "via")
         labels, measured = steps.save(followed, split=F.count_if("is_split"))
         if not measured["split"]:
             return labels.select("node", "component")
@@ -51,7 +45,7 @@ def shortest_paths(links: DataFrame, starts: DataFrame) -> DataFrame:
     known = starts.selectExpr("node", "0L as cost", "0 as hops", "true as is_new")
     while True:
         onward = (
-            _renamed(known.where("is_new"), node="source", cost="so_far", hops="hops")
+            renamed(known.where("is_new"), node="source", cost="so_far", hops="hops")
             .join(links, "source")
             .selectExpr("target as node", "so_far + cost as cost", "hops + 1 as hops")
         )
@@ -65,183 +59,3 @@ def shortest_paths(links: DataFrame, starts: DataFrame) -> DataFrame:
         known, measured = steps.save(best, improved=F.count_if("is_new"))
         if not measured["improved"]:
             return known.drop("is_new")
-
-
-def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
-    """Each ``node`` with its ``weight_out``, ``weight_in`` and stationary probability, ``score``.
-
-    The walk follows a link in proportion to its ``weight`` with probability ``damping``. Otherwise,
-    and from a node without links, it jumps to any node. Iteration ends when no score changes by
-    more than the relative ``tolerance``.
-    """
-    nodes, measured = Steps("nodes").save(_node_weights(links), size=F.count("*"))
-    if not measured["size"]:
-        return nodes.select("node", "weight_out", "weight_in", F.lit(0.0).alias("score"))
-    moves = materialize(_walk_moves(links, nodes, damping), "moves")
-    steps = Steps("scores", keep=2)
-    scores = nodes.withColumn("score", F.lit(1.0))
-    score, jump = F.col("score"), 1 - damping
-    while True:
-        for _ in range(_WALK_STEPS_PER_SAVE):
-            scores = _walk(scores, moves, jump)
-        scores, totals = steps.save(
-            scores,
-            mass=F.sum(score),
-            jumping=F.sum(score * F.when(F.col("is_dead_end"), 1).otherwise(jump)),
-            change=F.max(F.abs(1 - F.col("earlier") / score)),
-        )
-        if totals["change"] <= tolerance:
-            shares = scores.select("node", (score / totals["mass"]).alias("score"))
-            return nodes.select("node", "weight_out", "weight_in").join(shares, "node")
-        # Scaling so that as much jumps off as lands removes the error that would fade slowest.
-        scores = scores.withColumn("score", score * (jump * measured["size"] / totals["jumping"]))
-
-
-def communities(links: DataFrame, start: DataFrame, tolerance: float = 0.002) -> DataFrame:
-    """Raise the modularity of the ``group`` that ``start`` gives each ``node``.
-
-    Links carry a ``weight`` and must be listed in both directions. Nodes are moved and whole groups
-    are merged in turn, until no single move or merge gains more than ``tolerance``.
-    """
-    grouping, _ = _move_nodes(links, start, tolerance)
-    while True:
-        between_groups = materialize(
-            links.join(_renamed(grouping, node="source", group="from"), "source")
-            .join(_renamed(grouping, node="target", group="to"), "target")
-            .groupBy(F.col("from").alias("source"), F.col("to").alias("target"))
-            .agg(F.sum("weight").alias("weight")),
-            "group-links",
-        )
-        apart = grouping.select(F.col("group").alias("node"), "group").distinct()
-        merged, has_changed = _move_nodes(between_groups, apart, tolerance)
-        if not has_changed:
-            return grouping
-        regrouped = grouping.join(_renamed(merged, node="group", group="merged"), "group")
-        regrouped = _renamed(regrouped, node="node", merged="group")
-        grouping, _ = _move_nodes(links, regrouped, tolerance)
-
-
-def _renamed(rows: DataFrame, **names: str) -> DataFrame:
-    return rows.select(*(F.col(old).alias(new) for old, new in names.items()))
-
-
-def _node_weights(links: DataFrame) -> DataFrame:
-    is_out = F.col("end") == 0
-    return (
-        links.select("weight", F.posexplode(F.array("source", "target")).alias("end", "node"))
-        .groupBy("node")
-        .agg(
-            F.sum(F.when(is_out, F.col("weight")).otherwise(0)).alias("weight_out"),
-            F.sum(F.when(is_out, 0).otherwise(F.col("weight"))).alias("weight_in"),
-            (F.floor(F.count_if(is_out) / _LINKS_PER_SALT) + 1).alias("salts"),
-        )
-    )
-
-
-def _walk_moves(links: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
-    """Links with their chance, salted where a node has many, and a row to keep each node listed."""
-    followed = links.join(nodes.withColumnRenamed("node", "source"), "source").select(
-        "source",
-        F.pmod(F.xxhash64("target"), "salts").alias("salt"),
-        "target",
-        (damping * F.col("weight") / F.col("weight_out")).alias("chance"),
-    )
-    listed = nodes.selectExpr(
-        "node as source",
-        "0L as salt",
-        "node as target",
-        "0D as chance",
-        "salts as own_salts",
-        "weight_out = 0 as is_dead_end",
-    )
-    return followed.unionByName(listed, allowMissingColumns=True)
-
-
-def _walk(scores: DataFrame, moves: DataFrame, jump: float) -> DataFrame:
-    """One step. A link from a node to itself is solved outright, as it would converge slowest."""
-    is_loop = F.col("source") == F.col("target")
-    inflow = F.sum(F.when(is_loop, 0.0).otherwise(F.col("chance") * F.col("score")))
-    staying = F.sum(F.when(is_loop, F.col("chance")))
-    salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt")
-    return (
-        scores.select(F.col("node").alias("source"), salt, "score")
-        .join(moves, ["source", "salt"])
-        .groupBy(F.col("target").alias("node"))
-        .agg(
-            ((jump + inflow) / (1 - staying)).alias("score"),
-            F.max(F.when(is_loop, F.col("score"))).alias("earlier"),
-            F.max("own_salts").alias("salts"),
-            F.max("is_dead_end").alias("is_dead_end"),
-        )
-    )
-
-
-@dataclass(frozen=True)
-class _Appraisal:
-    """A grouping with each node's best move, as the columns ``wanted`` and ``gain``."""
-
-    nodes: DataFrame
-    modularity: float
-    open_gain: float
-    best_node: Any
-
-
-def _move_nodes(links: DataFrame, grouping: DataFrame, tolerance: float) -> tuple[DataFrame, bool]:
-    """Move nodes to better groups until all open moves together promise at most ``tolerance``.
-
-    Moves made at once can spoil each other. A step is therefore kept only if it raises the
-    modularity; otherwise fewer nodes move, down to the single best one, which cannot fail.
-    """
-    degrees = links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
-    nodes, measured = Steps("degrees").save(degrees.join(grouping, "node"), volume=F.sum("degree"))
-    if not measured["volume"]:
-        return grouping, False
-    first = current = _appraise(links, nodes, measured["volume"])
-    share = 0.75
-    for attempt in itertools.count():
-        if current.open_gain <= tolerance:
-            break
-        is_drawn = F.pmod(F.xxhash64("node", F.lit(attempt)), F.lit(2**20)) < int(share * 2**20)
-        is_moved = (F.col("gain") > 0) & (is_drawn | (F.col("node") == current.best_node))
-        moved = current.nodes.withColumn(
-            "group", F.when(is_moved, F.col("wanted")).otherwise(F.col("group"))
-        )
-        trial = _appraise(links, moved.select("node", "degree", "group"), measured["volume"])
-        if trial.modularity > current.modularity:
-            current, share = trial, min(2 * share, 0.75)
-        else:
-            share /= 4
-    return current.nodes.select("node", "group"), current is not first
-
-
-def _appraise(links: DataFrame, nodes: DataFrame, volume: int) -> _Appraisal:
-    degree, is_own = F.col("degree"), F.col("group") == F.col("other")
-    volumes = nodes.groupBy(F.col("group").alias("other")).agg(F.sum(degree).alias("volume"))
-
-    def surplus(partner_volume: Column) -> Column:
-        return (F.col("tie") - degree / volume * partner_volume) / volume
-
-    pull = 2 * surplus(F.col("volume") - F.when(is_own, degree).otherwise(0))
-    strongest = F.max(F.struct(pull.alias("pull"), "other"))
-    # A link to itself moves with its node and changes nothing. Without weight, it serves to list
-    # each node's own group among its choices.
-    to_itself = nodes.selectExpr("node as source", "node as target", "0L as weight")
-    appraised, measured = Steps("grouping").save(
-        links.where(F.col("source") != F.col("target"))
-        .unionByName(to_itself)
-        .join(_renamed(nodes, node="target", group="other"), "target")
-        .groupBy(F.col("source").alias("node"), "other")
-        .agg(F.sum("weight").alias("tie"))
-        .join(volumes, "other")
-        .join(nodes, "node")
-        .groupBy("node", "degree", "group")
-        .agg(
-            strongest["other"].alias("wanted"),
-            (strongest["pull"] - F.max(F.when(is_own, pull))).alias("gain"),
-            F.max(F.when(is_own, surplus(F.col("volume")))).alias("contribution"),
-        ),
-        modularity=F.sum("contribution"),
-        open_gain=F.sum("gain"),
-        best_node=F.max_by("node", F.struct("gain", "node")),
-    )
-    return _Appraisal(appraised, **measured)

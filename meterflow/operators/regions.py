@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.geo import cell_id, cell_name, cell_position, is_usable
-from meterflow.operators.graph import communities, connected_components, page_rank, shortest_paths
+from meterflow.operators.communities import communities
+from meterflow.operators.graph import connected_components, shortest_paths
+from meterflow.operators.page_rank import page_rank
 from meterflow.operators.traffic import rides_between_cells, travel_times
 from meterflow.operators.trips import duration_seconds, pickup_point, unique_trips
 from meterflow.sources.scratch import Steps, materialize

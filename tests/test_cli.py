@@ -60,6 +60,18 @@ def test_every_run_mode_follows_the_log(spark, home, tmp_path, mode):
     assert has_rows == (mode not in ("sender-sessions", "silent-trips"))
 
 
+def test_statistics_of_chosen_events_with_a_short_memory(spark, home, tmp_path):
+    follow = f"process --log {home}/log --target {tmp_path} --until-caught-up --idle-minutes 0"
+    run(f"{follow} --run-mode statistics --where vendor_id=1")
+    recorded = [json.loads(line) for line in lines_in(home / "recording")]
+    readings = [event["total_amount"] for event in recorded if event["VendorID"] == 1]
+    windows = tuples(serving_table(spark, tmp_path, "statistics").read(), "events", "total_sum")
+    counted, total = map(sum, zip(*windows))
+    assert counted > 2 and total == pytest.approx(sum(readings[:counted]), abs=1e-4)
+    with pytest.raises(ValueError, match="does not take idle_ms"):
+        run(follow)
+
+
 def test_load_merge_and_replay(spark, home, tmp_path):
     run(f"load {home}/trips.csv --output {tmp_path}/trips")
     run(f"merge {home}/recording --output {tmp_path}/merged")
