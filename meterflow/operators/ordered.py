@@ -68,6 +68,11 @@ def max_before(value: ColumnOrName) -> Before:
     return Before(column(value), F.max, F.max, F.greatest)
 
 
+def min_before(value: ColumnOrName) -> Before:
+    """The smallest earlier value; null if there is none."""
+    return Before(column(value), F.min, F.min, F.least)
+
+
 def sum_before(value: ColumnOrName) -> Before:
     """The sum of the earlier values; 0 if there are none."""
     return Before(column(value), F.sum, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
@@ -116,7 +121,6 @@ class Ordering:
         self._rows, self._keys, self._order = rows, list(keys), list(order)
         self._key_hash = F.xxhash64(*keys) if keys else F.lit(0)
         self._position = F.struct(self._key_hash.alias("_key_hash"), *order)
-        self.size = rows.count()
         self._cuts = self._find_cuts(rows)
 
     def with_previous(self, rows: DataFrame, **values: ColumnOrName) -> DataFrame:
@@ -203,18 +207,19 @@ class Ordering:
 
     def _find_cuts(self, rows: DataFrame) -> _Cuts | None:
         """Sort a sample, and cut wherever a whole slice of it belongs to one key."""
+        size = rows.count()
         slices = min(
             SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession),
-            self.size // MIN_SLICE_ROWS,
+            size // MIN_SLICE_ROWS,
             MAX_SLICES,
         )
         if slices < 2:
             return None
-        step = min(SAMPLES_PER_SLICE, self.size // slices)
+        step = min(SAMPLES_PER_SLICE, size // slices)
         positions = rows.select(self._position.alias("position"))
         ends_full_slice = f"i % {step} = 0 and p._key_hash = get(sample, i - {step})._key_hash"
         found = (
-            positions.sample(slices * step / self.size, seed=0)
+            positions.sample(slices * step / size, seed=0)
             .agg(F.sort_array(F.collect_list("position")).alias("sample"))
             .selectExpr(f"filter(sample, (p, i) -> {ends_full_slice}) as cuts")
             .selectExpr("to_json(cuts) text", "size(cuts) n", "array_distinct(cuts._key_hash) keys")

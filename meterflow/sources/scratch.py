@@ -12,13 +12,20 @@ from pyspark.sql import functions as F
 
 from meterflow.sources.folders import Folder
 
+# The most rows that are broadcast: in general, and if they hold only a few numbers.
 BROADCAST_ROWS = 200_000
+BROADCAST_NUMBER_ROWS = 4_000_000
 
 _SCOPE_SETTING = "meterflow.scratch.scope"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder under ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    scope = spark.conf.get(_SCOPE_SETTING, "") or _application_folder(spark)
+    return f"{scope}/{label}-{uuid.uuid4().hex}"
+
+
+def _application_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
@@ -26,8 +33,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="meterflow-"))
         root = context.getCheckpointDir()
-    scope = spark.conf.get(_SCOPE_SETTING, f"{root.rstrip('/')}/meterflow-{context.applicationId}")
-    return f"{scope}/{label}-{uuid.uuid4().hex}"
+    return f"{root.rstrip('/')}/meterflow-{context.applicationId}"
 
 
 @contextmanager
@@ -36,13 +42,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
     DataFrames made in the block may read from it, so store what is needed before the block ends.
     """
+    outer = spark.conf.get(_SCOPE_SETTING, "")
     scope = Folder(spark, scratch_folder(spark, "scope"))
     scope.fill(lambda _: scope.create())
     spark.conf.set(_SCOPE_SETTING, scope.path)
     try:
         yield
     finally:
-        spark.conf.unset(_SCOPE_SETTING)
+        spark.conf.set(_SCOPE_SETTING, outer)
         scope.discard()
 
 
@@ -60,10 +67,10 @@ def held(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def lookup_side(rows: DataFrame, label: str) -> DataFrame:
+def lookup_side(rows: DataFrame, label: str, limit: int | None = None) -> DataFrame:
     """Compute the narrow side of a join once, and broadcast it only if it proves to be small."""
     saved, measured = Steps(label).save(rows, size=F.count("*"))
-    return broadcast_if_small(saved, measured["size"])
+    return broadcast_if_small(saved, measured["size"], limit)
 
 
 def broadcast_if_small(rows: DataFrame, size: int, limit: int | None = None) -> DataFrame:
