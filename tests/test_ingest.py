@@ -5,6 +5,7 @@ from itertools import groupby
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from meterflow.plans import ingest as queries
 from meterflow.sources.captures import read_capture
@@ -110,3 +111,9 @@ def test_random_routing_is_even_overall_and_per_sender(spark, data_dir):
         assert set(load) <= set(range(12))
         slack = 5 + 2 * math.sqrt(load.total())
         assert all(abs(load[shard] - load.total() / 12) <= slack for shard in range(12))
+
+
+def test_random_routing_spreads_identical_events_of_one_sender(spark, tmp_path):
+    log = ingested(spark, tmp_path, [json.dumps([{"trip_id": "stuck"}] * 120)] * 30, None)
+    loads = tuples(log.read().groupBy("shard").count())
+    assert loads == [(shard, pytest.approx(300, abs=60)) for shard in range(12)]

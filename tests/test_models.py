@@ -6,7 +6,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from meterflow.models.demand import forecast_pickups
 from meterflow.models.fares import fit_tariff
+from meterflow.models.rides import (
+    fit_duration_model,
+    fit_tip_model,
+    paid_rides,
+    predict_durations,
+    predict_tips,
+    split_at,
+    timed_rides,
+)
 from meterflow.models.routes import score_routes
 from meterflow.models.stands import propose_stands
 from meterflow.plans import models
@@ -80,6 +90,40 @@ def test_tip_chances_rank_and_add_up_on_the_held_out_week(spark, data_dir):
     assert abs(chance.mean() - tipped.mean()) <= 0.06
 
 
+def test_ride_models_learn_a_planted_rule(spark):
+    dice, rows = random.Random(10), []
+    for number in range(600):
+        start = datetime(2015, 3, 1) + timedelta(minutes=73 * number)
+        stretch = dice.choice([1, 2, 8, 9])
+        known = {
+            "tpep_pickup_datetime": start,
+            "tpep_dropoff_datetime": start + timedelta(minutes=4 * stretch),
+            "passenger_count": dice.choice([None, 1, 208]),
+            "trip_distance": dice.choice([None, -1.0, 1e9]),
+            "tip_amount": float(stretch > 5),
+        }
+        rows.append(ride((40.7, -74.0), (40.7 + stretch / 100, -74.0), **known))
+    train, test = split_at(timed_rides(trips(spark, rows)), models.TEST_FROM)
+    for row in dicts(predict_durations(fit_duration_model(train), test)):
+        assert row["predicted_minutes"] == pytest.approx(row["actual_minutes"], rel=0.05)
+    train, test = split_at(paid_rides(trips(spark, rows)), models.TEST_FROM)
+    chances = tuples(predict_tips(fit_tip_model(train), test), "tipped", "tip_probability")
+    assert len(chances) > 100 and all(tipped == (chance > 0.5) for tipped, chance in chances)
+
+
+def test_a_forecast_repeats_a_planted_rush_hour(spark):
+    mornings = [datetime(2015, 3, day, 8, 30) for day in range(1, 25)]
+    rush = [time for time in mornings if time.weekday() < 5] * 20
+    pickups = [((40.7, -74.0), time) for time in [*rush, None]]
+    pickups += [((0.0, 0.0), mornings[0]), ((10.0, 10.0), datetime(2015, 3, 26))]
+    rows = [ride(place, place, tpep_pickup_datetime=time) for place, time in pickups]
+    found = dicts(forecast_pickups(trips(spark, rows), models.TRAIN_FROM, models.TEST_FROM))
+    assert len(found) == 168
+    for row in found:
+        is_rush = row["hour_start"].hour == 8 and row["hour_start"].weekday() < 5
+        assert row["forecast_pickups"] == pytest.approx(20 * is_rush, abs=0.5)
+
+
 def test_odd_rides_get_sane_predictions(spark, rough_dir):
     durations = dicts(models.trip_duration_model(spark, rough_dir))
     chances = dicts(models.tip_propensity_model(spark, rough_dir))

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from meterflow.operators import graph, page_rank
+from meterflow.operators.communities import communities
 from meterflow.plans import traffic
 from meterflow.plans.shared_sql import DROPOFF, DURATION_US, PICKUP, UNIQUE_TRIPS, geohash, usable
 from tests.support import dicts, sql_rows, tuples
@@ -92,6 +93,16 @@ def test_hub_times_equal_dijkstra(spark, any_dir):
     assert tuples(traffic.hub_travel_times(spark, any_dir)) == sorted(reached.values())
 
 
+def test_communities_find_cliques_joined_by_single_links(spark):
+    cliques = [range(start, start + 6) for start in (0, 6, 12)]
+    pairs = [pair for clique in cliques for pair in combinations(clique, 2)] + [(0, 6), (7, 12)]
+    rows = [(*ends, 1) for pair in pairs for ends in (pair, pair[::-1])]
+    links = spark.createDataFrame(rows, "source long, target long, weight long")
+    found = tuples(communities(links, spark.range(18).selectExpr("id as node", "id as group")))
+    groups = {tuple(node for node, group in found if group == own) for _, own in found}
+    assert groups == set(map(tuple, cliques))
+
+
 def test_no_move_or_merge_improves_the_districts(spark, any_dir):
     cells, trip_ends, districts = zip(*tuples(traffic.flow_districts(spark, any_dir)))
     links = np.zeros((len(cells), len(cells)))
