@@ -159,6 +159,12 @@ class Ordering:
             rows = summarized = self._look_back_in_slices(rows, summarized, columns)
         return rows.drop(*_SLICING_COLUMNS)
 
+    def with_slice(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the number of each row's slice, which is null if its key is small enough as it is."""
+        if self._cuts is None:
+            return rows.withColumn(name, F.lit(None).cast("int"))
+        return self._sliced(rows).withColumn(name, F.col("_slice")).drop(*_SLICING_COLUMNS)
+
     def _is_cut(self) -> Column:
         return self._key_hash.isin(self._cuts.key_hashes)
 

@@ -19,6 +19,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The path in full, with its scheme, as another machine would have to name it."""
+        return self._file_system().makeQualified(self._location()).toUri().toString()
+
     def exists(self) -> bool:
         return self._file_system().exists(self._location())
 
@@ -34,6 +38,16 @@ class Folder:
         matches = self._matches(pattern)
         return matches[-1].getPath().getName() if matches else None
 
+    def write_file(self, name: str, content: bytes) -> str:
+        """Write a small file, which must not exist yet, into this folder. Returns its path."""
+        target = self / name
+        stream = self._file_system().create(target._location(), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        return target.path
+
     def fill(self, write: Callable[[str], None]) -> None:
         """Have ``write`` make this folder, which must not exist yet."""
         if self.exists():

@@ -21,11 +21,12 @@ _SCOPE_SETTING = "meterflow.scratch.scope"
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder under ``spark.checkpoint.dir``. Only a local session may leave it unset."""
-    scope = spark.conf.get(_SCOPE_SETTING, "") or _application_folder(spark)
+    scope = spark.conf.get(_SCOPE_SETTING, "") or application_folder(spark)
     return f"{scope}/{label}-{uuid.uuid4().hex}"
 
 
-def _application_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
+    """The folder under ``spark.checkpoint.dir`` that belongs to this application."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
@@ -69,8 +70,7 @@ def held(rows: DataFrame) -> Iterator[DataFrame]:
 
 def lookup_side(rows: DataFrame, label: str, limit: int | None = None) -> DataFrame:
     """Compute the narrow side of a join once, and broadcast it only if it proves to be small."""
-    saved, measured = Steps(label).save(rows, size=F.count("*"))
-    return broadcast_if_small(saved, measured["size"], limit)
+    return broadcast_if_small(*Steps(label).save_counted(rows), limit)
 
 
 def broadcast_if_small(rows: DataFrame, size: int, limit: int | None = None) -> DataFrame:
@@ -87,9 +87,10 @@ class Steps:
     With ``keep``, only that many of the latest states stay on disk.
     """
 
-    def __init__(self, label: str, keep: int | None = None):
+    def __init__(self, label: str, keep: int | None = None, compression: str | None = None):
         self._label = label
         self._keep = keep
+        self._compression = compression
         self._folders: deque[Folder] = deque()
 
     def save(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -99,9 +100,19 @@ class Steps:
         if measures:
             rows = rows.observe(observation, *(m.alias(name) for name, m in measures.items()))
         folder = Folder(spark, scratch_folder(spark, self._label))
-        folder.fill(rows.write.parquet)
+        folder.fill(lambda path: rows.write.parquet(path, compression=self._compression))
         self._folders.append(folder)
         if self._keep and len(self._folders) > self._keep:
             self._folders.popleft().discard()
         saved = spark.read.schema(rows.schema).parquet(folder.path)
         return saved, observation.get if measures else {}
+
+    def save_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """Like ``save``, with the number of rows as the only measure."""
+        saved, measured = self.save(rows, size=F.count("*"))
+        return saved, measured["size"]
+
+    def discard(self) -> None:
+        """Remove all saved states, once nothing reads them any more."""
+        while self._folders:
+            self._folders.popleft().discard()
