@@ -1,4 +1,8 @@
-"""Isolation forest (Liu, Ting and Zhou, 2008): few random splits set an anomaly apart."""
+"""Isolation forest (Liu, Ting and Zhou, 2008): few random splits set an anomaly apart.
+
+A split picks a feature in proportion to its range in the node (Guha and others, 2016), so features
+must be on one scale. A large departure then counts for more than a rare but slight one.
+"""
 
 from __future__ import annotations
 
@@ -7,14 +11,14 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# A split lies between the lowest and highest value of its feature in the node. ``steps`` is 1 for a
-# split, and for a leaf the number of splits that its points would still need.
-_NODE = np.dtype([("feature", "i8"), *((name, "f8") for name in ("low", "split", "high", "steps"))])
-
 
 @dataclass(frozen=True)
 class IsolationForest:
-    """One tree per row of ``nodes``. Node 1 is the root, and node n has children 2n and 2n + 1."""
+    """One tree per row of ``nodes``. Node 1 is the root, and node n has children 2n and 2n + 1.
+
+    A node has the box around its points, and ``steps``: 1 for a split, and for a leaf the number of
+    splits that its points would still need.
+    """
 
     nodes: np.ndarray
     tree_size: int
@@ -22,9 +26,10 @@ class IsolationForest:
     @classmethod
     def fit(cls, points: np.ndarray, trees: int, tree_size: int, seed: int) -> IsolationForest:
         """Grow each tree on ``tree_size`` of the points, or on all if there are fewer."""
-        random = np.random.default_rng(seed)
-        size = min(tree_size, len(points))
-        forest = cls(np.zeros((trees, 2 ** (_height(size) + 1)), _NODE), size)
+        random, size = np.random.default_rng(seed), min(tree_size, len(points))
+        box = [(corner, "f8", (points.shape[1],)) for corner in ("low", "high")]
+        node = [("feature", "i8"), ("split", "f8"), ("steps", "f8"), *box]
+        forest = cls(np.zeros((trees, 2 ** (_height(size) + 1)), node), size)
         for tree in forest.nodes:
             _grow(tree, 1, points[random.permutation(len(points))[:size]], random)
         return forest
@@ -39,33 +44,33 @@ class IsolationForest:
     def _path_lengths(self, tree: np.ndarray, points: np.ndarray) -> np.ndarray:
         """The expected length of each point's path, had it been among the points of the tree.
 
-        A point beyond a node's range would have widened it, and the split might have cut it off.
+        A point outside a node's box would have widened it, and the split might have cut it off.
         Without this, a far outlier would look no odder than the last point that the tree knows.
         """
         rows, at = np.arange(len(points)), np.ones(len(points), np.int64)
         lengths, chance = np.zeros(len(points)), np.ones(len(points))
+        extents = (tree["high"] - tree["low"]).sum(axis=1)
         for _ in range(_height(self.tree_size) + 1):
-            feature, low, split, high, steps = (tree[name][at] for name in _NODE.names)
-            values = points[rows, feature]
-            lengths += chance * steps
-            widened = np.maximum(high, values) - np.minimum(low, values)
-            chance *= np.divide(high - low, widened, out=np.zeros(len(points)), where=high > low)
-            at = 2 * at + (values > split)
+            lengths += chance * tree["steps"][at]
+            widened = np.maximum(tree["high"][at], points) - np.minimum(tree["low"][at], points)
+            chance *= extents[at] / np.where(extents[at] > 0, widened.sum(axis=1), 1)
+            at = 2 * at + (points[rows, tree["feature"][at]] > tree["split"][at])
         return lengths
 
 
 def _grow(tree: np.ndarray, node: int, points: np.ndarray, random: np.random.Generator) -> None:
-    varying = np.flatnonzero((points != points[:1]).any(axis=0))
-    if 2 * node >= len(tree) or not len(varying):
+    if 2 * node >= len(tree) or (points == points[:1]).all():
         tree["steps"][node] = _mean_path(len(points))
         return
-    feature = varying[random.integers(len(varying))]
-    values = points[:, feature]
-    low, high = values.min(), values.max()
-    split = random.uniform(low, high)
-    tree[node] = feature, low, split, high, 1
-    _grow(tree, 2 * node, points[values <= split], random)
-    _grow(tree, 2 * node + 1, points[values > split], random)
+    low, high = points.min(axis=0), points.max(axis=0)
+    reached = np.cumsum(high - low)
+    draw = reached[-1] * random.random()
+    feature = reached[:-1].searchsorted(draw, "right")
+    split = high[feature] - (reached[feature] - draw)
+    tree[node] = feature, split, 1, low, high
+    is_above = points[:, feature] > split
+    _grow(tree, 2 * node, points[~is_above], random)
+    _grow(tree, 2 * node + 1, points[is_above], random)
 
 
 def _height(size: int) -> int:

@@ -17,14 +17,14 @@ from meterflow.sources.scratch import Steps
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 MIN_EXAMPLES = 32
-UNCALIBRATED_THRESHOLD = 0.7
+UNCALIBRATED_THRESHOLD = 0.85
 
 _SCORE_STEPS = 1000
 # Added to every text before ratios are taken, so that a short one is not odd by chance.
-_PRIOR = {"n_words": 50, "word_chars": 250, "n_lines": 10}
+_PRIOR = {"n_words": 20, "word_chars": 100, "n_lines": 20}
+# The features of the forest, as part and whole. All lie between 0 and 1.
 _RATIOS = (
-    ("word_chars", "n_words"),
-    ("n_symbols", "n_words"),
+    ("n_words", "word_chars"),
     ("n_symbols", "word_chars"),
     ("n_dup_lines", "n_lines"),
     ("n_repeat_words", "n_words"),

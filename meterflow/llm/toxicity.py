@@ -18,7 +18,7 @@ from meterflow.llm.texts import Texts
 from meterflow.sources.scratch import Steps
 
 # Besides each word, its first so many bytes are terms, which lets inflected forms share evidence.
-STEM_BYTES = (4, 6)
+STEM_BYTES = range(4, 9)
 
 
 @dataclass(frozen=True)
