@@ -17,6 +17,11 @@ _SPACE = r"[ \t\r\n]*+"
 # An escape for half of a UTF-16 surrogate pair that lacks its other half, and the text before it.
 _HALF_CHARACTER = r"(?is)\G((?:[^\\]++|\\ud[89ab]..\\ud[c-f]..|\\(?!ud[89a-f]).)*+)\\ud[0-9a-f]{3}"
 
+# A number that neither a decimal nor a double is sure to hold.
+_VAST_NUMBER = rf"[:,\[]{_SPACE}-?(?:[\d.]{{39}}|[\d.]{{19,}}+[eE]|[\d.]++[eE][+-]?\d{{3}})"
+# A number outside all strings, and the text before it.
+_BARE_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)([\d-][\d.eE+-]*+)'
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -49,6 +54,18 @@ def with_json_object(rows: DataFrame, name: str, text: ColumnOrName) -> DataFram
     return _with_variant(rows, name, text, opens_with("_text", "{"))
 
 
+def is_altered_by_parsing(text: ColumnOrName) -> Column:
+    """Whether a variant might not give back all the values of this JSON text."""
+    text = column(text)
+    return text.rlike(_VAST_NUMBER) | (text.contains("\\u") & text.rlike(_HALF_CHARACTER))
+
+
+def number_as_written(text: ColumnOrName, name: str) -> Column:
+    """The literal of the number in an object's top-level field, which parsing would respell."""
+    quoted = F.regexp_replace(text, _BARE_NUMBER, '$1"$2"')
+    return F.from_json(quoted, ddl({name: "string"}))[name]
+
+
 def opens_with(text: ColumnOrName, bracket: str) -> Column:
     """Whether the first character after any JSON white space is this bracket."""
     return column(text).rlike(rf"\A{_SPACE}\{bracket}")
