@@ -1,9 +1,12 @@
-"""Joining instants to time ranges, and listing the steps of a range."""
+"""Joining instants to time ranges, listing the steps of a range, and partitioning by ranges."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.time import floor_to
+from meterflow.session import shuffle_partitions
 from meterflow.sources.scratch import broadcast_if_small, lookup_side
 
 # Buckets of 2**bits ms: about 17 minutes, about 12 days, and all time before or after the epoch.
@@ -54,17 +57,39 @@ def coarsen_times(rows: DataFrame, time: str, ranges: DataFrame, step_ms: int) -
 
 
 def explode_range(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
-    """One row per integer from ``first`` to ``last``, without holding a long range in one array."""
+    """One row per integer from ``first`` to ``last``.
+
+    Short ranges are listed where they are. Long ones are cut into parts, which are dealt out to all
+    tasks. The rows are read twice for that.
+    """
     first, last = first.cast("bigint"), last.cast("bigint")
-    starts = F.when(first <= last, F.sequence(first, last, F.lit(_STEPS_PER_ARRAY)))
+    is_short = last - first < _STEPS_PER_ARRAY
+    starts = F.explode(F.when(~is_short, F.sequence(first, last, F.lit(_STEPS_PER_ARRAY))))
+    long = rows.where(~is_short).withColumn("_start", starts)
     start = F.col("_start")
+    steps = F.sequence(start, F.least(start + _STEPS_PER_ARRAY - 1, last))
     return (
-        rows.withColumn("_start", F.explode(starts))
-        .withColumn(name, F.explode(F.sequence(start, F.least(start + _STEPS_PER_ARRAY - 1, last))))
+        rows.where(is_short & (first <= last))
+        .withColumn("_start", first)
+        .union(long.repartition(shuffle_partitions(rows.sparkSession)))
+        .withColumn(name, F.explode(steps))
         .drop("_start")
     )
 
 
+def partition_at(rows: DataFrame, name: str, cuts: Sequence[int]) -> DataFrame:
+    """One partition for each range of an integer column between ascending ``cuts``, in order.
+
+    Unlike ``repartitionByRange``, this does not compute the rows a second time to sample them.
+    """
+    listed, passed = F.from_json(F.lit(str(list(cuts))), "array<bigint>"), F.col("_range")
+    rows = rows.withColumn("_range", F.lit(0))
+    for power in reversed(range(len(cuts).bit_length())):
+        is_beyond = F.col(name) > F.get(listed, passed + (2**power - 1))
+        rows = rows.withColumn("_range", passed + F.when(is_beyond, 2**power).otherwise(0))
+    return rows.repartitionById(len(cuts) + 1, "_range").drop("_range")
+
+
 def _bucket(time: Column, level: int) -> Column:
     """One number for both the bucket and its size."""
     return F.shiftright(time, _BUCKET_BITS[level]) * len(_BUCKET_BITS) + level

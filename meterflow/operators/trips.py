@@ -78,8 +78,12 @@ def with_utc_times(trips: DataFrame, zone: str = FIXED_ZONE) -> DataFrame:
 
 def trips_to_prepare(trips: DataFrame, cutoff: str | None = DROPOFF_CUTOFF) -> DataFrame:
     """The trips with both times that end at or before the local ``cutoff``, if there is one."""
-    timed = trips.where(has_both_times())
-    return timed if cutoff is None else timed.where(F.col(DROPOFF_TIME) <= wall_clock(cutoff))
+    return trips.where(has_both_times() & ends_by(cutoff))
+
+
+def ends_by(cutoff: str | None) -> Column:
+    """Whether a trip ends at or before the local ``cutoff``. Without one, every trip does."""
+    return F.lit(True) if cutoff is None else F.col(DROPOFF_TIME) <= wall_clock(cutoff)
 
 
 def count_by_cutoff(trips: DataFrame, cutoff: str = DROPOFF_CUTOFF) -> DataFrame:

@@ -105,3 +105,9 @@ def test_explode_range_lists_long_short_and_empty_ranges(spark):
     spans = spark.createDataFrame([(-3, 9000), (5, 5), (7, 6), (None, 1)], "first long, last long")
     steps = explode_range(spans, "step", F.col("first"), F.col("last"))
     assert tuples(steps, "first", "step") == [(-3, n) for n in range(-3, 9001)] + [(5, 5)]
+
+
+def test_a_range_of_years_is_listed_by_many_tasks(spark):
+    steps = explode_range(spark.range(1, numPartitions=1), "minute", F.lit(0), F.lit(1_051_200))
+    loads = tuples(steps.groupBy(F.spark_partition_id()).count(), "count")
+    assert len(loads) == 8 and sum(load for (load,) in loads) == 1_051_201 > 7 * max(loads)[0]
