@@ -6,9 +6,11 @@ time. A track too long for one task is first divided by the same rule with Spark
 until its pieces are short enough; the pieces are independent, so the result is the same.
 """
 
+import math
 import sys
+from bisect import bisect_right
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import lru_cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,9 @@ PIECE_POINTS = 1_000_000
 
 _NEVER_DIVIDED_POINTS = 5000
 _GROWTH_PER_PASS = 1.2
+_STALLED_SHARE = 0.99
+_LEVELS_PER_TURN = 24
+_VISITS_PER_SPOT = 8
 _PIECE = ("trip_id", "piece")
 _POINT = (*EVENT_TIME_ORDER, "lat", "lon")
 
@@ -60,19 +65,20 @@ def _short_pieces(points: DataFrame, tolerance_mm: float, piece_points: int) ->
 
     The aim is a task's even share of the points. Cuts can be lopsided, though, so each pass accepts
     somewhat longer pieces than the one before, up to the ``piece_points`` that a task can hold.
+    It goes to that limit at once if a pass has hardly shortened the longest piece.
     """
     wanted = max(points.count() / shuffle_partitions(points.sparkSession), _NEVER_DIVIDED_POINTS)
     points = points.withColumn("piece", F.lit(None).cast("bigint"))
-    short = []
+    short, longest = [], math.inf
     while True:
         sizes = points.groupBy(*_PIECE).count().where(F.col("count") > min(wanted, piece_points))
-        long, measured = Steps("long-pieces").save(sizes, size=F.count("*"))
-        if not measured["size"]:
+        long, measured = Steps("long-pieces").save(sizes, size=F.count("*"), most=F.max("count"))
+        if not measured["size"] or _STALLED_SHARE * longest < measured["most"] <= piece_points:
             return reduce(DataFrame.unionByName, short, points)
         short.append(_join_pieces(points, long, measured["size"], "anti"))
         points = _join_pieces(points, long, measured["size"], "semi")
         points = materialize(_divide(points, measured["size"], tolerance_mm), "pieces")
-        wanted *= _GROWTH_PER_PASS
+        wanted, longest = wanted * _GROWTH_PER_PASS, measured["most"]
 
 
 def _divide(points: DataFrame, pieces: int, tolerance_mm: float) -> DataFrame:
@@ -137,27 +143,79 @@ def _piece_starts(points: pa.RecordBatch) -> np.ndarray:
 
 
 def _thin(points: pa.RecordBatch, tolerance_mm: float) -> pa.RecordBatch:
-    """Apply the rule to all pieces together, one level of the recursion at a time."""
+    """Apply the rule to all pieces together, one level of the recursion at a time.
+
+    A meter that cycles between a few spots gives up only a point or two per level. Stretches that
+    outlast many levels are therefore cut by their spots.
+    """
     x = points["lon"].to_numpy() * METRES_PER_DEGREE_LON
     y = points["lat"].to_numpy() * METRES_PER_DEGREE_LAT
-    index, starts = np.arange(len(x)), _piece_starts(points)
-    lengths = np.diff(starts, append=len(x))
-    first, last = np.repeat(starts, lengths), np.repeat(starts + lengths - 1, lengths)
-    is_kept = (index == first) | (index == last)
-    is_open = ~is_kept
-    while is_open.any():
-        index, first, last = index[is_open], first[is_open], last[is_open]
-        dx, dy = x[index] - x[first], y[index] - y[first]
-        end_x, end_y = x[last] - x[first], y[last] - y[first]
-        square = end_x * end_x + end_y * end_y
-        along = np.clip((dx * end_x + dy * end_y) / np.where(square > 0, square, 1), 0, 1)
-        mm = np.floor(1000 * np.hypot(dx - along * end_x, dy - along * end_y) + 0.5)
-        segments = np.flatnonzero(np.diff(first, prepend=-1))
-        sizes = np.diff(segments, append=len(index))
-        farthest = np.repeat(np.maximum.reduceat(mm, segments), sizes)
-        pivot = np.minimum.reduceat(np.where(mm == farthest, index, len(x)), segments).repeat(sizes)
-        is_split = farthest > tolerance_mm
-        is_kept[pivot[is_split]] = True
-        first, last = np.where(index > pivot, pivot, first), np.where(index < pivot, pivot, last)
-        is_open = is_split & (index != pivot)
+    starts, is_kept = _piece_starts(points), np.zeros(len(x), bool)
+    is_kept[starts] = is_kept[starts - 1] = True
+    index = np.arange(len(x))
+    while len(index := index[~is_kept[index]]):
+        kept = np.flatnonzero(is_kept)
+        following = kept.searchsorted(index)
+        first, last = kept[following - 1], kept[following]
+        for _ in range(_LEVELS_PER_TURN):
+            pivot, farthest = _farthest(_offsets_mm(x, y, index, first, last), index, first)
+            is_split = farthest > tolerance_mm
+            is_kept[pivot[is_split]] = True
+            is_after, is_open = index > pivot, is_split & (index != pivot)
+            first, last = np.where(is_after, pivot, first), np.where(is_after, last, pivot)
+            index, first, last = index[is_open], first[is_open], last[is_open]
+        for start, end in zip(np.unique(first), np.unique(last) + 1):
+            is_kept[start:end][list(_cuts_by_spot(x[start:end], y[start:end], tolerance_mm))] = True
     return points.filter(is_kept)
+
+
+def _offsets_mm(
+    x: np.ndarray, y: np.ndarray, index: np.ndarray, first: np.ndarray, last: np.ndarray
+) -> np.ndarray:
+    dx, dy = x[index] - x[first], y[index] - y[first]
+    end_x, end_y = x[last] - x[first], y[last] - y[first]
+    square = end_x * end_x + end_y * end_y
+    along = np.clip((dx * end_x + dy * end_y) / np.where(square > 0, square, 1), 0, 1)
+    return np.floor(1000 * np.hypot(dx - along * end_x, dy - along * end_y) + 0.5)
+
+
+def _farthest(mm: np.ndarray, index: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For each point, the earliest of the farthest points of its stretch, and how far that is."""
+    stretches = np.flatnonzero(np.diff(first, prepend=-1))
+    sizes = np.diff(stretches, append=len(index))
+    farthest = np.maximum.reduceat(mm, stretches).repeat(sizes)
+    ties = np.where(mm == farthest, index, sys.maxsize)
+    return np.minimum.reduceat(ties, stretches).repeat(sizes), farthest
+
+
+def _cuts_by_spot(x: np.ndarray, y: np.ndarray, tolerance_mm: float) -> Iterator[int]:
+    """The points that the rule keeps, as long as a stretch has far more points than spots.
+
+    The farthest point is the next visit of the farthest spot that the stretch has, and the ranking
+    of the spots depends only on the spots at its two ends.
+    """
+    _, examples, spots = np.unique(x + 1j * y, return_index=True, return_inverse=True)
+    shortest = _VISITS_PER_SPOT * len(examples)
+    if len(x) <= shortest:
+        return
+    by_spot = np.split(np.argsort(spots, kind="stable"), np.bincount(spots).cumsum()[:-1])
+    visits = [[*times.tolist(), len(x)] for times in by_spot]
+
+    @lru_cache(PIECE_POINTS // len(examples))
+    def ranking(from_spot: int, to_spot: int) -> list[tuple[float, int]]:
+        mm = _offsets_mm(x, y, examples, examples[from_spot], examples[to_spot])
+        far = np.flatnonzero(mm > tolerance_mm)
+        return sorted(zip(mm[far].tolist(), far.tolist()), reverse=True)
+
+    stretches = [(0, len(x) - 1)]
+    while stretches:
+        first, last = stretches.pop()
+        pivot, farthest = last, 0
+        for mm, spot in ranking(spots[first], spots[last]):
+            if mm < farthest:
+                break
+            if (visit := visits[spot][bisect_right(visits[spot], first)]) < pivot:
+                pivot, farthest = visit, mm
+        if pivot < last:
+            yield pivot
+            stretches += [(a, b) for a, b in ((first, pivot), (pivot, last)) if b - a >= shortest]

@@ -1,9 +1,12 @@
 import math
 import random
+import time
 from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 
+from meterflow.functions.geo import point
 from meterflow.operators import tracks
 from meterflow.operators.increments import trip_steps
 from meterflow.operators.simplify import simplify_tracks
@@ -66,6 +69,27 @@ def test_long_tracks_are_divided_without_changing_the_result(spark, tmp_path, sm
     assert found == simplified_by_recursion(tmp_path)
 
 
+SPOTS = [(40.7, -74.0), (40.71, -74.0), (40.7, -73.99), (40.72, -73.98), (40.7001, -74.0)]
+
+
+def test_tracks_that_cycle_between_spots_equal_the_recursion(spark, tmp_path):
+    dice = random.Random(3)
+    paths = {"two": SPOTS[:2] * 200, "five": SPOTS * 120, "any": dice.choices(SPOTS, k=900)}
+    rows = [{"trip_id": trip, "event_ms": T0, "geo": at} for trip in paths for at in paths[trip]]
+    events(spark, rows).write.parquet(f"{tmp_path}/trip_events.parquet")
+    assert tuples(route_simplification(spark, tmp_path)) == simplified_by_recursion(tmp_path)
+
+
+def test_a_long_cycling_track_is_thinned_in_linear_time(spark):
+    corner = F.array(*(point(F.lit(lat), F.lit(lon)) for lat, lon in SPOTS[:3]))
+    track = spark.range(200_000).selectExpr("'a' trip_id", "id event_seq", "id event_ms")
+    track = track.withColumn("geo", corner[(F.col("event_seq") / 2 % 3).cast("int")])
+    started = time.monotonic()
+    kept = tuples(simplify_tracks(track), "event_seq")
+    assert time.monotonic() - started < 120
+    assert kept == [(seq,) for seq in [*range(0, 199_998, 2), 199_999]]
+
+
 def test_increments_follow_event_time_and_add_up_to_the_last_reading(spark):
     readings = [(2, 7.0), (1, 5.0), (2, 7.0), (3, None), (4, 9.0), (None, 99.0)]
     rows = [{"trip_id": "", "event_ms": ms, "total_amount": total} for ms, total in readings]
