@@ -3,31 +3,33 @@
 import time
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions.time import MINUTE_MS
 from meterflow.jobs import playback, prepare, serving
+from meterflow.jobs.live_system import audit_deliveries
 from meterflow.jobs.replay import replay_trips
-from meterflow.operators.archive import archived_events
-from meterflow.operators.decode import events_of_log
-from meterflow.operators.increments import EVENT_TIME_ORDER, MONEY_INCREMENTS
+from meterflow.jobs.retention import expire_archive
+from meterflow.operators.dashboard import RECENT_EVENTS
 from meterflow.operators.ingest import SENDER_FIELD
 from meterflow.operators.rebase import LOCAL_SENDER, PERIODS_MS, Timeline, as_requests
 from meterflow.operators.trips import DROPOFF_CUTOFF, FIXED_ZONE
 from meterflow.plans.catalog import all_queries
-from meterflow.schemas import CAPTURES
+from meterflow.schemas import CAPTURES, ddl
 from meterflow.session import build_session
-from meterflow.sources.captures import stream_folder
+from meterflow.sources.captures import stream_folder, write_in_order
 from meterflow.sources.folders import Folder
 from meterflow.sources.keyed_log import SHARDS, KeyedLog
 from meterflow.sources.lines import read_lines
-from meterflow.sources.scratch import materialize, scratch_scope
+from meterflow.sources.scratch import scratch_scope
 from meterflow.sources.tables import SERVING_LAYOUTS, replace_table, serving_table
 from meterflow.sources.trips_csv import read_trip_lines
-from meterflow.streaming.ingest import ingest
-from meterflow.streaming.log_jobs import ANY_ORDER_MODES, RUN_MODES, process_log
+from meterflow.streaming.ingest import REQUEST_ORDER, ingest
+from meterflow.streaming.log_jobs import RUN_MODES, process_log
 from meterflow.streaming.runner import CONTINUOUS, StreamOptions
 
 
@@ -70,7 +72,8 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
 def _post(spark: SparkSession, args: Namespace) -> None:
     """Land wire events as posts, one event each, for ingest to pick up."""
     posts = as_requests(read_lines(spark, args.inputs), args.sender)
-    Folder(spark, args.output).publish(posts.write.parquet, replace=True)
+    write = partial(write_in_order, posts.repartitionByRange(*REQUEST_ORDER))
+    Folder(spark, args.output).publish(write, replace=True)
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
@@ -81,7 +84,7 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 
 def _process(spark: SparkSession, args: Namespace) -> None:
     """Follow the log and keep a serving table up to date."""
-    log = KeyedLog(spark, args.log).stream(any_order=args.run_mode in ANY_ORDER_MODES)
+    log = KeyedLog(spark, args.log).stream()
     settings = {}
     if args.where:
         settings["keep"] = F.expr(args.where)
@@ -92,24 +95,46 @@ def _process(spark: SparkSession, args: Namespace) -> None:
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Recompute statistics from the log in event-time order, late events included."""
-    events = events_of_log(KeyedLog(spark, args.log).read())
-    readings = events.select("trip_id", *EVENT_TIME_ORDER, *MONEY_INCREMENTS.values())
-    readings = materialize(readings, "readings")
-    serving.backfill_statistics(readings, args.target, args.from_ms, args.to_ms)
+    log = KeyedLog(spark, args.log).read()
+    serving.backfill_from_log(log, args.target, args.from_ms, args.to_ms, args.strict)
+
+
+def _audit(spark: SparkSession, args: Namespace) -> None:
+    """Catch up from landed posts to the serving tables, and account for each sender's events."""
+    schema = CAPTURES["gateway_requests"]
+    posts = spark.read.schema(ddl(schema)).parquet(args.source, recursiveFileLookup=True)
+    account = audit_deliveries(stream_folder(spark, args.source, schema), posts, args.output)
+    replace_table(account, f"{args.output}/audit").show()
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Fold the many small files of a serving table together, while its stream is stopped."""
-    serving_table(spark, args.target, args.schema).compact()
+    """Fold each day of a serving table into few files, and list the folders it no longer uses."""
+    table = serving_table(spark, args.target, args.schema)
+    table.compact()
+    for path in table.obsolete():
+        print(path)
+
+
+def _expire(spark: SparkSession, args: Namespace) -> None:
+    """Move the archive's old days into daily heatmaps, and list the folders it no longer uses."""
+    archive = serving_table(spark, args.archive, "archive")
+    expire_archive(archive, args.summary, args.first_day)
+    for path in archive.obsolete():
+        print(path)
 
 
 def _dashboards(spark: SparkSession, args: Namespace) -> None:
     """Refresh the panel tables of both dashboards for a time range."""
-    shown = (args.from_ms, args.to_ms)
-    events = archived_events(serving_table(spark, args.archive, "archive").read(), *shown)
-    statistics = serving_table(spark, args.statistics, "statistics").read()
-    serving.refresh_overview(events, statistics, args.output, *shown)
-    serving.refresh_pickups_and_dropoffs(events, args.output, *shown)
+    archive = serving_table(spark, args.archive, "archive")
+    statistics = serving_table(spark, args.statistics, "statistics")
+    serving.refresh_dashboards(archive, statistics, args.output, args.from_ms, args.to_ms)
+
+
+def _latest(spark: SparkSession, args: Namespace) -> None:
+    """Show the newest events of the archive."""
+    archive = serving_table(spark, args.archive, "archive")
+    newest = serving.search_latest(archive, args.limit, args.from_ms, args.to_ms)
+    newest.show(args.limit, truncate=False)
 
 
 def _replay(spark: SparkSession, args: Namespace) -> None:
@@ -179,13 +204,26 @@ def _parser() -> ArgumentParser:
     sub.add_argument("--target", required=True, help="folder of the statistics table")
     sub.add_argument("--from-ms", type=int, help="earliest window end")
     sub.add_argument("--to-ms", type=int, help="latest window end")
+    sub.add_argument("--strict", action="store_true", help="fail on records that are refused")
+
+    sub = command(_audit)
+    sub.add_argument("--source", required=True, help="folder in which posts land as Parquet")
+    sub.add_argument("--output", required=True, help="folder of the log and all tables")
 
     sub = command(_compact)
     sub.add_argument("--target", required=True, help="folder of the serving table")
     sub.add_argument("--schema", choices=SERVING_LAYOUTS, required=True, help="kind of table")
 
-    sub = command(_dashboards)
-    sub.add_argument("--archive", required=True, help="folder of the archive table")
+    sub = command(_expire, _archive_argument)
+    sub.add_argument("--summary", required=True, help="folder of the table of daily heatmaps")
+    sub.add_argument("--first-day", type=date.fromisoformat, required=True, help="first to keep")
+
+    sub = command(_latest, _archive_argument)
+    sub.add_argument("--limit", type=int, default=RECENT_EVENTS, help="number of events")
+    sub.add_argument("--from-ms", type=int, help="start of the range, inclusive")
+    sub.add_argument("--to-ms", type=int, help="end of the range, inclusive")
+
+    sub = command(_dashboards, _archive_argument)
     sub.add_argument("--statistics", required=True, help="folder of the statistics table")
     sub.add_argument("--output", required=True, help="folder of the panel tables")
     sub.add_argument("--from-ms", type=int, required=True, help="start of the range, inclusive")
@@ -225,6 +263,10 @@ def _now_argument(sub: ArgumentParser) -> None:
     sub.add_argument("--now-ms", type=int, default=now_ms, help="the present, in epoch ms")
 
 
+def _archive_argument(sub: ArgumentParser) -> None:
+    sub.add_argument("--archive", required=True, help="folder of the archive table")
+
+
 def _log_argument(sub: ArgumentParser) -> None:
     sub.add_argument("--log", required=True, help="folder of the keyed log")
 
@@ -239,3 +281,4 @@ def _stream_arguments(sub: ArgumentParser) -> None:
     sub.add_argument("--print-rows", action="store_true", help="print results on the executors")
     sub.add_argument("--strict", action="store_true", help="fail on input that is refused")
     sub.add_argument("--rebalance", action="store_true", help="spread input evenly over workers")
+    sub.add_argument("--parallelism", type=int, help="tasks after each shuffle of this job")

@@ -1,11 +1,20 @@
-"""Batch upkeep of the serving tables: backfills, compaction and dashboard refreshes."""
+"""Batch upkeep of the serving tables: backfills, compaction, searches and dashboard refreshes."""
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from meterflow.functions.time import in_range
-from meterflow.operators.archive import drop_resent_copies
-from meterflow.operators.dashboard import event_counts, heatmap, select_events, tip_series_between
-from meterflow.operators.statistics import tip_statistics
+from meterflow.operators.archive import archived_events, drop_resent_copies
+from meterflow.operators.dashboard import (
+    RECENT_EVENTS,
+    event_counts,
+    first_rows,
+    heatmap,
+    select_events,
+    tip_series_between,
+)
+from meterflow.operators.decode import meter_readings
+from meterflow.operators.statistics import tip_statistics_between
+from meterflow.sources.scratch import materialize
 from meterflow.sources.tables import Table, replace_table, serving_table
 
 
@@ -21,15 +30,67 @@ def backfill_statistics(
     Events are taken in event-time order and none is dropped as late. Earlier events are still read,
     as the increments in the range start from them; later ones are not.
     """
-    statistics = tip_statistics(select_events(events, to_ms=to_ms), keep)
     table = serving_table(events.sparkSession, target, "statistics").setup()
-    table.deliver(statistics.where(in_range("window_end_ms", from_ms, to_ms)))
+    table.deliver(tip_statistics_between(events, from_ms, to_ms, keep))
     return table
 
 
+def backfill_from_log(
+    log: DataFrame,
+    target: str,
+    from_ms: int | None = None,
+    to_ms: int | None = None,
+    strict: bool = False,
+) -> Table:
+    """``backfill_statistics`` from log records, of which it accepts just what the live job does.
+
+    The others replace the companion table ``backfill-quarantine``. If there are any, ``strict``
+    fails before a window is changed.
+    """
+    readings = materialize(meter_readings(log), "readings")
+    table = serving_table(log.sparkSession, target, "statistics").setup()
+    refused = readings.dropna(subset="refusal").select("refusal.*")
+    refused = replace_table(refused, table.companion("backfill-quarantine"))
+    if strict and (example := refused.select("reason").first()):
+        raise ValueError(f"input was refused: {example['reason']}")
+    events = readings.withColumnRenamed("log_offset", "event_seq")
+    return backfill_statistics(events, target, from_ms, to_ms)
+
+
 def compact_archive(events: DataFrame, target: str) -> DataFrame:
     """Replace the table at ``target`` with the events, less the copies that resending left."""
-    return replace_table(drop_resent_copies(events), target, partition_by=["event_date"])
+    by_day = drop_resent_copies(events).hint("rebalance", "event_date")
+    return replace_table(by_day, target, partition_by="event_date")
+
+
+def search_latest(
+    archive: Table, limit: int = RECENT_EVENTS, from_ms: int | None = None, to_ms: int | None = None
+) -> DataFrame:
+    """The newest archived events in an inclusive range, with their documents, newest first.
+
+    Ties go to the later offset. Days are counted from the newest backwards until they hold enough
+    events, and older ones are not opened.
+    """
+    needed, found = [], 0
+    for day in reversed(archive.days(from_ms, to_ms)):
+        if found >= limit:
+            break
+        needed.append(day)
+        found += select_events(archive.read([day]), from_ms, to_ms).count()
+    shown = select_events(archive.read(needed), from_ms, to_ms).select(
+        "log_offset", "event_ms", "event_type", "trip_id", "lat", "lon", "document"
+    )
+    return first_rows(shown, [F.desc("event_ms"), F.desc("log_offset")], limit)
+
+
+def refresh_dashboards(
+    archive: Table, statistics: Table, target: str, from_ms: int, to_ms: int
+) -> dict[str, DataFrame]:
+    """Replace all five panel tables from the serving tables, opening only the days in the range."""
+    shown = (from_ms, to_ms)
+    events = archived_events(archive.read(archive.days(*shown)), *shown)
+    overview = refresh_overview(events, statistics.read(statistics.days(*shown)), target, *shown)
+    return overview | refresh_pickups_and_dropoffs(events, target, *shown)
 
 
 def refresh_overview(

@@ -114,14 +114,17 @@ class Ordering:
     """An order of the rows within each key, with the cuts that keep every slice small.
 
     ``order`` names integer, boolean or text columns that together are unique within a key. The
-    methods take the rows that the ordering was made from, with any further columns.
+    methods take the rows that the ordering was made from, with any further columns. Giving the
+    rows' ``size`` saves a pass over them.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int | None = None
+    ):
         self._rows, self._keys, self._order = rows, list(keys), list(order)
         self._key_hash = F.xxhash64(*keys) if keys else F.lit(0)
         self._position = F.struct(self._key_hash.alias("_key_hash"), *order)
-        self._cuts = self._find_cuts(rows)
+        self._cuts = self._find_cuts(rows, rows.count() if size is None else size)
 
     def with_previous(self, rows: DataFrame, **values: ColumnOrName) -> DataFrame:
         """Add the values of the row just before each row, which are null for a key's first."""
@@ -211,9 +214,8 @@ class Ordering:
             .drop("_heir", "_inherited")
         )
 
-    def _find_cuts(self, rows: DataFrame) -> _Cuts | None:
+    def _find_cuts(self, rows: DataFrame, size: int) -> _Cuts | None:
         """Sort a sample, and cut wherever a whole slice of it belongs to one key."""
-        size = rows.count()
         slices = min(
             SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession),
             size // MIN_SLICE_ROWS,

@@ -10,8 +10,23 @@ from pyspark.sql import functions as F
 from meterflow.functions.columns import is_true
 from meterflow.functions.geo import cell_id, cell_name, is_usable
 from meterflow.functions.money import settled, sum_tips, tip_percent
-from meterflow.functions.time import DAY_MS, HOUR_MS, MINUTE_MS, SECOND_MS, floor_to, window_end
-from meterflow.operators.increments import trip_increments
+from meterflow.functions.time import (
+    DAY_MS,
+    HOUR_MS,
+    MINUTE_MS,
+    SECOND_MS,
+    floor_to,
+    in_range,
+    window_end,
+)
+from meterflow.operators.increments import (
+    EVENT_TIME_ORDER,
+    MONEY_INCREMENTS,
+    timed_trip_events,
+    trip_increments,
+    with_increments,
+)
+from meterflow.operators.ordered import Ordering
 
 WINDOW_MS = 15 * SECOND_MS
 
@@ -32,6 +47,27 @@ def tip_statistics(
     return window_statistics(trip_increments(events, keep), window_ms=window_ms)
 
 
+def tip_statistics_between(
+    events: DataFrame, from_ms: int | None, to_ms: int | None, keep: Column | None = None
+) -> DataFrame:
+    """The ``tip_statistics`` of the windows that end in an inclusive range; ``None`` is open.
+
+    Only the events of those windows are sorted. Of all earlier ones, just the last reading of each
+    trip that is still under way matters, and an aggregation finds it.
+    """
+    start_ms = None if from_ms is None else from_ms - WINDOW_MS
+    reading = (*EVENT_TIME_ORDER, *MONEY_INCREMENTS.values())
+    events = timed_trip_events(events, keep).select("trip_id", *reading)
+    shown = events.where(in_range("event_ms", start_ms, to_ms))
+    ordering = Ordering(shown, ["trip_id"], EVENT_TIME_ORDER)
+    if start_ms is not None:
+        earlier = events.where(F.col("event_ms") < start_ms).groupBy("trip_id")
+        last = earlier.agg(F.max(F.struct(*reading)).alias("last")).select("trip_id", "last.*")
+        shown = shown.union(last.join(shown.select("trip_id").distinct(), "trip_id", "semi"))
+    windows = window_statistics(with_increments(shown, ordering))
+    return windows.where(in_range("window_end_ms", from_ms, to_ms))
+
+
 def tip_statistics_by_filter(events: DataFrame, filters: Mapping[str, Column]) -> DataFrame:
     """``tip_statistics`` under several named filters at once, told apart by ``variant``."""
     passed = F.array(*(F.when(keep, name) for name, keep in filters.items()))

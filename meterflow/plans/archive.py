@@ -1,8 +1,12 @@
 """Queries that keep up, thin out or summarise the archive of decoded events."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterflow.functions.time import utc_date
+from meterflow.jobs.retention import daily_cells, expire_archive
 from meterflow.jobs.serving import compact_archive
 from meterflow.operators import sketches
 from meterflow.operators.archive import sample_trips
@@ -10,7 +14,11 @@ from meterflow.operators.decode import archive_rows_of_events
 from meterflow.plans.recordings import TIMELINE
 from meterflow.sources.captures import read_capture
 from meterflow.sources.scratch import scratch_folder
-from meterflow.sources.tables import replace_table, serving_table
+from meterflow.sources.tables import Table, replace_table, serving_table
+
+# Retention runs at midnight UTC on the first day that is kept.
+FIRST_KEPT_DAY = date(2024, 1, 10)
+RETENTION_RUN_MS = 1_704_844_800_000
 
 
 def serving_table_reset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +70,24 @@ def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archive_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expire the old days of an archive into daily heatmaps, before and after a second load.
+
+    The archive stays bounded, yet every event is still on a map, even one that arrived after its
+    day had expired. One row per day, event type and cell, from the summary or the archive.
+    """
+    events, work = read_capture(spark, data_dir, "trip_events"), scratch_folder(spark, "retention")
+    events = events.withColumn("event_date", utc_date("event_ms"))
+    table = Table(spark, f"{work}/archive", dict(events.dtypes), partition_by="event_date")
+    is_early = F.col("arrival_ms") < RETENTION_RUN_MS
+    for load in (events.where(is_early), events.where(~is_early)):
+        table.deliver(load)
+        summary = expire_archive(table, f"{work}/summary", FIRST_KEPT_DAY)
+    expired = summary.read().withColumn("expired", F.lit(True))
+    both = expired.unionByName(daily_cells(table.read()).withColumn("expired", F.lit(False)))
+    return both.select("event_date", "event_type", "cell", "expired", "events", "lat", "lon")
+
+
 def sample_whole_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable tenth of the trips, each with all of its events.
 

@@ -1,5 +1,6 @@
 """DuckDB statements of the queries on the archive of decoded events."""
 
+from meterflow.plans.shared_sql import GEO, geohash, on_globe
 from meterflow.schemas import CAPTURES
 
 _DELIVERY = ("event_seq", "arrival_ms", "remote_addr")
@@ -22,3 +23,12 @@ select min(event_seq) as event_seq, arg_min(arrival_ms, event_seq) as arrival_ms
     count(*) as copies, max(arrival_ms) as last_arrival_ms
 from trip_events group by {", ".join(_CONTENT)}
 """
+
+ARCHIVE_RETENTION_JOB = f"""
+select epoch_ms(event_ms)::date as event_date, event_type,
+    if(geo is null, null, {geohash(*GEO, 7)}) as cell,
+    coalesce(event_ms < 1704844800000, false) as expired,
+    count(*) as events, avg(geo.lat) as lat, avg(geo.lon) as lon
+from (select event_ms, event_type, if({on_globe(*GEO)}, geo, null) as geo from trip_events)
+group by 1, 2, 3, 4
+"""

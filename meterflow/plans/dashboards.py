@@ -2,25 +2,33 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions.time import DAY_MS
+from meterflow.jobs.live_system import fill_serving_tables
 from meterflow.jobs.serving import (
     backfill_statistics,
+    refresh_dashboards,
     refresh_overview,
     refresh_pickups_and_dropoffs,
+    search_latest,
 )
 from meterflow.operators import dashboard, views
-from meterflow.operators.statistics import tip_statistics
-from meterflow.sources.captures import read_capture
+from meterflow.operators.statistics import tip_statistics, tip_statistics_between
+from meterflow.sources.captures import read_capture, stream_capture
 from meterflow.sources.scratch import scratch_folder
 from meterflow.sources.tables import replace_table
+from meterflow.streaming.log_jobs import archive_log
+from meterflow.streaming.runner import CATCH_UP
 
 # The dashboards show the UTC day 2024-01-10.
 FROM_MS = 1_704_844_800_000
 TO_MS = FROM_MS + DAY_MS - 1
 
+# The columns with a panel's buckets and figures, for the panels that are no maps.
+_PANEL_COLUMNS = {"counts": ("event_type", "events"), "tips": ("bucket_ms", "mean_percent")}
+
 
 def overview_dashboard_job(
     spark: SparkSession, data_dir: str, from_ms: int = FROM_MS, to_ms: int = TO_MS
@@ -31,20 +39,30 @@ def overview_dashboard_job(
     """
     events, work = _events(spark, data_dir), scratch_folder(spark, "overview")
     statistics = backfill_statistics(events, f"{work}/statistics", from_ms, to_ms).read()
-    panels = refresh_overview(events, statistics, f"{work}/panels", from_ms, to_ms)
+    return _listed(refresh_overview(events, statistics, f"{work}/panels", from_ms, to_ms))
 
-    def listed(panel: str, bucket: str, metric: str, *position: Column | str) -> DataFrame:
-        return panels[panel].select(
-            F.lit(panel).alias("panel"),
-            F.col(bucket).cast("string").alias("bucket_key"),
-            F.col(metric).cast("double").alias("metric"),
-            *position,
-        )
 
-    mapped = listed("heatmap", "cell", "events", "lat", "lon")
-    counts = listed("counts", "event_type", "events")
-    tips = listed("tips", "bucket_ms", "mean_percent")
-    return mapped.unionByName(counts.union(tips), allowMissingColumns=True)
+def archive_dashboard_job(
+    spark: SparkSession, data_dir: str, from_ms: int = FROM_MS, to_ms: int = TO_MS
+) -> DataFrame:
+    """Stream the log into the serving tables, and refresh all five panels from them.
+
+    This is how the dashboards are fed in production, where a refresh must cost only as much as the
+    days that it shows. One row per panel and bucket.
+    """
+    log = stream_capture(spark, data_dir, "event_log", ["log_offset"])
+    work = scratch_folder(spark, "dashboards")
+    archive, statistics = fill_serving_tables(log, work)
+    return _listed(refresh_dashboards(archive, statistics, f"{work}/panels", from_ms, to_ms))
+
+
+def archive_latest_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the log into the archive, and search it for the 500 newest events.
+
+    Shows each one's document as it was logged. The search opens only the newest days.
+    """
+    log = stream_capture(spark, data_dir, "event_log")
+    return search_latest(archive_log(log, scratch_folder(spark, "archive"), CATCH_UP))
 
 
 def pickup_dropoff_dashboard_job(
@@ -93,7 +111,7 @@ def tip_percent_series(
 
     Keeps a chart to about a hundred points, however long the range. One row per bucket.
     """
-    statistics = tip_statistics(dashboard.select_events(_events(spark, data_dir), to_ms=to_ms))
+    statistics = tip_statistics_between(_events(spark, data_dir), from_ms, to_ms)
     return dashboard.tip_series_between(statistics, from_ms, to_ms)
 
 
@@ -112,7 +130,7 @@ def heatmap_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
     to 7.
     """
     levels = dashboard.heatmap_pyramid(_events(spark, data_dir))
-    return replace_table(levels, scratch_folder(spark, "pyramid"), partition_by=["cell_length"])
+    return replace_table(levels, scratch_folder(spark, "pyramid"), partition_by="cell_length")
 
 
 def recent_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,6 +166,19 @@ def view_tip_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.tip_series_by_view(statistics, _views(spark, data_dir))
 
 
+def _listed(panels: dict[str, DataFrame]) -> DataFrame:
+    def rows_of(panel: str) -> DataFrame:
+        bucket, metric, *position = _PANEL_COLUMNS.get(panel, ("cell", "events", "lat", "lon"))
+        return panels[panel].select(
+            F.lit(panel).alias("panel"),
+            F.col(bucket).cast("string").alias("bucket_key"),
+            F.col(metric).cast("double").alias("metric"),
+            *position,
+        )
+
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(rows_of, panels))
+
+
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_capture(spark, data_dir, "trip_events")
 

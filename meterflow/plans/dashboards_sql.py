@@ -1,5 +1,6 @@
 """DuckDB statements of the queries behind the dashboards and the saved views."""
 
+from meterflow.plans import log_sql
 from meterflow.plans.shared_sql import GEO, WINDOWS, floor_to, geohash, on_globe
 
 _SHOWN = "between 1704844800000 and 1704931199999"
@@ -21,6 +22,28 @@ select 'tips', {floor_to("window_end_ms", 900000)}::varchar, avg(tip_percent), n
 from {WINDOWS} where window_end_ms {_SHOWN} and tip_percent is not null group by 2
 """
 
+ARCHIVE_DASHBOARD_JOB = f"""
+with shown as materialized (from ({log_sql.RAW_ARCHIVE_JOB}) where event_ms {_SHOWN}),
+mapped as (
+    select unnest(if(event_type in ('pickup', 'dropoff'), ['heatmap', event_type], ['heatmap']))
+        as panel, {geohash("lat", "lon", 7)} as bucket_key, lat, lon
+    from shown where {on_globe("lat", "lon")})
+select panel, bucket_key, count(*)::double as metric, avg(lat) as lat, avg(lon) as lon
+from mapped group by 1, 2
+union all (
+    select 'counts', event_type, count(*), null, null
+    from shown where event_type is not null group by 2 order by 2 limit 5)
+union all
+select 'tips', {floor_to("window_end_ms", 900000)}::varchar, avg(tip_percent), null, null
+from ({log_sql.STATISTICS_JOB}) where window_end_ms {_SHOWN} and tip_percent is not null group by 2
+"""
+
+ARCHIVE_LATEST_EVENTS = f"""
+select (row_number() over (order by event_ms desc, log_offset desc))::int as row_no,
+    log_offset, event_ms, event_type, trip_id, lat, lon, document
+from ({log_sql.RAW_ARCHIVE_JOB}) where event_ms is not null qualify row_no <= 500
+"""
+
 PICKUP_DROPOFF_DASHBOARD_JOB = f"""
 select event_type, left(finest, 7) as cell, count(*) as events, {_CENTROID}
 from {_LOCATED} where event_ms {_SHOWN} and event_type in ('pickup', 'dropoff') group by 1, 2

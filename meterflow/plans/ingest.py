@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions.json import field, fields, json_integer, json_string
+from meterflow.jobs.live_system import audit_deliveries
 from meterflow.operators.decode import with_record
 from meterflow.operators.ingest import REJECTS, SENDER_FIELD, find_retries, rejected, split_requests
 from meterflow.operators.ordered import number_rows
@@ -11,7 +12,7 @@ from meterflow.sources.captures import read_capture, stream_capture
 from meterflow.sources.keyed_log import KeyedLog
 from meterflow.sources.scratch import scratch_folder
 from meterflow.sources.tables import replace_table
-from meterflow.streaming.ingest import ingest
+from meterflow.streaming.ingest import REQUEST_ORDER, ingest
 from meterflow.streaming.runner import CATCH_UP
 
 _ELEMENT = ("request_id", "element_no")
@@ -72,7 +73,18 @@ def request_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_retries(read_capture(spark, data_dir, "gateway_requests"))
 
 
+def delivery_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run ingest, archive and statistics on the posts, and account for every event.
+
+    Shows whose events are refused or too late to count, and how much money goes with them. One row
+    per sender.
+    """
+    requests = stream_capture(spark, data_dir, "gateway_requests", REQUEST_ORDER)
+    posts = read_capture(spark, data_dir, "gateway_requests")
+    return audit_deliveries(requests, posts, scratch_folder(spark, "audit"))
+
+
 def _logged(spark: SparkSession, data_dir: str, routing_field: str | None) -> DataFrame:
-    requests = stream_capture(spark, data_dir, "gateway_requests")
+    requests = stream_capture(spark, data_dir, "gateway_requests", REQUEST_ORDER)
     log = KeyedLog(spark, scratch_folder(spark, "log"))
     return ingest(requests, log, routing_field, CATCH_UP).read()

@@ -1,5 +1,8 @@
 """DuckDB statements of the queries on the posts that senders make."""
 
+from meterflow.plans.log_sql import readings_of
+from meterflow.plans.shared_sql import WINDOW_END, clocked
+
 _BODIES = "(select *, try_cast(body as json) as parsed from gateway_requests)"
 _ELEMENTS = f"""(
     select request_id, received_ms, remote_addr, unnest(listed) as element,
@@ -42,3 +45,29 @@ from chains
 window chained as (partition by remote_addr, body, chain_no order by received_ms, request_id)
 qualify attempt > 1
 """
+
+DELIVERY_AUDIT_JOB = f"""
+with logged as materialized (
+    select row_number() over (order by received_ms, request_id, element_no) as log_offset,
+        remote_addr, element as record
+    from {_ELEMENTS} where json_type(element) = 'OBJECT'),
+accepted as (
+    select log_offset, total_delta,
+        case when newest_ms >= {WINDOW_END} + 1000 then 'late'
+            when max(event_ms) over () >= {WINDOW_END} + 1000 then 'counted'
+            else 'pending' end as fate
+    from {clocked(readings_of("logged"), "log_offset")}),
+entries as (
+    select remote_addr, coalesce(fate, 'quarantined') as fate, total_delta
+    from logged left join accepted using (log_offset)
+    union all select remote_addr, 'posted', 0 from gateway_requests
+    union all select remote_addr, 'rejected', 0 from ({INGEST_REJECTS}))
+select remote_addr, count(*) filter (fate = 'posted') as requests,
+    count(*) filter (fate = 'rejected') as rejected,
+    count(*) filter (fate not in ('posted', 'rejected')) as archived,
+    count(*) filter (fate = 'quarantined') as quarantined, count(*) filter (fate = 'late') as late,
+    count(*) filter (fate = 'counted') as counted, count(*) filter (fate = 'pending') as pending,
+    round(sum(if(fate = 'counted', total_delta, 0)), 6) as counted_total,
+    round(sum(if(fate = 'late', total_delta, 0)), 6) as late_total
+from entries group by 1
+"""

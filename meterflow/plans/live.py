@@ -1,6 +1,7 @@
 """Queries that run a streaming job over the decoded events and return the table it filled."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +10,7 @@ from meterflow.sources.captures import read_capture, stream_capture
 from meterflow.sources.scratch import scratch_folder
 from meterflow.sources.tables import Table
 from meterflow.streaming import fleet, sessions
+from meterflow.streaming.clock import ARRIVAL_ORDER
 from meterflow.streaming.increments import IDLE_MS, publish_increments
 from meterflow.streaming.runner import CATCH_UP
 from meterflow.streaming.statistics import slide_statistics
@@ -20,7 +22,8 @@ def stream_trip_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     Lets other consumers sum money live without keeping trip state themselves. One row per event
     with a trip.
     """
-    return _streamed(spark, data_dir, publish_increments, order=["event_seq"]).drop("from_zero")
+    job = partial(publish_increments, order=["event_seq"])
+    return _streamed(spark, data_dir, job, order=["event_seq"]).drop("from_zero")
 
 
 def stream_deltas_idle_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +63,7 @@ def stream_trip_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Backs a live map. An event that arrives late never overwrites a newer one.
     """
-    return _streamed(spark, data_dir, fleet.track_trips)
+    return _streamed(spark, data_dir, fleet.track_trips, order=())
 
 
 def stream_live_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +82,7 @@ def stream_fare_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tariff = scratch_folder(spark, "tariff")
     save_tariff(read_capture(spark, data_dir, "trips"), tariff)
-    return _streamed(spark, data_dir, fleet.score_fares, tariff=tariff)
+    return _streamed(spark, data_dir, fleet.score_fares, order=(), tariff=tariff)
 
 
 def stream_silent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +103,11 @@ def stream_sender_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _streamed(
-    spark: SparkSession, data_dir: str, job: Callable[..., Table], **settings
+    spark: SparkSession,
+    data_dir: str,
+    job: Callable[..., Table],
+    order: Sequence[str] = ARRIVAL_ORDER,
+    **settings,
 ) -> DataFrame:
-    events = stream_capture(spark, data_dir, "trip_events")
+    events = stream_capture(spark, data_dir, "trip_events", order)
     return job(events, scratch_folder(spark, "live"), options=CATCH_UP, **settings).read()

@@ -30,19 +30,23 @@ def _defaulted(name: str) -> str:
     return value if EVENT[name] == "string" else f"coalesce({value}, 0)"
 
 
-def _decoded(names: Iterable[str]) -> str:
+def _decoded(names: Iterable[str], records: str = _RECORDS) -> str:
     converts = (f"({_text(n)} is null or {_converted(n, EVENT[n])} is not null)" for n in names)
     return f"""
     select log_offset, {", ".join(f"{_defaulted(name)} as {name}" for name in names)}
-    from {_RECORDS} where {" and ".join(converts)}
+    from {records} where {" and ".join(converts)}
     """
 
 
+def readings_of(records: str) -> str:
+    """What the statistics accept of rows with a ``log_offset`` and a JSON object ``record``."""
+    names = ("trip_id", "event_ms", "tip_amount", "total_amount")
+    return f"(from ({_decoded(names, records)}) where trip_id is not null)"
+
+
 TYPED_EVENT_DECODE = _decoded(EVENT)
 
-_READINGS = f"""(
-    from ({_decoded(("trip_id", "event_ms", "tip_amount", "total_amount"))})
-    where trip_id is not null)"""
+_READINGS = readings_of(_RECORDS)
 
 STATISTICS_JOB = f"""
 select * from {live_windows(_READINGS, "log_offset")}

@@ -1,11 +1,20 @@
 """Parquet tables captured at the stages of the system, read in one go or as streams."""
 
+import math
+import time
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from meterflow.schemas import CAPTURES, Schema, ddl
 from meterflow.session import shuffle_partitions
+from meterflow.sources.folders import Folder
+from meterflow.sources.scratch import scratch_folder
+
+# The session setting for the most bytes of Parquet in one micro-batch.
+BATCH_BYTES_SETTING = "meterflow.stream.batchBytes"
 
-_BYTES_PER_TASK = 128 * 2**20
+_BYTES_PER_TASK = 32 * 2**20
 
 
 def read_capture(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,29 +23,50 @@ def read_capture(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_capture(
-    spark: SparkSession, data_dir: str, name: str, any_order: bool = False
+    spark: SparkSession, data_dir: str, name: str, order: Sequence[str] = ()
 ) -> DataFrame:
-    """Read a captured table as a stream from its start, as ``stream_folder`` does."""
+    """Read a captured table as a stream from its start, in batches that follow any ``order`` given.
+
+    The files of a capture overlap in time, so one that exceeds a batch is first laid out in order.
+    That copy is new each time: to resume a stream, use ``write_in_order`` and ``stream_folder``.
+    """
+    batches = math.ceil(Folder(spark, f"{data_dir}/{name}.parquet").size() / _batch_bytes(spark))
     # The braces make a glob, and the file source accepts a single file only through one.
-    return stream_folder(spark, f"{data_dir}/{{{name}.parquet}}", CAPTURES[name], any_order)
+    path = f"{data_dir}/{{{name}.parquet}}"
+    if order and batches > 1:
+        path, files = scratch_folder(spark, name), batches * shuffle_partitions(spark)
+        write_in_order(read_capture(spark, data_dir, name).repartitionByRange(files, *order), path)
+    return stream_folder(spark, path, CAPTURES[name])
 
 
 def stream_folder(
-    spark: SparkSession,
-    path: str,
-    schema: Schema,
-    any_order: bool = False,
-    files_per_batch: int | None = None,
+    spark: SparkSession, path: str, schema: Schema, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Follow a folder in which Parquet files land.
+    """Follow a folder in which Parquet files land, taking new ones in order of modification.
 
-    Files that land together overlap in time, so a micro-batch takes all that are new, and the job
-    orders the rows within it. A backlog is worked off in smaller batches if the job accepts rows in
-    ``any_order``, or ``files_per_batch`` at a time if each file follows on from the one before.
+    A backlog is worked off in batches of bounded size, or ``files_per_batch`` at a time. No file is
+    too old to be taken, so one that is restored or copied with its date is not lost.
     """
-    reader = spark.readStream.schema(ddl(schema)).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(ddl(schema))
+    reader = reader.options(recursiveFileLookup=True, maxFileAge="1000000d")
     if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    elif any_order:
-        reader = reader.option("maxBytesPerTrigger", _BYTES_PER_TASK * shuffle_partitions(spark))
-    return reader.parquet(str(path))
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(str(path))
+    return reader.option("maxBytesPerTrigger", _batch_bytes(spark)).parquet(str(path))
+
+
+def write_in_order(ranges: DataFrame, path: str, after_ms: int = 0) -> int:
+    """Write each partition as a file, dated so that ``stream_folder`` takes them in their order.
+
+    All are dated later than ``after_ms``. Returns the date of the last.
+    """
+    ranges.write.parquet(path)
+    folder, modified_ms = Folder(ranges.sparkSession, path), max(after_ms, time.time_ns() // 10**6)
+    for name in sorted(folder.names("part-*"), key=lambda name: int(name.split("-")[1])):
+        modified_ms += 1
+        folder.date_file(name, modified_ms)
+    return modified_ms
+
+
+def _batch_bytes(spark: SparkSession) -> int:
+    chosen = spark.conf.get(BATCH_BYTES_SETTING, None)
+    return int(chosen or _BYTES_PER_TASK * shuffle_partitions(spark))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
+from contextlib import closing
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -17,37 +19,47 @@ class Folder:
         self._made_here = False
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path}/{name}")
+        child = Folder(self.spark, f"{self.path}/{name}")
+        child._made_here = self._made_here
+        return child
 
     def uri(self) -> str:
         """The path in full, with its scheme, as another machine would have to name it."""
-        return self._file_system().makeQualified(self._location()).toUri().toString()
+        return self._file_system.makeQualified(self._location).toUri().toString()
 
     def exists(self) -> bool:
-        return self._file_system().exists(self._location())
+        return self._file_system.exists(self._location)
 
     def create(self) -> None:
-        self._file_system().mkdirs(self._location())
+        self._file_system.mkdirs(self._location)
 
-    def count(self, pattern: str) -> int:
-        """The number of children that match a glob pattern."""
-        return len(self._matches(pattern))
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._file_system.getContentSummary(self._location).getLength()
+
+    def names(self, pattern: str) -> list[str]:
+        """The sorted names of the children that match a glob pattern."""
+        return [match.getPath().getName() for match in self._matches(pattern)]
 
     def last(self, pattern: str) -> str | None:
-        """The name that sorts last among the children that match a glob pattern."""
+        """The last of the ``names``, without fetching the others."""
         matches = self._matches(pattern)
         return matches[-1].getPath().getName() if matches else None
 
+    def read_file(self, name: str) -> bytes:
+        with closing(self._file_system.open((self / name)._location)) as stream:
+            return bytes(stream.readAllBytes())
+
     def write_file(self, name: str, content: bytes) -> str:
         """Write a small file, which must not exist yet, into this folder. Returns its path."""
         target = self / name
-        stream = self._file_system().create(target._location(), False)
-        try:
+        with closing(self._file_system.create(target._location, False)) as stream:
             stream.write(content)
-        finally:
-            stream.close()
         return target.path
 
+    def date_file(self, name: str, modified_ms: int) -> None:
+        self._file_system.setTimes((self / name)._location, modified_ms, -1)
+
     def fill(self, write: Callable[[str], None]) -> None:
         """Have ``write`` make this folder, which must not exist yet."""
         if self.exists():
@@ -64,32 +76,35 @@ class Folder:
         staging = self._hidden_sibling("staging")
         staging.fill(write)
         if replace and self.exists():
-            self._move_to(self._hidden_sibling("replaced"))
-        staging._move_to(self)
-        self._made_here = True
+            self.move_to(self._hidden_sibling("replaced"))
+        staging.move_to(self)
+
+    def move_to(self, target: Folder) -> Folder:
+        if target.exists():
+            raise FileExistsError(target.path)
+        if not self._file_system.rename(self._location, target._location):
+            raise OSError(f"could not move {self.path} to {target.path}")
+        target._made_here = self._made_here
+        return target
 
     def discard(self) -> None:
-        """Remove the folder. Only the object that filled or published it may do so."""
+        """Remove the folder. Only the object that made it, or a child of that object, may do so."""
         if not self._made_here:
             raise PermissionError(f"{self.path} was not made in this run")
-        self._file_system().delete(self._location(), True)
+        self._file_system.delete(self._location, True)
         self._made_here = False
 
     def _hidden_sibling(self, kind: str) -> Folder:
-        parent = self._file_system().makeQualified(self._location()).getParent()
+        parent = self._file_system.makeQualified(self._location).getParent()
         return Folder(self.spark, f"{parent.toString()}/_{kind}-{uuid.uuid4().hex}")
 
-    def _move_to(self, target: Folder) -> None:
-        if target.exists():
-            raise FileExistsError(target.path)
-        if not self._file_system().rename(self._location(), target._location()):
-            raise OSError(f"could not move {self.path} to {target.path}")
-
     def _matches(self, pattern: str) -> Sequence:
-        return self._file_system().globStatus((self / pattern)._location()) or []
+        return self._file_system.globStatus((self / pattern)._location) or []
 
+    @cached_property
     def _location(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
+    @cached_property
     def _file_system(self):
-        return self._location().getFileSystem(self.spark._jsc.hadoopConfiguration())
+        return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())

@@ -1,12 +1,21 @@
-"""The append-only event log: Parquet files in which each routing key's records stay in order."""
+"""The append-only event log.
+
+Each append is one folder of Parquet files, and each file holds a range of offsets, so a reader can
+take the log in order and a bounded part at a time. Within a file, records lie by shard and routing
+key, and a key's records by offset. A flooding key thus fills many files in parallel.
+"""
+
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.operators.ordered import number_rows
-from meterflow.schemas import LOG_RECORD
-from meterflow.sources.captures import stream_folder
-from meterflow.sources.tables import Table
+from meterflow.schemas import LOG_RECORD, ddl
+from meterflow.session import shuffle_partitions
+from meterflow.sources.captures import stream_folder, write_in_order
+from meterflow.sources.folders import Folder
+from meterflow.sources.journal import Journal
+from meterflow.sources.tables import series_of
 
 SHARDS = 12
 
@@ -25,30 +34,70 @@ class KeyedLog:
     """A log whose ``log_offset`` rises with arrival and whose keys each belong to one shard."""
 
     def __init__(self, spark: SparkSession, path: str, shards: int = SHARDS):
-        self.table = Table(spark, path, _SCHEMA, partition_by=["shard"])
+        self.spark = spark
+        self._root = Folder(spark, path)
         self._shards = shards
 
-    def place(self, records: DataFrame) -> DataFrame:
-        """Lay out one or more records as the next delivery, with the next offsets.
+    def setup(self, reset: bool = False) -> KeyedLog:
+        """Create the log if it is absent. With ``reset``, start it again without records."""
+        (self._root / f"records-{self._resets() + reset:06d}").create()
+        return self
+
+    def companion(self, name: str) -> str:
+        """A folder for what belongs to the log's records. A reset moves on to new ones."""
+        return (self._root / f"{name}-{self._resets():06d}").path
+
+    def holds(self, token: str) -> bool:
+        """Whether this is the last token of its series that has been appended."""
+        return token in self._appends().last()[1].get("tokens", {}).values()
+
+    def deliver(self, records: DataFrame, token: str | None = None) -> None:
+        """Append cached records. Fails, changing nothing, if another writer appends meanwhile."""
+        appends, count = self._appends(), records.count()
+        number, last = appends.last()
+        tokens, first_offset = last.get("tokens", {}), last.get("next_offset", 1)
+        if not count or token in tokens.values():
+            return
 
-        Files are cut by ranges of key and offset. A key's records therefore lie together and in
-        order, while a flooding key fills many files in parallel.
+        def write(path: str) -> dict:
+            placed = self.place(records, first_offset, count)
+            return {
+                "modified_ms": write_in_order(placed, path, last.get("modified_ms", 0)),
+                "next_offset": first_offset + count * shuffle_partitions(records.sparkSession),
+                "tokens": tokens | ({series_of(token): token} if token else {}),
+            }
+
+        if not appends.append(number + 1, write):
+            raise OSError(f"another writer has appended to {self._root.path}; run again")
+
+    def place(self, records: DataFrame, first_offset: int, count: int) -> DataFrame:
+        """Cut ``count`` records into ranges of arrival, and give them offsets and shards.
+
+        Each range leaves room for all the records, so it can number its own without knowing the
+        sizes of the others. Offsets have gaps for that, and the payloads are shuffled only once.
         """
+        place_in_range = F.monotonically_increasing_id() % 2**33
+        offset = F.spark_partition_id().cast("bigint") * count + place_in_range + first_offset
+        shard = F.pmod(F.xxhash64("routing_key"), F.lit(self._shards)).cast("int")
         return (
-            number_rows(records, [], _ARRIVAL_ORDER, "log_offset")
-            .withColumn("log_offset", F.col("log_offset") + self._last_offset())
-            .withColumn("shard", F.pmod(F.xxhash64("routing_key"), F.lit(self._shards)).cast("int"))
+            records.repartitionByRange(*_ARRIVAL_ORDER)
+            .sortWithinPartitions(*_ARRIVAL_ORDER)
+            .withColumns({"log_offset": offset, "shard": shard})
             .select(*_SCHEMA)
-            .orderBy("shard", "routing_key", "log_offset")
+            .sortWithinPartitions("shard", "routing_key", "log_offset")
         )
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        reader = self.spark.read.schema(ddl(_SCHEMA))
+        return reader.parquet(self.companion("records"), recursiveFileLookup=True)
+
+    def stream(self) -> DataFrame:
+        """Follow the log from its start, in order of offset."""
+        schema = {**LOG_RECORD, "remote_addr": "string"}
+        return stream_folder(self.spark, self.setup().companion("records"), schema)
 
-    def stream(self, any_order: bool = False) -> DataFrame:
-        """Follow the log from its start, in whole appends unless ``any_order`` will do."""
-        return stream_folder(self.table.spark, self.table.setup().location, LOG_RECORD, any_order)
+    def _appends(self) -> Journal:
+        return Journal(Folder(self.spark, self.companion("records")))
 
-    def _last_offset(self) -> int:
-        latest = self.table.read_last_delivery()
-        return 0 if latest is None else latest.agg(F.max("log_offset")).first()[0]
+    def _resets(self) -> int:
+        return int((self._root.last("records-*") or "-0").rpartition("-")[2])

@@ -1,33 +1,62 @@
 """Serving tables as Parquet folders that are safe to write again after a failure.
 
-A table is laid out as ``<path>/contents-<resets>-<rewrites>/delivery=<number>-<token>/``. Every
-write publishes one new folder, so a stop midway leaves the earlier rows readable. Readers use the
-newest ``contents`` folder; older ones are left to the retention policy of the file system. A table
-takes one writer at a time.
+Every write adds one folder ``<path>/data/delivery=<number>-<id>/``, with a segment for each
+partition that it touches. It counts once a page in ``<path>/commits`` lists its segments, so a stop
+midway changes nothing, and of two writers the slower one builds on the other's page. Small segments
+are folded together within their partition, so upkeep follows the change and not the history.
 """
 
 from __future__ import annotations
 
 import re
+import time
 import uuid
-from collections.abc import Sequence
+from collections import deque
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from meterflow.functions.time import DAY_MS, utc_date
 from meterflow.schemas import ARCHIVE, STATISTICS, Schema, ddl
 from meterflow.sources.folders import Folder
+from meterflow.sources.journal import Journal
 
-COMPACT_AFTER_DELIVERIES = 100
+FOLD_SEGMENTS = 16
+# How long superseded segments stay for readers that are under way.
+GRACE_SECONDS = 3600
+# Tables of windows can be partitioned by this date of ``window_end_ms`` without storing it.
+WINDOW_DATE = "window_date"
 
 SERVING_LAYOUTS = {
-    "archive": {"schema": ARCHIVE, "partition_by": ["event_date"]},
-    "statistics": {"schema": STATISTICS, "key": ["window_end_ms"]},
+    "archive": {"schema": ARCHIVE, "partition_by": "event_date"},
+    "statistics": {"schema": STATISTICS, "key": ["window_end_ms"], "partition_by": WINDOW_DATE},
 }
 
+_KEPT_COMMITS = 100
+
+# For each partition folder, the bytes that each delivery holds of it.
+_Segments = dict[str, dict[str, int]]
+
+
+@dataclass
+class _State:
+    """What a commit records. ``leaving`` is on its way out, under ``leaving_token``."""
+
+    resets: int = 0
+    tokens: dict[str, str] = field(default_factory=dict)
+    segments: _Segments = field(default_factory=dict)
+    leaving: _Segments = field(default_factory=dict)
+    leaving_token: str | None = None
+
 
 class Table:
-    """An append-only table or, given a ``key``, one in which later rows replace earlier ones."""
+    """An append-only table or, given a ``key``, one in which later rows replace earlier ones.
+
+    The key must determine the column that the table is partitioned by, if there is one.
+    """
 
     def __init__(
         self,
@@ -35,107 +64,210 @@ class Table:
         path: str,
         schema: Schema,
         key: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
+        partition_by: str | None = None,
     ):
         self.spark = spark
         self.schema = schema
         self.key = list(key)
-        self._partition_by = list(partition_by)
+        self._partition_by = [partition_by] if partition_by else []
         self._root = Folder(spark, path)
-        self._compactions: list[Folder] = []
+        self._data = self._root / "data"
+        self._commits = Journal(self._root / "commits", _KEPT_COMMITS)
+        self._own: dict[tuple[str, str], Folder] = {}
+        self._retired: deque[tuple[float, Folder]] = deque()
 
     def setup(self, reset: bool = False) -> Table:
         """Create the table if it is absent. With ``reset``, start it again without rows."""
-        resets, rewrites = self._version()
-        self._contents(*((resets + 1, 0) if reset else (resets, rewrites))).create()
+        if reset:
+            self._commit(lambda state, _: _State(state.resets + 1))
+        elif not self._commits.last()[0]:
+            self._commit(lambda state, _: state)
         return self
 
-    @property
-    def location(self) -> str:
-        """The folder that holds the current rows."""
-        return self._current().path
-
     def companion(self, name: str) -> str:
         """A folder for what belongs to the table's rows, such as a checkpoint or a quarantine.
 
         A reset moves on to new companions, so a stream that fills the table starts over with it.
         """
-        return (self._root / f"{name}-{self._version()[0]:06d}").path
+        return (self._root / f"{name}-{self._state()[1].resets:06d}").path
 
     def holds(self, token: str) -> bool:
-        """Whether the delivery with this token has been published."""
-        return self._current().count(f"delivery=??????????-{_checked(token)}") > 0
+        """Whether this is the last token of its ``series_of`` that has been delivered."""
+        return self._state()[1].tokens.get(series_of(token)) == token
 
     def deliver(self, rows: DataFrame, token: str | None = None) -> None:
         """Append the rows, or upsert them if the table has a key. A token is accepted only once.
 
         An upsert writes just the new rows, one per key; ``read`` picks the latest of each key.
         """
-        token = token or uuid.uuid4().hex
-        if self.holds(token):
+        if token and self.holds(token):
             return
-        if self.key and self._delivery_count() >= COMPACT_AFTER_DELIVERIES:
-            self.compact()
-        target = self._current() / _delivery_name(self._delivery_count(), token)
-        target.publish(lambda path: self._write(rows, path))
+        add = self._stage(rows)
+
+        def change(state: _State, number: int) -> _State:
+            if token in state.tokens.values():
+                return state
+            state.tokens |= {series_of(token): token} if token else {}
+            return add(state, number)
+
+        self._commit(change)
+        self._fold(_grown_tail)
 
     def replace(self, rows: DataFrame) -> Table:
         """Swap all of the table's rows for these, which may be computed from the table itself."""
-        self._rewrite(rows, token="all")
+        add = self._stage(rows)
+        self._commit(lambda state, number: add(_State(state.resets, state.tokens), number))
         return self
 
-    def read(self) -> DataFrame:
-        rows = self.spark.read.schema(ddl({**self.schema, "delivery": "string"}))
-        rows = rows.parquet(self.location)
-        if self.key and self._delivery_count() > 1:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("delivery"))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return rows.select(*self.schema)
-
-    def read_last_delivery(self) -> DataFrame | None:
-        name = self._current().last("delivery=*")
-        if name is None:
-            return None
-        return self.spark.read.schema(ddl(self.schema)).parquet(f"{self.location}/{name}")
+    def read(self, days: Iterable[int] | None = None) -> DataFrame:
+        """The rows, or only those of some ``days``, whose folders alone are then listed."""
+        number, state = self._state()
+        if not number:
+            raise FileNotFoundError(f"there is no table at {self._root.path}")
+        if days is None:
+            return self._rows(state.segments)
+        wanted = set(days)
+        return self._rows({p: some for p, some in state.segments.items() if _day(p) in wanted})
+
+    def days(self, from_ms: int | None = None, to_ms: int | None = None) -> list[int]:
+        """The stored dates that meet an inclusive time range, in order, as days since 1970."""
+        low = -np.inf if from_ms is None else from_ms // DAY_MS
+        high = np.inf if to_ms is None else to_ms // DAY_MS
+        stored = map(_day, self._state()[1].segments)
+        return sorted(day for day in stored if day is not None and low <= day <= high)
 
     def compact(self) -> None:
-        """Fold the deliveries into one of evenly sized files.
+        """Fold every partition that has several segments into one of evenly sized files."""
+        self._fold(lambda sizes: sizes)
+
+    def expire(self, first_day: int, receive: Callable[[DataFrame, list[int], str], None]) -> None:
+        """Remove the dates before ``first_day``, once ``receive`` has had their rows and days.
 
-        The last token is kept, since a restarted stream may deliver that batch again. Of the folds
-        made in this run, the one before stays for readers that are under way.
+        If this stops midway, the next call hands over the same rows under the same token first.
         """
-        last = self._current().last("delivery=*")
-        if last is None or self.read().isEmpty():
-            return
-        if set(self.spark.read.parquet(self.location).columns) != {*self.schema, "delivery"}:
-            raise ValueError(f"{self.location} holds other columns than {list(self.schema)}")
-        rows = self.read().hint("rebalance", *self._partition_by)
-        self._compactions.append(self._rewrite(rows, token=last.partition("-")[2]))
-        if len(self._compactions) > 2:
-            self._compactions.pop(0).discard()
-
-    def _rewrite(self, rows: DataFrame, token: str) -> Folder:
-        resets, rewrites = self._version()
-        contents = self._contents(resets, rewrites + 1)
-        contents.publish(lambda path: self._write(rows, f"{path}/{_delivery_name(0, token)}"))
-        return contents
-
-    def _write(self, rows: DataFrame, path: str) -> None:
-        typed = rows.select([F.col(name).cast(kind) for name, kind in self.schema.items()])
-        typed.write.partitionBy(self._partition_by).parquet(path)
 
-    def _version(self) -> tuple[int, int]:
-        _, resets, rewrites = (self._root.last("contents-*") or "contents-0-0").split("-")
-        return int(resets), int(rewrites)
+        def set_aside(state: _State, _: int) -> _State:
+            if not state.leaving:
+                old = [p for p in state.segments if _day(p) is not None and _day(p) < first_day]
+                state.leaving = {partition: state.segments.pop(partition) for partition in old}
+                state.leaving_token = f"expiry-{uuid.uuid4().hex}"
+            return state
+
+        def release(state: _State, _: int) -> _State:
+            if state.leaving_token == handed.leaving_token:
+                state.leaving = {}
+            return state
+
+        while (handed := self._commit(set_aside)).leaving:
+            receive(self._rows(handed.leaving), [*map(_day, handed.leaving)], handed.leaving_token)
+            self._commit(release, grace_seconds=0)
+
+    def obsolete(self) -> list[str]:
+        """The segment folders that earlier runs have superseded, for their owner to delete."""
+        number, state = self._state()
+        in_use = _pairs(state.segments) | _pairs(state.leaving)
+        return [
+            (self._data / delivery / partition).path
+            for delivery in self._data.names("delivery=*")
+            if delivery < _delivery_prefix(number)
+            for partition in (self._data / delivery).names("*=*") or [""]
+            if (partition, delivery) not in in_use
+        ]
+
+    def _state(self) -> tuple[int, _State]:
+        number, entry = self._commits.last()
+        return number, _State(**entry)
+
+    def _commit(
+        self, change: Callable[[_State, int], _State], grace_seconds: float | None = None
+    ) -> _State:
+        """Record a change of the latest state under the next number, until no writer is faster."""
+        while True:
+            number, state = self._state()
+            state = change(state, number + 1)
+            if self._commits.append(number + 1, lambda _, entry=vars(state): entry):
+                self._retire(state, GRACE_SECONDS if grace_seconds is None else grace_seconds)
+                return state
+
+    def _stage(self, rows: DataFrame) -> Callable[[_State, int], _State]:
+        """Write the rows out of sight. Returns the change that files them under a number."""
+        typed = rows.select([F.col(name).cast(kind) for name, kind in self.schema.items()])
+        folder = self._data / f"_staging-{uuid.uuid4().hex}"
+        folder.fill(self._partitioned(typed).write.partitionBy(self._partition_by).parquet)
+        partitions = folder.names("*=*") if self._partition_by else [""]
+        sizes = {partition: (folder / partition).size() for partition in partitions}
+
+        def add(state: _State, number: int) -> _State:
+            nonlocal folder
+            delivery = _delivery_prefix(number) + uuid.uuid4().hex
+            folder = folder.move_to(self._data / delivery)
+            for partition, size in sizes.items():
+                state.segments.setdefault(partition, {})[delivery] = size
+            self._own |= {(partition, delivery): folder for partition in sizes or [""]}
+            return state
+
+        return add
+
+    def _fold(self, choose: Callable[[dict[str, int]], dict[str, int]]) -> None:
+        """Rewrite the newest segments that ``choose`` picks of each partition as one.
+
+        The fold takes the number of the commit that it read, so later upserts still override it.
+        """
+        read_at, state = self._state()
+        chosen = {p: some for p, sizes in state.segments.items() if len(some := choose(sizes)) > 1}
+        if not chosen:
+            return
+        stored = self.spark.read.parquet(self._paths(chosen)[0]).columns
+        if set(stored) != self.schema.keys() - self._partition_by:
+            raise ValueError(f"{self._root.path} holds other columns than {list(self.schema)}")
+        rows = self._partitioned(self._rows(chosen))
+        add = self._stage(rows.hint("rebalance", *self._partition_by))
+
+        def swap(state: _State, _: int) -> _State:
+            if not _pairs(chosen) <= _pairs(state.segments):
+                return state
+            for partition, delivery in _pairs(chosen):
+                del state.segments[partition][delivery]
+            return add(state, read_at)
+
+        self._commit(swap)
+
+    def _retire(self, state: _State, grace_seconds: float) -> None:
+        """Remove the segments that this object wrote, some time after they went out of use."""
+        for partition, delivery in self._own.keys() - _pairs(state.segments) - _pairs(state.leaving):
+            folder = self._own.pop((partition, delivery))
+            unused = folder / partition if folder in self._own.values() else folder
+            if grace_seconds:
+                self._retired.append((time.monotonic() + grace_seconds, unused))
+            else:
+                unused.discard()
+        while self._retired and self._retired[0][0] < time.monotonic():
+            self._retired.popleft()[1].discard()
+
+    def _rows(self, segments: _Segments) -> DataFrame:
+        """Only the rows of partitions with several segments need to be ranked."""
+        layered = {p: some for p, some in segments.items() if self.key and len(some) > 1}
+        rows = self._scan({p: some for p, some in segments.items() if p not in layered})
+        if layered:
+            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("delivery"))
+            ranked = self._scan(layered).withColumn("_age", F.row_number().over(newest_first))
+            rows = rows.unionByName(ranked.where("_age = 1"), allowMissingColumns=True)
+        return rows.select(*self.schema)
 
-    def _contents(self, resets: int, rewrites: int) -> Folder:
-        return self._root / f"contents-{resets:06d}-{rewrites:010d}"
+    def _scan(self, segments: _Segments) -> DataFrame:
+        schema = {**self.schema, "delivery": "string"}
+        if not segments:
+            nothing = F.lit(None).cast(f"struct<{ddl(schema)}>").alias("row")
+            return self.spark.range(0).select(nothing).select("row.*").limit(0)
+        reader = self.spark.read.schema(ddl(schema)).option("basePath", self._data.path)
+        return reader.parquet(*self._paths(segments))
 
-    def _current(self) -> Folder:
-        return self._contents(*self._version())
+    def _paths(self, segments: _Segments) -> list[str]:
+        return [(self._data / delivery / p).path for p, delivery in sorted(_pairs(segments))]
 
-    def _delivery_count(self) -> int:
-        return self._current().count("delivery=*")
+    def _partitioned(self, rows: DataFrame) -> DataFrame:
+        is_derived = WINDOW_DATE in self._partition_by
+        return rows.withColumn(WINDOW_DATE, utc_date("window_end_ms")) if is_derived else rows
 
 
 def serving_table(spark: SparkSession, path: str, layout: str) -> Table:
@@ -145,17 +277,45 @@ def serving_table(spark: SparkSession, path: str, layout: str) -> Table:
     return Table(spark, path, **SERVING_LAYOUTS[layout])
 
 
-def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def companion_table(table: Table, name: str, schema: Schema) -> Table:
+    """A table that belongs to another one's rows. It is empty if nothing has been put there."""
+    return Table(table.spark, table.companion(name), schema).setup()
+
+
+def replace_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Store the rows as the whole contents of the table at ``path``, and read them back."""
     table = Table(rows.sparkSession, path, dict(rows.dtypes), partition_by=partition_by)
     return table.replace(rows).read()
 
 
-def _delivery_name(number: int, token: str) -> str:
-    return f"delivery={number:010d}-{token}"
-
-
-def _checked(token: str) -> str:
+def series_of(token: str) -> str:
+    """What stands before a token's last dash. A writer only ever repeats the last of a series."""
     if not re.fullmatch(r"[\w-]+", token, re.ASCII):
         raise ValueError(f"a token holds only letters, digits, '_' and '-': {token!r}")
-    return token
+    return token.rpartition("-")[0]
+
+
+def _grown_tail(sizes: dict[str, int]) -> dict[str, int]:
+    """The segments from the first that is no larger than all later ones, if they are many.
+
+    A row is thus rewritten only when its segment at least doubles.
+    """
+    tail = dict(sorted(sizes.items()))
+    for delivery, size in list(tail.items()):
+        if 2 * size <= sum(tail.values()):
+            break
+        del tail[delivery]
+    return tail if len(tail) >= FOLD_SEGMENTS else {}
+
+
+def _pairs(segments: _Segments) -> set[tuple[str, str]]:
+    return {(partition, delivery) for partition, some in segments.items() for delivery in some}
+
+
+def _delivery_prefix(number: int) -> str:
+    return f"delivery={number:010d}-"
+
+
+def _day(partition: str) -> int | None:
+    date = re.search(r"=\+?(-?\d+-\d\d-\d\d)$", partition)
+    return int(np.datetime64(date[1], "D").astype(np.int64)) if date else None

@@ -5,16 +5,22 @@ writes is therefore published under the batch's token or number, and is kept if
 """
 
 import sys
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from meterflow.session import set_defaults, shuffle_partitions
 from meterflow.sources.folders import Folder
+from meterflow.sources.journal import Journal
+from meterflow.sources.keyed_log import KeyedLog
 from meterflow.sources.scratch import held, scratch_folder
 from meterflow.sources.tables import Table
+from meterflow.streaming.thinning import extremes
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -24,6 +30,8 @@ _STATE_SETTINGS = {
     # Merges a busy key's events into sessions before they are shuffled.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -38,6 +46,8 @@ class StreamOptions:
     print_rows: print each result as JSON to the standard error of its executor.
     strict: fail on refused input, once it is in the quarantine, instead of carrying on.
     rebalance: spread the input evenly over the workers before decoding it.
+    parallelism: the number of tasks after each shuffle of this job, in place of the session's. A
+        job that resumes keeps the number that it started with.
     """
 
     interval_seconds: float = 10
@@ -48,11 +58,12 @@ class StreamOptions:
     print_rows: bool = False
     strict: bool = False
     rebalance: bool = False
+    parallelism: int | None = None
 
     def spread(self, stream: DataFrame) -> DataFrame:
         if not self.rebalance:
             return stream
-        return stream.repartition(shuffle_partitions(stream.sparkSession))
+        return stream.repartition(self.parallelism or shuffle_partitions(stream.sparkSession))
 
 
 CONTINUOUS = StreamOptions()
@@ -61,49 +72,68 @@ CATCH_UP = StreamOptions(until_caught_up=True)
 
 @dataclass(frozen=True)
 class MicroBatch:
+    """If the ``size`` is known, the rows are cached."""
+
     rows: DataFrame
     number: int
     token: str
+    size: int | None = None
+
 
+class StreamJob[Target: (Table, KeyedLog)]:
+    """A target table together with the saved progress of the stream that fills it.
 
-class StreamJob:
-    """A target table together with the saved progress of the stream that fills it."""
+    A row with a ``refusal``, as the decoders mark it, goes to the quarantine and no further.
+    """
 
-    def __init__(self, table: Table, options: StreamOptions):
+    def __init__(self, table: Target, options: StreamOptions):
         self._table, self._options = table, options
         if options.store:
             table.setup(options.reset)
         is_kept = options.store and options.resume
         path = table.companion("progress") if is_kept else scratch_folder(table.spark, "progress")
         self._progress = Folder(table.spark, path)
+        self._positions = Journal(self.state_folder("position"), keep=2)
+        self._order: Sequence[str] = ()
+        self._bypasses: list[DataFrame] = []
+        self._sides: dict[str, Table] = {}
 
     def state_folder(self, name: str) -> Folder:
         return self._progress / "carried" / name
 
+    def take_in(self, stream: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+        """The rows without a refusal. The others bypass the job's logic on their way to ``run``."""
+        self.expect_order(stream, order)
+        if "refusal" not in stream.columns:
+            return stream
+        self._bypasses.append(stream.select("refusal").dropna())
+        return stream.where(F.col("refusal").isNull()).drop("refusal")
+
+    def expect_order(self, stream: DataFrame, order: Sequence[str]) -> None:
+        """Fail, before anything is written, on a batch that goes back in all these columns."""
+        self._order = order
+        if order:
+            bounds = extremes(stream.select(*order))
+            self._bypasses.append(bounds.select(F.struct(*order).alias("_bound")))
+
     def run(
         self,
         stream: DataFrame,
         handle: Callable[[MicroBatch], None] | None = None,
         output_mode: str = "append",
-    ) -> Table:
+    ) -> Target:
         """Pass each micro-batch to ``handle``, or straight to the table, until the stream ends."""
         spark = stream.sparkSession
-        set_defaults(spark, _STATE_SETTINGS)
+        handle = handle or (lambda batch: self.emit(batch.rows, batch.token))
+        for bypass in self._bypasses:
+            stream = stream.unionByName(bypass, allowMissingColumns=True)
 
         def on_batch(rows: DataFrame, number: int) -> None:
             query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            token = f"{query_id}-{number}"
-            if handle:
-                handle(MicroBatch(rows, number, token))
-            else:
-                self.emit(rows, token)
+            self._screen(MicroBatch(rows, number, f"{query_id}-{number}"), handle)
 
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
-        if self._options.until_caught_up:
-            writer = writer.trigger(availableNow=True)
-        else:
-            writer = writer.trigger(processingTime=f"{self._options.interval_seconds} seconds")
-        writer.option("checkpointLocation", self._progress.path).start().awaitTermination()
+        self._start(spark, writer).awaitTermination()
         return self._table
 
     def emit(self, rows: DataFrame, token: str | None = None) -> None:
@@ -112,8 +142,7 @@ class StreamJob:
             self._store(rows, token)
             return
         with held(rows):
-            lines = rows.select(F.to_json(F.struct("*")))
-            lines.foreach(lambda line: sys.stderr.write(f"{line[0]}\n"))
+            _print(rows)
             self._store(rows, token)
 
     def quarantine(self, refused: DataFrame, token: str | None) -> None:
@@ -125,15 +154,70 @@ class StreamJob:
 
     def set_aside(self, name: str, rows: DataFrame, token: str | None) -> None:
         """Append cached rows, if there are any, to the companion table of this name."""
-        if not self._options.store:
+        if self._options.store and not rows.isEmpty():
+            side = Table(self._table.spark, self._table.companion(name), dict(rows.dtypes))
+            self._sides.setdefault(name, side).deliver(rows, token)
+
+    def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+        """A stream copies the session's settings as it starts, so they are changed only for that."""
+        set_defaults(spark, _STATE_SETTINGS)
+        if self._options.until_caught_up:
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=f"{self._options.interval_seconds} seconds")
+        with _STARTING:
+            usual = spark.conf.get(_PARTITIONS)
+            spark.conf.set(_PARTITIONS, self._options.parallelism or usual)
+            try:
+                return writer.option("checkpointLocation", self._progress.path).start()
+            finally:
+                spark.conf.set(_PARTITIONS, usual)
+
+    def _screen(self, batch: MicroBatch, handle: Callable[[MicroBatch], None]) -> None:
+        """Deal with the refusals and bounds in a batch, and hand on any other rows."""
+        notes = [name for name in ("refusal", "_bound") if name in batch.rows.columns]
+        if not notes:
+            handle(batch)
+            return
+        with held(batch.rows) as rows:
+            spans = (F.array(F.min(f"_bound.{n}"), F.max(f"_bound.{n}")) for n in self._order)
+            counts = F.struct(*(F.count(name).alias(name) for name in notes))
+            size, noted, *spans = rows.agg(F.count("*"), counts, *spans).first()
+            if spans and noted["_bound"]:
+                self._advance(batch.number, dict(zip(self._order, spans)))
+            if "refusal" in notes and noted["refusal"]:
+                self.quarantine(rows.dropna(subset="refusal").select("refusal.*"), batch.token)
+            if size := size - sum(noted):
+                others = rows.where(" and ".join(f"{name} is null" for name in notes))
+                handle(MicroBatch(others.drop(*notes), batch.number, batch.token, size))
+
+    def _advance(self, number: int, spans: Mapping[str, Sequence[int]]) -> None:
+        """Record how far the input has come, given each order column's least and greatest value."""
+        page, last = self._positions.last()
+        if last.get("batch") == number:
             return
-        side = Table(self._table.spark, self._table.companion(name), dict(rows.dtypes)).setup()
-        if rows.count():
-            side.deliver(rows, token)
+        if last and all(low < last["reached"][name] for name, (low, _) in spans.items()):
+            raise ValueError(f"the input goes backwards: {spans} follows {last['reached']}")
+        reached = {name: high for name, (_, high) in spans.items()}
+        self._positions.append(page + 1, lambda _: {"batch": number, "reached": reached})
 
     def _store(self, rows: DataFrame, token: str | None) -> None:
         if self._options.store and not (token and self._table.holds(token)):
             self._table.deliver(rows, token)
         else:
             # Spark saves the state of its operators only for a batch whose rows were all read.
-            rows.write.format("noop").mode("append").save()
+            _drain(rows)
+
+
+def _print(rows: DataFrame) -> None:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sys.stderr.writelines(batch[0].to_pylist())
+            yield batch[:0]
+
+    lines = rows.select(F.concat(F.to_json(F.struct("*")), F.lit("\n")).alias("line"))
+    _drain(lines.mapInArrow(write, lines.schema))
+
+
+def _drain(rows: DataFrame) -> None:
+    rows.write.format("noop").mode("append").save()

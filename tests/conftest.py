@@ -30,13 +30,29 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def data_root():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def tiny_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def data_dir(data_root):
+    return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def tiny_dir(data_root):
+    return f"{data_root}/sf0.001"
+
+
+@pytest.fixture
+def plan_of(capsys):
+    def explain(frame):
+        frame.explain("formatted")
+        return capsys.readouterr().out
+
+    return explain
 
 
 @pytest.fixture

@@ -52,6 +52,19 @@ def test_from_the_log_to_the_dashboards(spark, home):
     assert sum(total for (total,) in windows) == pytest.approx(60, abs=1e-3)
 
 
+def test_audit_search_and_expiry(spark, home, tmp_path, capsys):
+    recorded = len(lines_in(home / "recording"))
+    run(f"audit --source {home}/posts --output {tmp_path}")
+    account = Table(spark, tmp_path / "audit", {"archived": "bigint", "late": "bigint"})
+    assert tuples(account.read()) == [(recorded, 0)]
+    run(f"latest --archive {tmp_path}/archive --limit 1")
+    assert f"|{NOW + 4_200_000}|dropoff" in capsys.readouterr().out
+    run(f"expire --archive {tmp_path}/archive --summary {tmp_path}/days --first-day 2024-01-11")
+    assert capsys.readouterr().out.endswith("event_date=2024-01-10\n")
+    summary = tuples(Table(spark, tmp_path / "days", {"events": "bigint"}).read())
+    assert sum(events for (events,) in summary) == recorded
+
+
 @pytest.mark.parametrize("mode", RUN_MODES)
 def test_every_run_mode_follows_the_log(spark, home, tmp_path, mode):
     options = "--until-caught-up --print-rows --strict"

@@ -27,6 +27,16 @@ def test_numbers_may_be_quoted_missing_or_fractional(spark):
     ]
 
 
+def test_a_number_in_a_text_field_keeps_its_spelling(spark):
+    literals = ["12345678.5", "1.50", "1e2", "-0", "0", "1E400", "1234567890" * 5]
+    others = r'"note":"\"trip_id\":2.0","inner":{"trip_id":3.0},"tip_amount":-1.5e0'
+    payloads = [f'{{{others},"trip_id": {literal}}}'.encode() for literal in [*literals, '"7.0"']]
+    expected = [(literal,) for literal in [*literals, "7.0"]]
+    assert decoded(spark, payloads, "trip_id") == expected
+    archived = tuples(archive_rows(log(spark, payloads)), "log_offset", "trip_id")
+    assert [row[1:] for row in archived] == expected
+
+
 def test_locations(spark):
     places = [None, {}, {"lat": "40.5", "lon": None}]
     assert decoded(spark, [{"location": place} for place in places], "reason", "lat", "lon") == [

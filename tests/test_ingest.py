@@ -1,8 +1,7 @@
 import json
 import math
 from collections import Counter, defaultdict
-from itertools import groupby
-from pathlib import Path
+from itertools import groupby, pairwise
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +10,7 @@ from meterflow.plans import ingest as queries
 from meterflow.sources.captures import read_capture
 from meterflow.sources.keyed_log import KeyedLog
 from meterflow.streaming.ingest import ingest, rejects_of
-from tests.support import capture, dicts, sql_rows, tuples
+from tests.support import capture, dicts, setting, sql_rows, tuples
 
 SENDER = "192.0.2.9"
 
@@ -63,12 +62,43 @@ def test_refusals_leave_the_rest_alone(spark, tmp_path):
     ]
 
 
-def test_half_characters_do_not_stop_ingest(spark, tmp_path):
+def test_half_characters_are_logged_as_they_were_posted(spark, tmp_path):
     # The broken escapes are made up for the test.
     intact = "😀 \\ud83d " * 5000
     body = json.dumps({"\ud83d": 1, "\ude00": 2, "k": intact})
     [record] = dicts(ingested(spark, tmp_path, [body], "k").read())
-    assert json.loads(record["payload"]) == {"?": 2, "k": intact, "remote_addr": SENDER}
+    assert json.loads(record["payload"]) == json.loads(body) | {"remote_addr": SENDER}
+
+
+def test_numbers_of_any_size_keep_their_values(spark, tmp_path):
+    ids = ["1234567890" * 4 + end for end in ("123", "124")] + ["1e400", "-1.5E-999", "0." + "3" * 50]
+    bodies = [f'{{ "k" : {number}, "remote_addr": [1, "\\u00e9 :"] }}' for number in ids]
+    shown = ("log_offset", "routing_key", "payload", "sender_replaced")
+    assert [row[1:] for row in tuples(ingested(spark, tmp_path, bodies, "k").read(), *shown)] == [
+        (number, f'{{"k":{number},"remote_addr":"{SENDER}"}}'.encode(), True) for number in ids
+    ]
+
+
+def test_good_elements_survive_oversized_neighbours(spark, tmp_path):
+    # The oversized values are made up for the test.
+    def nested(depth):
+        return '{"a":' + "[" * depth + "]" * depth + "}"
+
+    oversized = [nested(1001), json.dumps({"n" * 50_001: 1}), '{"a":' + "7" * 1001 + "}"]
+    unusable = [nested(200_000), "7" * 1001, '{"a":NaN,"b":"' + "x" * 1000 + '"}', "[" * 200_000]
+    bodies = [f'[{{"k":"\\u006fk"}}, {neighbour}]' for neighbour in oversized + unusable]
+    log = ingested(spark, tmp_path, bodies, "k")
+    logged = tuples(log.read(), "element_no", "request_id", "routing_key", "payload")
+    assert [row[:3] for row in logged[:5]] == [(0, number, '"ok"') for number in range(5)]
+    assert [row[3].decode() for row in logged[5:]] == [
+        f'{text.replace(" ", "")[:-1]},"remote_addr":"{SENDER}"}}' for text in oversized
+    ]
+    assert tuples(rejects_of(log).read(), "request_id", "element_no", "reason") == [
+        (3, 1, "too_deep"),
+        (4, 1, "not_object"),
+        (5, -1, "malformed"),
+        (6, -1, "malformed"),
+    ]
 
 
 def test_logged_messages_equal_the_posted_events(spark, data_dir):
@@ -85,16 +115,21 @@ def test_logged_messages_equal_the_posted_events(spark, data_dir):
 
 
 def test_files_keep_each_key_together_and_in_arrival_order(spark, data_dir, small_slices, tmp_path):
-    log = ingest(read_capture(spark, data_dir, "gateway_requests"), KeyedLog(spark, tmp_path))
-    parts = sorted(Path(log.table.location).rglob("part-*"))
-    records = [record for part in parts for record in pq.ParquetFile(part).read().to_pylist()]
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        ingest(read_capture(spark, data_dir, "gateway_requests"), KeyedLog(spark, tmp_path))
+    parts = sorted(tmp_path.glob("records-*/*/*/part-*"), key=lambda part: part.stat().st_mtime_ns)
+    files = [pq.ParquetFile(part).read().to_pylist() for part in parts]
+    records = sum(files, [])
 
     def arrival(record):
         return record["arrival_ms"], record["request_id"], record["element_no"]
 
-    runs = [list(run) for _, run in groupby(records, key=lambda record: record["routing_key"])]
-    assert len(runs) == len({record["routing_key"] for record in records})
-    assert all(run == sorted(run, key=arrival) for run in runs)
+    for file in files:
+        runs = [list(run) for _, run in groupby(file, key=lambda record: record["routing_key"])]
+        assert len(runs) == len({record["routing_key"] for record in file})
+        assert all(run == sorted(run, key=arrival) for run in runs)
+    assert len(files) == 8
+    assert all(max(map(arrival, a)) < min(map(arrival, b)) for a, b in pairwise(files))
     offsets = [record["log_offset"] for record in sorted(records, key=arrival)]
     assert offsets == sorted(set(offsets))
 

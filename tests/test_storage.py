@@ -3,10 +3,12 @@ import gzip
 import pytest
 from pyspark.sql import functions as F
 
+from meterflow.functions.time import DAY_MS
 from meterflow.jobs.serving import compact_archive
-from meterflow.sources import scratch, tables
+from meterflow.sources import journal, scratch, tables
 from meterflow.sources.captures import read_capture
 from meterflow.sources.folders import Folder
+from meterflow.sources.journal import Journal
 from meterflow.sources.lines import read_lines
 from meterflow.sources.tables import Table, serving_table
 from tests.support import setting, tuples
@@ -28,13 +30,85 @@ def test_a_token_is_delivered_once(spark, tmp_path):
 
 
 def test_upserts_replace_by_key_across_compactions(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "COMPACT_AFTER_DELIVERIES", 2)
+    monkeypatch.setattr(tables, "FOLD_SEGMENTS", 3)
+    monkeypatch.setattr(tables, "GRACE_SECONDS", 0)
     table = Table(spark, tmp_path, PAIRS, key=["key"]).setup()
     for step in range(6):
         table.deliver(pairs(spark, (step, "first"), (step - 1, None), (None, str(step))))
     replaced = [(key, None) for key in range(-1, 5)]
     assert tuples(table.read()) == [(None, "5"), *replaced, (5, "first")]
-    assert len(list(tmp_path.glob("contents-*"))) == 3
+    assert len(list(tmp_path.glob("data/*"))) <= 3
+
+
+def windows(spark, *ends_and_counts):
+    rows = spark.createDataFrame(ends_and_counts, "window_end_ms long, events long").coalesce(1)
+    return rows.selectExpr("*", "0d tip_sum", "0d total_sum", "0d tip_percent")
+
+
+def test_folding_leaves_untouched_days_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "FOLD_SEGMENTS", 3)
+    table = serving_table(spark, tmp_path, "statistics")
+    table.deliver(windows(spark, (-1, 1), (DAY_MS, 1)))
+    untouched = table.read([-1]).inputFiles()
+    for count in (2, 3):
+        table.deliver(windows(spark, (DAY_MS, count)))
+    assert table.days() == [-1, 1] and table.days(0, DAY_MS) == [1]
+    assert table.read([-1]).inputFiles() == untouched and len(table.read([1]).inputFiles()) == 1
+    assert tuples(table.read(), "window_end_ms", "events") == [(-1, 1), (DAY_MS, 3)]
+    assert [path.rpartition("=")[2] for path in table.obsolete()] == ["1970-01-02"] * 3
+
+
+def test_small_deliveries_are_folded_without_a_large_base(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "FOLD_SEGMENTS", 3)
+    table = Table(spark, tmp_path, PAIRS, key=["key"])
+    table.deliver(spark.range(50_000).selectExpr("id key", "md5(string(id)) value"))
+    base = set(table.read().inputFiles())
+    for value in "abc":
+        table.deliver(pairs(spark, (7, value)))
+    assert len(set(table.read().inputFiles()) ^ base) == 1
+    assert tuples(table.read().where("key = 7")) == [(7, "c")]
+
+
+@pytest.mark.parametrize("write", [Table.compact, lambda t: t.deliver(pairs(t.spark, (2, "b")))])
+def test_a_second_writer_loses_no_rows(spark, tmp_path, monkeypatch, write):
+    first, second = (Table(spark, tmp_path, PAIRS, key=["key"]) for _ in range(2))
+    first.deliver(pairs(spark, (1, "old")))
+    first.deliver(pairs(spark, (2, "b")))
+    append = Journal.append
+
+    def let_the_other_go_first(*arguments):
+        monkeypatch.undo()
+        second.deliver(pairs(spark, (1, "new"), (3, "c")))
+        return append(*arguments)
+
+    monkeypatch.setattr(Journal, "append", let_the_other_go_first)
+    write(first)
+    assert tuples(first.read()) == [(1, "new"), (2, "b"), (3, "c")]
+
+
+def test_a_page_goes_to_one_writer_even_if_both_find_it_free(spark, tmp_path, monkeypatch):
+    pages = Journal(Folder(spark, tmp_path))
+    assert pages.append(1, lambda _: {"by": "first"})
+    assert not pages.append(1, lambda _: {"by": "second"})
+    monkeypatch.setattr(Folder, "exists", lambda _: False)
+    assert not pages.append(1, lambda _: {"by": "third"})
+    assert pages.last() == (1, {"by": "first"})
+
+
+def test_a_write_lists_neither_all_deliveries_nor_all_commits(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(journal, "PAGES_PER_GROUP", 3)
+    table, listed, matches = Table(spark, tmp_path, PAIRS), [], Folder._matches
+    rows = spark.sql("select 1L as key, 'a' as value")
+    for _ in range(7):
+        table.deliver(rows)
+    monkeypatch.setattr(Folder, "_matches", lambda *a: listed.append(matches(*a)) or listed[-1])
+    table.deliver(rows, "query-1")
+    assert max(map(len, listed)) == 3 and table.read().count() == 8
+
+
+def test_reading_an_absent_table_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        Table(spark, tmp_path, PAIRS).read()
 
 
 def test_compaction_keeps_the_rows_and_remembers_the_last_batch(spark, tmp_path):
@@ -48,7 +122,8 @@ def test_compaction_keeps_the_rows_and_remembers_the_last_batch(spark, tmp_path)
 
 
 def test_a_table_is_not_compacted_under_another_schema(spark, tmp_path):
-    Table(spark, tmp_path, PAIRS).deliver(pairs(spark, (1, "a")))
+    for value in "ab":
+        Table(spark, tmp_path, PAIRS).deliver(pairs(spark, (1, value)))
     with pytest.raises(ValueError, match="other columns"):
         serving_table(spark, tmp_path, "statistics").compact()
 
