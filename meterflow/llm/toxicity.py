@@ -14,12 +14,17 @@ from meterflow.llm.arrays import from_lists, mix, offsets_of, owners_of, row_set
 from meterflow.llm.classifier_chain import Examples, Link, fit_chain, predict_chain
 from meterflow.llm.corpus import bounded_sample, ids_and_bytes
 from meterflow.llm.tasks import Columns, collect_batch, map_chunks
-from meterflow.llm.texts import Texts
+from meterflow.llm.texts import DIGITS, LETTERS, Spans, Texts, ngrams
 from meterflow.sources.scratch import Steps
 
 # Besides each word, its first so many bytes are terms, which lets inflected forms share evidence.
 STEM_BYTES = range(4, 9)
 
+_STYLE_BYTES = 3
+_SHAPES = bytes.maketrans(
+    LETTERS + DIGITS, bytes(b"aA"[bytes([byte]).isupper()] for byte in LETTERS + DIGITS)
+)
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -125,13 +130,23 @@ def _examples(vocabulary: pd.Index, batch: pa.RecordBatch) -> Examples:
 
 
 def _terms(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of each text's words and stems. A word too short for a stem stands in for it."""
-    texts = Texts.of(batch).lowered()
+    """The hashes of each word, its stems and its style. A word too short stands in for a stem."""
+    texts = Texts.of(batch)
     words = texts.bare_words()
-    heads, lengths = texts.eights()[words.starts], words.ends - words.starts
+    heads, lengths = texts.lowered().eights()[words.starts], words.ends - words.starts
     stems = [
         np.where(lengths >= size, mix((heads << 64 - 8 * size) + size), words.hashes)
         for size in STEM_BYTES
     ]
-    terms = np.column_stack([words.hashes, *stems])
+    terms = np.column_stack([words.hashes, *stems, _styles(texts, words)])
     return terms.ravel(), terms.shape[1] * words.offsets
+
+
+def _styles(texts: Texts, words: Spans) -> np.ndarray:
+    """How each word is written: its case, the marks after it, and if its text keeps repeating."""
+    pairs = ngrams(words.hashes, words.offsets, 2)
+    is_repetitive = 2 * np.diff(row_sets(pairs.hashes, pairs.offsets)[1]) < np.diff(pairs.offsets)
+    owners = owners_of(words.offsets)
+    seen = np.minimum(texts.offsets[owners + 1] - words.ends + 1, _STYLE_BYTES).view(np.uint64)
+    endings = texts.translated(_SHAPES).eights()[words.ends - 1] << 64 - 8 * seen
+    return mix(endings + is_repetitive[owners])
