@@ -118,7 +118,8 @@ class _SeedIndex:
     offsets: np.ndarray
 
     def alignments(self, chunk: pa.RecordBatch) -> Iterator[Columns]:
-        words, excerpts = Texts.of(chunk).bare_words(), self.excerpts
+        texts, excerpts = Texts.of(chunk), self.excerpts
+        words = texts.bare_words()
         pairs = self._passages(words)
         for first in range(0, pairs.shape[1], _PAIRS_PER_STEP):
             sizes, numbers, rows, lows, highs = pairs[:, first : first + _PAIRS_PER_STEP]
@@ -133,8 +134,8 @@ class _SeedIndex:
                 "item_id": excerpts.item_ids.take(numbers[found]),
                 "score": scores[found],
                 "item_words": sizes[found],
-                "start": words.starts[(lows + starts)[found]],
-                "end": words.ends[(lows + ends - 1)[found]],
+                "start": words.starts[(lows + starts)[found]] - texts.offsets[rows[found]],
+                "end": words.ends[(lows + ends - 1)[found]] - texts.offsets[rows[found]],
             }
 
     def _passages(self, words: Spans) -> np.ndarray:
@@ -151,7 +152,8 @@ class _SeedIndex:
         bounds = self.excerpts.offsets
         numbers = bounds.searchsorted(places, "right") - 1
         rows = words.offsets.searchsorted(hits, "right") - 1
-        sizes, first, end = bounds[numbers + 1] - bounds[numbers], *words.offsets[[rows, rows + 1],]
+        sizes = bounds[numbers + 1] - bounds[numbers]
+        first, end = words.offsets[rows], words.offsets[rows + 1]
         room, starts = sizes // 2, hits - (places - bounds[numbers])
         starts -= (starts - first) % room
         lows, highs = np.maximum(starts - room, first), np.minimum(starts + sizes + 2 * room, end)

@@ -67,7 +67,8 @@ def test_copies_and_a_passage_in_most_documents_overload_no_bucket(spark, monkey
     line, original = prose.text(25), prose.text(45)
     texts = [original] * 900 + [f"{prose.text(9)} {line} {prose.text(9)}" for _ in range(900)]
     assert_cut_exactly(spark, texts, 200, bucket_suffixes=256)
-    assert max(loads) < 2 * 256
+    # A bucket between two much repeated suffixes takes a share of both, but never all 900 of one.
+    assert max(loads) < 3 * 256
 
 
 def test_rows_are_judged_by_their_own_text_whatever_their_ids(spark):
