@@ -22,7 +22,7 @@ _KEY = ("event_date", "event_type", "cell")
 
 
 def expire_archive(archive: Table, summary_path: str, first_day: date) -> Table:
-    """Move the days before ``first_day`` out of the archive and into the summary, which is returned.
+    """Move the days before ``first_day`` from the archive into the summary, which is returned.
 
     Events that arrive after their day has expired are added to its summary by the next call. Events
     without a time never expire. The days that stay are neither read nor rewritten, and a call that

@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterflow.schemas import Schema
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -29,3 +31,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def in_few_tasks(rows: DataFrame) -> DataFrame:
     """Bound the number of tasks that read the rows, where one task then merges their results."""
     return rows.coalesce(shuffle_partitions(rows.sparkSession))
+
+
+def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
+    """An empty table, which the optimizer knows to be empty."""
+    nulls = (f"cast(null as {kind}) as `{name}`" for name, kind in schema.items())
+    return spark.range(0).selectExpr(*nulls).limit(0)

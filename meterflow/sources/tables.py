@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.time import DAY_MS, utc_date
 from meterflow.schemas import ARCHIVE, STATISTICS, Schema, ddl
+from meterflow.session import no_rows
 from meterflow.sources.folders import Folder
 from meterflow.sources.journal import Journal
 
@@ -51,6 +52,9 @@ class _State:
     leaving: _Segments = field(default_factory=dict)
     leaving_token: str | None = None
 
+    def in_use(self) -> set[tuple[str, str]]:
+        return _pairs(self.segments) | _pairs(self.leaving)
+
 
 class Table:
     """An append-only table or, given a ``key``, one in which later rows replace earlier ones.
@@ -165,7 +169,7 @@ class Table:
     def obsolete(self) -> list[str]:
         """The segment folders that earlier runs have superseded, for their owner to delete."""
         number, state = self._state()
-        in_use = _pairs(state.segments) | _pairs(state.leaving)
+        in_use = state.in_use()
         return [
             (self._data / delivery / partition).path
             for delivery in self._data.names("delivery=*")
@@ -234,7 +238,7 @@ class Table:
 
     def _retire(self, state: _State, grace_seconds: float) -> None:
         """Remove the segments that this object wrote, some time after they went out of use."""
-        for partition, delivery in self._own.keys() - _pairs(state.segments) - _pairs(state.leaving):
+        for partition, delivery in self._own.keys() - state.in_use():
             folder = self._own.pop((partition, delivery))
             unused = folder / partition if folder in self._own.values() else folder
             if grace_seconds:
@@ -257,8 +261,7 @@ class Table:
     def _scan(self, segments: _Segments) -> DataFrame:
         schema = {**self.schema, "delivery": "string"}
         if not segments:
-            nothing = F.lit(None).cast(f"struct<{ddl(schema)}>").alias("row")
-            return self.spark.range(0).select(nothing).select("row.*").limit(0)
+            return no_rows(self.spark, schema)
         reader = self.spark.read.schema(ddl(schema)).option("basePath", self._data.path)
         return reader.parquet(*self._paths(segments))
 

@@ -159,7 +159,7 @@ class StreamJob[Target: (Table, KeyedLog)]:
             self._sides.setdefault(name, side).deliver(rows, token)
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-        """A stream copies the session's settings as it starts, so they are changed only for that."""
+        """A stream copies the session's settings as it starts, so they change only for that."""
         set_defaults(spark, _STATE_SETTINGS)
         if self._options.until_caught_up:
             writer = writer.trigger(availableNow=True)
