@@ -71,7 +71,8 @@ def test_half_characters_are_logged_as_they_were_posted(spark, tmp_path):
 
 
 def test_numbers_of_any_size_keep_their_values(spark, tmp_path):
-    ids = ["1234567890" * 4 + end for end in ("123", "124")] + ["1e400", "-1.5E-999", "0." + "3" * 50]
+    ids = ["1234567890" * 4 + end for end in ("123", "124")]
+    ids += ["1e400", "-1.5E-999", "0." + "3" * 50]
     bodies = [f'{{ "k" : {number}, "remote_addr": [1, "\\u00e9 :"] }}' for number in ids]
     shown = ("log_offset", "routing_key", "payload", "sender_replaced")
     assert [row[1:] for row in tuples(ingested(spark, tmp_path, bodies, "k").read(), *shown)] == [

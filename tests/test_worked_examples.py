@@ -128,7 +128,8 @@ def test_the_quality_report_counts_each_fault_from_its_bound_on(given, result):
     columns = "trip_key tpep_dropoff_datetime dropoff_latitude dropoff_longitude total_amount"
     shared = sound | ride(BOTTOM, TOP, tpep_pickup_datetime=at(0))
     given("trips", f"{columns} store_and_fwd_flag", *rows, **shared)
-    assert result(preparation.trip_quality_report) == [(date(2015, 3, 1), 1, 4, 1, 1, 2, 2, 1, 1, 2)]
+    counts = (4, 1, 1, 2, 2, 1, 1, 2)
+    assert result(preparation.trip_quality_report) == [(date(2015, 3, 1), 1, *counts)]
 
 
 def test_refunds_take_charges_in_order_of_their_keys(given, result):
@@ -241,7 +242,8 @@ def test_the_net_flow_starts_anew_at_midnight(given, result):
 
 def test_flows_take_durations_by_place_and_count_the_way_back(given, result):
     rows = [(minutes, BOTTOM, TOP) for minutes in (4, 1, 3, 2, 0)] + [(9, TOP, BOTTOM)]
-    rows = [(at(0), at(minutes), *p, *q) for minutes, p, q in [*rows, (1, TOP, TOP), (1, ZERO, TOP)]]
+    rows += [(1, TOP, TOP), (1, ZERO, TOP)]
+    rows = [(at(0), at(minutes), *p, *q) for minutes, p, q in rows]
     given("trips", f"{TIMES} {PLACES}", *rows, total_amount=2.0)
     assert result(traffic.origin_destination_flows) == [
         ("000000", "zzzzzz", 4, 120, 240, 0, 8, 0, 1),
