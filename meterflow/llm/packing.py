@@ -14,6 +14,7 @@ from meterflow.llm.differencing import fill_windows
 from meterflow.llm.tasks import Columns, map_groups
 from meterflow.llm.texts import Texts
 from meterflow.llm.tokenizer import ID_TYPE, TextEncoder
+from meterflow.session import shuffle_partitions
 
 SEQUENCE_TOKENS = 2048
 
@@ -42,9 +43,11 @@ def pack_documents(
     """
     texts = ids_and_bytes(docs)
     size = texts.agg(F.sum(F.length("text") + _ROW_BYTES)).first()[0] or 0
-    group = F.pmod(F.xxhash64("doc_id", "text"), size // group_bytes + 1)
+    groups = size // group_bytes + 1
+    dealt = texts.withColumn("group", F.pmod(F.xxhash64("doc_id", "text"), groups).cast("int"))
+    dealt = dealt.repartitionById(min(groups, shuffle_partitions(docs.sparkSession)), "group")
     pack = partial(_pack_group, docs.sparkSession.sparkContext.broadcast(encoder), capacity, pad_id)
-    return map_groups(texts.withColumn("group", group), "group", pack, _SEQUENCES)
+    return map_groups(dealt, "group", pack, _SEQUENCES)
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:
