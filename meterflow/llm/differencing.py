@@ -5,6 +5,8 @@ from collections.abc import Sequence
 
 # The sum of a window, and the numbers of the items in it.
 Window = tuple[int, list[int]]
+# The number of an item, and where a part of it starts and how long that is.
+Part = tuple[int, int, int]
 
 
 def difference(sizes: Sequence[int], items: Sequence[int], count: int) -> list[Window]:
@@ -31,22 +33,38 @@ def difference(sizes: Sequence[int], items: Sequence[int], count: int) -> list[W
     return partitions[0][3]
 
 
-def fill_windows(sizes: Sequence[int], capacity: int) -> list[list[int]]:
+def fill_windows(sizes: Sequence[int], capacity: int, max_padding: float) -> list[list[Part]]:
     """Put items of at most ``capacity`` into few windows, none of which exceeds it.
 
     Differencing starts with the fewest windows that could do. While one overflows, the windows that
-    are within a hundredth of full are set aside, and the rest is spread again over a raised count.
+    are within a hundredth of full are set aside and the rest is spread again, over a raised count
+    if none was. Once more windows would add over ``max_padding`` of the total, overflowing windows
+    pass on their excess as a new item instead. With infinite padding, no item is ever cut.
     """
+    sizes, origins = list(sizes), [(item, 0) for item in range(len(sizes))]
+    affordable = sum(sizes) / capacity * (1 + max_padding)
     done = [[item] for item, size in enumerate(sizes) if size == capacity]
     items = [item for item, size in enumerate(sizes) if size < capacity]
     nearly_full, count = range(capacity - capacity // 100, capacity + 1), 0
+
+    def trimmed(total: int, members: list[int]) -> list[Window]:
+        excess, longest = total - capacity, max(members, key=sizes.__getitem__)
+        if not 0 < excess < sizes[longest]:
+            return [(total, members)]
+        sizes[longest] -= excess
+        origins.append((origins[longest][0], origins[longest][1] + sizes[longest]))
+        sizes.append(excess)
+        return [(capacity, members), (excess, [len(sizes) - 1])]
+
     while items:
         count = max(count, -(-sum(sizes[item] for item in items) // capacity))
         windows = difference(sizes, items, count)
-        if max(total for total, _ in windows) <= capacity:
-            return done + [members for _, members in windows]
-        full = [members for total, members in windows if total in nearly_full]
-        items = [item for total, members in windows if total not in nearly_full for item in members]
+        accepted = nearly_full if max(windows)[0] > capacity else range(capacity + 1)
+        is_stuck = all(total not in accepted for total, _ in windows)
+        if is_stuck and len(done) + count + 1 > affordable:
+            windows = [part for window in windows for part in trimmed(*window)]
+        full = [members for total, members in windows if total in accepted]
+        items = [item for total, members in windows if total not in accepted for item in members]
         count = count - len(full) if full else count + 1
         done += full
-    return done
+    return [[(*origins[item], sizes[item]) for item in members] for members in done]

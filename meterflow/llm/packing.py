@@ -30,14 +30,16 @@ def pack_documents(
     capacity: int = SEQUENCE_TOKENS,
     pad_id: int = 0,
     group_bytes: int = 4 * 2**20,
+    max_padding: float = 0.01,
 ) -> DataFrame:
     """One row per sequence: ``sequence_id``, ``n_tokens``, ``ids`` and the ``pieces`` in it.
 
-    A document is cut only where it must be, after every ``capacity`` ids. A hash deals documents
-    into groups of about ``group_bytes``, whatever their source, and each group's pieces are put
-    into windows by Karmarkar-Karp differencing. That is the only shuffle, and the result does not
-    depend on how the input is partitioned. ``ids`` holds ``capacity`` unsigned little-endian 32-bit
-    integers, which are ``pad_id`` after the first ``n_tokens``. Sequence ids have gaps.
+    A hash deals documents into groups of about ``group_bytes``, whatever their source. That is the
+    only shuffle, and the result does not depend on how the input is partitioned. Documents are cut
+    after every ``capacity`` ids, and Karmarkar-Karp differencing spreads each group's pieces over
+    sequences. A piece is cut again only to keep the padding near ``max_padding`` of the ids.
+    ``ids`` holds ``capacity`` unsigned little-endian 32-bit integers, which are ``pad_id`` after
+    the first ``n_tokens``. Sequence ids have gaps.
 
     A null or empty text has just the end id. Every row is packed, also with a null or repeated id.
     """
@@ -46,7 +48,8 @@ def pack_documents(
     groups = size // group_bytes + 1
     dealt = texts.withColumn("group", F.pmod(F.xxhash64("doc_id", "text"), groups).cast("int"))
     dealt = dealt.repartitionById(min(groups, shuffle_partitions(docs.sparkSession)), "group")
-    pack = partial(_pack_group, docs.sparkSession.sparkContext.broadcast(encoder), capacity, pad_id)
+    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+    pack = partial(_pack_group, shared, capacity, pad_id, max_padding)
     return map_groups(dealt, "group", pack, _SEQUENCES)
 
 
@@ -63,7 +66,9 @@ def pieces_of(sequences: DataFrame) -> DataFrame:
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), *placement)
 
 
-def _pack_group(encoder: Broadcast, capacity: int, pad_id: int, docs: pa.RecordBatch) -> Columns:
+def _pack_group(
+    encoder: Broadcast, capacity: int, pad_id: int, max_padding: float, docs: pa.RecordBatch
+) -> Columns:
     docs = docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
     ids, id_offsets = encoder.value.encode(Texts.of(docs))
     doc_tokens = np.diff(id_offsets)
@@ -71,9 +76,10 @@ def _pack_group(encoder: Broadcast, capacity: int, pad_id: int, docs: pa.RecordB
     owners, starts = owners_of(offsets_of(counts)), capacity * ranges(0, counts)
     lengths = np.minimum(doc_tokens[owners] - starts, capacity)
 
-    windows = fill_windows(lengths.tolist(), capacity)
-    order, bounds = np.concatenate(windows), offsets_of([len(window) for window in windows])
-    owners, starts, lengths, homes = owners[order], starts[order], lengths[order], owners_of(bounds)
+    windows = fill_windows(lengths.tolist(), capacity, max_padding)
+    order, skipped, lengths = np.concatenate(windows).T.copy()
+    bounds = offsets_of([len(window) for window in windows])
+    owners, starts, homes = owners[order], starts[order] + skipped, owners_of(bounds)
     before = offsets_of(lengths)
     places = before[:-1] - before[bounds[homes]]
     packed = np.full(len(windows) * capacity, pad_id, ID_TYPE)
