@@ -89,17 +89,14 @@ def fit_chain(
     """
     chain = []
     for targets in labels:
-
-        def fit(is_used: np.ndarray, seen: Examples = examples, known: np.ndarray = targets) -> Link:
-            rows = np.flatnonzero(is_used & ~np.isnan(known))
-            return Link.fit(seen.take(rows), known[rows], vocabulary_size)
-
-        chain.append(fit(np.True_))
+        chain.append(_fit_known(examples, targets, vocabulary_size))
         if len(chain) < len(labels):
             out_of_fold = np.zeros(len(folds))
             for fold in np.unique(folds):
-                held_out = np.flatnonzero(folds == fold)
-                out_of_fold[held_out] = fit(folds != fold).predict(examples.take(held_out))
+                held_out, others = np.flatnonzero(folds == fold), targets.copy()
+                others[held_out] = np.nan
+                link = _fit_known(examples, others, vocabulary_size)
+                out_of_fold[held_out] = link.predict(examples.take(held_out))
             examples = examples.knowing(out_of_fold)
     return chain
 
@@ -111,6 +108,11 @@ def predict_chain(chain: Sequence[Link], examples: Examples) -> Sequence[np.ndar
     return examples.earlier
 
 
+def _fit_known(examples: Examples, targets: np.ndarray, vocabulary_size: int) -> Link:
+    rows = np.flatnonzero(~np.isnan(targets))
+    return Link.fit(examples.take(rows), targets[rows], vocabulary_size)
+
+
 def _promising(terms: np.ndarray, errors: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The terms in use, then the unused ones that best explain the errors left, best first."""
     gains = np.bincount(terms, errors, len(weights)) - L1_PENALTY

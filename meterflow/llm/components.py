@@ -25,7 +25,8 @@ class Components:
             labels = map_groups(together, "task", _union_find, "node bigint, component bigint")
         else:
             ends = F.explode(F.array("doc_id", "other"))
-            labels = connected_components(links.withColumn("source", ends).withColumn("target", ends))
+            both_ways_and_loops = links.withColumn("source", ends).withColumn("target", ends)
+            labels = connected_components(both_ways_and_loops)
         self._labels = lookup_side(labels, "components", BROADCAST_IDS)
 
     def label(self, rows: DataFrame, node: str, name: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Language identification: a text is in the language whose PPM model codes it in the fewest bits."""
+"""Language identification: the language whose PPM model codes a text in the fewest bits wins."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass

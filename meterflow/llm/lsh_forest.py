@@ -18,7 +18,7 @@ def trees_needed(similarity: float, miss_rate: float) -> int:
 
 
 def forest_neighbours(sketches: DataFrame) -> DataFrame:
-    """Rows of ``doc_id`` and a candidate ``other``, their sizes, and the digits that they ``share``.
+    """Rows of ``doc_id`` and a candidate ``other``, their sizes, and the digits they ``share``.
 
     A document's leaf is its shortest prefix that at most ``LEAF_SIZE`` documents have. In a sparse
     region that is the whole region. In one that ``is_crowded`` the leaf lies deeper, the more so

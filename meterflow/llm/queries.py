@@ -62,7 +62,8 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the languages from two thirds of the documents, and predict that of every one."""
     docs = _documents(spark, data_dir)
     predicted = identify_languages(docs, train_language_models(docs.where(~_is_held_out())))
-    return predicted.select("doc_id", _is_held_out().alias("held_out"), "lang_pred", "score", "bits")
+    held_out = _is_held_out().alias("held_out")
+    return predicted.select("doc_id", held_out, "lang_pred", "score", "bits")
 
 
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -160,7 +160,7 @@ def _merged(spans: DataFrame) -> DataFrame:
 
 
 def _remainder(whole_characters: bool) -> Column:
-    """The bytes of ``text`` outside ``spans``. Texts without spans stay in the JVM and give null."""
+    """The bytes of ``text`` outside ``spans``. Texts without any stay in the JVM, and give null."""
 
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         outside = partial(_outside, whole_characters)

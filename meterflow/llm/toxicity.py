@@ -10,7 +10,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.arrays import from_lists, mix, offsets_of, owners_of, row_sets, row_sums, to_lists
+from meterflow.llm.arrays import (
+    from_lists,
+    mix,
+    offsets_of,
+    owners_of,
+    row_sets,
+    row_sums,
+    to_lists,
+)
 from meterflow.llm.classifier_chain import Examples, Link, fit_chain, predict_chain
 from meterflow.llm.corpus import bounded_sample, ids_and_bytes
 from meterflow.llm.tasks import Columns, collect_batch, map_chunks
@@ -77,7 +85,7 @@ def train_toxicity_model(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Each row's ``doc_id``, and a ``<category>_probability`` for each category, from its whole text.
+    """Each row's ``doc_id``, and a ``<category>_probability`` per category, from its whole text.
 
     A null or empty text gets the probabilities of a text without telling words. A category that had
     no labels gets one half. Repeated rows and null ids each get their own row.

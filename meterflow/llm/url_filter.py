@@ -79,8 +79,9 @@ def mine_rules(
     """
     starts = F.sequence(F.lit(1), F.greatest(F.size("tokens"), F.lit(1)), F.lit(_BASKET_TOKENS))
     items = F.array_append(F.slice("tokens", "start", _BASKET_TOKENS), F.col("verdict"))
+    has_verdict = F.col("verdict").isin(ALLOW, BLOCK)
     baskets, count = Steps("baskets").save_counted(
-        labelled.where(F.col("verdict").isin(ALLOW, BLOCK))
+        labelled.where(has_verdict)
         .select(url_tokens().alias("tokens"), "verdict")
         .withColumn("start", F.explode(starts))
         .select(items.alias("items"))
@@ -91,7 +92,7 @@ def mine_rules(
     rules = model.associationRules.selectExpr(
         "sort_array(antecedent) as tokens", "consequent[0] as verdict", "confidence", "support"
     )
-    rules = _without_redundant(materialize(rules.where(F.col("verdict").isin(ALLOW, BLOCK)), "rules"))
+    rules = _without_redundant(materialize(rules.where(has_verdict), "rules"))
     frequent = baskets.select(F.explode("items").alias("token")).groupBy("token").count()
     return (
         rules.withColumn("token", F.explode("tokens"))

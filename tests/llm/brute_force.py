@@ -81,7 +81,8 @@ def alignment_score(item, passage):
     for word in item:
         row = [0]
         for j, other in enumerate(passage):
-            row.append(max(0, above[j] + (2 if word == other else -1), above[j + 1] - 1, row[j] - 1))
+            paired = above[j] + (2 if word == other else -1)
+            row.append(max(0, paired, above[j + 1] - 1, row[j] - 1))
         best, above = max(best, *row), row
     return best
 

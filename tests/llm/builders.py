@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 # Names that operators use for their own columns.
 CLASHING = """
     row key kept size start end score shard slot spans group other digest draw checksum bucket ids
-    verdict rule host n_words component_id count lang_pred toxic quality item_id offset range""".split()
+    verdict rule host n_words component_id count lang_pred toxic quality item_id offset range
+""".split()
 
 
 class Prose:

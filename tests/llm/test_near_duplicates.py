@@ -59,7 +59,7 @@ def test_one_document_of_each_group_stays_with_all_its_columns(spark):
 def test_regions_are_shared_as_often_as_similarity_predicts(spark):
     texts = [" ".join(f"{n}-{k}" for k in range(size)) for n in range(300) for size in (80, 100)]
     trees = trees_needed(0.8, 1e-6)
-    regions = [row for _, row in tuples(sketches(documents(spark, texts), 1, trees), "doc_id", "region")]
+    _, regions = zip(*tuples(sketches(documents(spark, texts), 1, trees), "doc_id", "region"))
     shared = [len(set(a) & set(b)) for a, b in zip(regions[::2], regions[1::2])]
     assert sum(shared) / (300 * trees) == pytest.approx(0.8**REGION_DEPTH, abs=0.02)
     assert min(shared) > 0
@@ -86,9 +86,8 @@ def test_the_prefix_filter_passes_every_link_between_components(spark):
     labelled = entries.withColumn("component", F.col("doc_id") % 7)
     passed = {frozenset(pair) for pair in tuples(open_pairs(labelled))}
     apart = {frozenset(pair) for pair in combinations(range(150), 2) if (pair[0] - pair[1]) % 7}
-    links = {
-        frozenset((a, b)) for a, b in apart if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])
-    }
+    similar = [(a, b) for a, b in apart if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    links = set(map(frozenset, similar))
     assert links and links <= passed <= apart and len(passed) < len(apart) / 3
 
 

@@ -4,6 +4,7 @@ import pytest
 
 import corpus_pipeline
 from meterflow.llm import queries
+from meterflow.llm.__main__ import main
 from tests.llm.brute_force import grouped, token_ids
 from tests.llm.builders import Prose, benchmark, documents, labels, odd_texts
 from tests.support import dicts, tuples
@@ -69,3 +70,10 @@ def test_empty_tables_give_empty_results(spark, tiny_dir, tmp_path, job):
         empty = pq.read_schema(f"{tiny_dir}/{name}.parquet").empty_table()
         pq.write_table(empty, tmp_path / f"{name}.parquet")
     assert job(spark, str(tmp_path)).collect() == []
+
+
+def test_a_job_runs_from_the_command_line(spark, tiny_dir, tmp_path):
+    main(["toxicity", tiny_dir, "--output", f"{tmp_path}/scores"])
+    scores = pq.read_table(tmp_path / "scores")
+    assert len(scores) == pq.read_metadata(f"{tiny_dir}/documents.parquet").num_rows
+    assert set(scores["toxic"].to_pylist()) == {False, True}

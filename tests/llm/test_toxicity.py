@@ -56,7 +56,8 @@ def test_without_labels_nothing_is_known(spark):
 
 
 def test_held_out_accuracy(spark, data_root):
-    docs, known = (read_table(spark, f"{data_root}/sf0.1", name) for name in ("documents", "labels"))
+    folder = f"{data_root}/sf0.1"
+    docs, known = (read_table(spark, folder, name) for name in ("documents", "labels"))
     known = known.selectExpr("doc_id", "1 - quality as spam", "toxic")
     model = train_toxicity_model(docs, known.where("doc_id % 5 > 0"), ["spam", "toxic"])
     scores = score_toxicity(docs, model).join(known.where("doc_id % 5 = 0"), "doc_id")

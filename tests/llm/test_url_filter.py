@@ -28,7 +28,7 @@ def gambling_urls(seed, count):
     dice = Prose(seed).dice
     for _ in range(count):
         host, topic = dice.choice(["free", "daily", "city"]), dice.choice(["poker", "news", "maps"])
-        url = f"https://{host}.example.test/{topic}/{dice.randrange(9999)}?{dice.choice('abcdef')}=1"
+        url = f"https://{host}.example.test/{topic}/{dice.randrange(9999)}?{dice.choice('abcdef')}"
         yield url, BLOCK if (host, topic) == ("free", "poker") else ALLOW
 
 
