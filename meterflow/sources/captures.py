@@ -15,11 +15,19 @@ from meterflow.sources.scratch import scratch_folder
 BATCH_BYTES_SETTING = "meterflow.stream.batchBytes"
 
 _BYTES_PER_TASK = 32 * 2**20
+_TEXT_CAPTURES = ("trip_csv_lines", "recorded_lines")
 
 
 def read_capture(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
-    return spark.read.schema(ddl(CAPTURES[name])).parquet(f"{data_dir}/{name}.parquet")
+    """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema.
+
+    Lines of text compress so well, and cost so much to parse, that a file too small to be split can
+    keep one core busy for long. They are dealt out if the scan alone would leave cores idle.
+    """
+    path, cores = f"{data_dir}/{name}.parquet", spark.sparkContext.defaultParallelism
+    rows = spark.read.schema(ddl(CAPTURES[name])).parquet(path)
+    is_spread = name in _TEXT_CAPTURES and Folder(spark, path).size() < cores * _BYTES_PER_TASK
+    return rows.repartition(cores) if is_spread else rows
 
 
 def stream_capture(

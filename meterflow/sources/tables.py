@@ -168,14 +168,16 @@ class Table:
 
     def obsolete(self) -> list[str]:
         """The segment folders that earlier runs have superseded, for their owner to delete."""
+        stored = [
+            (partition, delivery)
+            for delivery in self._data.names("delivery=*")
+            for partition in (self._data / delivery).names("*=*") or [""]
+        ]
         number, state = self._state()
-        in_use = state.in_use()
         return [
             (self._data / delivery / partition).path
-            for delivery in self._data.names("delivery=*")
+            for partition, delivery in sorted(set(stored) - state.in_use())
             if delivery < _delivery_prefix(number)
-            for partition in (self._data / delivery).names("*=*") or [""]
-            if (partition, delivery) not in in_use
         ]
 
     def _state(self) -> tuple[int, _State]:
