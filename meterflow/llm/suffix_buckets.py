@@ -7,7 +7,6 @@ a row share theirs. Only the suffixes at anchors are sorted, each with the text
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +17,9 @@ from meterflow.llm.suffix_sort import TOKEN_BYTES, common_prefix, repeated_reach
 from meterflow.llm.tasks import Batches, Columns, chunks
 from meterflow.llm.texts import Texts
 
-_SUFFIXES_PER_STEP = 2**14
-_STEPS_PER_FLUSH = 6
+_BYTES_PER_STEP = 2**18
+_SUFFIXES_PER_STEP = 2**12
+_SUFFIXES_PER_FLUSH = 2**16
 
 
 @dataclass(frozen=True)
@@ -38,7 +38,7 @@ class Anchoring:
 
     @property
     def suffix_type(self) -> np.dtype:
-        """``shortest`` and ``longest`` are the reaches of its windows; see ``_fold`` for the rest."""
+        """A suffix: its place, the text on both sides, and how far its windows reach into it."""
         place = [("doc_id", "i8"), ("checksum", "u4"), ("anchor", "i4"), ("stretch", "i4")]
         text = [("before", "u1", self.width), ("after", "u1", self.width)]
         return np.dtype([*place, ("shortest", "i2"), ("longest", "i2"), *text])
@@ -47,7 +47,7 @@ class Anchoring:
         """The suffixes of pieces of text, a bounded number at a time, with zeros for other text."""
         width = self.width
         prefix_masks = np.tri(width + 1, width, -1, np.uint8) * 255
-        for chunk in chunks(pieces):
+        for chunk in chunks(pieces, size=_BYTES_PER_STEP):
             texts = Texts.of(chunk)
             views = sliding_window_view(np.pad(texts.data, width), width)
             found = self._anchors(texts)
@@ -90,14 +90,17 @@ class Buckets:
 
     def deal(self, pieces: Batches) -> Iterator[Columns]:
         """The suffixes of the pieces, in compressed blocks that each go to one bucket."""
-        codec = pa.Codec("zstd", 3)
-        for steps in batched(self.anchoring.suffixes(pieces), _STEPS_PER_FLUSH):
-            homes = np.concatenate([self._bucket_of(rows) for rows in steps])
-            raw = np.concatenate([rows.view(np.uint8).reshape(len(rows), -1) for rows in steps])
-            buckets, counts = np.unique(homes, return_counts=True)
-            members = np.split(np.argsort(homes, kind="stable"), offsets_of(counts)[1:-1])
-            blocks = [codec.compress(raw[some], asbytes=True) for some in members]
-            yield {"bucket": buckets, "count": counts, "block": blocks}
+        buffer = np.empty((_SUFFIXES_PER_FLUSH, self.anchoring.suffix_type.itemsize), np.uint8)
+        homes, filled = np.empty(len(buffer), np.int64), 0
+        for rows in self.anchoring.suffixes(pieces):
+            if filled + len(rows) > len(buffer):
+                yield _blocks(buffer, homes[:filled])
+                filled = 0
+            buffer[filled : filled + len(rows)] = rows.view(np.uint8).reshape(len(rows), -1)
+            homes[filled : filled + len(rows)] = self._bucket_of(rows)
+            filled += len(rows)
+        if filled:
+            yield _blocks(buffer, homes[:filled])
 
     def search(self, blocks: pa.RecordBatch) -> Columns:
         """The repeated spans of one bucket, then the pieces that it cannot judge alone."""
@@ -157,6 +160,14 @@ class Buckets:
         }
 
 
+def _blocks(buffer: np.ndarray, homes: np.ndarray) -> Columns:
+    codec = pa.Codec("zstd", 3)
+    buckets, counts = np.unique(homes, return_counts=True)
+    members = np.split(np.argsort(homes, kind="stable"), offsets_of(counts)[1:-1])
+    blocks = [codec.compress(buffer[some], asbytes=True) for some in members]
+    return {"bucket": buckets, "count": counts, "block": blocks}
+
+
 def _fold(rows: np.ndarray, owners: np.ndarray) -> np.ndarray:
     """Keep one of the equal suffixes that periodic text gives in a row.
 

@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from meterflow.llm.arrays import offsets_of
+from meterflow.session import set_defaults
 from meterflow.sources.folders import Folder
 from meterflow.sources.scratch import application_folder
 
@@ -80,6 +81,7 @@ def collect_batch(rows: DataFrame) -> pa.RecordBatch:
 
 def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
     _ship_library(spark)
+    set_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * CHUNK_BYTES)})
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
