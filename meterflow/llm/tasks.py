@@ -1,8 +1,10 @@
 """Running numpy code in Spark's tasks, on Arrow batches of bounded size."""
 
+import ctypes
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from itertools import pairwise
 from pathlib import Path
 from typing import Any
@@ -55,8 +57,9 @@ def map_partitions(
     target = _prepare(rows.sparkSession, schema)
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for columns in function(batches):
-            yield pa.RecordBatch.from_pydict(columns, target)
+        with _returning_memory():
+            for columns in function(batches):
+                yield pa.RecordBatch.from_pydict(columns, target)
 
     return rows.mapInArrow(run, schema)
 
@@ -68,7 +71,8 @@ def map_groups(
     target = _prepare(rows.sparkSession, schema)
 
     def run(group: pa.Table) -> pa.Table:
-        return pa.Table.from_pydict(function(pa.concat_batches(group.to_batches())), target)
+        with _returning_memory():
+            return pa.Table.from_pydict(function(pa.concat_batches(group.to_batches())), target)
 
     return rows.groupBy(key).applyInArrow(run, schema)
 
@@ -79,6 +83,24 @@ def collect_batch(rows: DataFrame) -> pa.RecordBatch:
     return pa.record_batch([column.combine_chunks() for column in table.columns], table.schema)
 
 
+@contextmanager
+def _returning_memory() -> Iterator[None]:
+    """Hand freed memory back to the system before and after some work.
+
+    Spark reuses its Python workers, and neither Arrow's allocator nor glibc's lends to the other.
+    A worker would otherwise grow to the sum of the peaks of all the stages that it has served.
+    """
+    trim = getattr(ctypes.pythonapi, "malloc_trim", lambda _: None)
+
+    def release() -> None:
+        pa.default_memory_pool().release_unused()
+        trim(0)
+
+    release()
+    yield
+    release()
+
+
 def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
     _ship_library(spark)
     set_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * CHUNK_BYTES)})
