@@ -3,7 +3,7 @@
 Splitters from a sample divide the suffixes into ranges by their leading tokens. Each bucket is
 sorted by multikey quicksort, and neighbours are compared byte for byte, so no hash decides a match.
 Windows whose copies may lie on both sides of a splitter are compared across that boundary in a
-further round, which sorts just them, by longer leading parts. A passage in a third of all documents
+further pass, which sorts just them, by longer leading parts. A passage in a third of all documents
 is thus spread over many buckets, and only one copy from each goes on.
 """
 
@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterflow.functions.columns import once
 from meterflow.llm.arrays import to_binary
 from meterflow.llm.corpus import BROADCAST_IDS, text_bytes
 from meterflow.llm.suffix_buckets import Anchoring, Buckets
@@ -65,7 +66,7 @@ def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
     A character that a span covers only in part stays. A document goes if the cut leaves only white
     space. Documents without repeats stay exactly as they are, also null and empty ones.
     """
-    remainder = _remainder(whole_characters=True).cast("string").alias("text")
+    remainder = once(_remainder(whole_characters=True).cast("string")).alias("text")
     cut = _with_spans(docs, length, BUCKET_SUFFIXES).select("row", remainder)
     changed = {"text": F.col("text"), "n_chars": F.length("text")}
     columns = (
@@ -137,7 +138,7 @@ def _choose_buckets(pieces: DataFrame, anchoring: Anchoring, size: int, steps: S
 
 
 def _search(pieces: DataFrame, buckets: Buckets) -> DataFrame:
-    """One round. A finding with a ``text`` is a piece for the next; the others are spans."""
+    """One pass. A finding with a ``text`` is a piece for the next; the others are spans."""
     shared = pieces.sparkSession.sparkContext.broadcast(buckets)
     blocks = map_partitions(
         pieces, lambda batches: shared.value.deal(batches), "bucket int, count int, block binary"

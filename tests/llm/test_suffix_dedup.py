@@ -81,12 +81,12 @@ def test_rows_are_judged_by_their_own_text_whatever_their_ids(spark):
         cut_repeats(docs, length=7)
 
 
-def test_removal_keeps_whole_characters_and_all_columns(spark):
+def test_removal_keeps_whole_characters_and_all_columns(spark, plan_of):
     passage = Prose(6).text(60)
     texts = [f"é{passage}é", f"©{passage}è", f" {passage}\n", None, "", " "]
     docs = documents(spark, texts).withColumn("n_chars", F.lit(-1).cast("bigint"))
     kept = remove_repeats(docs)
-    assert kept.dtypes == docs.dtypes
+    assert kept.dtypes == docs.dtypes and plan_of(kept).count(") ArrowEvalPython") == 1
     assert tuples(kept, "doc_id", "text", "n_chars") == [
         (0, "éé", 2),
         (1, "©è", 2),
