@@ -12,9 +12,9 @@ from meterflow.llm.arrays import offsets_of, owners_of, ranges, row_sums
 L1_PENALTY = 0.5
 L2_PENALTY = 0.02
 
-_ROUNDS = 8
-_NEW_TERMS_PER_ROUND = 100
-_SWEEPS_PER_ROUND = 4
+_PASSES = 8
+_NEW_TERMS_PER_PASS = 100
+_SWEEPS_PER_PASS = 4
 
 
 @dataclass(frozen=True)
@@ -62,9 +62,9 @@ class Link:
             margins[rows] += step * values
 
         active = np.zeros(0, np.int64)
-        for _ in range(_ROUNDS + 1):
+        for _ in range(_PASSES + 1):
             columns = _columns(examples.terms, owners, active)
-            for _ in range(_SWEEPS_PER_ROUND):
+            for _ in range(_SWEEPS_PER_PASS):
                 for term, rows in zip(active, columns):
                     descend(term, rows, 1.0)
                 for index, values in enumerate(dense, vocabulary_size):
@@ -117,7 +117,7 @@ def _promising(terms: np.ndarray, errors: np.ndarray, weights: np.ndarray) -> np
     """The terms in use, then the unused ones that best explain the errors left, best first."""
     gains = np.bincount(terms, errors, len(weights)) - L1_PENALTY
     gains = (weights == 0) * gains / np.sqrt(1 + np.bincount(terms, minlength=len(weights)))
-    best = np.argsort(-gains, kind="stable")[:_NEW_TERMS_PER_ROUND]
+    best = np.argsort(-gains, kind="stable")[:_NEW_TERMS_PER_PASS]
     return np.append(np.flatnonzero(weights), best[gains[best] > 0])
 
 

@@ -14,7 +14,7 @@ def multikey_quicksort(rows: np.ndarray) -> np.ndarray:
     """The order of the rows by their bytes (Bentley and Sedgewick, 1997).
 
     A range of rows is split three ways around one token of a pivot, and only the equal part goes on
-    to the next token. Instead of recursing, each round splits all unfinished ranges together.
+    to the next token. Instead of recursing, each step splits all unfinished ranges together.
     """
     tokens, random = rows.view(">u8"), np.random.default_rng(0)
     order, items = np.empty(len(rows), np.int64), np.arange(len(rows))
