@@ -3,11 +3,17 @@
 Put the shingles of all sets in one order, rarest first. Two sets can only be similar if enough
 shingles are left in both from their first common one on (Xiao, Wang, Lin and Yu, 2008). A near copy
 spends its first places on its own edits, so one that strays too far is ruled out without any pair.
+
+One shingle may be in a third of all sets. Figures per shingle are therefore saved before they are
+joined back: adaptive execution can split a skewed join, but not one that shares an aggregation's
+shuffle.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterflow.sources.scratch import lookup_side
+
 
 def prefix_entries(sets: DataFrame, percent: int) -> DataFrame:
     """Each ``shingle`` that may be the first that a set has in common with a similar one.
@@ -20,7 +26,7 @@ def prefix_entries(sets: DataFrame, percent: int) -> DataFrame:
     shared = shingles.groupBy("shingle").count().where("count > 1")
     commonest_first = Window.partitionBy("doc_id", "digest").orderBy(F.desc("count"), "shingle")
     return (
-        shingles.join(shared, "shingle")
+        shingles.join(lookup_side(shared, "shared-shingles"), "shingle")
         .withColumn("remaining", F.dense_rank().over(commonest_first).cast("bigint"))
         .where(f"100 * remaining >= {percent}L * size")
         .withColumn("reach", F.expr(f"remaining * {100 + percent} div {percent} - size"))
@@ -36,7 +42,7 @@ def hub_pairs(entries: DataFrame) -> DataFrame:
     centrality = F.struct(F.col("reach") - F.col("size"), F.bitwise_not("doc_id"))
     hubs = entries.groupBy("shingle").agg(F.max_by("doc_id", centrality).alias("other"))
     return (
-        entries.join(hubs, "shingle")
+        entries.join(lookup_side(hubs, "hubs"), "shingle")
         .where("doc_id != other")
         .groupBy("doc_id")
         .agg(F.mode("other", deterministic=True).alias("other"))
@@ -61,7 +67,11 @@ def open_pairs(entries: DataFrame) -> DataFrame:
         )
         .where("is_mixed")
     )
-    seekers = entries.join(mixed, "shingle").where("component != largest and reach >= smallest")
+    seekers = (
+        entries.join(lookup_side(mixed, "mixed-shingles"), "shingle")
+        .where("component != largest and reach >= smallest")
+        .hint("rebalance")
+    )
     theirs = ("shingle", "size as other_size", "component as other_component")
     return (
         seekers.join(classes.selectExpr(*theirs, "reach as class_reach"), "shingle")
