@@ -55,7 +55,8 @@ def find_leaks(
     ``start`` and ``end`` give the passage in UTF-8 bytes.
 
     Null and empty texts leak nothing, and items of under three words are never found. Repeated
-    items count once. Null ids are ids like any other.
+    items count once. Null ids are ids like any other. Of equal alignments, the last is shown. Texts
+    of any length are read whole. Other columns are ignored, and an empty table gives no rows.
     """
     texts = ids_and_bytes(docs)
     blocks = (_Excerpts.of(block) for block in _blocks(benchmark, block_bytes))

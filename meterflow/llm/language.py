@@ -79,7 +79,8 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     ``bits`` is the exact code length of the text's words in that language, and ``score`` the
     language's probability if all were equally likely beforehand. Ties go to the first name. A null
     text or one without a letter is ``UNDETERMINED`` with a score of 0, as all are if no language
-    was learned. Repeated rows and null ids each get their own row.
+    was learned. Repeated rows and null ids each get their own row. Other columns are ignored, and
+    an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(models)
     has_letter = F.col("text").rlike(r"\p{L}").eqNullSafe(True).alias("has_letter")

@@ -30,7 +30,8 @@ def group_near_duplicates(
     exactly the threshold is missed at most at ``miss_rate``.
 
     Null and blank texts are linked with nothing. So are rows without an id, which are kept with a
-    null component. Rows that share an id are one document, linked through any of their texts.
+    null component. Rows that share an id are one document, linked through any of their texts. Texts
+    of any length are read whole. Other columns are ignored, and an empty table gives no rows.
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must be from 1 to 100")

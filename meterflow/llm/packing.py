@@ -42,6 +42,8 @@ def pack_documents(
     the first ``n_tokens``. Sequence ids have gaps.
 
     A null or empty text has just the end id. Every row is packed, also with a null or repeated id.
+    A long text fills many sequences, and pieces of equal length go by id. Other columns are
+    ignored, and an empty table gives no rows.
     """
     texts = ids_and_bytes(docs)
     size = texts.agg(F.sum(F.length("text") + _ROW_BYTES)).first()[0] or 0

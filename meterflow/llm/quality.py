@@ -47,7 +47,9 @@ def judge_quality(
 
     Null and empty texts fail the base rules. Repeated rows and null ids each get their own row.
     Null labels are ignored. With fewer than ``MIN_EXAMPLES`` good ones the forest is grown on any
-    documents, and without both kinds of label the threshold is ``UNCALIBRATED_THRESHOLD``.
+    documents, and without both kinds of label the threshold is ``UNCALIBRATED_THRESHOLD``. A score
+    at the threshold is rejected. Texts of any length are read whole. Other columns are ignored, and
+    an empty table gives no rows.
     """
     words, steps = F.col("n_words"), Steps("quality", keep=1)
     is_failed = (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words)

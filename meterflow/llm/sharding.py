@@ -32,6 +32,7 @@ def assign_shards(rows: DataFrame, weights: Sequence[float], key: str = "doc_id"
     ``key`` is an integer or text column. Slots follow a hash of it, so a shard is well mixed and
     its rows keep their order when others come or go. Shards are numbered in slices, never in one
     task. Rows with the same key, or without one, share a shard and take slots next to each other.
+    All other columns pass through, whatever they hold, and an empty table gives no rows.
     """
     keyed = rows.select(
         F.struct("*").alias("row"),

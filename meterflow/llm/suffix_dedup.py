@@ -50,7 +50,8 @@ def cut_repeats(
     ``bucket_suffixes`` suffixes, which take twice ``length`` bytes each.
 
     A null text has no bytes. Every row is a document, so repeated rows are copies of each other,
-    and null or shared ids do no harm. Long texts are worked on in overlapping pieces.
+    and null or shared ids do no harm. Long texts are worked on in overlapping pieces. Other columns
+    are ignored, and an empty table gives no rows.
     """
     return _with_spans(docs.select("doc_id", "text"), length, bucket_suffixes).select(
         "row.doc_id",

@@ -70,7 +70,8 @@ def write_token_files(
     are coded before they are shuffled into order, and a file ends after about ``file_bytes``.
 
     A null or empty text has just the end id. Every row is written: null ids come first, and rows
-    with the same id go by their codes. Without rows, there is only an empty manifest.
+    with the same id go by their codes. Without rows, there is only an empty manifest. A text of any
+    length stays in one file, and other columns are ignored.
     """
     folder, steps = Folder(docs.sparkSession, path), Steps("tokens", compression="zstd")
     folder.fill(lambda _: folder.create())

@@ -88,7 +88,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Each row's ``doc_id``, and a ``<category>_probability`` per category, from its whole text.
 
     A null or empty text gets the probabilities of a text without telling words. A category that had
-    no labels gets one half. Repeated rows and null ids each get their own row.
+    no labels gets one half. Repeated rows and null ids each get their own row. Other columns are
+    ignored, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     names = [f"{category}_probability" for category in model.categories]

@@ -37,7 +37,8 @@ def judge_urls(
     which have a ``url`` and a ``verdict``. By default these are the pages that a site rule fits.
 
     A null URL, or one without ``://``, has an empty host and path, and is allowed. Repeated rows
-    and null ids each get their own row. Between equal rules of either kind, blocking wins.
+    and null ids each get their own row. Between equal rules of either kind, blocking wins. URLs of
+    any length are read whole. Other columns are ignored, and an empty table gives no rows.
     """
     listed = apply_site_rules(pages, site_rules)
     rules = mine_rules(listed if labelled is None else labelled)
