@@ -4,7 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the tables ``
 ``benchmark``. All but the last return documents with the columns they were given.
 
 Null, empty and very short texts go in the first stage, and repeated rows in the second. Texts of
-any length are judged whole, ties go by id, and an empty table gives an empty result.
+any length are judged whole, ties go by id, and an empty table gives an empty result. Extra
+columns are handed on under their own names, whatever those are.
 """
 
 from pyspark.sql import DataFrame, SparkSession
