@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +19,8 @@ CONTINUATIONS = bytes(range(0x80, 0xC0))
 LETTERS = string.ascii_letters.encode() + bytes(range(0x80, 0x100))
 DIGITS = string.digits.encode()
 
+_SPACE = re.compile(b"[%b]" % SPACES)
+
 
 @dataclass(frozen=True)
 class Spans:
@@ -39,6 +44,17 @@ class Texts:
         """The binary column ``text`` of a batch."""
         return cls(*from_binary(batch["text"]))
 
+    def parts(self, size: int) -> Iterator[Texts]:
+        """The bytes, about ``size`` at a time and cut only at white space.
+
+        Every part lists all the texts. Those that lie outside it are empty there.
+        """
+        cuts = [0]
+        while space := _SPACE.search(self.data, cuts[-1] + size):
+            cuts.append(space.start())
+        for start, end in pairwise([*cuts, len(self.data)]):
+            yield Texts(self.data[start:end], self.offsets.clip(start, end) - start)
+
     def translated(self, table: bytes) -> Texts:
         return Texts(np.frombuffer(self.data.tobytes().translate(table), np.uint8), self.offsets)
 
