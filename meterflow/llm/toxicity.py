@@ -1,6 +1,6 @@
 """Toxicity categories, each predicted from a text's words and the categories before it."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -139,18 +139,31 @@ def _examples(vocabulary: pd.Index, batch: pa.RecordBatch) -> Examples:
 
 
 def _terms(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of each word, its stems and its style. A word too short stands in for a stem."""
+    """The hashes of each word, its stems and its style."""
     texts = Texts.of(batch)
     words = texts.bare_words()
-    heads, lengths = texts.lowered().eights()[words.starts], words.ends - words.starts
-    stems = [
-        np.where(lengths >= size, mix((heads << 64 - 8 * size) + size), words.hashes)
-        for size in STEM_BYTES
-    ]
-    terms = np.column_stack([words.hashes, *stems, _styles(texts, words)])
+    terms = np.column_stack([words.hashes, *_stems(texts, words), _styles(texts, words)])
     return terms.ravel(), terms.shape[1] * words.offsets
 
 
+def _stems(texts: Texts, words: Spans) -> Iterator[np.ndarray]:
+    """The words' stems of each length. A word too short stands in for its stem.
+
+    One word may start like an insult by chance, but several rarely do. A stem that its text already
+    had in a different word is therefore a term of its own.
+    """
+    heads, lengths = texts.lowered().eights()[words.starts], words.ends - words.starts
+    homes = mix(owners_of(words.offsets).view(np.uint64))
+
+    def is_seen_before(hashes: np.ndarray) -> np.ndarray:
+        return pd.Series(hashes + homes).duplicated().to_numpy()
+
+    is_new_word = ~is_seen_before(words.hashes)
+    for size in STEM_BYTES:
+        stems = np.where(lengths >= size, mix((heads << 64 - 8 * size) + size), words.hashes)
+        yield stems + (is_new_word & is_seen_before(stems))
+
+
 def _styles(texts: Texts, words: Spans) -> np.ndarray:
     """How each word is written: its case, the marks after it, and if its text keeps repeating."""
     pairs = ngrams(words.hashes, words.offsets, 2)
