@@ -1,5 +1,8 @@
 """Ragged arrays, which are flat values with the offsets of their rows, and integer hashing."""
 
+from collections.abc import Iterator
+from itertools import pairwise, starmap
+
 import numpy as np
 import pyarrow as pa
 
@@ -31,6 +34,12 @@ def ranges(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
 
 
+def slices_of(sizes: np.ndarray, total: int) -> Iterator[slice]:
+    """All rows in order, so many at a time that they hold at most ``total`` and one more row."""
+    starts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // total, prepend=-1))
+    return starmap(slice, pairwise([*starts, len(sizes)]))
+
+
 def row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of each row, which is 0 for an empty one. Booleans are counted."""
     is_filled = offsets[1:] > offsets[:-1]

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.llm.alignment import MATCH, align, padded_rows
-from meterflow.llm.arrays import offsets_of, owners_of, ranges
+from meterflow.llm.arrays import offsets_of, owners_of, ranges, slices_of
 from meterflow.llm.corpus import ids_and_bytes, join_by_id, text_bytes
 from meterflow.llm.tasks import Batches, Columns, chunks, collect_batch, map_partitions
 from meterflow.llm.texts import Spans, Texts, ngrams
@@ -35,6 +35,7 @@ SEEDED_RUN = 8
 # Long items are aligned in overlapping excerpts, which bounds the cost of one alignment.
 EXCERPT_WORDS, EXCERPT_STEP = 128, 96
 
+_HITS_PER_STEP = 2**17
 _PAIRS_PER_STEP = 512
 _ALIGNMENTS = "doc_id bigint, item_id bigint, score int, item_words int, start bigint, end bigint"
 
@@ -121,9 +122,7 @@ class _SeedIndex:
     def alignments(self, chunk: pa.RecordBatch) -> Iterator[Columns]:
         texts, excerpts = Texts.of(chunk), self.excerpts
         words = texts.bare_words()
-        pairs = self._passages(words)
-        for first in range(0, pairs.shape[1], _PAIRS_PER_STEP):
-            sizes, numbers, rows, lows, highs = pairs[:, first : first + _PAIRS_PER_STEP]
+        for sizes, numbers, rows, lows, highs in self._pairs(words):
             origins = excerpts.offsets[numbers]
             scores, starts, ends = align(
                 padded_rows(excerpts.hashes, origins, origins + sizes, pad=0),
@@ -139,15 +138,22 @@ class _SeedIndex:
                 "end": words.ends[(lows + ends - 1)[found]] - texts.offsets[rows[found]],
             }
 
-    def _passages(self, words: Spans) -> np.ndarray:
+    def _pairs(self, words: Spans) -> Iterator[np.ndarray]:
+        """All ``_passages``, a few at a time, since one seed may stand in thousands of items."""
+        grams = ngrams(words.hashes, words.offsets, SEED_WORDS)
+        seeds = self.seeds.get_indexer(grams.hashes)
+        seeds, hits = seeds[seeds >= 0], grams.starts[seeds >= 0]
+        for some in slices_of(self.offsets[seeds + 1] - self.offsets[seeds], _HITS_PER_STEP):
+            pairs = self._passages(words, seeds[some], hits[some])
+            for first in range(0, pairs.shape[1], _PAIRS_PER_STEP):
+                yield pairs[:, first : first + _PAIRS_PER_STEP]
+
+    def _passages(self, words: Spans, seeds: np.ndarray, hits: np.ndarray) -> np.ndarray:
         """Columns of excerpt size, excerpt, text, and the passage's first and end word.
 
         A hit tells where the excerpt would start in the text. Hits that roughly agree on that share
         one passage, which leaves half the excerpt's length of room on both sides.
         """
-        grams = ngrams(words.hashes, words.offsets, SEED_WORDS)
-        seeds = self.seeds.get_indexer(grams.hashes)
-        seeds, hits = seeds[seeds >= 0], grams.starts[seeds >= 0]
         counts = self.offsets[seeds + 1] - self.offsets[seeds]
         places, hits = self.places[ranges(self.offsets[seeds], counts)], np.repeat(hits, counts)
         bounds = self.excerpts.offsets

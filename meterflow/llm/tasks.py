@@ -5,7 +5,6 @@ import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from itertools import pairwise
 from pathlib import Path
 from typing import Any
 
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from meterflow.llm.arrays import offsets_of
+from meterflow.llm.arrays import slices_of
 from meterflow.session import set_defaults
 from meterflow.sources.folders import Folder
 from meterflow.sources.scratch import application_folder
@@ -33,10 +32,8 @@ _ARCHIVE = f"{_LIBRARY.name}.zip"
 def chunks(batches: Batches, column: str = "text", size: int = CHUNK_BYTES) -> Batches:
     """Cut batches so that each holds at most ``size`` bytes of a column, and one more row."""
     for batch in batches:
-        number = offsets_of(pc.binary_length(batch[column]).to_numpy())[:-1] // size
-        starts = np.flatnonzero(np.diff(number, prepend=-1))
-        for start, end in pairwise([*starts, batch.num_rows]):
-            yield batch.slice(start, end - start)
+        for rows in slices_of(pc.binary_length(batch[column]).to_numpy(), size):
+            yield batch[rows]
 
 
 def map_chunks(

@@ -70,3 +70,12 @@ def test_the_query_marks_just_the_documents_that_hold_an_item(spark, data_dir):
     docs = tuples(read_table(spark, data_dir, "documents"), "doc_id", "text")
     expected = [(doc_id, any(item in text for item in items)) for doc_id, text in docs]
     assert tuples(queries.decontamination(spark, data_dir), "doc_id", "contaminated") == expected
+
+
+def test_no_pair_is_lost_when_many_items_and_documents_share_a_preamble(spark):
+    prose = Prose(11)
+    preamble = " ".join(f"instruction{number}" for number in range(16))
+    items = benchmark(spark, [f"{preamble} question{number}" for number in range(500)])
+    docs = documents(spark, [f"{preamble} {prose.text(3)}" for _ in range(200)] + [prose.text(50)])
+    found = find_leaks(docs.coalesce(1), items).groupBy("doc_id", "score").count()
+    assert tuples(found) == [(number, 32, 500) for number in range(200)]
