@@ -9,11 +9,10 @@ is thus spread over many buckets, and only one copy from each goes on.
 
 import math
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import reduce
 from itertools import chain, repeat
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +32,7 @@ MAX_SPLITTERS = 200_000
 
 _LENGTHS = range(TOKEN_BYTES, 2049)
 _PIECE_BYTES = 2**16
+_CHARACTER_BYTES = 4
 _SAMPLES_PER_BUCKET = 64
 # The checksum tells apart different texts under one id.
 _DOCUMENT = ["doc_id", "checksum"]
@@ -162,25 +162,28 @@ def _merged(spans: DataFrame) -> DataFrame:
 
 
 def _remainder(whole_characters: bool) -> Column:
-    """The bytes of ``text`` outside ``spans``. Texts without any stay in the JVM, and give null."""
-
-    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        outside = partial(_outside, whole_characters)
-        return pa.array(map(outside, texts.to_pylist(), spans.to_pylist()), pa.binary())
-
-    return F.arrow_udf(cut, "binary")(F.when(F.col("spans").isNotNull(), F.col("text")), "spans")
-
-
-def _outside(whole_characters: bool, text: bytes | None, spans: list[dict]) -> bytes | None:
-    if text is None:
-        return None
-    parts, position = [], 0
-    for span in spans:
-        start, end = span["start"], span["end"]
-        while whole_characters and start < end and text[start] in CONTINUATIONS:
-            start += 1
-        while whole_characters and start < end < len(text) and text[end] in CONTINUATIONS:
-            end -= 1
-        parts.append(text[position:start])
-        position = end
-    return b"".join([*parts, text[position:]])
+    """The bytes of ``text`` outside ``spans``, or null if there are no spans."""
+
+    def outside(text: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            if whole_characters:
+                start, end = _character_start(text, start, -1), _character_start(text, end, 1)
+            return F.substring(text, start + 1, end - start).cast("string")
+
+        starts = F.array_prepend("spans.end", 0)
+        ends = F.array_append("spans.start", F.length(text))
+        return F.concat_ws("", F.zip_with(starts, ends, between)).cast("binary")
+
+    # Read as a column, the text would be copied out of its row for every span.
+    return F.when(F.col("spans").isNotNull(), F.transform(F.array("text"), outside)[0])
+
+
+def _character_start(text: Column, place: Column, step: int) -> Column:
+    """The nearest place, in the direction of ``step``, that is not inside a UTF-8 character."""
+
+    def is_inside(near: Column) -> Column:
+        byte = F.substring(text, near + 1, 1)
+        return (near > 0) & byte.between(CONTINUATIONS[:1], CONTINUATIONS[-1:])
+
+    nearby = (place + step * distance for distance in range(_CHARACTER_BYTES))
+    return F.coalesce(*(F.when(~is_inside(near), near) for near in nearby), place)

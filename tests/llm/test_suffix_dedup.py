@@ -86,7 +86,7 @@ def test_removal_keeps_whole_characters_and_all_columns(spark, plan_of):
     texts = [f"é{passage}é", f"©{passage}è", f" {passage}\n", None, "", " "]
     docs = documents(spark, texts).withColumn("n_chars", F.lit(-1).cast("bigint"))
     kept = remove_repeats(docs)
-    assert kept.dtypes == docs.dtypes and plan_of(kept).count(") ArrowEvalPython") == 1
+    assert kept.dtypes == docs.dtypes and "Python" not in plan_of(kept)
     assert tuples(kept, "doc_id", "text", "n_chars") == [
         (0, "éé", 2),
         (1, "©è", 2),
@@ -95,6 +95,21 @@ def test_removal_keeps_whole_characters_and_all_columns(spark, plan_of):
     assert set(tuples(kept, *CLASHING)) == {("mine",) * len(CLASHING)}
 
 
+def test_removal_splits_no_character_of_three_or_four_bytes(spark):
+    passage = Prose(7).text(60)
+    ends = [("\U0001f600", "\U0001f600"), ("\U0005f600", "\U0001f601"), ("€", "€"), ("Ⴌ", "₭")]
+    docs = documents(spark, [first + passage + last for first, last in ends])
+    expected = [(number, first + last) for number, (first, last) in enumerate(ends)]
+    assert tuples(remove_repeats(docs), "doc_id", "text") == expected
+
+
+def test_a_long_text_with_thousands_of_spans(spark):
+    dice = Prose(8).dice
+    text = "é repeated passage é".join(dice.randbytes(15).hex() for _ in range(5000))
+    assert len(repeated_spans([text], 20)[0][0]) > 4000
+    assert_cut_exactly(spark, [text], 20)
+
+
 def test_the_query_equals_comparing_all_windows(spark, tiny_dir):
     ids, texts = zip(*tuples(read_table(spark, tiny_dir, "documents"), "doc_id", "text"))
     sizes = [len(text.encode()) for text in texts]
