@@ -19,6 +19,7 @@ from meterflow.llm.texts import SPACES, Texts
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 CACHED_WORDS = 2_000_000
+BYTES_PER_STEP = 2**20
 # How ids are laid out in the binary columns that operators return.
 ID_TYPE = np.dtype("<u4")
 
@@ -44,8 +45,11 @@ class TextEncoder:
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their offsets. Invalid UTF-8 reads as U+FFFD."""
-        by_text = self._word_breaks is None
-        ids, offsets = self._encode_texts(texts) if by_text else self._encode_words(texts)
+        if self._word_breaks is None:
+            ids, offsets = self._encode_texts(texts)
+        else:
+            part_ids, part_offsets = zip(*map(self._encode_words, texts.parts(BYTES_PER_STEP)))
+            ids, offsets = np.concatenate(part_ids), sum(part_offsets)
         return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
     @cached_property
