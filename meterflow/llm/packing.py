@@ -14,6 +14,7 @@ from meterflow.llm.differencing import fill_windows
 from meterflow.llm.tasks import Columns, map_groups
 from meterflow.llm.texts import Texts
 from meterflow.llm.tokenizer import ID_TYPE, TextEncoder
+from meterflow.operators.ranges import explode_range
 from meterflow.session import shuffle_partitions
 
 SEQUENCE_TOKENS = 2048
@@ -34,8 +35,8 @@ def pack_documents(
 ) -> DataFrame:
     """One row per sequence: ``sequence_id``, ``n_tokens``, ``ids`` and the ``pieces`` in it.
 
-    A hash deals documents into groups of about ``group_bytes``, whatever their source. That is the
-    only shuffle, and the result does not depend on how the input is partitioned. Documents are cut
+    A hash deals documents into groups of about ``group_bytes``, whatever their source. Texts are
+    shuffled once, and the result does not depend on how the input is partitioned. Documents are cut
     after every ``capacity`` ids, and Karmarkar-Karp differencing spreads each group's pieces over
     sequences. A piece is cut again only to keep the padding near ``max_padding`` of the ids.
     ``ids`` holds ``capacity`` unsigned little-endian 32-bit integers, which are ``pad_id`` after
@@ -45,14 +46,9 @@ def pack_documents(
     A long text fills many sequences, and pieces of equal length go by id. Other columns are
     ignored, and an empty table gives no rows.
     """
-    texts = ids_and_bytes(docs)
-    size = texts.agg(F.sum(F.length("text") + _ROW_BYTES)).first()[0] or 0
-    groups = size // group_bytes + 1
-    dealt = texts.withColumn("group", F.pmod(F.xxhash64("doc_id", "text"), groups).cast("int"))
-    dealt = dealt.repartitionById(min(groups, shuffle_partitions(docs.sparkSession)), "group")
     shared = docs.sparkSession.sparkContext.broadcast(encoder)
     pack = partial(_pack_group, shared, capacity, pad_id, max_padding)
-    return map_groups(dealt, "group", pack, _SEQUENCES)
+    return map_groups(_deal(ids_and_bytes(docs), group_bytes), "group", pack, _SEQUENCES)
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:
@@ -68,6 +64,27 @@ def pieces_of(sequences: DataFrame) -> DataFrame:
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), *placement)
 
 
+def _deal(texts: DataFrame, group_bytes: int) -> DataFrame:
+    """The rows, partitioned by a ``group`` of about ``group_bytes``.
+
+    No hash can part rows that are equal in both id and text. If such rows would overfill a group,
+    a further shuffle counts them, and each is listed again with a number of its own.
+    """
+    weight = F.sum(F.length("text") + _ROW_BYTES).alias("weight")
+    size, overfull = (
+        texts.groupBy(F.xxhash64("doc_id", "text"))
+        .agg(weight, F.count("*").alias("copies"))
+        .selectExpr("zeroifnull(sum(weight))", f"count_if(copies > 1 and weight > {group_bytes})")
+        .first()
+    )
+    if overfull:
+        counted = texts.groupBy("doc_id", "text").count()
+        texts = explode_range(counted, "copy", F.lit(1), F.col("count")).drop("count")
+    groups = size // group_bytes + 1
+    dealt = texts.withColumn("group", F.pmod(F.xxhash64(*texts.columns), groups).cast("int"))
+    return dealt.repartitionById(min(groups, shuffle_partitions(texts.sparkSession)), "group")
+
+
 def _pack_group(
     encoder: Broadcast, capacity: int, pad_id: int, max_padding: float, docs: pa.RecordBatch
 ) -> Columns:
