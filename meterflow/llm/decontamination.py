@@ -1,8 +1,9 @@
 """Finding test items in training text, also where they were edited or partly reworded.
 
-Rare three-word seeds join passages to items, and Smith-Waterman alignment scores each such pair.
-The benchmark is broadcast in blocks of bounded size, so the corpus is never shuffled. Per block it
-is read twice: to count how rare the benchmark's n-grams are, and to search.
+Three-word seeds join passages to items, and Smith-Waterman alignment scores each such pair. Every
+three words of an item are a seed, because the frequent ones may be all that an edited copy has
+kept. The benchmark is broadcast in blocks of bounded size, so the corpus is never shuffled. It is
+read once per block.
 """
 
 from __future__ import annotations
@@ -28,10 +29,8 @@ from meterflow.sources.scratch import Steps
 
 BLOCK_BYTES = 16 * 2**20
 SEED_WORDS = 3
-# An n-gram is rare if it gives at most this many hits, or this many per n-gram of the corpus.
-RARE_HITS, RARE_SHARE = 16, 1e-6
-# Any so many words of an item in a row hold a seed, however often they have leaked.
-SEEDED_RUN = 8
+# A leak is worth at least so many equal words, or the whole item.
+MIN_LEAK_WORDS = 8
 # Long items are aligned in overlapping excerpts, which bounds the cost of one alignment.
 EXCERPT_WORDS, EXCERPT_STEP = 128, 96
 
@@ -52,8 +51,9 @@ def find_leaks(
     Words are compared without punctuation and ASCII case. An equal word adds 2 to the ``score``,
     and a changed, missing or added one takes 1 away. ``similarity`` is the share of the score that
     a verbatim copy of the item, or of that excerpt of it, would get. A leak has ``min_similarity``
-    and is worth ``SEEDED_RUN`` words or the whole item, or else is worth ``passage_words`` words.
-    ``start`` and ``end`` give the passage in UTF-8 bytes.
+    and is worth ``MIN_LEAK_WORDS`` words or the whole item, or else is worth ``passage_words``
+    words. It is found if it keeps three words of the item in a row, however many other documents
+    hold them. ``start`` and ``end`` give the passage in UTF-8 bytes.
 
     Null and empty texts leak nothing, and items of under three words are never found. Repeated
     items count once. Null ids are ids like any other. Of equal alignments, the last is shown. Texts
@@ -128,7 +128,7 @@ class _SeedIndex:
                 padded_rows(excerpts.hashes, origins, origins + sizes, pad=0),
                 padded_rows(words.hashes, lows, highs, pad=1),
             )
-            found = np.flatnonzero(scores >= MATCH * np.minimum(sizes, SEEDED_RUN))
+            found = np.flatnonzero(scores >= MATCH * np.minimum(sizes, MIN_LEAK_WORDS))
             yield {
                 "doc_id": chunk["doc_id"].take(rows[found]),
                 "item_id": excerpts.item_ids.take(numbers[found]),
@@ -182,7 +182,7 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.RecordBatch]:
 
 
 def _search(texts: DataFrame, excerpts: _Excerpts) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(_index_seeds(texts, excerpts))
+    shared = texts.sparkSession.sparkContext.broadcast(_index_seeds(excerpts))
 
     def search(batches: Batches) -> Iterator[Columns]:
         for chunk in chunks(batches):
@@ -191,38 +191,8 @@ def _search(texts: DataFrame, excerpts: _Excerpts) -> DataFrame:
     return map_partitions(texts, search, _ALIGNMENTS)
 
 
-def _index_seeds(texts: DataFrame, excerpts: _Excerpts) -> _SeedIndex:
-    """Index the rare n-grams, and the rarest one of every ``SEEDED_RUN`` words."""
+def _index_seeds(excerpts: _Excerpts) -> _SeedIndex:
     grams = ngrams(excerpts.hashes, excerpts.offsets, SEED_WORDS)
-    kinds, distinct = pd.factorize(grams.hashes)
-    in_corpus, corpus_size = _count_in_corpus(texts, pd.Index(distinct))
-    hits = (in_corpus * np.bincount(kinds))[kinds]
-    is_seed = hits <= max(RARE_HITS, RARE_SHARE * corpus_size)
-    for start, end in zip(grams.offsets, grams.offsets[1:]):
-        if not is_seed[start:end].all():
-            width = min(SEEDED_RUN - SEED_WORDS + 1, end - start)
-            rarest = sliding_window_view(hits[start:end], width).argmin(axis=1)
-            is_seed[start + np.arange(len(rarest)) + rarest] = True
-    kinds, seeds = pd.factorize(grams.hashes[is_seed])
-    places = grams.starts[is_seed][np.argsort(kinds)]
+    kinds, seeds = pd.factorize(grams.hashes)
+    places = grams.starts[np.argsort(kinds)]
     return _SeedIndex(excerpts, pd.Index(seeds), places, offsets_of(np.bincount(kinds)))
-
-
-def _count_in_corpus(texts: DataFrame, wanted: pd.Index) -> tuple[np.ndarray, int]:
-    """How often the corpus holds each wanted n-gram, and how many n-grams it holds in all."""
-    shared, size = texts.sparkSession.sparkContext.broadcast(wanted), len(wanted) + 1
-
-    def count(batches: Batches) -> Iterator[Columns]:
-        seen = np.zeros(size, np.int64)
-        for chunk in chunks(batches):
-            words = Texts.of(chunk).bare_words()
-            grams = ngrams(words.hashes, words.offsets, SEED_WORDS)
-            # All other n-grams have the number -1, which is the last place.
-            np.add.at(seen, shared.value.get_indexer(grams.hashes), 1)
-        yield {"gram": np.flatnonzero(seen), "count": seen[seen > 0]}
-
-    partial_counts = map_partitions(texts.select("text"), count, "gram bigint, count bigint")
-    totals = collect_batch(partial_counts.groupBy("gram").agg(F.sum("count").alias("count")))
-    counts = np.zeros(size, np.int64)
-    counts[totals["gram"].to_numpy()] = totals["count"].to_numpy()
-    return counts[:-1], counts.sum()

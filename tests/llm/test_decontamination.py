@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 
 from meterflow.llm import queries
 from meterflow.llm.alignment import align
@@ -45,6 +46,23 @@ def test_an_item_in_most_documents_is_still_found(spark):
     assert tuples(leaks, "doc_id") == [(number,) for number in range(500)]
 
 
+@pytest.mark.parametrize(("verbatim", "repeats"), [(300, 1), (0, 100)])
+def test_edited_copies_are_found_however_often_an_item_leaked(spark, verbatim, repeats):
+    # The items and their corrupted copies are made up for the test.
+    items = {step: [f"item{step}word{n}" for n in range(40)] for step in range(4, 9)}
+    texts, expected = [], []
+    for step, item in items.items():
+        edited = [word if (n + 1) % step else "changed" for n, word in enumerate(item)]
+        for words, copies in ((item, verbatim), (edited, repeats)):
+            score = alignment_score(item, words)
+            expected += [(len(texts) + n, step, score) for n in range(copies)]
+            texts += [" ".join(words)] * copies
+    docs = documents(spark, [*texts, Prose(4).text(40)])
+    tests = benchmark(spark, [" ".join(item) for item in items.values()], list(items))
+    assert tuples(find_leaks(docs, tests), "doc_id", "item_id", "score") == expected
+    assert tuples(drop_contaminated(docs, tests), "doc_id") == [(len(texts),)]
+
+
 def test_odd_rows_long_items_and_the_place_of_a_leak(spark):
     prose = Prose(3)
     long_item, question = prose.words(1000), "Which made-up river crosses Öland?"
