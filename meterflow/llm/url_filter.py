@@ -3,8 +3,10 @@
 Everything here runs in the JVM.
 """
 
+import math
 import string
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -15,8 +17,9 @@ from meterflow.sources.scratch import Steps, lookup_side, materialize
 
 ALLOW, BLOCK = "allow", "block"
 
-# FP-growth lists every subset of a frequent basket, so a long URL fills several small baskets.
-_BASKET_TOKENS = 12
+# Spark's FP-growth lists every subset of a frequent basket. If a basket has more frequent tokens
+# than this, the same rules are found by a search that skips the subsets that cannot be one.
+_LISTED_TOKENS = 12
 
 
 class SiteRule(NamedTuple):
@@ -74,27 +77,24 @@ def mine_rules(
 ) -> DataFrame:
     """Sets of ``tokens`` that predict a ``verdict``, with their ``confidence`` and ``support``.
 
-    A rule must hold for ``min_support`` of the baskets and at least ``min_urls`` of them. It is
-    pruned if it is no more confident than itself with one token fewer. ``key`` is its rarest token.
-    Rows whose verdict is neither ``ALLOW`` nor ``BLOCK`` are ignored.
+    Each URL is one basket of all its tokens. A rule must hold for ``min_support`` of the URLs and
+    at least ``min_urls`` of them. It is pruned if it is no more confident than itself with one
+    token fewer. ``key`` is its rarest token. Rows whose verdict is neither ``ALLOW`` nor ``BLOCK``
+    are ignored.
     """
-    starts = F.sequence(F.lit(1), F.greatest(F.size("tokens"), F.lit(1)), F.lit(_BASKET_TOKENS))
-    items = F.array_append(F.slice("tokens", "start", _BASKET_TOKENS), F.col("verdict"))
     has_verdict = F.col("verdict").isin(ALLOW, BLOCK)
-    baskets, count = Steps("baskets").save_counted(
-        labelled.where(has_verdict)
-        .select(url_tokens().alias("tokens"), "verdict")
-        .withColumn("start", F.explode(starts))
-        .select(items.alias("items"))
-    )
-    enough = baskets if count >= min_urls else baskets.limit(0)
-    support = max(min_support, min_urls / max(count, min_urls))
-    model = FPGrowth(minSupport=support, minConfidence=min_confidence).fit(enough)
-    rules = model.associationRules.selectExpr(
-        "sort_array(antecedent) as tokens", "consequent[0] as verdict", "confidence", "support"
-    )
+    steps, longest = Steps("baskets"), F.zeroifnull(F.max(F.size("tokens")))
+    baskets = labelled.where(has_verdict).select(url_tokens().alias("tokens"), "verdict")
+    baskets, measured = steps.save(baskets, count=F.count("*"), longest=longest)
+    count = measured["count"]
+    least = max(math.ceil(min_support * count), min_urls, 1)
+    frequent = baskets.select(F.explode("tokens").alias("token")).groupBy("token").count()
+    frequent = frequent.where(F.col("count") >= least)
+    if measured["longest"] > _LISTED_TOKENS:
+        baskets, measured = steps.save(_reduced_to(frequent, baskets), longest=longest)
+    search = _grown_rules if measured["longest"] > _LISTED_TOKENS else _listed_rules
+    rules = search(baskets, count, least, min_confidence)
     rules = _without_redundant(materialize(rules.where(has_verdict), "rules"))
-    frequent = baskets.select(F.explode("items").alias("token")).groupBy("token").count()
     return (
         rules.withColumn("token", F.explode("tokens"))
         .join(frequent, "token")
@@ -136,6 +136,74 @@ def url_tokens() -> Column:
     return F.array_distinct(F.concat(*map(words, _url_parts(), ("host", "path", "query"))))
 
 
+def _reduced_to(frequent: DataFrame, baskets: DataFrame) -> DataFrame:
+    """The baskets with only their ``frequent`` tokens, since no other can be part of a rule."""
+    known = lookup_side(frequent.selectExpr("token", "token as known"), "frequent-tokens")
+    baskets = baskets.withColumn("digest", _digest(F.col("tokens")))
+    reduced = (
+        baskets.select("digest", F.explode_outer("tokens").alias("token"))
+        .join(known, "token", "left")
+        .groupBy("digest")
+        .agg(F.collect_set("known").alias("tokens"))
+    )
+    return baskets.drop("tokens").join(reduced, "digest").select("tokens", "verdict")
+
+
+def _listed_rules(baskets: DataFrame, count: int, least: int, min_confidence: float) -> DataFrame:
+    """All confident rules that hold for ``least`` of the ``count`` baskets."""
+    items = baskets.select(F.array_append("tokens", F.col("verdict")).alias("items"))
+    growth = FPGrowth(minSupport=(least - 0.5) / max(count, least), minConfidence=min_confidence)
+    return growth.fit(items if count >= least else items.limit(0)).associationRules.selectExpr(
+        "sort_array(antecedent) as tokens", "consequent[0] as verdict", "confidence", "support"
+    )
+
+
+def _grown_rules(baskets: DataFrame, count: int, least: int, min_confidence: float) -> DataFrame:
+    """The ``_listed_rules`` except for some redundant ones, grown one token at a time.
+
+    A set stops growing if its URLs all have one verdict, or if it has the same URLs with one token
+    fewer. Either way, each larger set is only as confident as itself with one token fewer.
+    """
+    totals = [F.sum(verdict).alias(verdict) for verdict in (ALLOW, BLOCK)]
+    urls, bases, levels = F.col(ALLOW) + F.col(BLOCK), Steps("pattern-bases", keep=1), []
+    base = baskets.select(
+        F.array().cast("array<string>").alias("tokens"),
+        F.sort_array("tokens").alias("rest"),
+        *((F.col("verdict") == name).cast("bigint").alias(name) for name in (ALLOW, BLOCK)),
+    )
+    undecided = None
+    while True:
+        base, size = bases.save_counted(base.groupBy("tokens", "rest").agg(*totals))
+        if not size:
+            break
+        grown = base.select("*", F.posexplode("rest").alias("place", "token"))
+        grown = grown.withColumn("tokens", F.array_append("tokens", F.col("token")))
+        sets = grown.groupBy("tokens").agg(*totals).where(F.greatest(ALLOW, BLOCK) >= least)
+        if undecided is not None:
+            sets = (
+                sets.withColumn("left_out", F.explode("tokens"))
+                .withColumn("shorter", F.array_remove("tokens", F.col("left_out")))
+                .join(undecided.toDF("shorter", "shorter_urls"), "shorter")
+                .groupBy(*sets.columns)
+                .agg(F.count_if(urls < F.col("shorter_urls")).alias("needed"))
+                .where("needed = size(tokens)")
+                .drop("needed")
+            )
+        levels.append(materialize(sets, "token-sets"))
+        undecided = levels[-1].where(F.least(ALLOW, BLOCK) > 0).select("tokens", urls.alias("urls"))
+        base = grown.join(undecided, "tokens", "semi").where("place + 1 < size(rest)")
+        base = base.withColumn("rest", F.expr("slice(rest, place + 2, size(rest))"))
+    bases.discard()
+    return (
+        reduce(DataFrame.union, levels)
+        .withColumn("urls", urls)
+        .unpivot(["tokens", "urls"], [ALLOW, BLOCK], "verdict", "hits")
+        .withColumn("confidence", F.col("hits") / F.col("urls"))
+        .where((F.col("hits") >= least) & (F.col("confidence") >= min_confidence))
+        .select("tokens", "verdict", "confidence", (F.col("hits") / count).alias("support"))
+    )
+
+
 def _without_redundant(rules: DataFrame) -> DataFrame:
     shorter = rules.selectExpr("tokens as shorter", "verdict", "confidence as known")
     return (

@@ -1,6 +1,8 @@
 """All addresses in this file are made up for the tests."""
 
 import re
+from collections import Counter
+from itertools import combinations
 
 import duckdb
 import pyarrow as pa
@@ -67,6 +69,44 @@ def test_a_common_url_of_many_tokens_gives_few_rules(spark):
     assert [len(tokens) for (tokens,) in tuples(mine_rules(known), "tokens")] == [1] * 42
 
 
+def test_tokens_at_both_ends_of_a_long_url_make_a_rule(spark):
+    words = iter(Prose(4, vocabulary=9000).vocabulary)
+    rows = [
+        (f"http://{host}/{'-'.join(next(words) for _ in range(20))}?{topic}", verdict)
+        for host, topic, verdict in 20
+        * [("free", "poker", BLOCK), ("free", "news", ALLOW), ("city", "poker", ALLOW)]
+    ]
+    rules = mine_rules(labelled(spark, rows)).where(F.col("verdict") == BLOCK)
+    expected = [(["host:free", "query:poker"], 1.0, 1 / 3)]
+    assert tuples(rules, "tokens", "confidence", "support") == expected
+
+
+def test_a_common_long_url_of_common_words_gives_the_rules_of_plain_counting(spark):
+    prose = Prose(5)
+    words = prose.vocabulary[:40]
+    rows = [(words, BLOCK)] * 10 + [(prose.dice.sample(words, 2), ALLOW) for _ in range(600)]
+    # Any three words stand only in the long URL, so a fourth adds no confidence.
+    hits = Counter(
+        (tokens, verdict)
+        for held, verdict in rows
+        for size in (1, 2, 3)
+        for tokens in combinations(sorted(f"path:{word}" for word in held), size)
+    )
+
+    def confidence(tokens, verdict):
+        return hits[tokens, verdict] / max(hits[tokens, ALLOW] + hits[tokens, BLOCK], 1)
+
+    expected = sorted(
+        (list(tokens), verdict, own, count / len(rows))
+        for (tokens, verdict), count in hits.items()
+        if count >= 5 and (own := confidence(tokens, verdict)) >= 0.9
+        if all(own > confidence(fewer, verdict) for fewer in combinations(tokens, len(tokens) - 1))
+    )
+    known = labelled(spark, [("http:///" + "/".join(held), verdict) for held, verdict in rows])
+    found = tuples(mine_rules(known), "tokens", "verdict", "confidence", "support")
+    assert sorted(found) == expected and {2, 3} <= {len(rule[0]) for rule in expected}
+
+
 def test_the_query_agrees_with_sql_and_stays_in_the_jvm(spark, data_dir, plan_of):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{data_dir}/pages.parquet").create_view("pages")
