@@ -1,33 +1,36 @@
 """Connected components of linked documents."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.llm.corpus import BROADCAST_IDS
-from meterflow.llm.tasks import Columns, map_groups
+from meterflow.llm.tasks import Batches, Columns, map_partitions
 from meterflow.operators.graph import connected_components
-from meterflow.sources.scratch import lookup_side
+from meterflow.sources.scratch import Steps, broadcast_if_small
 
+# The most links that a task contracts at a time.
 LINKS_PER_TASK = 1_000_000
 
 
 class Components:
     """The components of ``count`` links between a ``doc_id`` and an ``other``.
 
-    Links that fit one task are joined there. More are labelled by distributed pointer jumping.
+    Each partition contracts its own links to stars, which distributed pointer jumping then joins.
     """
 
     def __init__(self, links: DataFrame, count: int):
-        if count <= LINKS_PER_TASK:
-            together = links.withColumn("task", F.lit(0))
-            labels = map_groups(together, "task", _union_find, "node bigint, component bigint")
-        else:
-            ends = F.explode(F.array("doc_id", "other"))
-            both_ways_and_loops = links.withColumn("source", ends).withColumn("target", ends)
-            labels = connected_components(both_ways_and_loops)
-        self._labels = lookup_side(labels, "components", BROADCAST_IDS)
+        steps = Steps("stars")
+        stars, _ = steps.save(map_partitions(links, _contract, "node bigint, component bigint"))
+        ends = F.explode(F.array("node", "component"))
+        both_ways_and_loops = stars.withColumn("source", ends).withColumn("target", ends)
+        labels = connected_components(both_ways_and_loops.select("source", "target"))
+        steps.discard()
+        # Without the roots, which label themselves, there are no more nodes than links.
+        self._labels = broadcast_if_small(labels.where("node != component"), count, BROADCAST_IDS)
 
     def label(self, rows: DataFrame, node: str, name: str) -> DataFrame:
         """Add the smallest id that can be reached from the id in ``node``, itself included."""
@@ -35,6 +38,17 @@ class Components:
         return joined.withColumn(name, F.coalesce(name, node))
 
 
+def _contract(batches: Batches) -> Iterator[Columns]:
+    waiting = None
+    for batch in batches:
+        waiting = batch if waiting is None else pa.concat_batches([waiting, batch])
+        while len(waiting) >= LINKS_PER_TASK:
+            yield _union_find(waiting[:LINKS_PER_TASK])
+            waiting = waiting[LINKS_PER_TASK:]
+    if waiting:
+        yield _union_find(waiting)
+
+
 def _union_find(links: pa.RecordBatch) -> Columns:
     nodes, ends = np.unique([links["doc_id"], links["other"]], return_inverse=True)
     roots = np.arange(len(nodes))

@@ -101,6 +101,19 @@ def test_components_are_the_same_in_one_task_and_in_many(spark, monkeypatch, lin
     assert [label for _, label in tuples(labelled)] == [0] * 12 + [12, 13, 13, 13]
 
 
+def test_few_links_are_not_gathered_in_one_task(spark, monkeypatch):
+    def union_find(links, whole=components._union_find):
+        if len(links) > 50:
+            raise ValueError("a task got the links of several partitions")
+        return whole(links)
+
+    monkeypatch.setattr(components, "_union_find", union_find)
+    scattered = spark.range(0, 200, 1, 4).selectExpr("id * 7 % 200 as doc_id")
+    links = scattered.withColumn("other", F.col("doc_id") + 2)
+    labelled = components.Components(links, 200).label(spark.range(203), "id", "component")
+    assert [label for _, label in tuples(labelled)] == [0, 1] * 101 + [202]
+
+
 def test_the_query_agrees_with_sql(spark, data_dir):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
