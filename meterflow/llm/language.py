@@ -16,6 +16,7 @@ from meterflow.llm.corpus import text_bytes
 from meterflow.llm.ppm import MAX_ORDER, ContextTree, byte_nodes
 from meterflow.llm.tasks import CHUNK_BYTES, Columns, collect_batch, map_chunks
 from meterflow.llm.texts import LETTERS, Texts
+from meterflow.operators.ordered import number_rows
 from meterflow.sources.scratch import Steps
 
 UNDETERMINED = "und"
@@ -41,9 +42,9 @@ def train_language_models(
 ) -> LanguageModels:
     """Count the byte contexts of every whole ``text`` that has a ``lang``.
 
-    Languages share ``max_nodes`` evenly, which bounds the models whatever the size of the corpus: a
-    byte string is left out if it is too rare to be sure of a place. Rows with a null language or no
-    letters teach nothing, and repeated rows count as often as they occur.
+    Every byte string is kept while all trees together fit ``max_nodes``. Beyond that, the largest
+    trees lose just the excess, rarest strings first. Rows with a null language or no letters teach
+    nothing, and repeated rows count as often as they occur.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be from 0 to {MAX_ORDER}")
@@ -60,14 +61,13 @@ def train_language_models(
         .groupBy("lang", F.expr("node % marker + marker as node"))
         .agg(total)
     )
-    sizes = counts.where("node < 512").groupBy("lang").agg(F.sum("count").alias("size"))
-    languages = sorted(row.lang for row in sizes.take(max_nodes))
-    places = max_nodes // ((order + 1) * max(len(languages), 1))
-    is_common = F.col("count").cast("double") * places >= F.col("size")
-    kept = collect_batch(counts.join(sizes, "lang").where(is_common).drop("size"))
+    sizes = dict(counts.groupBy("lang").count().take(max_nodes))
+    if sum(sizes.values()) > max_nodes:
+        counts = _most_common(counts, sizes, max_nodes)
+    kept = collect_batch(counts)
     steps.discard()
     trees = {}
-    for language in languages:
+    for language in sorted(sizes):
         own = kept.filter(pc.equal(kept["lang"], language))
         trees[language] = ContextTree(own["node"].to_numpy(), own["count"].to_numpy())
     return LanguageModels(order, trees)
@@ -100,6 +100,21 @@ def _count_nodes(order: int, batch: pa.RecordBatch) -> Columns:
     return {"lang": languages.dictionary.take(numbers), "node": nodes, "count": counts}
 
 
+def _most_common(counts: DataFrame, sizes: Mapping[str, int], max_nodes: int) -> DataFrame:
+    """``max_nodes`` of the nodes. What a small tree leaves of its even share goes to the others.
+
+    Ties go to the shorter string, so a node that stays has all its parts with it.
+    """
+    shares, left = {}, max_nodes
+    for language in sorted(sizes, key=lambda name: (sizes[name], name)):
+        shares[language] = min(sizes[language], left // (len(sizes) - len(shares)))
+        left -= shares[language]
+    limits = counts.sparkSession.createDataFrame(list(shares.items()), "lang string, share bigint")
+    ranked = counts.withColumn("rarity", -F.col("count"))
+    ranked = number_rows(ranked, ["lang"], ["rarity", "node"], "place")
+    return ranked.join(F.broadcast(limits), "lang").where("place <= share").select(*counts.columns)
+
+
 def _predict(models: LanguageModels, batch: pa.RecordBatch) -> Columns:
     names = np.array([*models.trees, UNDETERMINED], object)
     is_known = batch["has_letter"].to_numpy(zero_copy_only=False) & bool(models.trees)

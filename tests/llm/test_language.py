@@ -41,6 +41,22 @@ def test_a_pruned_tree_still_gives_probabilities_that_add_up(spark):
         assert np.exp2(-models.trees["aa"].code_lengths(nodes)).sum() == pytest.approx(1)
 
 
+def test_only_the_nodes_beyond_the_bound_are_pruned(spark):
+    texts = {"aa": Prose(5).text(3000), "bb": "a tiny tree"}
+    spelled = {name: text.encode() for name, text in texts.items()}
+    sizes = {
+        name: len({data[n : n + size] for size in range(1, 5) for n in range(len(data))})
+        for name, data in spelled.items()
+    }
+    known, total = examples(spark, texts.items()), sum(sizes.values())
+    whole, sample = train_language_models(known, max_nodes=total), Prose(5).text(20)
+    [(bits,)] = tuples(identify_languages(documents(spark, [sample]), whole), "bits")
+    assert bits == pytest.approx(ppm_bits([spelled["aa"]], sample.encode(), 3))
+    pruned = train_language_models(known, max_nodes=total - 10)
+    kept = {name: len(tree._nodes) - 1 for name, tree in pruned.trees.items()}
+    assert kept == {"aa": sizes["aa"] - 10, "bb": sizes["bb"]}
+
+
 def test_odd_texts_ties_and_no_training(spark):
     texts = [*odd_texts(), "12 € 😀"]
     docs = documents(spark, texts, [None, 0, 0, *range(3, len(texts))])
