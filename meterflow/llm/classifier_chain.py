@@ -12,9 +12,13 @@ from meterflow.llm.arrays import offsets_of, owners_of, ranges, row_sums
 L1_PENALTY = 0.5
 L2_PENALTY = 0.02
 
-_PASSES = 8
+# A pass admits so many new terms, or as many as are in use if those are more.
 _NEW_TERMS_PER_PASS = 100
 _SWEEPS_PER_PASS = 4
+# The weights have settled once a pass moves no example's probability by more than this.
+_SETTLED = 1e-3
+# A smaller gain is rounding error.
+_NO_GAIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -46,11 +50,12 @@ class Link:
         """Elastic-net regression by coordinate descent over a growing set of promising terms.
 
         A term can only speak for the category, so padding a text with harmless words cannot hide
-        it. Only the bias and the earlier links may have negative weights.
+        it. Only the bias and the earlier links may have negative weights. Passes go on until the
+        weights have settled and no unused term would improve the fit.
         """
         dense = [np.ones(len(targets)), *examples.earlier]
         weights, margins = np.zeros(vocabulary_size + len(dense)), np.zeros(len(targets))
-        owners = owners_of(examples.offsets)
+        holders, offsets = _columns(examples, vocabulary_size)
 
         def descend(index: int, rows: np.ndarray | slice, values: np.ndarray | float) -> None:
             predicted, is_term = _sigmoid(margins[rows]), index < vocabulary_size
@@ -61,17 +66,18 @@ class Link:
             weights[index] += step
             margins[rows] += step * values
 
-        active = np.zeros(0, np.int64)
-        for _ in range(_PASSES + 1):
-            columns = _columns(examples.terms, owners, active)
+        active, errors = np.zeros(0, np.int64), targets - _sigmoid(margins)
+        while True:
             for _ in range(_SWEEPS_PER_PASS):
-                for term, rows in zip(active, columns):
-                    descend(term, rows, 1.0)
+                for term in active:
+                    descend(term, holders[offsets[term] : offsets[term + 1]], 1.0)
                 for index, values in enumerate(dense, vocabulary_size):
                     descend(index, slice(None), values)
-            errors = (targets - _sigmoid(margins))[owners]
-            active = _promising(examples.terms, errors, weights[:vocabulary_size])
-        return cls(weights, vocabulary_size)
+            before, errors = errors, targets - _sigmoid(margins)
+            new = _promising(holders, offsets, errors, weights[:vocabulary_size])
+            if not len(new) and not (np.abs(errors - before) > _SETTLED).any():
+                return cls(weights, vocabulary_size)
+            active = np.append(np.flatnonzero(weights[:vocabulary_size]), new)
 
     def predict(self, examples: Examples) -> np.ndarray:
         bias, *inherited = self.weights[self.vocabulary_size :]
@@ -113,21 +119,21 @@ def _fit_known(examples: Examples, targets: np.ndarray, vocabulary_size: int) ->
     return Link.fit(examples.take(rows), targets[rows], vocabulary_size)
 
 
-def _promising(terms: np.ndarray, errors: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The terms in use, then the unused ones that best explain the errors left, best first."""
-    gains = np.bincount(terms, errors, len(weights)) - L1_PENALTY
-    gains = (weights == 0) * gains / np.sqrt(1 + np.bincount(terms, minlength=len(weights)))
-    best = np.argsort(-gains, kind="stable")[:_NEW_TERMS_PER_PASS]
-    return np.append(np.flatnonzero(weights), best[gains[best] > 0])
+def _promising(
+    holders: np.ndarray, offsets: np.ndarray, errors: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
+    """The unused terms that best explain the errors left, best first."""
+    gains = row_sums(errors[holders], offsets) - L1_PENALTY
+    gains = (weights == 0) * gains / np.sqrt(1 + np.diff(offsets))
+    useful = np.flatnonzero(gains > _NO_GAIN)
+    best_first = useful[np.argsort(-gains[useful], kind="stable")]
+    return best_first[: max(_NEW_TERMS_PER_PASS, np.count_nonzero(weights))]
 
 
-def _columns(terms: np.ndarray, owners: np.ndarray, wanted: np.ndarray) -> list[np.ndarray]:
-    """The rows that hold each wanted term."""
-    places = np.flatnonzero(np.isin(terms, wanted, kind="table"))
-    places = places[np.argsort(terms[places], kind="stable")]
-    found = terms[places]
-    bounds = zip(found.searchsorted(wanted), found.searchsorted(wanted, "right"))
-    return [owners[places[start:end]] for start, end in bounds]
+def _columns(examples: Examples, vocabulary_size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows that hold each term, with their offsets."""
+    holders = owners_of(examples.offsets)[np.argsort(examples.terms, kind="stable")]
+    return holders, offsets_of(np.bincount(examples.terms, minlength=vocabulary_size))
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:

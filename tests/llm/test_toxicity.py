@@ -62,6 +62,15 @@ def test_a_link_that_only_memorises_is_not_trusted_by_the_next():
     assert leaking[1].weights[-1] > 3
 
 
+def test_every_telling_term_gets_a_weight_however_many_there_are():
+    telling, repeats = 2000, 6
+    terms = np.repeat(np.arange(3 * telling), repeats)
+    examples, targets = Examples(terms, np.arange(len(terms) + 1)), 1.0 * (terms < telling)
+    [link] = fit_chain(examples, [targets], terms % 3, vocabulary_size=3 * telling)
+    assert np.count_nonzero(link.weights[:-1]) == telling
+    assert (link.predict(examples).round() == targets).all()
+
+
 def test_without_labels_nothing_is_known(spark):
     docs = documents(spark, ["some words", None], [None, 1])
     model = train_toxicity_model(docs, labels(spark, toxic=[]), ["toxic"])
