@@ -1,10 +1,13 @@
 import gzip
+import time
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from meterflow.functions.time import DAY_MS
 from meterflow.jobs.serving import compact_archive
+from meterflow.session import releasing_shuffles
 from meterflow.sources import journal, scratch, tables
 from meterflow.sources.captures import read_capture
 from meterflow.sources.folders import Folder
@@ -198,3 +201,21 @@ def test_lines_are_numbered_across_splits_and_files(spark, tmp_path):
     found = tuples(lines, "file_name", "line_no", "line_text")
     expected = [("a b+c.txt", number, text) for number, text in enumerate(texts, start=1)]
     assert found == [*expected, ("packed.txt.gz", 1, "one"), ("packed.txt.gz", 2, "two")]
+
+
+def test_shuffle_files_are_released_while_their_rows_are_still_in_use(spark):
+    blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+
+    def shuffle_files():
+        return {path for top in blocks.localDirsString() for path in Path(top).rglob("shuffle_*")}
+
+    before = shuffle_files()
+    with releasing_shuffles(spark):
+        rows = spark.range(1000).repartition(4)
+        assert len(rows.collect()) == 1000
+    deadline = time.monotonic() + 10
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert not shuffle_files() - before
+    later = spark.range(1000).repartition(4)
+    assert len(later.collect()) == 1000 and shuffle_files() - before
