@@ -49,7 +49,8 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 def _prepare(spark: SparkSession, args: Namespace) -> None:
     """Turn trip CSV files into a time-ordered recording of events."""
     settings = {"cutoff": args.cutoff, "zone": args.zone, "seed": args.seed}
-    prepare.prepare_files(spark, args.inputs, args.output, _quarantine(args), **settings)
+    places = (args.inputs, args.output, _quarantine(args))
+    prepare.prepare_files(spark, *places, args.compress, **settings)
 
 
 def _rebase(spark: SparkSession, args: Namespace) -> int:
@@ -175,6 +176,7 @@ def _parser() -> ArgumentParser:
     sub = command(_prepare, _file_arguments, _cutoff_argument)
     sub.add_argument("--zone", default=FIXED_ZONE, help="time zone or offset of the trip times")
     sub.add_argument("--seed", type=int, default=0, help="varies trip ids and report gaps")
+    sub.add_argument("--compress", action="store_true", help="gzip the recording's files")
 
     sub = command(_rebase, _file_arguments, _now_argument)
     sub.add_argument("--period", choices=PERIODS_MS, default="day", help="shift by whole periods")
