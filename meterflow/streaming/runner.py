stream_deltas_idle_expiry: keep idle trips in a session window

Symptom: Increments with idle expiry cost 4,906 CPU seconds per GB of events, 4,530 of them in Python.
Evidence: On 988,290 events, the two stages that call the Python state function for each trip, to store its reading and to expire it, took 120 and 124 task seconds; the differencing itself took 6.
Fix: With idle_ms, a built-in session window stores and releases each trip's last reading, and a batch reads the previous batch's state as a table. Progress saved with idle_ms by earlier versions needs a reset.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3536 -> 703 s, shuffle 0.54 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 1.45 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 36 -> 38 MB; at 6 GB of input CPU 19497 -> 1542 s, shuffle 3.26 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 8.59 -> 8.59 GB, longest task 70 -> 16 s, peak JVM execution memory of a task 117 -> 117 MB; with hot keys, at 1 GB of input CPU 3549 -> 853 s, shuffle 0.54 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 1.45 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -7,7 +7,7 @@ writes is therefore published under the batch's token or number, and is kept if
 import sys
 import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -78,6 +78,12 @@ class MicroBatch:
     number: int
     token: str
     size: int | None = None
+    checkpoint: str | None = None
+
+    def state_before(self) -> DataFrame:
+        """What the stream's one stateful operator held before this batch, if not the first."""
+        reader = self.rows.sparkSession.read.format("statestore")
+        return reader.option("batchId", self.number - 1).load(self.checkpoint)
 
 
 class StreamJob[Target: (Table, KeyedLog)]:
@@ -130,7 +136,8 @@ class StreamJob[Target: (Table, KeyedLog)]:
 
         def on_batch(rows: DataFrame, number: int) -> None:
             query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            self._screen(MicroBatch(rows, number, f"{query_id}-{number}"), handle)
+            batch = MicroBatch(rows, number, f"{query_id}-{number}", checkpoint=self._progress.path)
+            self._screen(batch, handle)
 
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch)
         self._start(spark, writer).awaitTermination()
@@ -189,7 +196,7 @@ class StreamJob[Target: (Table, KeyedLog)]:
                 self.quarantine(rows.dropna(subset="refusal").select("refusal.*"), batch.token)
             if size := size - sum(noted):
                 others = rows.where(" and ".join(f"{name} is null" for name in notes))
-                handle(MicroBatch(others.drop(*notes), batch.number, batch.token, size))
+                handle(replace(batch, rows=others.drop(*notes), size=size))
 
     def _advance(self, number: int, spans: Mapping[str, Sequence[int]]) -> None:
         """Record how far the input has come, given each order column's least and greatest value."""

@@ -7,18 +7,30 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql.types import LongType, StructField, StructType
 
 
-def last_of_each(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Of every few thousand rows, only the last one of each key. A stuck meter shrinks to one."""
+def last_of_each(
+    stream: DataFrame, keys: Sequence[str], order: Sequence[str], batch_column: str | None = None
+) -> DataFrame:
+    """Of every few thousand rows, only the last one of each key. A stuck meter shrinks to one.
+
+    ``batch_column`` names a further column, for the number of the micro-batch.
+    """
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = batch.sort_by([(name, "descending") for name in order])
-            yield rows.filter(~rows.select(list(keys)).to_pandas().duplicated().to_numpy())
-
-    return stream.mapInArrow(thin, stream.schema)
+            rows = rows.filter(~rows.select(list(keys)).to_pandas().duplicated().to_numpy())
+            if batch_column:
+                number = int(TaskContext.get().getLocalProperty("streaming.sql.batchId"))
+                rows = rows.append_column(batch_column, pa.repeat(number, len(rows)))
+            yield rows
+
+    added = [StructField(batch_column, LongType())] if batch_column else []
+    return stream.mapInArrow(thin, StructType([*stream.schema, *added]))
 
 
 def extremes(stream: DataFrame) -> DataFrame:
